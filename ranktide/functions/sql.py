@@ -1,0 +1,19 @@
+"""Helpers for writing expressions as Spark SQL text."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def named(**expressions: str) -> list[Column]:
+    """One column per keyword: ``named(total="sum(x)")`` is ``sum(x) AS total``."""
+    return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]
+
+
+def double(value: float) -> str:
+    """A SQL double with exactly this value. A bare ``0.85`` would be read as a decimal."""
+    return f"double('{float(value)!r}')"
+
+
+def uniform(*inputs: object) -> str:
+    """A number in [0, 1) hashed from SQL expressions, so a retried task draws it again."""
+    return f"(shiftrightunsigned(xxhash64({', '.join(map(str, inputs))}), 32) / {2**32}D)"
