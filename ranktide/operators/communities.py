@@ -1,5 +1,6 @@
 """Communities by label propagation with a modularity penalty (Barber and Clark, 2009)."""
 
+import itertools
 import logging
 from typing import NamedTuple
 
@@ -7,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from ranktide.functions.sql import double, named, uniform
 from ranktide.operators.graph import Graph
+from ranktide.operators.traversal import HOPS_PER_CHECKPOINT
 from ranktide.plans.loop import Fanout, Loop, attach
 from ranktide.plans.scratch import Kept, keep
 from ranktide.plans.skew import heaviest_keys, lookup
@@ -24,7 +26,7 @@ class Communities(NamedTuple):
     modularity: float
 
 
-def find_communities(graph: Graph, sweeps: int = 8, seed: int = 0) -> Communities:
+def find_communities(graph: Graph, sweeps: int = 14, seed: int = 0) -> Communities:
     """Group the vertices of an undirected graph.
 
     In each sweep a vertex joins the community that holds most of its neighbours, less the number that a
@@ -32,22 +34,15 @@ def find_communities(graph: Graph, sweeps: int = 8, seed: int = 0) -> Communitie
     """
     degrees = graph.vertices.selectExpr("id", "out_degree AS degree")
     links = keep(graph.at_target(graph.links.select("src", "dst"), degrees))
-    by_chance = f"max(degree) * (max(volume) / {double(max(graph.link_count, 1))})"
     with graph.loop() as loop:
         fanout = Fanout(loop, links.frame, graph.hot_sources)
         state = loop.cut(loop.partition(degrees.selectExpr("*", "id AS label"), "id"))
         totals, described = _describe(loop, state.frame, None)
-        for sweep in range(sweeps):
-            tie_break = f"1e-6D * {uniform(seed, sweep, 'dst', 'label')}"
-            best = (
-                fanout.join(described.selectExpr("id AS src", "label", "volume"))
-                .groupBy("dst", "label")
-                .agg(*named(gain=f"count(1) - {by_chance} + {tie_break}"))
-                .groupBy(*named(id="dst"))
-                .agg(*named(best="max_by(label, gain)"))
-            )
-            moves = f"best IS NOT NULL AND {uniform(seed, sweep, 'id')} < {double(_MOVING_SHARE)}"
-            moved = attach(state.frame, best).selectExpr("id", "degree", f"if({moves}, best, label) AS label")
+        # Volumes are recounted once per checkpoint. In between, a label carries its last known volume.
+        for some in itertools.batched(range(sweeps), HOPS_PER_CHECKPOINT):
+            moved = loop.partition(described.select("id", "degree", "label", "volume"), "id")
+            for sweep in some:
+                moved = _sweep(fanout, moved, graph.link_count, f"{seed}, {sweep}")
             state = loop.cut(moved, replaces=state)
             totals, described = _describe(loop, state.frame, totals)
     members = keep(loop.result(described).select("id", "community_id", "community_size")).frame
@@ -58,6 +53,22 @@ def find_communities(graph: Graph, sweeps: int = 8, seed: int = 0) -> Communitie
     return Communities(members, reached)
 
 
+def _sweep(fanout: Fanout, state: DataFrame, link_count: int, draw: str) -> DataFrame:
+    by_chance = f"max(degree) * (max(volume) / {double(max(link_count, 1))})"
+    tie_break = f"1e-3D * {uniform(draw, 'dst', 'label')}"
+    best = (
+        fanout.join(state.selectExpr("id AS src", "label", "volume"))
+        .groupBy("dst", "label")
+        .agg(*named(gain=f"count(1) - {by_chance} + {tie_break}", volume="max(volume)"))
+        .groupBy(*named(id="dst"))
+        .agg(*named(best_label="max_by(label, gain)", best_volume="max_by(volume, gain)"))
+    )
+    moves = f"best_label IS NOT NULL AND {uniform(draw, 'id')} < {double(_MOVING_SHARE)}"
+    return attach(state, best).selectExpr(
+        "id", "degree", f"if({moves}, best_label, label) AS label", f"if({moves}, best_volume, volume) AS volume"
+    )
+
+
 def _describe(loop: Loop, state: DataFrame, earlier: Kept | None) -> tuple[Kept, DataFrame]:
     """The totals of each community, and the vertices with those of their own."""
     totals = loop.cut(
@@ -66,7 +77,7 @@ def _describe(loop: Loop, state: DataFrame, earlier: Kept | None) -> tuple[Kept,
         largest="coalesce(max(community_size), 0)",
     )
     hot = heaviest_keys(totals.frame, ["label"], "community_size", totals.totals["largest"])
-    return totals, lookup(state, totals.frame, ["label"], hot)
+    return totals, lookup(state.drop("volume"), totals.frame, ["label"], hot)
 
 
 def modularity(graph: Graph, members: DataFrame) -> float:

@@ -1,11 +1,14 @@
 """Comparing DataFrames with expected rows and with SQL run by DuckDB."""
 
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 RELATIVE_TOLERANCE = 1e-9
 
@@ -13,12 +16,31 @@ RELATIVE_TOLERANCE = 1e-9
 ABSOLUTE_TOLERANCE = 1e-15
 
 
-def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
-    """The rows as sorted tuples, nulls first."""
-    rows = map(tuple, (frame.select(*columns) if columns else frame).collect())
+def _sorted(rows: Iterable[tuple]) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+    """A DataFrame's rows as sorted tuples, nulls first."""
+    return _sorted(map(tuple, (frame.select(*columns) if columns else frame).collect()))
+
+
+def tuples_of(table: pa.Table) -> list[tuple]:
+    """An Arrow table's rows as sorted tuples, nulls first."""
+    return _sorted(zip(*(column.to_pylist() for column in table), strict=True))
+
+
+def frame_of(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """A DataFrame of literal rows that needs no Python worker to be read."""
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(columns.names, row)) for row in rows], columns), schema)
+
+
+def edges_of(spark: SparkSession, pairs: Iterable[tuple]) -> DataFrame:
+    """An edge table of literal rows."""
+    return frame_of(spark, "src bigint, dst bigint", pairs)
+
+
 def by_id(frame: DataFrame, column: str) -> dict:
     """One column by id. Fails if an id occurs twice."""
     rows = rows_of(frame, "id", column)
