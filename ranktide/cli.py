@@ -16,7 +16,7 @@ from ranktide.jobs import conversions, edge_ranking, file_ranking
 from ranktide.jobs.published_ranks import RankHistory, ServingTable
 from ranktide.session import build_session
 from ranktide.sources.text import RankTotals
-from ranktide.sources.versions import VersionedFolder
+from ranktide.sources.versions import VersionedFolder, resolve
 from ranktide.streaming.activity import HourlyChurn, InlinkBursts
 from ranktide.streaming.adjacency import AdjacencyIngest, VertexInflow
 from ranktide.streaming.live_graph import LiveDegrees, RankRefresh
@@ -43,17 +43,21 @@ def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
+def _table(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(resolve(spark, path))
+
+
 def _rank_edges(
     spark: SparkSession, edges: str, iterations: int, output: str, vertices: str | None, damping: float
 ) -> RankTotals:
     """Rank a Parquet edge table from a uniform start, and publish (id,rank) text."""
-    listed = spark.read.parquet(vertices) if vertices else None
-    return edge_ranking.publish_edge_ranks(spark.read.parquet(edges), iterations, output, vertices=listed, damping=damping)
+    listed = _table(spark, vertices) if vertices else None
+    return edge_ranking.publish_edge_ranks(_table(spark, edges), iterations, output, vertices=listed, damping=damping)
 
 
 def _export_adjacency(spark: SparkSession, edges: str, output: str) -> RankTotals:
     """Write a Parquet edge table as adjacency text with uniform ranks."""
-    return conversions.export_adjacency(spark.read.parquet(edges), output)
+    return conversions.export_adjacency(_table(spark, edges), output)
 
 
 def _import_adjacency(spark: SparkSession, source: str, output: str, strict: bool) -> None:
@@ -71,7 +75,7 @@ def _stream(spark: SparkSession, stream: str, source: str, output: str, edges: s
     """Run a streaming job on the files that arrive in a folder."""
     job = _STREAMS[stream](spark, source, output)
     if edges and isinstance(job, LiveDegrees | RankRefresh):
-        job.store.create(spark.read.parquet(edges))
+        job.store.create(_table(spark, edges))
     job.start(interval).awaitTermination()
 
 

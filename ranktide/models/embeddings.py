@@ -1,44 +1,48 @@
-"""Vertex vectors by iterated random projection (Chen, Sultan, Tian, Chen and Skiena, 2019)."""
-
-from functools import reduce
+"""Vertex vectors by truncated power iteration (Lin and Cohen, 2010)."""
 
 from pyspark.sql import DataFrame
 
-from ranktide.functions.sql import named, uniform
+from ranktide.functions.sql import double, named, uniform
 from ranktide.operators.graph import Graph
 from ranktide.plans.loop import Fanout, attach
 
+# A vertex keeps some of its own vector, or the two sides of a star would trade vectors for ever.
+_OWN_WEIGHT = 0.5
 
-def embed_vertices(graph: Graph, dimensions: int = 32, hops: int = 3, seed: int = 0) -> DataFrame:
-    """``(id, embedding)``: unit vectors that lie close together for vertices with like surroundings.
 
-    Every vertex of an undirected graph draws a random vector. Each hop replaces it by the sum over its
-    neighbours, with hubs toned down because they say little about any one of them. The embedding adds up
-    all hops. A vertex without neighbours keeps its random vector, and so resembles no other.
-    """
-    axes = range(dimensions)
+def _length(axes: list[str]) -> str:
+    return f"greatest(sqrt({' + '.join(f'{axis} * {axis}' for axis in axes)}), 1e-30D)"
+
 
-    def unit_vectors(coordinates: DataFrame, name: str) -> DataFrame:
-        length = f"sqrt({' + '.join(f'x{axis} * x{axis}' for axis in axes)})"
-        vector = f"array({', '.join(f'float(x{axis} / length)' for axis in axes)})"
-        measured = coordinates.selectExpr("*", f"greatest({length}, 1e-30D) AS length")
-        return measured.selectExpr("id", "degree", f"{vector} AS {name}")
+def _unit_vectors(vertices: DataFrame, axes: list[str]) -> DataFrame:
+    measured = vertices.selectExpr("*", f"{_length(axes)} AS length")
+    return measured.selectExpr("id", "voice", *(f"float({axis} / length) AS {axis}" for axis in axes))
 
+
+def embed_vertices(graph: Graph, dimensions: int = 16, iterations: int = 6, seed: int = 0) -> DataFrame:
+    """``(id, embedding)``: unit vectors that lie close together for vertices with like surroundings.
+
+    Every vertex of an undirected graph draws a random vector and moves it towards those of its neighbours
+    a few times. Dense regions agree long before the whole graph does, which is what tells them apart.
+    Hubs are toned down, and a vertex without neighbours keeps its random vector.
+    """
+    axes = [f"x{axis}" for axis in range(dimensions)]
+    heard = {f"heard_{axis}": f"sum({axis} * voice)" for axis in axes}
     drawn = graph.vertices.selectExpr(
-        "id", "out_degree AS degree", *(f"{uniform(seed, axis, 'id')} - 0.5D AS x{axis}" for axis in axes)
+        "id",
+        "pow(1 + out_degree, -0.5D) AS voice",
+        *(f"{uniform(seed, number, 'id')} - 0.5D AS {axis}" for number, axis in enumerate(axes)),
     )
     with graph.loop() as loop:
         fanout = Fanout(loop, graph.links.select("src", "dst"), graph.hot_sources)
-        layers = [loop.cut(loop.partition(unit_vectors(drawn, "hop0"), "id")).frame]
-        for hop in range(hops):
-            sent = fanout.join(layers[-1].selectExpr("id AS src", f"hop{hop} AS vector", "pow(degree, -0.5D) AS voice"))
-            sums = {f"x{axis}": f"sum(vector[{axis}] * voice)" for axis in axes}
-            heard = sent.groupBy(*named(id="dst")).agg(*named(degree="count(1)", **sums))
-            layers.append(loop.cut(unit_vectors(heard, f"hop{hop + 1}")).frame)
-        joined = reduce(lambda left, right: attach(left, right.drop("degree")), layers)
-        totals = (
-            f"coalesce({' + '.join(f'hop{hop + 1}[{axis}]' for hop in range(hops))}, hop0[{axis}]) AS x{axis}"
-            for axis in axes
-        )
-        embedded = unit_vectors(joined.selectExpr("id", "degree", *totals), "embedding").drop("degree")
-        return loop.result(loop.cut(embedded).frame)
+        state = loop.cut(loop.partition(_unit_vectors(drawn, axes), "id"))
+        for _ in range(iterations):
+            sent = fanout.join(state.frame.withColumnRenamed("id", "src"))
+            sums = sent.groupBy(*named(id="dst")).agg(*named(**heard)).selectExpr("*", f"{_length([*heard])} AS length")
+            moved = attach(state.frame, sums).selectExpr(
+                "id",
+                "voice",
+                *(f"{double(_OWN_WEIGHT)} * {axis} + coalesce(heard_{axis} / length, 0D) AS {axis}" for axis in axes),
+            )
+            state = loop.cut(_unit_vectors(moved, axes), replaces=state)
+        return loop.result(state.frame.selectExpr("id", f"array({', '.join(axes)}) AS embedding"))

@@ -36,16 +36,17 @@ def find_communities(graph: Graph, sweeps: int = 14, seed: int = 0) -> Communiti
     links = keep(graph.at_target(graph.links.select("src", "dst"), degrees))
     with graph.loop() as loop:
         fanout = Fanout(loop, links.frame, graph.hot_sources)
-        state = loop.cut(loop.partition(degrees.selectExpr("*", "id AS label"), "id"))
-        totals, described = _describe(loop, state.frame, None)
+        state = loop.cut(loop.partition(degrees.selectExpr("*", "id AS label", "degree AS volume"), "id"))
         # Volumes are recounted once per checkpoint. In between, a label carries its last known volume.
         for some in itertools.batched(range(sweeps), HOPS_PER_CHECKPOINT):
+            totals, described = _describe(state.frame)
             moved = loop.partition(described.select("id", "degree", "label", "volume"), "id")
             for sweep in some:
                 moved = _sweep(fanout, moved, graph.link_count, f"{seed}, {sweep}")
             state = loop.cut(moved, replaces=state)
-            totals, described = _describe(loop, state.frame, totals)
-    members = keep(loop.result(described).select("id", "community_id", "community_size")).frame
+            totals.release()
+    totals, described = _describe(loop.result(state.frame))
+    members = keep(described.select("id", "community_id", "community_size")).frame
     for spent in (links, state, totals):
         spent.release()
     reached = modularity(graph, members)
@@ -69,11 +70,10 @@ def _sweep(fanout: Fanout, state: DataFrame, link_count: int, draw: str) -> Data
     )
 
 
-def _describe(loop: Loop, state: DataFrame, earlier: Kept | None) -> tuple[Kept, DataFrame]:
+def _describe(state: DataFrame) -> tuple[Kept, DataFrame]:
     """The totals of each community, and the vertices with those of their own."""
-    totals = loop.cut(
+    totals = keep(
         state.groupBy("label").agg(*named(volume="sum(degree)", community_id="min(id)", community_size="count(1)")),
-        replaces=earlier,
         largest="coalesce(max(community_size), 0)",
     )
     hot = heaviest_keys(totals.frame, ["label"], "community_size", totals.totals["largest"])

@@ -16,7 +16,6 @@ from ranktide.plans.skew import HotKeys
 
 MIN_PARTITION_ROWS = 50_000
 MAX_PARTITION_ROWS = 8_000_000
-_CUTS_PER_SIZE_REFRESH = 4
 
 # A checkpoint forgets its partitioning under adaptive execution, so loops run without it, and they
 # broadcast only where they say so. The last three settings shorten the planning of each step and
@@ -38,11 +37,10 @@ def partitions_for(spark: SparkSession, rows: int) -> int:
 
 
 def _moved(frame: DataFrame, session: SparkSession) -> DataFrame:
-    """The same rows, planned by another session: a union belongs to the session of its first part."""
+    """The same rows in another session. A join belongs to its left side's, and this one is optimised away."""
     if frame.sparkSession is session:
         return frame
-    nothing = session.range(0).selectExpr(*(f"cast(NULL AS {kind}) AS `{name}`" for name, kind in frame.dtypes))
-    return nothing.where("false").union(frame)
+    return session.range(0).select().where("false").join(frame, F.lit(False), "right")
 
 
 class Loop:
@@ -58,7 +56,6 @@ class Loop:
         self._caller = spark
         self._session = spark.newSession()
         self._pinned: list[DataFrame] = []
-        self._cuts = 0
         inherited = self._session.conf.getAll
         wanted = spark.conf.getAll | _LOOP_SETTINGS | {"spark.sql.shuffle.partitions": str(self.partitions)}
         for key, value in wanted.items():
@@ -88,17 +85,8 @@ class Loop:
         ``totals`` are SQL aggregates over ``frame``; the columns in ``drop`` serve only them.
         """
         observed, read_totals = with_totals(frame, **totals)
-        state = observed.drop(*drop) if drop else observed
-        # A checkpoint inherits its plan's size estimate, and joins multiply estimates, so they would
-        # gain digits until planning stalls. Passing through the cache yields a measured size.
-        self._cuts += 1
-        measure = self._cuts % _CUTS_PER_SIZE_REFRESH == 0
-        try:
-            saved = (state.persist() if measure else state).checkpoint()
-            kept = Kept(saved, read_totals(), saved._jdf.logicalPlan().rdd().getCheckpointFile().get())
-        finally:
-            if measure:
-                state.unpersist()
+        saved = (observed.drop(*drop) if drop else observed).checkpoint()
+        kept = Kept(saved, read_totals(), saved._jdf.logicalPlan().rdd().getCheckpointFile().get())
         if replaces is not None:
             replaces.release()
         return kept

@@ -23,21 +23,22 @@ def running_totals(frame: DataFrame, by: Sequence[str], order: Sequence[str], **
     continues over a range boundary carries in what came before. There is one such carry per
     boundary, so their table is no longer than the number of shuffle partitions.
     """
-    ranged = frame.repartitionByRange(*map(F.expr, [*by, *order])).selectExpr("*", "spark_partition_id() AS _range")
-    # Range bounds come from a sample, so they are stored rather than drawn twice.
-    ranged = keep(ranged).frame
-    keys = [*by, "_range"]
+    ranged = frame.repartitionByRange(*map(F.expr, [*by, *order]))
+    # Range bounds come from a sample, so they are stored rather than drawn twice. A stretch is a group's
+    # rows in one range; as a struct it also matches groups whose key is null.
+    stretch = f"struct({', '.join([*by, '_range'])}) AS _stretch"
+    ranged = keep(ranged.selectExpr("*", "spark_partition_id() AS _range")).frame.selectExpr("*", stretch)
     earlier = _over(by, ["_range"], "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
     carries = (
-        ranged.groupBy(*keys)
+        ranged.groupBy(*by, "_range")
         .agg(*named(**{f"_{name}": f"sum({amount})" for name, amount in amounts.items()}))
         .selectExpr(
-            *keys, f"count(1) {earlier} AS _before", *(f"sum(_{name}) {earlier} AS _{name}" for name in amounts)
+            stretch, f"count(1) {earlier} AS _before", *(f"sum(_{name}) {earlier} AS _{name}" for name in amounts)
         )
         .where("_before > 0")
     )
-    so_far = _over(keys, order, "ROWS UNBOUNDED PRECEDING")
-    return ranged.join(F.broadcast(carries), keys, "left").selectExpr(
+    so_far = _over([*by, "_range"], order, "ROWS UNBOUNDED PRECEDING")
+    return ranged.join(F.broadcast(carries), "_stretch", "left").selectExpr(
         *frame.columns,
         *(f"coalesce(_{name}, 0) + sum({amount}) {so_far} AS {name}" for name, amount in amounts.items()),
     )

@@ -5,6 +5,9 @@ so any one snapshot is enough to finish or continue the run. Long link lists spa
 ``part`` numbers from 0.
 """
 
+from dataclasses import dataclass, field
+from typing import Self
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ranktide.functions.damping import damped
@@ -17,16 +20,16 @@ SNAPSHOT_SCHEMA = (
 )
 
 
+@dataclass(frozen=True)
 class Snapshots:
     """The snapshots that one ``run`` saved under a folder. Those of other runs are not seen."""
 
-    def __init__(self, spark: SparkSession, folder: str, run: str) -> None:
-        self.spark = spark
-        self.folder = folder
-        self.run = run
+    spark: SparkSession = field(repr=False)
+    folder: str
+    run: str
 
     @classmethod
-    def of_latest_run(cls, spark: SparkSession, folder: str) -> "Snapshots":
+    def of_latest_run(cls, spark: SparkSession, folder: str) -> Self:
         """The snapshots of the run that last saved the folder's lowest iteration."""
         versions = (VersionedFolder(spark, f"{folder}/{number}").latest() for number in _numbers(spark, folder))
         return cls(spark, folder, next((version.label for version in versions if version), ""))

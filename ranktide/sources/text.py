@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ranktide.operators.graph import SENTINEL
 from ranktide.plans.scratch import scratch_folder, with_totals
-from ranktide.sources.versions import VersionedFolder
+from ranktide.sources.versions import VersionedFolder, resolve
 
 
 class RankTotals(NamedTuple):
@@ -18,9 +18,7 @@ class RankTotals(NamedTuple):
 
 
 def _files(spark: SparkSession, path: str, file_format: str) -> DataFrame:
-    versioned = VersionedFolder(spark, path)
-    current = versioned.current_path() if versioned.attempts() else path
-    return spark.read.load(current, file_format, recursiveFileLookup=True)
+    return spark.read.load(resolve(spark, path), file_format, recursiveFileLookup=True)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -90,6 +90,12 @@ class VersionedFolder:
         return self.spark.read.load(self.current_path(), "parquet", schema)
 
 
+def resolve(spark: SparkSession, path: str) -> str:
+    """The current version if ``path`` is a versioned folder, and otherwise ``path`` itself."""
+    folder = VersionedFolder(spark, path)
+    return folder.current_path() if folder.attempts() else path
+
+
 class IncrementalTable:
     """A table that takes one labelled increment per batch and merges them when it is read.
 

@@ -194,4 +194,4 @@ def link_suggestions(rows, tables):
 
 def vertex_embeddings(rows, tables):
     assert [page for page, _ in rows] == tables.graph.ids
-    assert all(len(vector) == 32 and math.hypot(*vector) == pytest.approx(1, abs=1e-5) for _, vector in rows)
+    assert all(len(vector) == 16 and math.hypot(*vector) == pytest.approx(1, abs=1e-5) for _, vector in rows)
