@@ -14,6 +14,7 @@ from ranktide import queries
 from ranktide.functions.damping import DAMPING
 from ranktide.jobs import conversions, edge_ranking, file_ranking
 from ranktide.jobs.published_ranks import RankHistory, ServingTable
+from ranktide.plans.scratch import scratch_scope
 from ranktide.session import build_session
 from ranktide.sources.text import RankTotals
 from ranktide.sources.versions import VersionedFolder, resolve
@@ -145,6 +146,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(_parser().parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("ranktide").setLevel(logging.INFO)
-    report = arguments.pop("job")(build_session(), **arguments)
+    spark = build_session()
+    with scratch_scope(spark):
+        report = arguments.pop("job")(spark, **arguments)
     if report is not None:
         print(report)

@@ -14,6 +14,15 @@ def double(value: float) -> str:
     return f"double('{float(value)!r}')"
 
 
+def changing(literal: object, key: str = "id") -> str:
+    """A SQL literal that differs in every step of a loop, for rows whose ``key`` is not null.
+
+    A plain number is compiled into the generated code, so each step would run on newly compiled, still
+    unoptimised classes. An array is handed to the code as data, and all steps share one class.
+    """
+    return f"array({literal}, {literal})[int({key} IS NULL)]"
+
+
 def uniform(*inputs: object) -> str:
     """A number in [0, 1) hashed from SQL expressions, so a retried task draws it again."""
     return f"(shiftrightunsigned(xxhash64({', '.join(map(str, inputs))}), 32) / {2**32}D)"

@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from ranktide.functions.damping import DAMPING, check_damping, even_share
-from ranktide.functions.sql import double
+from ranktide.functions.sql import changing, double
 from ranktide.operators.graph import Graph
 from ranktide.operators.link_lists import build_adjacency, declare_targets, join_slices, slice_records
 from ranktide.operators.ranking import PowerIteration, Surfer, check_iterations
@@ -198,13 +198,13 @@ def _iterate(
                 total_rank="sum(rank)",
             )
             state = fanout.join(power.state.selectExpr("id AS src", "out_degree", "rank_inflow")).selectExpr(
-                f"{iteration} AS iteration",
+                f"{changing(iteration, 'src')} AS iteration",
                 "src AS id",
                 "part",
                 "out_degree",
                 "links",
                 "rank_inflow AS inflow",
-                f"{double(mass)} AS dangling_mass",
+                f"{changing(double(mass), 'src')} AS dangling_mass",
                 f"{vertex_count}L AS vertex_count",
                 f"{double(damping)} AS damping",
             )

@@ -9,17 +9,23 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from ranktide.functions.sql import double
+from ranktide.functions.sql import double, named
+from ranktide.plans.scratch import Kept, keep
 
 # A fifth of the vertices is kept out of training, to measure the models on.
 HELD_OUT = "id % 5 = 0"
 
 
-def _examples(rows: DataFrame, features: Sequence[str], label: str) -> DataFrame:
-    vector = array_to_vector(F.expr(f"array({', '.join(f'double({feature})' for feature in features)})"))
-    return rows.select(vector.alias("features"), F.expr(f"double({label}) AS label"))
+def _examples(rows: DataFrame, features: Sequence[str], label: str) -> tuple[DataFrame, Kept]:
+    """The distinct examples, weighted by how often they occur, and the stored table that they are read from."""
+    values = f"array({', '.join(f'double({feature})' for feature in features)})"
+    counted = keep(
+        rows.groupBy(*named(features=values, label=f"double({label})")).agg(*named(weight="count(1)")),
+        examples="coalesce(sum(weight), 0)",
+        label_sum="coalesce(sum(weight * label), 0D)",
+    )
+    return counted.frame.withColumn("features", array_to_vector("features")), counted
 
 
 def _weighted_sum(intercept: float, weights: Sequence[float], features: Sequence[str]) -> str:
@@ -29,14 +35,18 @@ def _weighted_sum(intercept: float, weights: Sequence[float], features: Sequence
 
 def fit_probability(rows: DataFrame, features: Sequence[str], label: str) -> str:
     """SQL for the probability that ``label`` is true. Without examples of both classes it is one constant."""
-    positive, total = rows.selectExpr(f"count_if({label})", "count(1)").first()
+    examples, stored = _examples(rows, features, label)
+    positive, total = stored.totals["label_sum"], stored.totals["examples"]
     if positive in (0, total):
         return double((positive + 1) / (total + 2))
-    model = LogisticRegression(regParam=0.002, maxIter=20, tol=1e-4).fit(_examples(rows, features, label))
+    model = LogisticRegression(weightCol="weight", regParam=0.002, maxIter=20, tol=1e-4).fit(examples)
+    stored.release()
     return f"(1 / (1 + exp(-{_weighted_sum(model.intercept, model.coefficients.toArray(), features)})))"
 
 
 def fit_value(rows: DataFrame, features: Sequence[str], label: str) -> str:
     """SQL for the least-squares estimate of ``label``. There must be at least one row."""
-    model = LinearRegression(regParam=1e-4, solver="normal").fit(_examples(rows, features, label))
+    examples, stored = _examples(rows, features, label)
+    model = LinearRegression(weightCol="weight", regParam=1e-4, solver="normal").fit(examples)
+    stored.release()
     return _weighted_sum(model.intercept, model.coefficients.toArray(), features)

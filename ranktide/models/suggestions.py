@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from ranktide.functions.sql import double, named
 from ranktide.models.linear import fit_probability
 from ranktide.operators.graph import Graph
-from ranktide.plans.loop import partitions_for
 from ranktide.plans.ordering import running_totals, top_per_group
 from ranktide.plans.scratch import keep
 from ranktide.plans.skew import BLOCK_ROWS, find_hot_keys, lookup
@@ -23,13 +22,12 @@ logger = logging.getLogger(__name__)
 
 _PAIR = ["src", "dst"]
 
-# The degrees of both ends as they are without the answer itself.
-_ANSWER_FEATURES = (
-    "ln(1 + src_out_degree - int(answered))",
-    "ln(1 + src_in_degree)",
-    "ln(1 + dst_out_degree)",
-    "ln(1 + dst_in_degree - int(answered))",
-)
+# The degrees of both ends as they are without the answer itself. Coarse steps collapse all links into a few
+# thousand weighted examples.
+_ANSWER_FEATURES = [
+    f"floor(3 * ln(1 + {degree}))"
+    for degree in ("src_out_degree - int(answered)", "src_in_degree", "dst_out_degree", "dst_in_degree - int(answered)")
+]
 
 
 class Suggestions(NamedTuple):
@@ -56,36 +54,35 @@ def suggest_links(graph: Graph, count: int = 10) -> Suggestions:
     unanswered = answers.where("NOT answered AND src_out_degree > 0").selectExpr(
         *_PAIR, f"{by_popularity} + (1 - {by_popularity}) * {by_answer} AS score"
     )
-    candidates = popular.union(unanswered).groupBy(*_PAIR).agg(*named(score="max(score)"))
+    # A pair can come from both lists, so twice as many leaders are enough to leave ``count`` different ones.
+    leaders = _best(popular.union(unanswered), 2 * count).groupBy(*_PAIR).agg(*named(score="max(score)"))
+    return Suggestions(keep(_best(leaders, count)).frame, _best(popular, count))
 
-    def best(scored: DataFrame) -> DataFrame:
-        return top_per_group(scored, ["src"], ["score DESC", "dst"], count).select("src", "place", "dst", "score")
 
-    return Suggestions(keep(best(candidates)).frame, best(popular))
+def _best(scored: DataFrame, count: int) -> DataFrame:
+    return top_per_group(scored, ["src"], ["score DESC", "dst"], count).select("src", "place", "dst", "score")
 
 
 def _missing_popular_targets(graph: Graph, count: int) -> DataFrame:
     """For each linking vertex, at least its ``count`` most linked non-targets, as far as there are that many.
 
-    It reads down the popularity order just far enough to get past itself and its present targets.
+    They lie within the first ``out_degree + count + 1`` places of the popularity order. That stretch is
+    searched in blocks, so a hub's is shared among many tasks.
     """
-    order = keep(
-        running_totals(graph.vertices.select("id", "in_degree"), [], ["-in_degree", "id"], standing="1L")
-    ).frame
-    sources = graph.at_source(graph.links, graph.vertices.select("id", "out_degree"))
-    depths = (
-        graph.at_target(sources, order)
-        .groupBy("src")
-        .agg(*named(depth=f"{count + 1} + count_if(standing <= out_degree + {count + 1})"))
-    )
-    # A hub may have to read far, so its stretch is cut into blocks and spread before it is unrolled.
-    blocks = depths.selectExpr("*", f"explode(sequence(1L, depth, {BLOCK_ROWS})) AS first")
-    wanted = keep(blocks.repartition(partitions_for(graph.spark, graph.link_count), "src", "first")).frame.selectExpr(
-        "src", f"explode(sequence(first, least(first + {BLOCK_ROWS - 1}, depth))) AS standing"
-    )
-    return (
-        lookup(wanted, order, ["standing"], find_hot_keys(wanted, ["standing"]))
-        .selectExpr("src", "id AS dst", "in_degree AS dst_in_degree")
-        .where("src <> dst")
-        .join(graph.links, _PAIR, "left_anti")
+    order = keep(running_totals(graph.vertices.select("id", "in_degree"), [], ["-in_degree", "id"], standing="1L")).frame
+    depths = graph.vertices.where("out_degree > 0").selectExpr("id", f"out_degree + {count + 1} AS depth")
+    barred = graph.links.select(*_PAIR).union(graph.vertices.select("id", "id"))
+    taken = (
+        graph.at_target(graph.at_source(barred, depths), order)
+        .where("standing <= depth")
+        .groupBy(*named(id="src", first=f"standing - (standing - 1) % {BLOCK_ROWS}"))
+        .agg(*named(taken="collect_list(standing)"))
     )
+    block = f"sequence(first, least(first + {BLOCK_ROWS - 1}, depth))"
+    free = keep(
+        depths.selectExpr("*", f"explode(sequence(1L, depth, {BLOCK_ROWS})) AS first")
+        .join(taken, ["id", "first"], "left")
+        .selectExpr("id AS src", f"explode(slice(array_except({block}, coalesce(taken, array())), 1, {count})) AS standing")
+    ).frame
+    found = lookup(free, order, ["standing"], find_hot_keys(free, ["standing"]))
+    return found.selectExpr("src", "id AS dst", "in_degree AS dst_in_degree")

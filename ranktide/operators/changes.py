@@ -48,13 +48,12 @@ def starting_pairs(edges: DataFrame) -> DataFrame:
 def apply_changes(pairs: DataFrame, decisions: DataFrame) -> DataFrame:
     """``(src, dst, copies, last_change_id)`` after the deciding changes.
 
-    A removed pair stays with 0 copies, because its ends remain vertices.
+    The earlier row of a changed pair stays with 0 copies, because its ends remain vertices.
     """
-    return (
-        pairs.join(decisions, ["src", "dst"], "full")
-        .where("copies IS NOT NULL OR change_kind = 'add'")
-        .selectExpr("src", "dst", "coalesce(bigint(change_kind = 'add'), copies) AS copies", "change_id AS last_change_id")
+    earlier = pairs.join(decisions, ["src", "dst"], "left").selectExpr(
+        "src", "dst", "nvl2(change_id, 0L, copies) AS copies", "change_id AS last_change_id"
     )
+    return earlier.union(decisions.where("change_kind = 'add'").selectExpr("src", "dst", "1L", "change_id"))
 
 
 def changed_graph(pairs: DataFrame, decisions: DataFrame) -> Graph:

@@ -1,6 +1,5 @@
 """Communities by label propagation with a modularity penalty (Barber and Clark, 2009)."""
 
-import itertools
 import logging
 from typing import NamedTuple
 
@@ -8,15 +7,20 @@ from pyspark.sql import DataFrame
 
 from ranktide.functions.sql import double, named, uniform
 from ranktide.operators.graph import Graph
-from ranktide.operators.traversal import HOPS_PER_CHECKPOINT
-from ranktide.plans.loop import Fanout, Loop, attach
+from ranktide.plans.loop import Fanout, attach
 from ranktide.plans.scratch import Kept, keep
 from ranktide.plans.skew import heaviest_keys, lookup
 
 logger = logging.getLogger(__name__)
 
 # If all vertices moved at once, neighbours would swap labels for ever.
-_MOVING_SHARE = 0.75
+_MOVING_SHARE = 0.8
+
+# A vertex with more than this many times the mean degree shares that many votes among its neighbours.
+_FULL_VOTE_DEGREES = 4
+
+# The penalty is rounded down to this step, or ties would always go to the smallest community.
+_PENALTY_STEP = 0.25
 
 
 class Communities(NamedTuple):
@@ -26,25 +30,24 @@ class Communities(NamedTuple):
     modularity: float
 
 
-def find_communities(graph: Graph, sweeps: int = 14, seed: int = 0) -> Communities:
+def find_communities(graph: Graph, sweeps: int = 8, seed: int = 0) -> Communities:
     """Group the vertices of an undirected graph.
 
     In each sweep a vertex joins the community that holds most of its neighbours, less the number that a
-    community of that volume would hold by chance. The penalty keeps a hub from absorbing the graph.
+    community of that volume would hold by chance. The penalty keeps any one from absorbing the graph.
     """
     degrees = graph.vertices.selectExpr("id", "out_degree AS degree")
     links = keep(graph.at_target(graph.links.select("src", "dst"), degrees))
     with graph.loop() as loop:
         fanout = Fanout(loop, links.frame, graph.hot_sources)
         state = loop.cut(loop.partition(degrees.selectExpr("*", "id AS label", "degree AS volume"), "id"))
-        # Volumes are recounted once per checkpoint. In between, a label carries its last known volume.
-        for some in itertools.batched(range(sweeps), HOPS_PER_CHECKPOINT):
-            totals, described = _describe(state.frame)
-            moved = loop.partition(described.select("id", "degree", "label", "volume"), "id")
-            for sweep in some:
-                moved = _sweep(fanout, moved, graph.link_count, f"{seed}, {sweep}")
-            state = loop.cut(moved, replaces=state)
-            totals.release()
+        for sweep in range(sweeps):
+            # Volumes are recounted every other sweep. In between, a label carries its last known volume.
+            if sweep and sweep % 2 == 0:
+                totals, described = _describe(state.frame)
+                state = loop.cut(loop.partition(described.select(*state.frame.columns), "id"), replaces=state)
+                totals.release()
+            state = loop.cut(_sweep(graph, fanout, state.frame, seed, sweep), replaces=state)
     totals, described = _describe(loop.result(state.frame))
     members = keep(described.select("id", "community_id", "community_size")).frame
     for spent in (links, state, totals):
@@ -54,19 +57,21 @@ def find_communities(graph: Graph, sweeps: int = 14, seed: int = 0) -> Communiti
     return Communities(members, reached)
 
 
-def _sweep(fanout: Fanout, state: DataFrame, link_count: int, draw: str) -> DataFrame:
-    by_chance = f"max(degree) * (max(volume) / {double(max(link_count, 1))})"
-    tie_break = f"1e-3D * {uniform(draw, 'dst', 'label')}"
+def _sweep(graph: Graph, fanout: Fanout, state: DataFrame, seed: int, sweep: int) -> DataFrame:
+    votes = double(_FULL_VOTE_DEGREES * graph.link_count / max(graph.vertex_count, 1))
+    by_chance = f"max(degree) * (max(volume) / {double(max(graph.link_count, 1))})"
+    penalty = f"floor({by_chance} / {double(_PENALTY_STEP)}) * {double(_PENALTY_STEP)}"
+    voters = state.selectExpr("id AS src", "label", "volume", f"least(1D, try_divide({votes}, degree)) AS vote")
     best = (
-        fanout.join(state.selectExpr("id AS src", "label", "volume"))
+        fanout.join(voters)
+        .where(f"{uniform(seed, changing(sweep, 'dst'), 'dst')} < {double(_MOVING_SHARE)}")
         .groupBy("dst", "label")
-        .agg(*named(gain=f"count(1) - {by_chance} + {tie_break}", volume="max(volume)"))
+        .agg(*named(gain=f"sum(vote) - {penalty} + 1e-3D * {uniform(seed, 'label')}", volume="max(volume)"))
         .groupBy(*named(id="dst"))
         .agg(*named(best_label="max_by(label, gain)", best_volume="max_by(volume, gain)"))
     )
-    moves = f"best_label IS NOT NULL AND {uniform(draw, 'id')} < {double(_MOVING_SHARE)}"
     return attach(state, best).selectExpr(
-        "id", "degree", f"if({moves}, best_label, label) AS label", f"if({moves}, best_volume, volume) AS volume"
+        "id", "degree", "coalesce(best_label, label) AS label", "coalesce(best_volume, volume) AS volume"
     )
 
 

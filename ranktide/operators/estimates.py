@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from ranktide.functions.damping import DAMPING
-from ranktide.functions.sql import double, named, uniform
+from ranktide.functions.sql import changing, double, named, uniform
 from ranktide.operators.graph import Graph
 from ranktide.operators.traversal import Wave, spread
 from ranktide.plans.loop import Loop
@@ -45,6 +45,7 @@ def rank_by_walks(graph: Graph, walks_per_vertex: int = 12, seed: int = 0, dampi
     dealt = f"{dealt_up_to('position')} - {dealt_up_to('position - 1')}"
     walking = Wave(
         active="walkers > 0",
+        takes_shortcuts=False,
         sends=f"{dealt} > 0",
         gather={"arrived": f"sum({dealt})"},
         update={
@@ -90,7 +91,7 @@ def personal_ranks(
         pinned = loop.pin(links.frame, *link)
         steps = [loop.cut(loop.partition(origins.frame, "start_id"))]
         for step in range(math.ceil(math.log(_UNFINISHED_SHARE, damping))):
-            chosen = _choose_links(steps[-1].frame, damping, f"{seed}, {step}")
+            chosen = _choose_links(steps[-1].frame, damping, f"{seed}, {changing(step)}")
             hot = find_hot_keys(chosen, link) if may_be_hot else HotKeys()
             arrived = lookup(chosen, pinned, link, hot).groupBy("start_id", *named(id="dst"), "out_degree")
             steps.append(loop.cut(arrived.agg(*named(walkers="sum(walkers)")), moving="count_if(out_degree > 0)"))

@@ -17,7 +17,7 @@ from typing import Any, Self
 from pyspark.sql import DataFrame
 
 from ranktide.functions.damping import DAMPING, check_damping, damped, even_share
-from ranktide.functions.sql import double, named
+from ranktide.functions.sql import changing, double, named
 from ranktide.operators.graph import Graph
 from ranktide.plans.loop import Fanout, Loop, attach
 from ranktide.plans.scratch import keep
@@ -48,7 +48,7 @@ class Surfer:
 
     def next_score(self, inflow: str, dangling_mass: float) -> str:
         """SQL for the score of a vertex that received ``inflow``."""
-        return damped(inflow, self.jump, double(dangling_mass), double(self.damping))
+        return damped(inflow, self.jump, changing(double(dangling_mass)), double(self.damping))
 
 
 def check_iterations(iterations: int) -> None:

@@ -1,17 +1,23 @@
 """Waves that travel along the links until they die out. Only vertices that just changed send anything."""
 
-import itertools
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from ranktide.functions.sql import named
 from ranktide.operators.graph import Graph
 from ranktide.plans.loop import Fanout, attach
+from ranktide.plans.scratch import keep
+from ranktide.plans.skew import find_hot_keys, lookup
 
-# A hop reads the state twice, so the plan doubles with every hop between two checkpoints.
-HOPS_PER_CHECKPOINT = 2
+# A front of up to this many vertices takes two hops per checkpoint. A larger one takes one, because
+# the first hop may be computed more than once.
+_SMALL_FRONT = 20_000
+
+# A wave that is still going after this many hops is probably crawling along chains.
+_HOPS_BEFORE_SHORTCUTS = 24
 
 
 @dataclass(frozen=True)
@@ -20,13 +26,15 @@ class Wave:
 
     The links of ``active`` vertices, joined to their source's state and filtered by ``sends``, are
     aggregated per target by ``gather``. ``update`` gives each vertex's next state from its own and
-    from what it gathered, which is null if nothing arrived.
+    from what it gathered, which is null if nothing arrived. A link's ``length`` is 1, unless the wave
+    ``takes_shortcuts`` and the link is one.
     """
 
     gather: Mapping[str, str]
     update: Mapping[str, str]
     active: str = "active"
     sends: str = "true"
+    takes_shortcuts: bool = True
 
     def hop(self, fanout: Fanout, state: DataFrame) -> DataFrame:
         """The state one hop later."""
@@ -35,30 +43,58 @@ class Wave:
         return attach(state, received).selectExpr("id", *(f"{sql} AS {name}" for name, sql in self.update.items()))
 
 
-def spread(graph: Graph, start: DataFrame, wave: Wave, *, hops: int | None = None, until: str | None = None) -> DataFrame:
+def spread(graph: Graph, start: DataFrame, wave: Wave, *, hops: int | None = None, until: str = "false") -> DataFrame:
     """The state of the vertices in ``start`` once none is active, however many hops that takes.
 
     The wave ends sooner after at least ``hops`` hops, or when the SQL aggregate ``until`` is true.
     """
-    done = f"count_if({wave.active}) = 0 OR ({until or 'false'})"
+    totals = {"front": f"count_if({wave.active})", "done": until}
+    links = graph.links.selectExpr("*", "1 AS length")
+    taken, may_shorten = 0, wave.takes_shortcuts
     with graph.loop() as loop:
-        fanout = Fanout(loop, graph.links, graph.hot_sources)
-        state = loop.cut(loop.partition(start, "id"), done=done)
-        for taken in itertools.count(0, HOPS_PER_CHECKPOINT):
-            if state.totals["done"] or (hops is not None and taken >= hops):
-                return loop.result(state.frame)
+        fanout = Fanout(loop, links, graph.hot_sources)
+        state = loop.cut(loop.partition(start, "id"), **totals)
+        while state.totals["front"] and not state.totals["done"] and (hops is None or taken < hops):
+            if may_shorten and taken >= _HOPS_BEFORE_SHORTCUTS:
+                links, may_shorten = with_shortcuts(links), False
+                fanout = Fanout(loop, links, find_hot_keys(links, ["src"]))
             ahead = state.frame
-            for _ in range(HOPS_PER_CHECKPOINT):
+            for _ in range(2 if state.totals["front"] <= _SMALL_FRONT else 1):
                 ahead = wave.hop(fanout, ahead)
-            state = loop.cut(ahead, replaces=state, done=done)
+                taken += 1
+            state = loop.cut(ahead, replaces=state, **totals)
+        return loop.result(state.frame)
+
+
+def with_shortcuts(links: DataFrame) -> DataFrame:
+    """The links, and shortcuts that let a wave cross a chain in a logarithmic number of hops.
+
+    A vertex with a single source can be reached only through it. By pointer doubling, such a vertex also
+    gets a link from the vertex 2, 4, 8, ... steps up its chain. Links that differ in further columns form
+    separate chains.
+    """
+    kinds = links.drop("src", "dst", "length").columns
+    level = keep(
+        links.groupBy("dst", *kinds).agg(*named(src="min(src)", other="max(src)")).where("src = other AND src <> dst"),
+        links="count(1)",
+    )
+    parts, length = [links], 1
+    # A chain of twice this length would hold more than ``length`` links of this one.
+    while level.totals["links"] > length:
+        lower, joint = level.frame.select("src", "dst", *kinds), ["src", *kinds]
+        upper = lower.selectExpr("src AS origin", "dst AS src", *kinds)
+        doubled = lookup(lower, upper, joint, find_hot_keys(lower, joint)).where("origin <> dst")
+        level, length = keep(doubled.selectExpr("origin AS src", "dst", *kinds), links="count(1)"), 2 * length
+        parts.append(level.frame.selectExpr("*", f"{length} AS length"))
+    return reduce(DataFrame.unionByName, parts)
 
 
 _NEAREST = Wave(
-    gather={"offered_hops": "min(hops) + 1", "offered_id": "min(nearest_id)"},
+    gather={"offer": "min(struct(hops + length AS hops, nearest_id))"},
     update={
-        "hops": "coalesce(hops, offered_hops)",
-        "nearest_id": "coalesce(nearest_id, offered_id)",
-        "active": "hops IS NULL AND offered_hops IS NOT NULL",
+        "hops": "least(hops, offer.hops)",
+        "nearest_id": "if(hops IS NULL OR offer < struct(hops, nearest_id), offer.nearest_id, nearest_id)",
+        "active": "offer IS NOT NULL AND (hops IS NULL OR offer < struct(hops, nearest_id))",
     },
 )
 
@@ -68,24 +104,23 @@ def distances_from(graph: Graph, starts: DataFrame) -> DataFrame:
 
     Both are null for a vertex out of reach.
     """
-    marked = graph.vertices.join(starts.selectExpr("id", "id AS nearest_id").distinct(), "id", "left")
-    start = marked.selectExpr("id", "nvl2(nearest_id, 0, NULL) AS hops", "nearest_id", "nearest_id IS NOT NULL AS active")
+    start = graph.vertices.join(starts.selectExpr("id", "id AS nearest_id").distinct(), "id", "left").selectExpr(
+        "id", "nvl2(nearest_id, 0, NULL) AS hops", "nearest_id", "nearest_id IS NOT NULL AS active"
+    )
     return spread(graph, start, _NEAREST).drop("active")
 
 
 _PEEL = Wave(
-    gather={"peeled": "count(1)", "deepest": "max(layer)"},
+    gather={"peeled": "count(1)", "deepest": "max(layer + length)"},
     update={
         "waiting": "waiting - coalesce(peeled, 0)",
-        "layer": "if(waiting = peeled, deepest + 1, layer)",
-        "active": "waiting <=> peeled",
+        "layer": "greatest(layer, deepest)",
+        "active": "waiting BETWEEN 1 AND coalesce(peeled, 0)",
     },
 )
 
 
 def peel_dead_ends(graph: Graph) -> DataFrame:
     """``(id, layer)`` for the vertices that reach no cycle; ``layer`` is their longest path to a dead end."""
-    start = graph.vertices.selectExpr(
-        "id", "out_degree AS waiting", "if(out_degree = 0, 0, NULL) AS layer", "out_degree = 0 AS active"
-    )
-    return spread(graph.reversed(), start, _PEEL).where("layer IS NOT NULL").select("id", "layer")
+    start = graph.vertices.selectExpr("id", "out_degree AS waiting", "0 AS layer", "out_degree = 0 AS active")
+    return spread(graph.reversed(), start, _PEEL).where("waiting <= 0").select("id", "layer")

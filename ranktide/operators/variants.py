@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ranktide.functions.damping import DAMPING, even_share
-from ranktide.functions.sql import double, named
+from ranktide.functions.sql import changing, double, named
 from ranktide.operators.graph import Graph
 from ranktide.operators.ranking import SURFERS_PER_PASS, Surfer, plain_surfer, run_surfers
 from ranktide.plans.loop import Fanout
@@ -120,7 +120,7 @@ def score_hubs(graph: Graph, iterations: int) -> DataFrame:
         return sent.groupBy(*named(id="dst")).agg(*named(score=f"sum(score * {graph.weight})"))
 
     def scaled(scores: DataFrame, total: float, name: str) -> DataFrame:
-        return scores.selectExpr("id", f"score / {double(total)} AS {name}")
+        return scores.selectExpr("id", f"score / {changing(double(total))} AS {name}")
 
     total = "coalesce(sum(score), 1D)"
     with graph.loop() as loop:

@@ -11,20 +11,22 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ranktide.plans.scratch import Kept, shared_folder, with_totals
+from ranktide.plans.scratch import Kept, checkpoint
 from ranktide.plans.skew import HotKeys
 
 MIN_PARTITION_ROWS = 50_000
 MAX_PARTITION_ROWS = 8_000_000
 
 # A checkpoint forgets its partitioning under adaptive execution, so loops run without it, and they
-# broadcast only where they say so. The last three settings shorten the planning of each step and
+# broadcast only where they say so. The other settings shorten the planning of each step and
 # let steps share their generated code.
 _LOOP_SETTINGS = {
     "spark.sql.adaptive.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.optimizer.runtime.bloomFilter.enabled": "false",
     "spark.sql.constraintPropagation.enabled": "false",
+    "spark.sql.lightweightPlanChangeValidation": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.artifact.isolation.enabled": "false",
 }
@@ -51,7 +53,6 @@ class Loop:
     """
 
     def __init__(self, spark: SparkSession, rows: int) -> None:
-        shared_folder(spark)
         self.partitions = partitions_for(spark, rows)
         self._caller = spark
         self._session = spark.newSession()
@@ -84,9 +85,7 @@ class Loop:
 
         ``totals`` are SQL aggregates over ``frame``; the columns in ``drop`` serve only them.
         """
-        observed, read_totals = with_totals(frame, **totals)
-        saved = (observed.drop(*drop) if drop else observed).checkpoint()
-        kept = Kept(saved, read_totals(), saved._jdf.logicalPlan().rdd().getCheckpointFile().get())
+        kept = checkpoint(frame, drop, **totals)
         if replaces is not None:
             replaces.release()
         return kept

@@ -3,7 +3,9 @@
 import functools
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
 
@@ -12,6 +14,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from ranktide.functions.sql import named
 from ranktide.plans.filesystem import locate
 
+_made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
+
 
 @functools.cache
 def _local_folder() -> tempfile.TemporaryDirectory:
@@ -33,9 +37,36 @@ def shared_folder(spark: SparkSession) -> str:
     return configured or context.getCheckpointDir()
 
 
+def _made_here(path: str) -> str:
+    if (made := _made_in_scope.get()) is not None:
+        made.append(path)
+    return path
+
+
+def _delete(spark: SparkSession, path: str) -> None:
+    filesystem, location = locate(spark, path)
+    filesystem.delete(location, True)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Delete on leaving the scratch folders and checkpoints that this thread made inside the block.
+
+    Results read from scratch tables lazily, so write or collect them before the block ends.
+    """
+    made: list[str] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for path in made:
+            _delete(spark, path)
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """A new, unused path inside the shared folder."""
-    return f"{shared_folder(spark).rstrip('/')}/ranktide-{uuid.uuid4().hex}"
+    return _made_here(f"{shared_folder(spark).rstrip('/')}/ranktide-{uuid.uuid4().hex}")
 
 
 def with_totals(frame: DataFrame, **totals: str) -> tuple[DataFrame, Callable[[], dict[str, Any]]]:
@@ -60,8 +91,7 @@ class Kept:
 
     def release(self) -> None:
         """Delete the stored rows. Nothing may read ``frame`` afterwards."""
-        filesystem, location = locate(self.frame.sparkSession, self._path)
-        filesystem.delete(location, True)
+        _delete(self.frame.sparkSession, self._path)
 
 
 def keep(frame: DataFrame, **totals: str) -> Kept:
@@ -71,3 +101,14 @@ def keep(frame: DataFrame, **totals: str) -> Kept:
     observed, read_totals = with_totals(frame, **totals)
     observed.write.option("parquet.enable.dictionary", "false").parquet(path)
     return Kept(spark.read.schema(frame.schema).parquet(path), read_totals(), path)
+
+
+def checkpoint(frame: DataFrame, drop: Sequence[str] = (), **totals: str) -> Kept:
+    """Like ``keep``, but as a reliable checkpoint, which can remember its partitioning.
+
+    The columns in ``drop`` serve only the totals.
+    """
+    shared_folder(frame.sparkSession)
+    observed, read_totals = with_totals(frame, **totals)
+    saved = (observed.drop(*drop) if drop else observed).checkpoint()
+    return Kept(saved, read_totals(), _made_here(saved._jdf.logicalPlan().rdd().getCheckpointFile().get()))

@@ -54,19 +54,27 @@ def validate_adjacency(lines: DataFrame) -> CheckedAdjacency:
     Identical lines count once. An id with different well-formed lines gets no record, because nothing
     says which of them is right.
     """
-    well_formed, malformed = split_malformed(lines)
-    keyed = well_formed.selectExpr("*", f"{adjacency_id('line_text')} AS id")
+    fault = adjacency_fault("line_text")
+    keyed = lines.selectExpr("*", f"{adjacency_id('line_text')} AS id")
     by_id = keep(
-        keyed.groupBy("id")
-        .agg(*named(line_text="min(line_text)", last_text="max(line_text)", line_count="count(1)"))
-        .selectExpr(*RECORD_COLUMNS, "line_text <> last_text AS conflicting", "line_count"),
+        keyed.selectExpr("id", f"if({fault} IS NULL, line_text, NULL) AS good")
+        .groupBy("id")
+        .agg(*named(line_text="min(good)", last_text="max(good)", line_count="count(1)", good_count="count(good)"))
+        .selectExpr("id", *RECORD_COLUMNS[1:], "line_text <> last_text AS conflicting", "line_count", "good_count"),
         largest="coalesce(max(line_count), 0)",
+        conflicts="count_if(conflicting)",
+        malformed="coalesce(sum(line_count - good_count), 0)",
     )
-    conflicts = by_id.frame.where("conflicting").selectExpr("id", "'conflicting_id' AS reason")
-    hot = heaviest_keys(by_id.frame, ["id"], "line_count", by_id.totals["largest"])
+    # The totals say which checks the lines need again. For clean input, the rejects cost no second pass.
+    reason = fault if by_id.totals["malformed"] else "string(NULL)"
+    if by_id.totals["conflicts"]:
+        conflicts = keep(by_id.frame.where("conflicting").select("id", "conflicting")).frame
+        hot = heaviest_keys(by_id.frame, ["id"], "line_count", by_id.totals["largest"])
+        keyed = lookup(keyed, conflicts, ["id"], hot, "left")
+        reason = f"coalesce({reason}, if(conflicting, 'conflicting_id', NULL))"
     return CheckedAdjacency(
         records=by_id.frame.where("NOT conflicting").select("id", "rank", "links"),
-        lines=malformed.unionByName(lookup(keyed, conflicts, ["id"], hot, "left").drop("id")),
+        lines=keyed.selectExpr(*lines.columns, f"{reason} AS reason"),
     )
 
 

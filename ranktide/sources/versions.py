@@ -126,9 +126,9 @@ class IncrementalTable:
         if self._merge and len(self._live(versions)) >= self._compact_every:
             self._folder.publish(self.read(), _COMPACTED)
 
-    def read(self) -> DataFrame:
-        """The table as of its last complete increment."""
-        paths = [version.path for version in self._live(self._folder.complete())]
+    def read(self, wanted: Callable[[str], bool] = lambda label: True) -> DataFrame:
+        """The table as of its last complete increment. A log can be narrowed to the ``wanted`` labels."""
+        paths = [version.path for version in self._live(self._folder.complete()) if wanted(version.label)]
         return self._merged(self._folder.spark.read.schema(self._schema).parquet(*paths))
 
     def _merged(self, rows: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Streams of link changes that are counted in windows of event time.
 
 Exact distinct counts cannot be added up batch by batch. Each job logs the few columns that it needs, in
-time order, and recounts only the span of time that a batch touches; Parquet statistics skip the rest.
-Counts never fall, so the greatest one stored for a window is its current one.
+time order, and recounts only the span of time that a batch touches. An increment's label names its span,
+so the rest of the log is not opened. Counts never fall, so the greatest one stored for a window is current.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,10 +17,16 @@ from ranktide.streaming.job import FileStreamJob
 
 def _log_and_recall(log: IncrementalTable, rows: DataFrame, label: str, start: str) -> DataFrame:
     """Add a batch's rows to the log, and return all logged rows between their first and last ``start``."""
-    log.add(rows.distinct().sortWithinPartitions(start), label)
     first, last = rows.selectExpr(f"unix_seconds(min({start}))", f"unix_seconds(max({start}))").first()
-    touched = f"{start} BETWEEN timestamp_seconds({first}) AND timestamp_seconds({last})"
-    return log.read().where("false" if first is None else touched)
+    if first is None:
+        return rows
+    log.add(rows.sortWithinPartitions(start), f"{label}_{first}_{last}")
+
+    def overlaps(logged: str) -> bool:
+        logged_first, logged_last = map(int, logged.split("_")[-2:])
+        return logged_first <= last and logged_last >= first
+
+    return log.read(overlaps).where(f"{start} BETWEEN timestamp_seconds({first}) AND timestamp_seconds({last})")
 
 
 def _current_hours(counts: DataFrame) -> DataFrame:

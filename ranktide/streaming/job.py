@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from ranktide.plans.ordering import consecutive_batches
+from ranktide.plans.scratch import scratch_scope
 
 
 class FileStreamJob(ABC):
@@ -44,11 +45,11 @@ class FileStreamJob(ABC):
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         writer = reader.load(self.source, self.file_format).writeStream
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-        return (
-            writer.option("checkpointLocation", f"{self.folder}/checkpoint")
-            .foreachBatch(lambda batch, number: self.apply_batch(batch, f"batch-{number}"))
-            .start()
-        )
+        return writer.option("checkpointLocation", f"{self.folder}/checkpoint").foreachBatch(self._on_batch).start()
+
+    def _on_batch(self, batch: DataFrame, number: int) -> None:
+        with scratch_scope(self.spark):
+            self.apply_batch(batch, f"batch-{number}")
 
     def catch_up(self, files_per_batch: int | None = None) -> None:
         """Process everything that has arrived since the last run, and return when that is done."""

@@ -11,7 +11,7 @@ from ranktide import Graph, chain_edges, rank
 from ranktide.operators.ranking import PowerIteration
 from ranktide.plans.loop import Fanout, Loop
 from ranktide.plans.ordering import number_within, running_totals, top_per_group
-from ranktide.plans.scratch import keep, shared_folder
+from ranktide.plans.scratch import keep, scratch_scope, shared_folder
 from ranktide.plans.skew import MAX_HOT_KEYS, blocked_join, find_hot_keys, lookup
 from ranktide.queries.inputs import link_graph
 from tests.comparing import frame_of, rows_of
@@ -74,6 +74,16 @@ def test_scratch_tables_go_to_the_configured_folder(spark, tmp_path):
     assert tmp_path.exists() and not list(tmp_path.iterdir())
 
 
+def test_a_scope_deletes_what_was_made_in_it_and_nothing_else(spark):
+    graph = Graph.from_edges(chain_edges(spark, 3))
+    folder = Path(urlparse(shared_folder(spark)).path)
+    before = set(folder.iterdir())
+    with scratch_scope(spark):
+        assert keep(rank(graph, 1)).frame.count() == 9
+        assert len(set(folder.iterdir()) - before) == 2
+    assert set(folder.iterdir()) == before
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

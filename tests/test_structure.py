@@ -10,7 +10,7 @@ from ranktide import Graph
 from ranktide.models.embeddings import embed_vertices
 from ranktide.operators import components, similarity, traversal
 from ranktide.operators.communities import find_communities
-from tests.brute_force import SmallGraph
+from tests.brute_force import SmallGraph, distances
 from tests.comparing import by_id, edges_of, frame_of, rows_of
 from tests.expectations import Tables, area_under_curve
 
@@ -35,11 +35,35 @@ def test_the_core_is_the_largest_component_even_without_the_best_connected_verte
     assert [regions[vertex] for vertex in (3, 2, 56, 50, 7)] == ["core", "in", "out", "attached", "apart"]
 
 
-def test_depths_take_the_shortest_path_and_layers_the_longest(spark):
-    graph = Graph.from_edges(edges_of(spark, [*pairwise(range(1, 31)), (1, 29), (1, 29)]))
-    assert by_id(traversal.peel_dead_ends(graph), "layer") == {vertex: 30 - vertex for vertex in range(1, 31)}
-    depths = by_id(traversal.distances_from(graph, frame_of(spark, "id bigint", [(1,)])), "hops")
-    assert depths == {vertex: vertex - 1 for vertex in range(1, 29)} | {29: 1, 30: 2}
+# Long chains that fork and meet again, with repeated links, and a long cycle with a tail on either side.
+DEEP_EDGES = [
+    *pairwise(range(1, 1501)),
+    *pairwise([100, *range(2000, 2300), 900]),
+    *pairwise([2100, *range(3000, 3400), 1400]),
+    *pairwise([*range(4000, 4500), 4100]),
+    *pairwise([4300, *range(5000, 5100)]),
+    *pairwise(range(700, 720)),
+]
+
+
+def test_depths_take_the_shortest_of_several_long_paths(spark):
+    dense, starts = SmallGraph(DEEP_EDGES), (1, 3010, 4000)
+    reach = {start: distances(dense.targets, start) for start in starts}
+    graph = Graph.from_edges(edges_of(spark, DEEP_EDGES))
+    assert rows_of(traversal.distances_from(graph, frame_of(spark, "id bigint", zip(starts)))) == [
+        (page, *min((hops[page], start) for start, hops in reach.items() if page in hops)) for page in dense.ids
+    ]
+
+
+def test_layers_take_the_longest_of_several_long_paths(spark):
+    layers = traversal.peel_dead_ends(Graph.from_edges(edges_of(spark, DEEP_EDGES)))
+    assert by_id(layers, "layer") == SmallGraph(DEEP_EDGES).layers()
+
+
+def test_a_long_cycle_is_one_strong_component(spark):
+    edges = [*pairwise([*range(1, 600), 3]), (300, 700)]
+    found = components.strong_components(Graph.from_edges(edges_of(spark, edges)))
+    assert rows_of(found) == SmallGraph(edges).component_rows(strong=True)
 
 
 def dense_graph():
