@@ -100,7 +100,7 @@ def _merge_neighbourhoods(graph: Graph, phase: int) -> DataFrame:
     ).selectExpr("id", f"coalesce(phase, {phase}) AS phase", "coalesce(final, label) AS label")
 
 
-def _flood_each_way(graph: Graph, competes: str, label: str = "id", until: str | None = None) -> DataFrame:
+def _flood_each_way(graph: Graph, competes: str, label: str = "id", until: str = "false") -> DataFrame:
     """``(id, upstream, downstream)`` when the vertices for which ``competes`` is true send their label."""
     start = graph.vertices.selectExpr(
         "id",
