@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ranktide import queries
 from ranktide.functions.damping import DAMPING
@@ -72,7 +73,9 @@ def _load_run(spark: SparkSession, run_date: date, source: str, output: str) ->
     ServingTable(spark, f"{output}/current").upsert(run_date, source)
 
 
-def _stream(spark: SparkSession, stream: str, source: str, output: str, edges: str | None, interval: str | None) -> None:
+def _stream(
+    spark: SparkSession, stream: str, source: str, output: str, edges: str | None, interval: str | None
+) -> None:
     """Run a streaming job on the files that arrive in a folder."""
     job = _STREAMS[stream](spark, source, output)
     if edges and isinstance(job, LiveDegrees | RankRefresh):
@@ -82,7 +85,7 @@ def _stream(spark: SparkSession, stream: str, source: str, output: str, edges: s
 
 def _query(spark: SparkSession, query: str, data_dir: str, output: str) -> dict[str, int]:
     """Run a ready-made query on a folder of Parquet tables, and publish its result as a table."""
-    return VersionedFolder(spark, output).publish(all_queries()[query](spark, data_dir), rows="count(1)")
+    return VersionedFolder(spark, output).publish(all_queries()[query](spark, data_dir), rows=F.count("*"))
 
 
 def _whole_number(text: str) -> int:
@@ -97,11 +100,11 @@ _COMMANDS = {
     "rank-edges": (_rank_edges, "edges iterations output --vertices --damping"),
     "rank-adjacency": (
         file_ranking.rank_adjacency_files,
-        "iterations source intermediate output --vertex-count --damping --strict",
+        "iterations source intermediate output --vertex-count --damping --strict --self-contained",
     ),
     "propagate": (file_ranking.propagate_files, "source intermediate --damping --strict"),
     "finalize": (file_ranking.finalize_state, "state output --damping"),
-    "resume": (file_ranking.resume_sharded_run, "iterations state intermediate output --damping"),
+    "resume": (file_ranking.resume_sharded_run, "iterations state intermediate output --damping --self-contained"),
     "export-adjacency": (_export_adjacency, "edges output"),
     "import-adjacency": (_import_adjacency, "source output --strict"),
     "load-run": (_load_run, "run_date source output"),
@@ -124,6 +127,7 @@ def _parser() -> argparse.ArgumentParser:
         "damping": {"type": float, "default": DAMPING, "help": "probability of following a link"},
         "vertex-count": {"type": _whole_number, "help": "use this N instead of counting the vertices"},
         "strict": {"action": "store_true", "help": "fail on any unusable line"},
+        "self-contained": {"action": "store_true", "help": "save the links with every iteration, not just once"},
         "run_date": {"type": date.fromisoformat, "help": "date of the run, as YYYY-MM-DD"},
         "stream": {"choices": _STREAMS},
         "interval": {"help": "keep running and look for files this often, such as '1 minute'"},

@@ -1 +1 @@
-"""Column expressions: line formats, the damped update and small SQL helpers."""
+"""Column expressions: line formats, the damped update and small helpers."""

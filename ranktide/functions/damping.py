@@ -1,6 +1,6 @@
 """The damped update of the random-surfer model (Page, Brin, Motwani and Winograd, 1999)."""
 
-from ranktide.functions.sql import double
+from pyspark.sql import Column
 
 DAMPING = 0.85
 
@@ -11,18 +11,18 @@ def check_damping(damping: float) -> None:
         raise ValueError(f"damping must lie between 0 and 1, not {damping}")
 
 
-def even_share(count: int) -> str:
-    """SQL for one of ``count`` equal shares, or for 0 when there is nobody to share among."""
-    return double(1 / count if count else 0)
+def even_share(count: int) -> float:
+    """One of ``count`` equal shares, or 0 when there is nobody to share among."""
+    return 1 / count if count else 0.0
 
 
-def damped(inflow: str, jump: str, dangling_mass: str, damping: str) -> str:
-    """SQL for a vertex's next rank, from SQL for its parts.
+def damped(inflow: Column, jump: Column | float, dangling_mass: Column | float, damping: Column | float) -> Column:
+    """A vertex's next rank.
 
     The surfer follows a link with probability ``damping``. Otherwise, and always from a dangling
     vertex, the surfer jumps, and lands on this vertex with probability ``jump``.
     """
-    return f"(({jump}) * (1 - {damping} + {damping} * {dangling_mass}) + {damping} * {inflow})"
+    return jump * (1 - damping + damping * dangling_mass) + damping * inflow
 
 
 def base_rank(vertex_count: int, dangling_mass: float, damping: float = DAMPING) -> float:

@@ -1,100 +1,114 @@
 """Checking, parsing and printing the two line formats.
 
 Adjacency lines read ``id,rank,link[,link...]``, where the single link 0 means no links. Rank tuples
-read ``(id,rank)``. Every function takes and returns Spark SQL text, so lines never leave the JVM.
+read ``(id,rank)``. All of it is built-in expressions, so lines never leave the JVM.
 """
 
-INTEGER = r" *+[+-]?[0-9]++ *+"
-NUMBER = r" *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+"
+import math
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# A link to this id marks a page without out-links. It is not a vertex.
+SENTINEL = 0
+
+_INTEGER = r" *+[+-]?[0-9]++ *+"
+_NUMBER = r" *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+"
 
 # Nearly all lines have this shape, which cannot overflow; they skip the field-by-field checks.
 _PLAIN_ID = "[1-9][0-9]{0,17}+"
 _PLAIN_LINE = rf"{_PLAIN_ID},[0-9]\.[0-9]++(?:E-[0-9]++)?(?:,0|(?:,{_PLAIN_ID})++)"
 
 
-def _matches(text: str, pattern: str) -> str:
-    return rf"({text} RLIKE r'\A{pattern}\z')"
+def _matches(text: Column, pattern: str) -> Column:
+    return text.rlike(rf"\A{pattern}\z")
 
 
-def _is_integer(field: str) -> str:
+def _is_integer(field: Column) -> Column:
     # The cast alone would accept tabs and control characters around the digits.
-    return f"({_matches(field, INTEGER)} AND try_cast({field} AS bigint) IS NOT NULL)"
+    return _matches(field, _INTEGER) & field.try_cast("bigint").isNotNull()
 
 
-def _is_number(field: str) -> str:
-    return f"({_matches(field, NUMBER)} AND abs(try_cast({field} AS double)) < double('inf'))"
+def _is_number(field: Column) -> Column:
+    return _matches(field, _NUMBER) & (F.abs(field.try_cast("double")) < math.inf)
 
 
-def _fields(text: str) -> str:
-    return f"split(trim(TRAILING ',' FROM {text}), ',')"
+def _fields(text: Column) -> Column:
+    return F.split(F.rtrim(text, F.lit(",")), ",")
 
 
-def _link_fields(text: str) -> str:
-    return f"slice({_fields(text)}, 3, octet_length({text}))"
+def _link_fields(text: Column) -> Column:
+    return F.slice(_fields(text), 3, F.octet_length(text))
 
 
-def adjacency_fault(text: str) -> str:
+def adjacency_fault(text: Column) -> Column:
     """The first thing wrong with an adjacency line, or null if it is well-formed."""
-    fields, links = _fields(text), _link_fields(text)
-    return f"""CASE
-        WHEN {_matches(text, _PLAIN_LINE)} THEN NULL
-        WHEN {text} IS NULL OR size({fields}) < 3 THEN 'too_few_fields'
-        WHEN NOT {_is_integer(f"get({fields}, 0)")} THEN 'bad_id'
-        WHEN NOT {_is_number(f"get({fields}, 1)")} THEN 'bad_rank'
-        WHEN NOT {_matches(f"array_join({links}, ',')", f"{INTEGER}(?:,{INTEGER})*+")}
-            OR get(sort_array(try_cast({links} AS array<bigint>)), 0) IS NULL THEN 'bad_link'
-        WHEN {adjacency_id(text)} = 0
-            OR (size({fields}) > 3 AND array_contains(try_cast({links} AS array<bigint>), 0L))
-            THEN 'misplaced_sentinel'
-    END"""
-
-
-def adjacency_id(text: str) -> str:
+    fields, link_fields = _fields(text), _link_fields(text)
+    links = link_fields.try_cast("array<bigint>")
+    links_are_digits = _matches(F.array_join(link_fields, ","), f"{_INTEGER}(?:,{_INTEGER})*+")
+    # A link beyond 64 bits is cast to null, and nulls sort first.
+    link_overflows = F.get(F.sort_array(links), 0).isNull()
+    sentinel_among_links = (F.size(links) > 1) & F.array_contains(links, SENTINEL)
+    return (
+        F.when(_matches(text, _PLAIN_LINE), None)
+        .when(text.isNull() | (F.size(fields) < 3), "too_few_fields")
+        .when(~_is_integer(F.get(fields, 0)), "bad_id")
+        .when(~_is_number(F.get(fields, 1)), "bad_rank")
+        .when(~links_are_digits | link_overflows, "bad_link")
+        .when((adjacency_id(text) == SENTINEL) | sentinel_among_links, "misplaced_sentinel")
+    )
+
+
+def adjacency_id(text: Column) -> Column:
     """The vertex id of a well-formed adjacency line."""
-    return f"try_cast(substring_index({text}, ',', 1) AS bigint)"
+    return F.substring_index(text, ",", 1).try_cast("bigint")
 
 
-def adjacency_rank(text: str) -> str:
+def adjacency_rank(text: Column) -> Column:
     """The rank of a well-formed adjacency line."""
-    return f"try_cast(substring_index(substring_index({text}, ',', 2), ',', -1) AS double)"
+    return F.substring_index(F.substring_index(text, ",", 2), ",", -1).try_cast("double")
 
 
-def adjacency_links(text: str) -> str:
+def adjacency_links(text: Column) -> Column:
     """The links of a well-formed adjacency line, in order; empty for a dangling vertex."""
-    return f"array_remove(try_cast({_link_fields(text)} AS array<bigint>), 0L)"
+    return F.array_remove(_link_fields(text).try_cast("array<bigint>"), SENTINEL)
+
+
+def no_links() -> Column:
+    """The link array of a dangling vertex."""
+    return F.array().cast("array<bigint>")
 
 
-def links_text(links: str) -> str:
-    """A link array as it stands in a line: comma-joined, or ``0`` if it is empty."""
-    return f"if(size({links}) = 0, '0', array_join(cast({links} AS array<string>), ','))"
+def links_text(links: Column) -> Column:
+    """A link array as it stands in a line: comma-joined, or the sentinel if it is empty."""
+    return F.when(F.size(links) == 0, str(SENTINEL)).otherwise(F.array_join(links.cast("array<string>"), ","))
 
 
-def adjacency_line(vertex: str, rank: str, links: str) -> str:
+def adjacency_line(vertex: Column, rank: Column, links: Column) -> Column:
     """An adjacency line. Vertex 0 fails the job, because the format keeps 0 for the sentinel."""
-    return f"""if({vertex} = 0, raise_error('Adjacency text cannot hold a vertex with id 0'),
-        concat_ws(',', string({vertex}), string({rank}), {links_text(links)}))"""
+    line = F.concat_ws(",", vertex.cast("string"), rank.cast("string"), links_text(links))
+    return F.when(vertex == SENTINEL, F.raise_error("Adjacency text cannot hold a vertex with id 0")).otherwise(line)
 
 
-def tuple_id(text: str) -> str:
+def tuple_id(text: Column) -> Column:
     """The vertex id of a well-formed rank tuple."""
-    return f"try_cast(substring(substring_index({text}, ',', 1), 2) AS bigint)"
+    return F.substr(F.substring_index(text, ",", 1), F.lit(2)).try_cast("bigint")
 
 
-def tuple_rank(text: str) -> str:
+def tuple_rank(text: Column) -> Column:
     """The rank of a well-formed rank tuple."""
-    return f"try_cast(trim(TRAILING ')' FROM substring_index({text}, ',', -1)) AS double)"
+    return F.rtrim(F.substring_index(text, ",", -1), F.lit(")")).try_cast("double")
 
 
-def tuple_fault(text: str) -> str:
+def tuple_fault(text: Column) -> Column:
     """What is wrong with a rank tuple, or null if it is well-formed."""
-    shape = rf"\({INTEGER},{NUMBER}\)"
-    return f"""CASE
-        WHEN {text} IS NULL OR NOT {_matches(text, shape)} THEN 'bad_shape'
-        WHEN {tuple_id(text)} IS NULL THEN 'bad_id'
-        WHEN abs({tuple_rank(text)}) = double('inf') THEN 'bad_rank'
-    END"""
+    return (
+        F.when(text.isNull() | ~_matches(text, rf"\({_INTEGER},{_NUMBER}\)"), "bad_shape")
+        .when(tuple_id(text).isNull(), "bad_id")
+        .when(F.abs(tuple_rank(text)) == math.inf, "bad_rank")
+    )
 
 
-def tuple_line(vertex: str, rank: str) -> str:
+def tuple_line(vertex: Column, rank: Column) -> Column:
     """A rank tuple. Doubles print with enough digits to be read back unchanged."""
-    return f"concat('(', string({vertex}), ',', string({rank}), ')')"
+    return F.concat(F.lit("("), vertex.cast("string"), F.lit(","), rank.cast("string"), F.lit(")"))

@@ -3,15 +3,16 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ranktide.functions.columns import sum_or_zero
 from ranktide.functions.damping import even_share
-from ranktide.functions.lines import adjacency_links, adjacency_rank
-from ranktide.functions.sql import named
-from ranktide.operators.graph import SENTINEL, Graph, linked_pairs, real_links
-from ranktide.operators.link_lists import build_adjacency, group_links, join_slices, record_edges
+from ranktide.functions.lines import SENTINEL, adjacency_links, adjacency_rank
+from ranktide.operators.graph import Graph, linked_pairs, real_links
+from ranktide.operators.link_lists import build_adjacency, distinct_lists, join_slices, record_edges
 from ranktide.plans.ordering import running_totals
-from ranktide.plans.scratch import keep
-from ranktide.plans.skew import find_hot_keys, heaviest_keys, lookup
+from ranktide.plans.scratch import keep, scratch_scope
+from ranktide.plans.skew import GroupTotals
 from ranktide.sources.adjacency import read_adjacency, validate_adjacency, write_adjacency
 from ranktide.sources.chains import chain_records
 from ranktide.sources.text import RankTotals, write_lines
@@ -27,18 +28,20 @@ def export_chains(spark: SparkSession, k: int, rank: float, output: str) -> Rank
 
 def export_adjacency(edges: DataFrame, output: str) -> RankTotals:
     """Publish an edge table as adjacency text with uniform ranks and each vertex's targets in order."""
-    graph = Graph.from_edges(edges)
-    records = join_slices(keep(build_adjacency(graph)).frame)
-    totals = write_adjacency(records.selectExpr("*", f"{even_share(graph.vertex_count)} AS rank"), output)
+    with scratch_scope(edges.sparkSession):
+        graph = Graph.from_edges(edges)
+        records = join_slices(keep(build_adjacency(graph)).frame)
+        totals = write_adjacency(records.withColumn("rank", F.lit(even_share(graph.vertex_count))), output)
     logger.info("Wrote %d vertices to %s", totals.vertices, output)
     return totals
 
 
 def import_adjacency(spark: SparkSession, source: str, output: str, strict: bool = False) -> DataFrame:
     """Load adjacency text into the tables ``records``, ``edges`` and ``quarantine``, and return the edges."""
-    records = read_adjacency(spark, source, f"{output}/quarantine", strict)
-    VersionedFolder(spark, f"{output}/records").publish(records)
-    return VersionedFolder(spark, f"{output}/edges").replace(record_edges(records))
+    with scratch_scope(spark):
+        records = read_adjacency(spark, source, f"{output}/quarantine", strict)
+        stored = VersionedFolder(spark, f"{output}/records").replace(records)
+    return VersionedFolder(spark, f"{output}/edges").replace(record_edges(stored))
 
 
 def gate_adjacency_files(lines: DataFrame, passed: str, held: str) -> DataFrame:
@@ -46,43 +49,38 @@ def gate_adjacency_files(lines: DataFrame, passed: str, held: str) -> DataFrame:
 
     Returns each file's figures and verdict. A conflict fails every file that it touches.
     """
-    well_formed = "reason IS NULL OR reason = 'conflicting_id'"
-    figures = validate_adjacency(lines).lines.selectExpr(
+    text, conflicts = F.col("line_text"), F.col("reason") == "conflicting_id"
+    well_formed = F.isnull("reason") | conflicts
+    figures = validate_adjacency(lines).lines.select(
         "file_name",
         "reason",
-        f"if({well_formed}, size({adjacency_links('line_text')}), NULL) AS links",
-        f"if({well_formed}, {adjacency_rank('line_text')}, NULL) AS rank",
+        F.when(well_formed, F.size(adjacency_links(text))).alias("links"),
+        F.when(well_formed, adjacency_rank(text)).alias("rank"),
     )
-    files = keep(
-        figures.groupBy("file_name").agg(
-            *named(
-                line_count="count(1)",
-                malformed="count_if(reason <> 'conflicting_id')",
-                conflicting="count_if(reason = 'conflicting_id')",
-                dangling="count_if(links = 0)",
-                link_count="coalesce(sum(links), 0)",
-                rank_sum="coalesce(sum(rank), 0D)",
-                passed="count(reason) = 0",
-            )
-        ),
-        largest="coalesce(max(line_count), 0)",
-        held="count_if(NOT passed)",
+    files = GroupTotals(
+        figures,
+        ["file_name"],
+        "line_count",
+        F.count_if(~well_formed).alias("malformed"),
+        F.count_if(conflicts).alias("conflicting"),
+        F.count_if(F.col("links") == 0).alias("dangling"),
+        sum_or_zero("links").alias("link_count"),
+        sum_or_zero("rank").alias("rank_sum"),
+        (F.count("reason") == 0).alias("passed"),
     )
-    hot = heaviest_keys(files.frame, ["file_name"], "line_count", files.totals["largest"])
-    judged = lookup(lines, files.frame.select("file_name", "passed"), ["file_name"], hot)
+    judged = files.attach(lines)
     write_lines(judged.where("NOT passed"), held, ["file_name"])
     write_lines(judged.where("passed"), passed, ["file_name"])
-    logger.info("Held back %d files in %s", files.totals["held"], held)
     return files.frame
 
 
 def build_backlink_index(edges: DataFrame, output: str, chunk_size: int = 1000) -> DataFrame:
     """Publish and return who links to each page: its distinct sources in order, ``chunk_size`` to a row."""
-    backlinks = real_links(edges).selectExpr("dst AS src", "src AS dst")
-    chunks = group_links(backlinks.distinct(), find_hot_keys(backlinks, ["src"]), chunk_size)
-    return VersionedFolder(edges.sparkSession, output).replace(
-        chunks.selectExpr("id", "part AS chunk_no", "size(links) AS source_count", "links AS sources")
-    )
+    with scratch_scope(edges.sparkSession):
+        chunks = distinct_lists(real_links(edges).selectExpr("dst AS src", "src AS dst"), chunk_size)
+        return VersionedFolder(edges.sparkSession, output).replace(
+            chunks.selectExpr("id", "part AS chunk_no", "size(links) AS source_count", "links AS sources")
+        )
 
 
 def renumber_graph(edges: DataFrame, output: str) -> DataFrame:
@@ -90,11 +88,13 @@ def renumber_graph(edges: DataFrame, output: str) -> DataFrame:
 
     Each linked pair has one row, and each dangling vertex one row to the sentinel.
     """
-    graph = Graph.from_edges(edges)
-    numbered = running_totals(graph.vertices.select("id", "out_degree"), [], ["id"], new_id="1L")
-    mapping = VersionedFolder(graph.spark, f"{output}/mapping").replace(numbered)
-    links = graph.at_both_ends(linked_pairs(graph.links), mapping.select("id", "new_id")).selectExpr(
-        "src", "dst", "src_new_id AS new_src", "dst_new_id AS new_dst", "copies"
-    )
-    markers = mapping.where("out_degree = 0").selectExpr("id", f"{SENTINEL}L", "new_id", f"{SENTINEL}L", "1L")
-    return VersionedFolder(graph.spark, f"{output}/edges").replace(links.union(markers))
+    spark = edges.sparkSession
+    with scratch_scope(spark):
+        graph = Graph.from_edges(edges)
+        numbered = running_totals(graph.vertices.select("id", "out_degree"), [], ["id"], new_id=F.lit(1))
+        mapping = VersionedFolder(spark, f"{output}/mapping").replace(numbered)
+        links = graph.at_both_ends(graph.links, mapping.select("id", "new_id")).selectExpr(
+            "src", "dst", "src_new_id AS new_src", "dst_new_id AS new_dst"
+        )
+        markers = mapping.where("out_degree = 0").select("id", F.lit(SENTINEL), "new_id", F.lit(SENTINEL), F.lit(1))
+        return VersionedFolder(spark, f"{output}/edges").replace(linked_pairs(links).union(markers))

@@ -5,9 +5,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from ranktide.functions.damping import DAMPING, base_rank
-from ranktide.operators.graph import SENTINEL, Graph
+from ranktide.operators.graph import Graph
 from ranktide.operators.ranking import PowerIteration, check_iterations
 from ranktide.operators.steps import add_sentinel
+from ranktide.plans.scratch import scratch_scope
 from ranktide.sources.chains import chain_edges
 from ranktide.sources.rank_tuples import write_rank_tuples
 from ranktide.sources.text import RankTotals
@@ -30,7 +31,18 @@ def publish_edge_ranks(
     no rank and stays out of the total.
     """
     check_iterations(iterations)
-    graph = Graph.from_edges(edges, vertices, SENTINEL)
+    with scratch_scope(edges.sparkSession):
+        graph = Graph.from_edges(edges, vertices)
+        ranks, sentinel_rank = _rank_with_sentinel(graph, iterations, damping)
+        if emit_sentinel and graph.vertex_count:
+            ranks = add_sentinel(ranks, sentinel_rank)
+        totals = write_rank_tuples(ranks, output)
+    logger.info("Total rank of %d vertices after %d iterations: %r", totals.vertices, iterations, totals.total_rank)
+    return totals
+
+
+def _rank_with_sentinel(graph: Graph, iterations: int, damping: float) -> tuple[DataFrame, float]:
+    """``(id, rank)``, and what the sentinel would hold if the last iteration's dangling mass flowed into it."""
     sentinel_rank = 0.0
     with graph.loop() as loop:
         power = PowerIteration.plain(loop, graph, damping)
@@ -38,12 +50,7 @@ def publish_edge_ranks(
             mass = power.dangling_mass()
             sentinel_rank = base_rank(graph.vertex_count, mass, damping) + damping * mass
             power.step()
-        ranks = loop.result(power.state.select("id", "rank"))
-    if emit_sentinel and graph.vertex_count:
-        ranks = add_sentinel(ranks, sentinel_rank)
-    totals = write_rank_tuples(ranks, output)
-    logger.info("Total rank of %d vertices after %d iterations: %r", totals.vertices, iterations, totals.total_rank)
-    return totals
+        return loop.result(power.state.select("id", "rank")), sentinel_rank
 
 
 def publish_chain_ranks(spark: SparkSession, k: int, iterations: int, output: str) -> RankTotals:

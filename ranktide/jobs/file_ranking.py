@@ -7,16 +7,15 @@ from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ranktide.functions.damping import DAMPING, check_damping, even_share
-from ranktide.functions.sql import changing, double
+from ranktide.jobs.saved_run import IterationReport, SavedRun, StateCheck
 from ranktide.operators.graph import Graph
 from ranktide.operators.link_lists import build_adjacency, declare_targets, join_slices, slice_records
-from ranktide.operators.ranking import PowerIteration, Surfer, check_iterations
+from ranktide.operators.ranking import check_iterations
 from ranktide.operators.steps import damped_update
-from ranktide.plans.loop import Fanout, Loop
-from ranktide.plans.scratch import keep
-from ranktide.plans.skew import heaviest_keys
+from ranktide.plans.scratch import keep, scratch_scope
 from ranktide.sources.adjacency import read_adjacency, write_adjacency
 from ranktide.sources.commit_log import CommittedState, last_committed_state
 from ranktide.sources.snapshots import Snapshots
@@ -25,21 +24,6 @@ from ranktide.sources.text import RankTotals, listing_digest
 
 logger = logging.getLogger(__name__)
 
-# Called with an iteration's number and state before it is saved. Raising stops the run.
-StateCheck = Callable[[int, DataFrame], None]
-
-
-class IterationReport(NamedTuple):
-    """The counters of one iteration. The dangling mass is that going in; the ranks are those coming out."""
-
-    iteration: int
-    vertices: int
-    contributions: int
-    dangling_mass: float
-    min_rank: float | None
-    max_rank: float | None
-    total_rank: float | None
-
 
 class RunReport(NamedTuple):
     """What a run published, how many saved iterations it took over, and the iterations it computed."""
@@ -59,37 +43,45 @@ def rank_adjacency_files(
     vertex_count: int | None = None,
     damping: float = DAMPING,
     strict: bool = False,
+    self_contained: bool = False,
     check_state: StateCheck | None = None,
 ) -> RunReport:
     """Rank the text in ``source``, starting from the ranks in it, and publish text that can start the next run.
 
-    Iterations are saved under ``intermediate``, and unusable lines under ``<intermediate>/quarantine``;
-    with ``strict`` such a line fails the job. Running again with the same files and arguments continues
-    after the last saved iteration. ``vertex_count`` overrides the counted ``N``.
+    Iterations are saved under ``intermediate``. The links are saved there once, or with ``self_contained``
+    in every iteration. Unusable lines go to ``<intermediate>/quarantine``; with ``strict`` such a line
+    fails the job. Running again with the same files and arguments continues after the last saved iteration.
+    ``vertex_count`` overrides the counted ``N``.
     """
     check_iterations(iterations)
     snapshots = _snapshots_for(spark, source, intermediate, vertex_count, damping, strict)
-    reused = _first_unsaved(snapshots, range(iterations))
-    slices = snapshots.read(reused - 1) if reused else _load_slices(spark, source, intermediate, strict)
-    reports = _iterate(slices, snapshots, range(reused, iterations), damping, vertex_count, check_state)
-    return RunReport(_publish(snapshots.read(iterations - 1) if reports else slices, output), reused, reports)
+    with scratch_scope(spark):
+        slices = _stored(snapshots, lambda: _read_slices(spark, source, intermediate, strict), self_contained)
+        with SavedRun(declare_targets(slices), snapshots, range(iterations), damping, vertex_count) as run:
+            reports = run.iterate(check_state)
+            return RunReport(_publish(join_slices(run.slices(), "rank"), output), run.reused, reports)
 
 
 def propagate_files(
     spark: SparkSession, source: str, intermediate: str, *, damping: float = DAMPING, strict: bool = False
 ) -> Snapshots:
-    """Save only iteration 0 of ``rank_adjacency_files``: the undamped inflow and the dangling mass."""
+    """Save only iteration 0 of ``rank_adjacency_files``: the links, the undamped inflow and the dangling mass."""
     snapshots = _snapshots_for(spark, source, intermediate, None, damping, strict)
-    _iterate(_load_slices(spark, source, intermediate, strict), snapshots, range(1), damping)
+    with scratch_scope(spark):
+        slices = keep(_read_slices(spark, source, intermediate, strict)).frame
+        with SavedRun(declare_targets(slices), snapshots, range(1), damping) as run:
+            run.iterate()
     return snapshots
 
 
 def record_history(graph: Graph, iterations: int, intermediate: str, damping: float = DAMPING) -> Snapshots:
-    """Rank a graph from a uniform start and save every iteration."""
+    """Rank a graph from a uniform start and save every iteration, each with the links."""
     check_iterations(iterations)
-    snapshots = Snapshots(graph.spark, intermediate, uuid.uuid4().hex[:16])
-    slices = build_adjacency(graph).selectExpr("*", f"{even_share(graph.vertex_count)} AS rank")
-    _iterate(slices, snapshots, range(iterations), damping)
+    snapshots = Snapshots(graph.spark, intermediate, _run_name(uuid.uuid4()))
+    with scratch_scope(graph.spark):
+        slices = keep(build_adjacency(graph)).frame.withColumn("rank", F.lit(even_share(graph.vertex_count)))
+        with SavedRun(slices, snapshots, range(iterations), damping) as run:
+            run.iterate()
     return snapshots
 
 
@@ -101,28 +93,40 @@ def finalize_state(spark: SparkSession, state: str, output: str, damping: float
     """
     snapshots = Snapshots.of_latest_run(spark, state)
     if complete := snapshots.complete():
-        return _publish(snapshots.read(max(complete)), output)
+        return _publish(join_slices(snapshots.read_with_links(max(complete)), "rank"), output)
     committed = _read_committed(spark, state)
-    return _write(_ranked(committed.records, committed.dangling_mass, damping), output)
+    with scratch_scope(spark):
+        stored = keep(committed.records, count=F.count("*"))
+        return _publish(damped_update(stored.frame, stored.totals["count"], committed.dangling_mass, damping), output)
 
 
 def resume_sharded_run(
-    spark: SparkSession, iterations: int, state: str, intermediate: str, output: str, damping: float = DAMPING
+    spark: SparkSession,
+    iterations: int,
+    state: str,
+    intermediate: str,
+    output: str,
+    *,
+    damping: float = DAMPING,
+    self_contained: bool = False,
 ) -> RunReport:
     """Carry the sharded run in the folder ``state``, which is only read, on to ``iterations`` in all."""
     check_iterations(iterations)
     committed = _read_committed(spark, state)
-    reused = 0 if committed.iteration is None else committed.iteration + 1
-    remaining = range(reused, reused if committed.iteration is None else max(reused, iterations))
-    run = _run_name(listing_digest(spark, table_path(state, "state_snapshots")), committed[:2], damping)
-    snapshots = Snapshots(spark, intermediate, run)
-    first = _first_unsaved(snapshots, remaining)
-    if first > reused:
-        slices = snapshots.read(first - 1)
-    else:
-        slices = slice_records(_ranked(declare_targets(committed.records, "inflow"), committed.dangling_mass, damping))
-    reports = _iterate(slices, snapshots, range(first, remaining.stop), damping)
-    return RunReport(_publish(snapshots.read(iterations - 1) if reports else slices, output), reused, reports)
+    taken_over = 0 if committed.iteration is None else committed.iteration + 1
+    remaining = range(taken_over, iterations) if taken_over else range(0)
+    digest = listing_digest(spark, table_path(state, "state_snapshots"))
+    snapshots = Snapshots(spark, intermediate, _run_name(digest, taken_over, damping))
+
+    def ranked_slices() -> DataFrame:
+        records = declare_targets(keep(committed.records).frame)
+        return slice_records(damped_update(records, records.count(), committed.dangling_mass, damping).drop("inflow"))
+
+    with scratch_scope(spark):
+        slices = _stored(snapshots, ranked_slices, self_contained)
+        with SavedRun(slices, snapshots, remaining, damping) as run:
+            reports = run.iterate()
+            return RunReport(_publish(join_slices(run.slices(), "rank"), output), taken_over, reports)
 
 
 def _run_name(*inputs: object) -> str:
@@ -139,13 +143,17 @@ def _snapshots_for(
     return Snapshots(spark, intermediate, _run_name(listing_digest(spark, source), vertex_count, damping, strict))
 
 
-def _first_unsaved(snapshots: Snapshots, wanted: range) -> int:
-    complete = snapshots.complete()
-    return next((iteration for iteration in wanted if iteration not in complete), wanted.stop)
+def _stored(snapshots: Snapshots, make_slices: Callable[[], DataFrame], self_contained: bool) -> DataFrame:
+    """The run's starting slices as a stored table. A restart finds them there, unless the run is self-contained."""
+    if self_contained:
+        return keep(make_slices()).frame
+    if snapshots.links() is None:
+        snapshots.save_links(make_slices())
+    return snapshots.links()
 
 
-def _load_slices(spark: SparkSession, source: str, intermediate: str, strict: bool) -> DataFrame:
-    return slice_records(declare_targets(read_adjacency(spark, source, f"{intermediate}/quarantine", strict)))
+def _read_slices(spark: SparkSession, source: str, intermediate: str, strict: bool) -> DataFrame:
+    return slice_records(read_adjacency(spark, source, f"{intermediate}/quarantine", strict))
 
 
 def _read_committed(spark: SparkSession, state: str) -> CommittedState:
@@ -157,71 +165,7 @@ def _read_committed(spark: SparkSession, state: str) -> CommittedState:
     return committed
 
 
-def _ranked(records: DataFrame, dangling_mass: float, damping: float) -> DataFrame:
-    counted = keep(records, vertices="count(1)")
-    return damped_update(counted.frame, counted.totals["vertices"], dangling_mass, damping)
-
-
-def _iterate(
-    slices: DataFrame,
-    snapshots: Snapshots,
-    iterations: range,
-    damping: float,
-    vertex_count: int | None = None,
-    check_state: StateCheck | None = None,
-) -> list[IterationReport]:
-    """Run and save ``iterations`` from ranked slices, which serve as the links and go into each snapshot."""
-    if not iterations:
-        return []
-    start = keep(
-        slices.select("id", "part", "out_degree", "links", "rank"),
-        vertices="count_if(part = 0)",
-        rows="coalesce(sum(size(links) + 1), 0)",
-        largest="coalesce(max(out_degree), 0)",
-    )
-    vertex_count = vertex_count or start.totals["vertices"]
-    vertices = start.frame.where("part = 0").select("id", "out_degree", "rank")
-    hot = heaviest_keys(vertices, ["id"], "out_degree", start.totals["largest"])
-    reports = []
-    with Loop(snapshots.spark, start.totals["rows"]) as loop:
-        fanout = Fanout(loop, start.frame.selectExpr("id AS src", "part", "links"), hot)
-        surfer = Surfer(even_share(vertex_count), start="rank", damping=damping)
-        power = PowerIteration(loop, fanout, vertices, [surfer])
-        for iteration in iterations:
-            mass = power.dangling_mass()
-            counters = power.step(
-                keep_inflow=True,
-                vertices="count(1)",
-                contributions="coalesce(sum(out_degree), 0)",
-                min_rank="min(rank)",
-                max_rank="max(rank)",
-                total_rank="sum(rank)",
-            )
-            state = fanout.join(power.state.selectExpr("id AS src", "out_degree", "rank_inflow")).selectExpr(
-                f"{changing(iteration, 'src')} AS iteration",
-                "src AS id",
-                "part",
-                "out_degree",
-                "links",
-                "rank_inflow AS inflow",
-                f"{changing(double(mass), 'src')} AS dangling_mass",
-                f"{vertex_count}L AS vertex_count",
-                f"{double(damping)} AS damping",
-            )
-            if check_state:
-                check_state(iteration, state)
-            snapshots.save(iteration, state)
-            reports.append(IterationReport(iteration, dangling_mass=mass, **counters))
-            logger.info("Saved %s", reports[-1])
-    start.release()
-    return reports
-
-
-def _publish(slices: DataFrame, output: str) -> RankTotals:
-    return _write(join_slices(slices, "rank"), output)
-
-
-def _write(records: DataFrame, output: str) -> RankTotals:
+def _publish(records: DataFrame, output: str) -> RankTotals:
     totals = write_adjacency(records, output)
     logger.info("Total rank of the %d vertices in %s: %r", totals.vertices, output, totals.total_rank)
     return totals

@@ -11,8 +11,9 @@ from ranktide.operators.changes import (
     split_changes,
     starting_pairs,
 )
-from ranktide.operators.graph import IS_LINK, Graph
+from ranktide.operators.graph import Graph, is_link
 from ranktide.operators.ranking import rank_from
+from ranktide.plans.scratch import scratch_scope
 from ranktide.sources.tables import SCHEMAS
 from ranktide.sources.versions import IncrementalTable, VersionedFolder
 
@@ -49,7 +50,7 @@ class LinkStore:
 
     def links(self) -> DataFrame:
         """``(src, dst, copies, last_change_id)`` of the pairs that are linked now."""
-        return apply_changes(self.starting_pairs().where(IS_LINK), self.decisions.read()).where("copies > 0")
+        return apply_changes(self.starting_pairs().where(is_link()), self.decisions.read()).where("copies > 0")
 
     def graph(self) -> Graph:
         """The graph as it is now."""
@@ -66,6 +67,7 @@ def refresh_ranks(
     spark = edges.sparkSession
     valid, invalid = split_changes(changes)
     VersionedFolder(spark, f"{output}/quarantine").publish(invalid)
-    graph = changed_graph(starting_pairs(edges), deciding_changes(valid))
-    refreshed = rank_from(graph, ranks.select("id", "rank"), iterations, damping)
-    return VersionedFolder(spark, f"{output}/ranks").replace(refreshed)
+    with scratch_scope(spark):
+        graph = changed_graph(starting_pairs(edges), deciding_changes(valid))
+        refreshed = rank_from(graph, ranks.select("id", "rank"), iterations, damping)
+        return VersionedFolder(spark, f"{output}/ranks").replace(refreshed)

@@ -4,6 +4,7 @@ import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ranktide.plans.filesystem import matching_paths
 from ranktide.plans.scratch import keep
@@ -24,7 +25,7 @@ def _read_run(spark: SparkSession, run_date: date, source: str, folder: str) ->
     """A run's ``(run_date, id, rank, line_count)``. Its malformed lines go to ``<folder>/quarantine``."""
     checked = parse_rank_tuples(read_lines(spark, source))
     VersionedFolder(spark, f"{folder}/quarantine/run_date={run_date}").publish(checked.rejects)
-    return checked.ranks.selectExpr(f"DATE '{run_date}' AS run_date", "*")
+    return checked.ranks.select(F.lit(run_date).alias("run_date"), "*")
 
 
 class RankHistory:
@@ -51,7 +52,9 @@ class RankHistory:
 class ServingTable:
     """One current rank per page. Each applied run is a new version that is labelled with its date."""
 
-    SCHEMA = "id bigint, rank double, previous_rank double, first_run date, last_run date, run_count int, retired boolean"
+    SCHEMA = (
+        "id bigint, rank double, previous_rank double, first_run date, last_run date, run_count int, retired boolean"
+    )
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
@@ -76,7 +79,7 @@ class ServingTable:
             return False
         if applied and run_date < applied[-1]:
             raise ValueError(f"The run of {run_date} is older than that of {applied[-1]}, which is already applied")
-        run = keep(_read_run(self._spark, run_date, source, self._versions.folder), ranks="count(1)")
+        run = keep(_read_run(self._spark, run_date, source, self._versions.folder), ranks=F.count("*"))
         if run.totals["ranks"]:
             self._versions.publish(_upserted(self.read(), run.frame), str(run_date))
         else:
@@ -86,12 +89,13 @@ class ServingTable:
 
 
 def _upserted(table: DataFrame, run: DataFrame) -> DataFrame:
-    return table.join(run.selectExpr("id", "run_date", "rank AS new_rank"), "id", "full").selectExpr(
+    in_run = F.isnotnull("new_rank")
+    return table.join(run.withColumnRenamed("rank", "new_rank"), "id", "full").select(
         "id",
-        "coalesce(new_rank, rank) AS rank",
-        "nvl2(new_rank, rank, previous_rank) AS previous_rank",
-        "coalesce(first_run, run_date) AS first_run",
-        "coalesce(run_date, last_run) AS last_run",
-        "coalesce(run_count, 0) + int(new_rank IS NOT NULL) AS run_count",
-        "new_rank IS NULL AS retired",
+        F.coalesce("new_rank", "rank").alias("rank"),
+        F.when(in_run, F.col("rank")).otherwise(F.col("previous_rank")).alias("previous_rank"),
+        F.coalesce("first_run", "run_date").alias("first_run"),
+        F.coalesce("run_date", "last_run").alias("last_run"),
+        (F.zeroifnull("run_count") + in_run.cast("int")).alias("run_count"),
+        (~in_run).alias("retired"),
     )

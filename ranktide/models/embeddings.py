@@ -1,22 +1,23 @@
 """Vertex vectors by truncated power iteration (Lin and Cohen, 2010)."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
 
-from ranktide.functions.sql import double, named, uniform
-from ranktide.operators.graph import Graph
-from ranktide.plans.loop import Fanout, attach
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ranktide.functions.columns import uniform
+from ranktide.operators.graph import PAIR, Graph
+from ranktide.plans.loop import Fanout, attach, gather
 
 # A vertex keeps some of its own vector, or the two sides of a star would trade vectors for ever.
 _OWN_WEIGHT = 0.5
 
-
-def _length(axes: list[str]) -> str:
-    return f"greatest(sqrt({' + '.join(f'{axis} * {axis}' for axis in axes)}), 1e-30D)"
+# Stands in for a length of 0, which cannot be divided by.
+_MIN_LENGTH = 1e-30
 
 
-def _unit_vectors(vertices: DataFrame, axes: list[str]) -> DataFrame:
-    measured = vertices.selectExpr("*", f"{_length(axes)} AS length")
-    return measured.selectExpr("id", "voice", *(f"float({axis} / length) AS {axis}" for axis in axes))
+def _length(axes: Sequence[str]) -> Column:
+    return F.greatest(F.sqrt(sum(F.col(axis) * F.col(axis) for axis in axes)), F.lit(_MIN_LENGTH))
 
 
 def embed_vertices(graph: Graph, dimensions: int = 16, iterations: int = 6, seed: int = 0) -> DataFrame:
@@ -24,25 +25,28 @@ def embed_vertices(graph: Graph, dimensions: int = 16, iterations: int = 6, seed
 
     Every vertex of an undirected graph draws a random vector and moves it towards those of its neighbours
     a few times. Dense regions agree long before the whole graph does, which is what tells them apart.
-    Hubs are toned down, and a vertex without neighbours keeps its random vector.
+    Hubs are toned down, and a vertex without neighbours keeps its random vector. Each axis is a column of
+    its own, so that vectors are summed before the shuffle.
     """
-    axes = [f"x{axis}" for axis in range(dimensions)]
-    heard = {f"heard_{axis}": f"sum({axis} * voice)" for axis in axes}
-    drawn = graph.vertices.selectExpr(
+    axes = [f"x{number}" for number in range(dimensions)]
+    voice, length = F.col("voice"), F.col("length")
+    own_length, heard_length = _length(axes), _length([f"heard_{axis}" for axis in axes])
+    heard = [F.sum(F.col(axis) * voice).alias(f"heard_{axis}") for axis in axes]
+    moved = [(_OWN_WEIGHT * F.col(axis) + F.zeroifnull(F.col(f"heard_{axis}") / length)).alias(axis) for axis in axes]
+    scaled = [(F.col(axis) / length).cast("float").alias(axis) for axis in axes]
+
+    def unit_vectors(vertices: DataFrame) -> DataFrame:
+        return vertices.withColumn("length", own_length).select("id", voice, *scaled)
+
+    drawn = graph.vertices.select(
         "id",
-        "pow(1 + out_degree, -0.5D) AS voice",
-        *(f"{uniform(seed, number, 'id')} - 0.5D AS {axis}" for number, axis in enumerate(axes)),
+        F.pow(1 + F.col("out_degree"), -0.5).alias("voice"),
+        *((uniform(seed, F.lit(number), "id") - 0.5).alias(axis) for number, axis in enumerate(axes)),
     )
     with graph.loop() as loop:
-        fanout = Fanout(loop, graph.links.select("src", "dst"), graph.hot_sources)
-        state = loop.cut(loop.partition(_unit_vectors(drawn, axes), "id"))
+        fanout = Fanout(loop, graph.links.select(*PAIR), graph.hot_sources)
+        state = loop.cut(loop.partition(unit_vectors(drawn), "id"))
         for _ in range(iterations):
-            sent = fanout.join(state.frame.withColumnRenamed("id", "src"))
-            sums = sent.groupBy(*named(id="dst")).agg(*named(**heard)).selectExpr("*", f"{_length([*heard])} AS length")
-            moved = attach(state.frame, sums).selectExpr(
-                "id",
-                "voice",
-                *(f"{double(_OWN_WEIGHT)} * {axis} + coalesce(heard_{axis} / length, 0D) AS {axis}" for axis in axes),
-            )
-            state = loop.cut(_unit_vectors(moved, axes), replaces=state)
-        return loop.result(state.frame.selectExpr("id", f"array({', '.join(axes)}) AS embedding"))
+            sums = gather(fanout.send(state.frame), *heard).withColumn("length", heard_length)
+            state = loop.cut(unit_vectors(attach(state.frame, sums).select("id", voice, *moved)), replaces=state)
+        return loop.result(state.frame.select("id", F.array(*axes).alias("embedding")))

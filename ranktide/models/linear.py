@@ -1,52 +1,56 @@
-"""Linear models, fitted with Spark ML and handed back as SQL so that scoring is plain column arithmetic.
+"""Linear models, fitted with Spark ML and handed back as columns so that scoring is plain arithmetic.
 
-Features are SQL expressions over the rows that are trained on and scored.
+Features are columns over the rows that are trained on and scored.
 """
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from ranktide.functions.sql import double, named
-from ranktide.plans.scratch import Kept, keep
+from ranktide.functions.columns import sum_or_zero
+from ranktide.plans.scratch import Kept, keep, scratch_scope
 
-# A fifth of the vertices is kept out of training, to measure the models on.
-HELD_OUT = "id % 5 = 0"
 
+def is_held_out() -> Column:
+    """True for the fifth of the vertices that is kept out of training, to measure the models on."""
+    return F.col("id") % 5 == 0
 
-def _examples(rows: DataFrame, features: Sequence[str], label: str) -> tuple[DataFrame, Kept]:
-    """The distinct examples, weighted by how often they occur, and the stored table that they are read from."""
-    values = f"array({', '.join(f'double({feature})' for feature in features)})"
-    counted = keep(
-        rows.groupBy(*named(features=values, label=f"double({label})")).agg(*named(weight="count(1)")),
-        examples="coalesce(sum(weight), 0)",
-        label_sum="coalesce(sum(weight * label), 0D)",
+
+def _weighted_examples(rows: DataFrame, features: Sequence[Column], label: Column) -> Kept:
+    """The distinct ``(features, label)``, with how often they occur as ``weight``."""
+    names = [f"feature_{number}" for number in range(len(features))]
+    examples = rows.select(*(column.cast("double") for column in (*features, label))).toDF(*names, "label")
+    counted = examples.groupBy(*names, "label").agg(F.count("*").alias("weight"))
+    return keep(
+        counted.select(array_to_vector(F.array(*names)).alias("features"), "label", "weight"),
+        examples=sum_or_zero("weight"),
+        label_sum=sum_or_zero(F.col("weight") * F.col("label")),
     )
-    return counted.frame.withColumn("features", array_to_vector("features")), counted
 
 
-def _weighted_sum(intercept: float, weights: Sequence[float], features: Sequence[str]) -> str:
-    terms = (f"{double(weight)} * ({feature})" for weight, feature in zip(weights, features, strict=True))
-    return f"({' + '.join([double(intercept), *terms])})"
+def _weighted_sum(model: LinearRegressionModel | LogisticRegressionModel, features: Sequence[Column]) -> Column:
+    weights = model.coefficients.toArray().tolist()
+    return sum((weight * feature for weight, feature in zip(weights, features, strict=True)), F.lit(model.intercept))
 
 
-def fit_probability(rows: DataFrame, features: Sequence[str], label: str) -> str:
-    """SQL for the probability that ``label`` is true. Without examples of both classes it is one constant."""
-    examples, stored = _examples(rows, features, label)
-    positive, total = stored.totals["label_sum"], stored.totals["examples"]
-    if positive in (0, total):
-        return double((positive + 1) / (total + 2))
-    model = LogisticRegression(weightCol="weight", regParam=0.002, maxIter=20, tol=1e-4).fit(examples)
-    stored.release()
-    return f"(1 / (1 + exp(-{_weighted_sum(model.intercept, model.coefficients.toArray(), features)})))"
+def fit_probability(rows: DataFrame, features: Sequence[Column], label: Column) -> Column:
+    """The probability that ``label`` is true. Without examples of both classes it is one constant."""
+    with scratch_scope(rows.sparkSession):
+        examples = _weighted_examples(rows, features, label)
+        positive, total = examples.totals["label_sum"], examples.totals["examples"]
+        if positive in (0, total):
+            return F.lit((positive + 1) / (total + 2))
+        model = LogisticRegression(weightCol="weight", regParam=0.002, maxIter=20, tol=1e-4).fit(examples.frame)
+    return 1 / (1 + F.exp(-_weighted_sum(model, features)))
 
 
-def fit_value(rows: DataFrame, features: Sequence[str], label: str) -> str:
-    """SQL for the least-squares estimate of ``label``. There must be at least one row."""
-    examples, stored = _examples(rows, features, label)
-    model = LinearRegression(weightCol="weight", regParam=1e-4, solver="normal").fit(examples)
-    stored.release()
-    return _weighted_sum(model.intercept, model.coefficients.toArray(), features)
+def fit_value(rows: DataFrame, features: Sequence[Column], label: Column) -> Column:
+    """The least-squares estimate of ``label``. There must be at least one row."""
+    with scratch_scope(rows.sparkSession):
+        examples = _weighted_examples(rows, features, label)
+        model = LinearRegression(weightCol="weight", regParam=1e-4, solver="normal").fit(examples.frame)
+    return _weighted_sum(model, features)

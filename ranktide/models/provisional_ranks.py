@@ -4,24 +4,18 @@ import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ranktide.functions.damping import even_share
-from ranktide.functions.sql import double, named
-from ranktide.models.linear import HELD_OUT, fit_value
+from ranktide.models.linear import fit_value, is_held_out
 from ranktide.operators.graph import Graph
+from ranktide.plans.loop import gather
 from ranktide.plans.scratch import keep
 
 logger = logging.getLogger(__name__)
 
-# ``even_inflow`` is what a page would receive if all pages had rank 1, and ``known_inflow`` the same with
-# the training ranks, relative to the typical one. 0.3 stands for the rank that arrives by jumps.
-_FEATURES = (
-    "ln(1 + in_degree)",
-    "ln(1 + out_degree)",
-    "int(out_degree = 0)",
-    "ln(0.3D + even_inflow)",
-    "ln(0.3D + known_inflow)",
-)
+# About what a page receives by jumps, relative to the typical rank.
+_JUMP_INFLOW = 0.3
 
 
 class ProvisionalRanks(NamedTuple):
@@ -37,30 +31,38 @@ class ProvisionalRanks(NamedTuple):
 
 def estimate_ranks(graph: Graph, ranks: DataFrame) -> ProvisionalRanks:
     """Regress the logarithm of the stored ranks that are not held out, and estimate every vertex's rank."""
-    logs = ranks.where("rank > 0").selectExpr("id", "ln(rank) AS log_rank")
-    vertices = keep(graph.vertices.join(logs.where(f"NOT {HELD_OUT}"), "id", "left"), mean="avg(log_rank)")
-    if vertices.totals["mean"] is None:
-        even = f"{even_share(graph.vertex_count)} AS rank_estimate"
-        return ProvisionalRanks(graph.vertices.selectExpr("id", f"{HELD_OUT} AS held_out", even), None, None)
-    mean = double(vertices.totals["mean"])
-    inflow = (
-        graph.at_source(graph.links, vertices.frame)
-        .groupBy(*named(id="dst"))
-        .agg(
-            *named(
-                even_inflow="sum(1 / out_degree)",
-                known_inflow=f"sum(if(src = dst OR log_rank IS NULL, 1D, exp(log_rank - {mean})) / out_degree)",
-            )
-        )
-    )
-    pages = keep(vertices.frame.join(inflow, "id", "left").fillna(0.0, ["even_inflow", "known_inflow"])).frame
-    log_estimate = fit_value(pages.where("log_rank IS NOT NULL"), _FEATURES, "log_rank")
-    estimates = pages.selectExpr("id", f"{HELD_OUT} AS held_out", f"exp({log_estimate}) AS rank_estimate")
-    error, baseline_error = (
-        estimates.where("held_out")
-        .join(logs, "id")
-        .selectExpr("sqrt(avg(pow(ln(rank_estimate) - log_rank, 2)))", f"sqrt(avg(pow({mean} - log_rank, 2)))")
-        .first()
-    )
+    held_out, log_rank = is_held_out().alias("held_out"), F.col("log_rank")
+    logs = ranks.where("rank > 0").select("id", F.ln("rank").alias("log_rank"))
+    vertices = keep(graph.vertices.join(logs.where(~is_held_out()), "id", "left"), mean=F.avg(log_rank))
+    mean = vertices.totals["mean"]
+    if mean is None:
+        even = F.lit(even_share(graph.vertex_count)).alias("rank_estimate")
+        return ProvisionalRanks(graph.vertices.select("id", held_out, even), None, None)
+    pages = keep(_with_inflow(graph, vertices.frame, mean)).frame
+    vertices.release()
+    features = [
+        F.log1p("in_degree"),
+        F.log1p("out_degree"),
+        (F.col("out_degree") == 0).cast("int"),
+        F.ln(_JUMP_INFLOW + F.zeroifnull("even_inflow")),
+        F.ln(_JUMP_INFLOW + F.zeroifnull("known_inflow")),
+    ]
+    log_estimate = fit_value(pages.where(log_rank.isNotNull()), features, log_rank)
+    estimates = pages.select("id", held_out, F.exp(log_estimate).alias("rank_estimate"))
+    errors = [F.sqrt(F.avg((guess - log_rank) ** 2)) for guess in (F.ln("rank_estimate"), mean)]
+    error, baseline_error = estimates.where("held_out").join(logs, "id").agg(*errors).first()
     logger.info("Held-out error of the log rank: %s, against %s for the mean", error, baseline_error)
     return ProvisionalRanks(estimates, error, baseline_error)
+
+
+def _with_inflow(graph: Graph, vertices: DataFrame, mean_log_rank: float) -> DataFrame:
+    """Add what each vertex would receive if all ranks were typical, and if the known ones were used instead."""
+    # A self-link must not hand a page its own rank.
+    is_known = F.isnotnull("log_rank") & (F.col("src") != F.col("dst"))
+    relative_rank = F.when(is_known, F.exp(F.col("log_rank") - mean_log_rank)).otherwise(1.0)
+    inflow = gather(
+        graph.at_source(graph.links, vertices),
+        F.sum(1 / F.col("out_degree")).alias("even_inflow"),
+        F.sum(relative_rank / F.col("out_degree")).alias("known_inflow"),
+    )
+    return vertices.join(inflow, "id", "left")

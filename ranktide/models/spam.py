@@ -3,27 +3,23 @@
 import logging
 from typing import NamedTuple
 
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from ranktide.functions.sql import double, named
-from ranktide.models.linear import HELD_OUT, fit_probability
+from ranktide.functions.columns import sum_if
+from ranktide.models.linear import fit_probability, is_held_out
 from ranktide.operators.graph import Graph
 from ranktide.operators.ranking import rank
+from ranktide.plans.ordering import running_totals
 from ranktide.plans.scratch import keep
-from ranktide.plans.skew import find_hot_keys, lookup
+from ranktide.plans.skew import GroupTotals
 
 logger = logging.getLogger(__name__)
 
 _RANK_ITERATIONS = 3
 
-# What a page's neighbours look like, summed once over its targets and once over its sources.
-_NEIGHBOUR_TRAITS = {
-    "spam": "spam",
-    "judged": "judged",
-    "popularity": "ln(1 + in_degree)",
-    "width": "ln(1 + out_degree)",
-}
+# What is summed over a page's targets, as ``out_<trait>``, and over its sources, as ``in_<trait>``.
+_NEIGHBOUR_TRAITS = ("spam", "judged", "popularity", "width")
 
 
 class SpamScores(NamedTuple):
@@ -36,71 +32,87 @@ class SpamScores(NamedTuple):
 def score_spam(graph: Graph, sites: DataFrame, verdicts: DataFrame) -> SpamScores:
     """Fit a logistic model to the ``(id, is_spam)`` verdicts that are not held out, and score every vertex."""
     decided = verdicts.where("is_spam IS NOT NULL")
-    pages, features = _describe_pages(graph, sites, decided.where(f"NOT {HELD_OUT}"))
-    score = fit_probability(pages.where("judged = 1"), features, "spam = 1")
-    scores = pages.selectExpr("id", f"{HELD_OUT} AS held_out", f"{score} AS spam_score")
-    tests = scores.where("held_out").join(decided, "id").selectExpr("spam_score", "double(is_spam) AS label")
-    auc = None
-    if tests.select("label").distinct().count() == 2:
-        auc = BinaryClassificationEvaluator(rawPredictionCol="spam_score", numBins=0).evaluate(tests)
+    pages, spam_share = _describe_pages(graph, sites, decided.where(~is_held_out()))
+    features = _features(graph.vertex_count, spam_share)
+    score = fit_probability(pages.where("judged = 1"), features, F.col("spam") == 1)
+    scores = pages.select("id", is_held_out().alias("held_out"), score.alias("spam_score"))
+    auc = _area_under_curve(scores.where("held_out").join(decided, "id"))
     logger.info("Area under the ROC curve on held-out verdicts: %s", auc)
     return SpamScores(scores, auc)
 
 
-def _describe_pages(graph: Graph, sites: DataFrame, training: DataFrame) -> tuple[DataFrame, list[str]]:
-    """One row per vertex, and the features over it. A page's own verdict is in none of its features."""
+def _area_under_curve(tested: DataFrame) -> float | None:
+    """The chance that a spam page outscores a clean one, ties counting half."""
+    spam, clean = F.col("spam").cast("double"), F.col("clean")
+    by_score = tested.groupBy("spam_score").agg(
+        F.count_if("is_spam").alias("spam"), F.count_if(~F.col("is_spam")).alias("clean")
+    )
+    ordered = running_totals(by_score, [], ["spam_score"], clean_so_far=clean)
+    outscored = F.sum(spam * (F.col("clean_so_far") - clean / 2))
+    return ordered.agg(F.try_divide(outscored, F.sum(spam) * F.sum(clean))).first()[0]
+
+
+def _features(vertex_count: int, spam_share: float) -> list[Column]:
+    """The features of a described page. Its own verdict is in none of them."""
+
+    def smoothed_share(spam: Column, judged: Column) -> Column:
+        return (spam + spam_share) / (judged + 1)
+
+    features = [
+        F.ln(F.col("rank") * vertex_count),
+        F.ln("site_pages"),
+        smoothed_share(F.col("site_spam") - F.col("spam"), F.col("site_judged") - F.col("judged")),
+    ]
+    for side in ("out", "in"):
+        links = F.greatest(f"{side}_degree", F.lit(1))
+        features += [
+            F.log1p(f"{side}_degree"),
+            smoothed_share(F.col(f"{side}_spam"), F.col(f"{side}_judged")),
+            *(F.col(f"{side}_{trait}") / links for trait in ("same_site", "popularity", "width")),
+        ]
+    return features
+
+
+def _describe_pages(graph: Graph, sites: DataFrame, training: DataFrame) -> tuple[DataFrame, float]:
+    """One row per vertex with the totals of its site and its neighbours, and the share of spam among the verdicts."""
     pages = keep(
         rank(graph, _RANK_ITERATIONS)
         .join(sites, "id", "left")
         .join(training, "id", "left")
-        .selectExpr(
+        .select(
             "id",
             "out_degree",
             "in_degree",
             "rank",
-            "nvl2(site, xxhash64(site), xxhash64(id)) AS site",
-            "int(is_spam <=> true) AS spam",
-            "int(is_spam IS NOT NULL) AS judged",
+            # A page without a site is a site of its own.
+            F.nvl2("site", F.xxhash64("site"), F.xxhash64("id")).alias("site"),
+            F.col("is_spam").eqNullSafe(True).cast("int").alias("spam"),
+            F.isnotnull("is_spam").cast("int").alias("judged"),
         ),
-        spam_share="(count_if(spam = 1) + 1) / (count_if(judged = 1) + 2)",
-    )
-    site_totals = pages.frame.groupBy("site").agg(
-        *named(site_pages="count(1)", site_spam="sum(spam)", site_judged="sum(judged)")
+        spam_share=(F.count_if(F.col("spam") == 1) + 1) / (F.count_if(F.col("judged") == 1) + 2),
     )
-    described = (
-        lookup(pages.frame, site_totals, ["site"], find_hot_keys(pages.frame, ["site"]))
-        .join(_neighbour_totals(graph, pages.frame), "id", "left")
-        .fillna(0)
+    site_totals = GroupTotals(
+        pages.frame, ["site"], "site_pages", F.sum("spam").alias("site_spam"), F.sum("judged").alias("site_judged")
     )
-    prior = double(pages.totals["spam_share"])
-    features = [
-        f"ln(rank * {graph.vertex_count})",
-        "ln(site_pages)",
-        f"(site_spam - spam + {prior}) / (site_judged - judged + 1)",
-    ]
-    for side in ("out", "in"):
-        features += [
-            f"ln(1 + {side}_degree)",
-            f"({side}_spam + {prior}) / ({side}_judged + 1)",
-            *(f"{side}_{trait} / greatest({side}_degree, 1)" for trait in ("same_site", "popularity", "width")),
-        ]
-    return keep(described).frame, features
+    described = keep(site_totals.attach(pages.frame).join(_neighbour_totals(graph, pages.frame), "id", "left"))
+    pages.release()
+    site_totals.release()
+    return described.frame.fillna(0), pages.totals["spam_share"]
 
 
 def _neighbour_totals(graph: Graph, pages: DataFrame) -> DataFrame:
-    traits = list(_NEIGHBOUR_TRAITS)
-    links = graph.at_both_ends(graph.links.where("src <> dst"), pages.select("id", "site", *named(**_NEIGHBOUR_TRAITS)))
-    of_target, of_source = (", ".join(f"{end}_{trait}" for trait in traits) for end in ("dst", "src"))
-    sums = {
-        f"{side}_{trait}": f"sum({trait}) FILTER (WHERE {holds})"
-        for side, holds in (("out", "outgoing"), ("in", "NOT outgoing"))
-        for trait in (*traits, "same_site")
-    }
-    return (
-        links.selectExpr(
-            "int(src_site = dst_site) AS same_site",
-            f"stack(2, src, true, {of_target}, dst, false, {of_source}) AS (id, outgoing, {', '.join(traits)})",
-        )
-        .groupBy("id")
-        .agg(*named(**sums))
+    traits = pages.select(
+        "id", "site", "spam", "judged", F.log1p("in_degree").alias("popularity"), F.log1p("out_degree").alias("width")
     )
+    of_target, of_source = ([f"{end}_{trait}" for trait in _NEIGHBOUR_TRAITS] for end in ("dst", "src"))
+    each_end = F.stack(F.lit(2), "src", F.lit("out"), *of_target, "dst", F.lit("in"), *of_source)
+    neighbours = graph.at_both_ends(graph.links.where("src <> dst"), traits).select(
+        (F.col("src_site") == F.col("dst_site")).cast("int").alias("same_site"),
+        each_end.alias("id", "side", *_NEIGHBOUR_TRAITS),
+    )
+    sums = [
+        sum_if(F.col("side") == side, trait).alias(f"{side}_{trait}")
+        for side in ("out", "in")
+        for trait in (*_NEIGHBOUR_TRAITS, "same_site")
+    ]
+    return neighbours.groupBy("id").agg(*sums)

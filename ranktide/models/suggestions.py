@@ -9,26 +9,18 @@ popular pages that it lacks, and no other pair needs a score.
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from ranktide.functions.sql import double, named
+from ranktide.functions.lines import no_links
 from ranktide.models.linear import fit_probability
-from ranktide.operators.graph import Graph
+from ranktide.operators.graph import PAIR, Graph
 from ranktide.plans.ordering import running_totals, top_per_group
 from ranktide.plans.scratch import keep
 from ranktide.plans.skew import BLOCK_ROWS, find_hot_keys, lookup
 
 logger = logging.getLogger(__name__)
 
-_PAIR = ["src", "dst"]
-
-# The degrees of both ends as they are without the answer itself. Coarse steps collapse all links into a few
-# thousand weighted examples.
-_ANSWER_FEATURES = [
-    f"floor(3 * ln(1 + {degree}))"
-    for degree in ("src_out_degree - int(answered)", "src_in_degree", "dst_out_degree", "dst_in_degree - int(answered)")
-]
-
 
 class Suggestions(NamedTuple):
     """``(src, place, dst, score)`` from the model, and from a baseline that goes by popularity alone."""
@@ -38,29 +30,41 @@ class Suggestions(NamedTuple):
 
     def count_hits(self, changes: DataFrame) -> tuple[int, int]:
         """How many pairs of the model and of the baseline a later feed of changes adds."""
-        added = changes.where("change_kind = 'add'").select(*_PAIR).distinct()
-        model_hits, baseline_hits = (pairs.join(added, _PAIR, "left_semi").count() for pairs in self)
+        added = changes.where("change_kind = 'add'").select(*PAIR).distinct()
+        model_hits, baseline_hits = (pairs.join(added, PAIR, "left_semi").count() for pairs in self)
         logger.info("Suggested links that were added: %d, against %d for the baseline", model_hits, baseline_hits)
         return model_hits, baseline_hits
 
 
 def suggest_links(graph: Graph, count: int = 10) -> Suggestions:
     """The ``count`` likeliest new targets of each vertex with out-links in a simple graph."""
-    by_popularity = f"dst_in_degree / {double(graph.link_count + 1)}"
-    popular = keep(_missing_popular_targets(graph, count).selectExpr(*_PAIR, f"{by_popularity} AS score")).frame
-    backlinks = graph.reversed().links.join(graph.links.selectExpr(*_PAIR, "true AS answered"), _PAIR, "left")
-    answers = keep(graph.reversed().at_both_ends(backlinks.fillna(False), graph.vertices)).frame
-    by_answer = fit_probability(answers, _ANSWER_FEATURES, "answered")
-    unanswered = answers.where("NOT answered AND src_out_degree > 0").selectExpr(
-        *_PAIR, f"{by_popularity} + (1 - {by_popularity}) * {by_answer} AS score"
+    by_popularity = F.col("dst_in_degree") / (graph.link_count + 1)
+    popular = keep(_missing_popular_targets(graph, count).select(*PAIR, by_popularity.alias("score"))).frame
+    backlinks = graph.reversed().links.join(graph.links.withColumn("answered", F.lit(True)), PAIR, "left")
+    answers = keep(graph.reversed().at_both_ends(backlinks.fillna(False), graph.vertices))
+    by_answer = fit_probability(answers.frame, _answer_features(), F.col("answered"))
+    unanswered = answers.frame.where("NOT answered AND src_out_degree > 0").select(
+        *PAIR, (by_popularity + (1 - by_popularity) * by_answer).alias("score")
     )
     # A pair can come from both lists, so twice as many leaders are enough to leave ``count`` different ones.
-    leaders = _best(popular.union(unanswered), 2 * count).groupBy(*_PAIR).agg(*named(score="max(score)"))
-    return Suggestions(keep(_best(leaders, count)).frame, _best(popular, count))
+    leaders = _best(popular.union(unanswered), 2 * count).groupBy(*PAIR).agg(F.max("score").alias("score"))
+    model = keep(_best(leaders, count)).frame
+    answers.release()
+    return Suggestions(model, _best(popular, count))
+
+
+def _answer_features() -> list[Column]:
+    """The degrees of both ends as they are without the answer itself.
+
+    Coarse steps collapse all links into a few thousand weighted examples.
+    """
+    answer = F.col("answered").cast("int")
+    degrees = [F.col("src_out_degree") - answer, "src_in_degree", "dst_out_degree", F.col("dst_in_degree") - answer]
+    return [F.floor(3 * F.log1p(degree)) for degree in degrees]
 
 
 def _best(scored: DataFrame, count: int) -> DataFrame:
-    return top_per_group(scored, ["src"], ["score DESC", "dst"], count).select("src", "place", "dst", "score")
+    return top_per_group(scored, ["src"], [F.desc("score"), "dst"], count).select("src", "place", "dst", "score")
 
 
 def _missing_popular_targets(graph: Graph, count: int) -> DataFrame:
@@ -69,20 +73,23 @@ def _missing_popular_targets(graph: Graph, count: int) -> DataFrame:
     They lie within the first ``out_degree + count + 1`` places of the popularity order. That stretch is
     searched in blocks, so a hub's is shared among many tasks.
     """
-    order = keep(running_totals(graph.vertices.select("id", "in_degree"), [], ["-in_degree", "id"], standing="1L")).frame
-    depths = graph.vertices.where("out_degree > 0").selectExpr("id", f"out_degree + {count + 1} AS depth")
-    barred = graph.links.select(*_PAIR).union(graph.vertices.select("id", "id"))
+    standing, first, depth = F.col("standing"), F.col("first"), F.col("depth")
+    in_degrees = graph.vertices.select("id", "in_degree")
+    order = keep(running_totals(in_degrees, [], [F.desc("in_degree"), "id"], standing=F.lit(1))).frame
+    depths = graph.vertices.where("out_degree > 0").select("id", (F.col("out_degree") + count + 1).alias("depth"))
+    barred = graph.links.select(*PAIR).union(graph.vertices.select("id", "id"))
     taken = (
         graph.at_target(graph.at_source(barred, depths), order)
-        .where("standing <= depth")
-        .groupBy(*named(id="src", first=f"standing - (standing - 1) % {BLOCK_ROWS}"))
-        .agg(*named(taken="collect_list(standing)"))
+        .where(standing <= depth)
+        .groupBy(F.col("src").alias("id"), (standing - (standing - 1) % BLOCK_ROWS).alias("first"))
+        .agg(F.collect_list(standing).alias("taken"))
     )
-    block = f"sequence(first, least(first + {BLOCK_ROWS - 1}, depth))"
+    block = F.sequence(first, F.least(first + BLOCK_ROWS - 1, depth))
+    first_free = F.slice(F.array_except(block, F.coalesce("taken", no_links())), 1, count)
     free = keep(
-        depths.selectExpr("*", f"explode(sequence(1L, depth, {BLOCK_ROWS})) AS first")
+        depths.withColumn("first", F.explode(F.sequence(F.lit(1), depth, F.lit(BLOCK_ROWS))))
         .join(taken, ["id", "first"], "left")
-        .selectExpr("id AS src", f"explode(slice(array_except({block}, coalesce(taken, array())), 1, {count})) AS standing")
+        .select(F.col("id").alias("src"), F.explode(first_free).alias("standing"))
     ).frame
-    found = lookup(free, order, ["standing"], find_hot_keys(free, ["standing"]))
+    found = lookup(free, order, ["standing"], find_hot_keys(free, ["standing"], at_most=graph.vertex_count))
     return found.selectExpr("src", "id AS dst", "in_degree AS dst_in_degree")

@@ -4,40 +4,49 @@ For each pair the change that happened last decides, whenever it was delivered.
 """
 
 import itertools
+from collections.abc import Sequence
+from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from ranktide.functions.damping import DAMPING, even_share
-from ranktide.functions.sql import named
-from ranktide.operators.graph import IS_LINK, SENTINEL, Graph, edge_ends, linked_pairs
+from ranktide.functions.lines import SENTINEL
+from ranktide.operators.graph import PAIR, Graph, edge_ends, is_link, linked_pairs
 from ranktide.operators.ranking import SURFERS_PER_PASS, Surfer, run_surfers
 from ranktide.plans.scratch import keep
-
-CHANGE_FAULT = f"""CASE
-    WHEN src IS NULL OR dst IS NULL THEN 'missing_end'
-    WHEN {SENTINEL} IN (src, dst) THEN 'sentinel_end'
-    WHEN changed_at IS NULL THEN 'missing_time'
-    WHEN change_kind IS NULL OR change_kind NOT IN ('add', 'remove') THEN 'unknown_kind'
-END"""
+from ranktide.sources.tables import literal_table
 
 DECISION_SCHEMA = "src bigint, dst bigint, changed_at timestamp, change_id bigint, change_kind string"
 
-_LATEST = "max(struct(changed_at, change_id, change_kind))"
+_SECONDS_PER_DAY = 86_400
+
 
-# Days since 1970-01-01, a Thursday, of the change's Monday in UTC, whatever the session's time zone.
-_MONDAY = "int((unix_seconds(changed_at) - pmod(unix_seconds(changed_at) + 3 * 86400, 7 * 86400)) div 86400)"
+def change_fault() -> Column:
+    """What is wrong with a change, or null if it is valid."""
+    return (
+        F.when(~is_link(), "missing_end")
+        .when((F.col("src") == SENTINEL) | (F.col("dst") == SENTINEL), "sentinel_end")
+        .when(F.isnull("changed_at"), "missing_time")
+        .when(F.isnull("change_kind") | ~F.col("change_kind").isin("add", "remove"), "unknown_kind")
+    )
 
 
-def split_changes(changes: DataFrame, fault: str = CHANGE_FAULT) -> tuple[DataFrame, DataFrame]:
-    """The valid changes, and the others with their ``reason``."""
-    judged = changes.selectExpr("*", f"{fault} AS reason")
+def change_in_order() -> Column:
+    """A change as a struct that sorts after every change of the same pair that it overrides."""
+    return F.struct("changed_at", "change_id", "change_kind")
+
+
+def split_changes(changes: DataFrame, fault: Column | None = None) -> tuple[DataFrame, DataFrame]:
+    """The valid changes, and the others with their ``reason``. ``fault`` replaces the usual test."""
+    judged = changes.withColumn("reason", change_fault() if fault is None else fault)
     return judged.where("reason IS NULL").drop("reason"), judged.where("reason IS NOT NULL")
 
 
 def deciding_changes(valid_changes: DataFrame) -> DataFrame:
     """Each pair's latest change, ties going to the greatest id. Order and repeats make no difference."""
-    return valid_changes.groupBy("src", "dst").agg(*named(latest=_LATEST)).select("src", "dst", "latest.*")
+    return valid_changes.groupBy(*PAIR).agg(F.max(change_in_order()).alias("latest")).select(*PAIR, "latest.*")
 
 
 def starting_pairs(edges: DataFrame) -> DataFrame:
@@ -50,10 +59,10 @@ def apply_changes(pairs: DataFrame, decisions: DataFrame) -> DataFrame:
 
     The earlier row of a changed pair stays with 0 copies, because its ends remain vertices.
     """
-    earlier = pairs.join(decisions, ["src", "dst"], "left").selectExpr(
-        "src", "dst", "nvl2(change_id, 0L, copies) AS copies", "change_id AS last_change_id"
-    )
-    return earlier.union(decisions.where("change_kind = 'add'").selectExpr("src", "dst", "1L", "change_id"))
+    copies = F.when(F.isnull("change_id"), F.col("copies")).otherwise(0).alias("copies")
+    earlier = pairs.join(decisions, PAIR, "left").select(*PAIR, copies, "change_id")
+    added = decisions.where("change_kind = 'add'").select(*PAIR, F.lit(1).alias("copies"), "change_id")
+    return earlier.unionByName(added).withColumnRenamed("change_id", "last_change_id")
 
 
 def changed_graph(pairs: DataFrame, decisions: DataFrame) -> Graph:
@@ -61,68 +70,60 @@ def changed_graph(pairs: DataFrame, decisions: DataFrame) -> Graph:
     return Graph.from_links(keep(apply_changes(pairs, decisions).drop("last_change_id")).frame, weight="copies")
 
 
+def _utc_monday() -> Column:
+    """The Monday that begins a change's week in UTC, whatever the session's time zone."""
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("changed_at") / _SECONDS_PER_DAY).cast("int"))
+    return F.date_sub(day, F.weekday(day))
+
+
 def weekly_ranks(edges: DataFrame, valid_changes: DataFrame, iterations: int, damping: float = DAMPING) -> DataFrame:
     """``(week_start, id, rank)`` of the graph as it stood at the end of each UTC week with a change.
 
     Weeks are ranked together, as link weights on one graph that holds every pair that ever existed.
     """
-    mondays = sorted(row[0] for row in valid_changes.selectExpr(_MONDAY).distinct().collect())
-    pairs = starting_pairs(edges)
+    dated = valid_changes.withColumn("monday", _utc_monday())
+    mondays = sorted(row.monday for row in dated.select("monday").distinct().collect())
     passes = [
-        _rank_weeks(pairs, valid_changes, some, iterations, damping)
+        _rank_weeks(_copies_by_week(starting_pairs(edges), dated, some), some, iterations, damping)
         for some in itertools.batched(mondays, SURFERS_PER_PASS)
     ]
     if not passes:
-        return edges.sparkSession.createDataFrame([], "week_start date, id bigint, rank double")
+        return literal_table(edges.sparkSession, "week_start date, id bigint, rank double")
     return reduce(DataFrame.union, passes)
 
 
-def _copies_by_week(pairs: DataFrame, valid_changes: DataFrame, mondays: tuple[int, ...]) -> DataFrame:
+def _copies_by_week(pairs: DataFrame, dated_changes: DataFrame, mondays: Sequence[date]) -> DataFrame:
     """Each pair with ``copies_<week>``, which is null while the pair does not even name its ends."""
-    added = {
-        f"added_{week}": f"({_LATEST} FILTER (WHERE monday <= {monday})).change_kind = 'add'"
-        for week, monday in enumerate(mondays)
-    }
-    decisions = valid_changes.selectExpr("*", f"{_MONDAY} AS monday").groupBy("src", "dst").agg(*named(**added))
-    return pairs.join(decisions, ["src", "dst"], "full").selectExpr(
-        "src",
-        "dst",
-        *(
-            f"CASE added_{week} WHEN true THEN 1L WHEN false THEN nvl2(copies, 0L, NULL) ELSE copies END AS copies_{week}"
-            for week in range(len(mondays))
-        ),
-    )
+    latest_kinds, copies = [], []
+    for week, monday in enumerate(mondays):
+        latest = F.max(F.when(F.col("monday") <= monday, change_in_order()))
+        latest_kinds.append(latest["change_kind"].alias(f"kind_{week}"))
+        kind = F.col(f"kind_{week}")
+        after = F.when(kind == "add", 1).when(kind == "remove", F.col("copies") * 0).otherwise(F.col("copies"))
+        copies.append(after.alias(f"copies_{week}"))
+    return pairs.join(dated_changes.groupBy(*PAIR).agg(*latest_kinds), PAIR, "full").select(*PAIR, *copies)
 
 
-def _rank_weeks(
-    pairs: DataFrame, valid_changes: DataFrame, mondays: tuple[int, ...], iterations: int, damping: float
-) -> DataFrame:
+def _rank_weeks(weekly_copies: DataFrame, mondays: Sequence[date], iterations: int, damping: float) -> DataFrame:
     weeks = range(len(mondays))
-    links = keep(_copies_by_week(pairs, valid_changes, mondays))
+    links = keep(weekly_copies)
+    ends = links.frame.withColumn("linked", is_link().cast("int")).selectExpr(
+        "*", "stack(2, src, linked, dst, 0) AS (id, sends)"
+    )
     # A vertex's out-degree stays null in the weeks in which no pair names it.
+    out_degrees = [F.sum(F.col("sends") * F.col(f"copies_{week}")).alias(f"out_{week}") for week in weeks]
     vertices = keep(
-        links.frame.selectExpr("*", f"stack(2, src, int({IS_LINK}), dst, 0) AS (id, sends)")
-        .where("id IS NOT NULL")
-        .groupBy("id")
-        .agg(*named(**{f"out_{week}": f"sum(sends * copies_{week})" for week in weeks})),
-        **{f"out_{week}": f"count(out_{week})" for week in weeks},
+        ends.where("id IS NOT NULL").groupBy("id").agg(*out_degrees),
+        **{f"count_{week}": F.count(f"out_{week}") for week in weeks},
     )
-    surfers = [
-        Surfer(
-            jump=f"nvl2(out_{week}, {even_share(vertices.totals[f'out_{week}'])}, 0D)",
-            name=f"rank_{week}",
-            damping=damping,
-            weight=f"copies_{week}",
-            out_weight=f"out_{week}",
-        )
-        for week in weeks
-    ]
+    surfers, cells = [], []
+    for week, monday in enumerate(mondays):
+        exists = F.isnotnull(f"out_{week}")
+        jump = F.when(exists, even_share(vertices.totals[f"count_{week}"])).otherwise(0.0)
+        surfers.append(Surfer(jump, f"rank_{week}", damping=damping, weight=f"copies_{week}", out_weight=f"out_{week}"))
+        cells += [F.lit(monday), F.when(exists, F.col(f"rank_{week}"))]
     ranked = run_surfers(Graph.from_links(links.frame), surfers, iterations, vertices.frame)
     links.release()
     vertices.release()
-    rows = ", ".join(f"date_from_unix_date({mondays[week]}), out_{week}, rank_{week}" for week in weeks)
-    return (
-        ranked.selectExpr("id", f"stack({len(weeks)}, {rows}) AS (week_start, out_degree, rank)")
-        .where("out_degree IS NOT NULL")
-        .select("week_start", "id", "rank")
-    )
+    by_week = ranked.select("id", F.stack(F.lit(len(mondays)), *cells).alias("week_start", "rank"))
+    return by_week.where("rank IS NOT NULL").select("week_start", "id", "rank")

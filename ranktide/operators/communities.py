@@ -1,19 +1,28 @@
-"""Communities by label propagation with a modularity penalty (Barber and Clark, 2009)."""
+"""Communities by label propagation with a modularity penalty (Barber and Clark, 2009).
 
+Modularity is the share of edges that lie inside communities, less the share expected by chance. A
+community's volume is the sum of its members' degrees.
+"""
+
+import itertools
 import logging
+import math
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ranktide.functions.sql import changing, double, named, uniform
-from ranktide.operators.graph import Graph
-from ranktide.plans.loop import Fanout, attach
+from ranktide.functions.columns import step_literal, sum_if, sum_or_zero, uniform
+from ranktide.operators.graph import PAIR, Graph
+from ranktide.plans.loop import Fanout, Loop, attach, gather
 from ranktide.plans.scratch import Kept, keep
-from ranktide.plans.skew import heaviest_keys, lookup
+from ranktide.plans.skew import GroupTotals
 
 logger = logging.getLogger(__name__)
 
-# If all vertices moved at once, neighbours would swap labels for ever.
+# Neighbours that move at once can swap labels for ever. In the first sweeps a vertex's vote for its own label
+# prevents that. Later, when that vote would keep communities small, only a share of the vertices moves.
+_SWEEPS_WITH_OWN_VOTE = 2
 _MOVING_SHARE = 0.8
 
 # A vertex with more than this many times the mean degree shares that many votes among its neighbours.
@@ -22,6 +31,9 @@ _FULL_VOTE_DEGREES = 4
 # The penalty is rounded down to this step, or ties would always go to the smallest community.
 _PENALTY_STEP = 0.25
 
+# Ties are broken by a draw of at most this size.
+_TIE_BREAK = 1e-3
+
 
 class Communities(NamedTuple):
     """``(id, community_id, community_size)`` for every vertex, and the modularity of that grouping."""
@@ -30,68 +42,76 @@ class Communities(NamedTuple):
     modularity: float
 
 
-def find_communities(graph: Graph, sweeps: int = 8, seed: int = 0) -> Communities:
-    """Group the vertices of an undirected graph.
+def find_communities(graph: Graph, min_gain: float = 0.02, seed: int = 0) -> Communities:
+    """Group the vertices of an undirected graph, until two sweeps add less than ``min_gain`` to the modularity.
 
     In each sweep a vertex joins the community that holds most of its neighbours, less the number that a
     community of that volume would hold by chance. The penalty keeps any one from absorbing the graph.
     """
+    if min_gain <= 0:
+        raise ValueError(f"min_gain must be above 0, not {min_gain}")
+    all_ends = max(graph.link_count, 1)
     degrees = graph.vertices.selectExpr("id", "out_degree AS degree")
-    links = keep(graph.at_target(graph.links.select("src", "dst"), degrees))
+    links = keep(graph.at_target(graph.links.select(*PAIR), degrees))
     with graph.loop() as loop:
         fanout = Fanout(loop, links.frame, graph.hot_sources)
         state = loop.cut(loop.partition(degrees.selectExpr("*", "id AS label", "degree AS volume"), "id"))
-        for sweep in range(sweeps):
-            # Volumes are recounted every other sweep. In between, a label carries its last known volume.
-            if sweep and sweep % 2 == 0:
-                totals, described = _describe(state.frame)
-                state = loop.cut(loop.partition(described.select(*state.frame.columns), "id"), replaces=state)
-                totals.release()
-            state = loop.cut(_sweep(graph, fanout, state.frame, seed, sweep), replaces=state)
-    totals, described = _describe(loop.result(state.frame))
-    members = keep(described.select("id", "community_id", "community_size")).frame
-    for spent in (links, state, totals):
-        spent.release()
-    reached = modularity(graph, members)
-    logger.info("Modularity after %d sweeps: %.4f", sweeps, reached)
-    return Communities(members, reached)
+        modularity = -math.inf
+        for sweep in itertools.count(0, 2):
+            swept = _sweep(graph, fanout, state.frame, seed, sweep)
+            moved = loop.cut(swept, drop=["surplus"], modularity=sum_or_zero("surplus") / all_ends)
+            before, modularity = modularity, moved.totals["modularity"]
+            if modularity - before < min_gain:
+                break
+            state.release()
+            moved = loop.cut(_sweep(graph, fanout, moved.frame, seed, sweep + 1).drop("surplus"), replaces=moved)
+            state = _with_true_volumes(loop, moved)
+    labels = loop.result(state.frame)
+    communities = GroupTotals(labels, ["label"], "community_size", F.min("id").alias("community_id"))
+    links.release()
+    moved.release()
+    logger.info("Modularity after %d sweeps: %.4f", sweep, modularity)
+    return Communities(communities.attach(labels).select("id", "community_id", "community_size"), modularity)
 
 
 def _sweep(graph: Graph, fanout: Fanout, state: DataFrame, seed: int, sweep: int) -> DataFrame:
-    votes = double(_FULL_VOTE_DEGREES * graph.link_count / max(graph.vertex_count, 1))
-    by_chance = f"max(degree) * (max(volume) / {double(max(graph.link_count, 1))})"
-    penalty = f"floor({by_chance} / {double(_PENALTY_STEP)}) * {double(_PENALTY_STEP)}"
-    voters = state.selectExpr("id AS src", "label", "volume", f"least(1D, try_divide({votes}, degree)) AS vote")
-    best = (
-        fanout.join(voters)
-        .where(f"{uniform(seed, changing(sweep, 'dst'), 'dst')} < {double(_MOVING_SHARE)}")
-        .groupBy("dst", "label")
-        .agg(*named(gain=f"sum(vote) - {penalty} + 1e-3D * {uniform(seed, 'label')}", volume="max(volume)"))
-        .groupBy(*named(id="dst"))
-        .agg(*named(best_label="max_by(label, gain)", best_volume="max_by(volume, gain)"))
+    """The state after vertices have moved to the community that suits them best, with its last known volume.
+
+    ``surplus`` is about the community that a vertex was in: its neighbours there beyond those expected by chance.
+    """
+    all_ends, is_own = max(graph.link_count, 1), F.isnull("src")
+    full_votes = _FULL_VOTE_DEGREES * all_ends / max(graph.vertex_count, 1)
+    voters = state.withColumn("vote", F.least(F.lit(1.0), F.try_divide(F.lit(full_votes), "degree")))
+    votes = fanout.send(voters.drop("degree")).unionByName(voters.withColumnRenamed("id", "dst"), True)
+    if sweep < _SWEEPS_WITH_OWN_VOTE:
+        support, moves = F.sum("vote"), F.lit(True)
+    else:
+        support, moves = sum_if(~is_own, "vote"), uniform(seed, step_literal(sweep), "id") < _MOVING_SHARE
+    by_chance = F.max("degree") * (F.max("volume") / all_ends)
+    penalty = F.floor(by_chance / _PENALTY_STEP) * _PENALTY_STEP
+    offers = votes.groupBy("dst", "label").agg(
+        (support - penalty + _TIE_BREAK * uniform(seed, "label")).alias("gain"),
+        F.max("volume").alias("volume"),
+        F.when(F.bool_or(is_own), F.count("src") - by_chance).alias("surplus"),
     )
-    return attach(state, best).selectExpr(
-        "id", "degree", "coalesce(best_label, label) AS label", "coalesce(best_volume, volume) AS volume"
+    best = gather(
+        offers,
+        F.max_by("label", "gain").alias("best_label"),
+        F.max_by("volume", "gain").alias("best_volume"),
+        F.max("surplus").alias("surplus"),
+    )
+    return attach(state, best).select(
+        "id",
+        "degree",
+        F.when(moves, F.col("best_label")).otherwise(F.col("label")).alias("label"),
+        F.when(moves, F.col("best_volume")).otherwise(F.col("volume")).alias("volume"),
+        "surplus",
     )
 
 
-def _describe(state: DataFrame) -> tuple[Kept, DataFrame]:
-    """The totals of each community, and the vertices with those of their own."""
-    totals = keep(
-        state.groupBy("label").agg(*named(volume="sum(degree)", community_id="min(id)", community_size="count(1)")),
-        largest="coalesce(max(community_size), 0)",
-    )
-    hot = heaviest_keys(totals.frame, ["label"], "community_size", totals.totals["largest"])
-    return totals, lookup(state.drop("volume"), totals.frame, ["label"], hot)
-
-
-def modularity(graph: Graph, members: DataFrame) -> float:
-    """The share of an undirected graph's edges that lie inside communities, less the share expected by chance."""
-    ends = double(max(graph.link_count, 1))
-    return (
-        graph.at_both_ends(graph.links, members.select("id", "community_id"))
-        .groupBy("src_community_id")
-        .agg(*named(inside=f"count_if(src_community_id = dst_community_id) / {ends}", volume=f"count(1) / {ends}"))
-        .selectExpr("coalesce(sum(inside - volume * volume), 0D)")
-        .first()[0]
-    )
+def _with_true_volumes(loop: Loop, state: Kept) -> Kept:
+    volumes = GroupTotals(state.frame, ["label"], "size", F.sum("degree").alias("volume"))
+    recounted = volumes.attach(state.frame.drop("volume")).select(*state.frame.columns)
+    kept = loop.cut(loop.partition(recounted, "id"), replaces=state)
+    volumes.release()
+    return kept

@@ -7,63 +7,93 @@ to one, so two vertices never draw the same label.
 """
 
 import itertools
+from dataclasses import replace
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from ranktide.functions.sql import named
-from ranktide.operators.graph import Graph
+from ranktide.functions.columns import sum_or_zero
+from ranktide.operators.graph import PAIR, Graph
 from ranktide.operators.traversal import Wave, spread
 from ranktide.plans.scratch import keep
-from ranktide.plans.skew import find_hot_keys, heaviest_keys, lookup
+from ranktide.plans.skew import GroupTotals, find_hot_keys, lookup
 
 _HOPS_PER_CONTRACTION = 4
 
 
-def _lowers(label: str, offered: str) -> str:
-    return f"NOT least({label}, {offered}) <=> {label}"
+def _hashed_label(phase: int) -> Column:
+    return F.xxhash64(F.lit(phase), "id")
 
 
-_SMALLEST_LABEL = Wave(
-    gather={"offered": "min(label)"},
-    update={"label": "least(label, offered)", "active": _lowers("label", "offered")},
-)
+def _lowers(label: str, offered: str) -> Column:
+    return ~F.least(label, offered).eqNullSafe(F.col(label))
 
-# ``upstream`` is the smallest label that reaches a vertex, and ``downstream`` the smallest it reaches.
-_SMALLEST_EACH_WAY = Wave(
-    active="new_upstream OR new_downstream",
-    sends="if(forward, new_upstream, new_downstream)",
-    gather={"above": "min(if(forward, upstream, NULL))", "below": "min(if(forward, NULL, downstream))"},
-    update={
-        "upstream": "least(upstream, above)",
-        "downstream": "least(downstream, below)",
-        "new_upstream": _lowers("upstream", "above"),
-        "new_downstream": _lowers("downstream", "below"),
-    },
-)
 
-# A strong component lies inside both floods. It is whole once one flood has ended and the front of the
-# other has left that flood's area.
-_COMPONENT_IS_WHOLE = """count_if(new_downstream OR (new_upstream AND downstream IS NOT NULL)) = 0
-    OR count_if(new_upstream OR (new_downstream AND upstream IS NOT NULL)) = 0"""
+def _smallest_label() -> Wave:
+    """Every vertex takes the smallest ``label`` that reaches it."""
+    return Wave(
+        arrivals={"offered": F.min("label")},
+        update={"label": F.least("label", "offered"), "active": _lowers("label", "offered")},
+    )
+
+
+def _smallest_each_way() -> Wave:
+    """``upstream`` becomes the smallest label that reaches a vertex, and ``downstream`` the smallest it reaches."""
+    forward = F.col("forward")
+    return Wave(
+        active=F.col("new_upstream") | F.col("new_downstream"),
+        sends=F.when(forward, F.col("new_upstream")).otherwise(F.col("new_downstream")),
+        arrivals={
+            "above": F.min(F.when(forward, F.col("upstream"))),
+            "below": F.min(F.when(~forward, F.col("downstream"))),
+        },
+        update={
+            "upstream": F.least("upstream", "above"),
+            "downstream": F.least("downstream", "below"),
+            "new_upstream": _lowers("upstream", "above"),
+            "new_downstream": _lowers("downstream", "below"),
+        },
+    )
+
+
+def _flood_each_way(graph: Graph, label: Column, wave: Wave) -> DataFrame:
+    """``(id, upstream, downstream)`` when every vertex whose ``label`` is not null sends it."""
+    start = graph.vertices.select(
+        "id",
+        label.alias("upstream"),
+        label.alias("downstream"),
+        label.isNotNull().alias("new_upstream"),
+        label.isNotNull().alias("new_downstream"),
+    )
+    return spread(graph.two_way(), start, wave).select("id", "upstream", "downstream")
+
+
+def _flood_around(graph: Graph, centre: int | None, *, component_only: bool) -> DataFrame:
+    """The same when only ``centre`` sends a label, optionally just until its strong component is known."""
+    reached, reaches = F.isnotnull("upstream"), F.isnotnull("downstream")
+    wave = replace(_smallest_each_way(), settled=reached & reaches)
+    if component_only:
+        # The component lies inside both floods. It is whole once one flood has ended and the front of the
+        # other has left that flood's area.
+        outward, inward = F.col("new_upstream"), F.col("new_downstream")
+        whole = (F.count_if(inward | (outward & reaches)) == 0) | (F.count_if(outward | (inward & reached)) == 0)
+        wave = replace(wave, done=whole)
+    return _flood_each_way(graph, F.when(F.col("id") == F.lit(centre), F.col("id")), wave)
 
 
-def _best_connected(graph: Graph) -> str:
-    """SQL that is true for the one vertex most likely to lie in the giant component."""
-    best = graph.vertices.selectExpr("max(struct(double(out_degree) * in_degree, id)).id").first()[0]
-    return "false" if best is None else f"id = {best}L"
+def _best_connected(graph: Graph) -> int | None:
+    """The vertex that is most likely to lie in the giant component, if there are any."""
+    paths_through = F.col("out_degree").cast("double") * F.col("in_degree")
+    best = graph.vertices.orderBy(paths_through.desc(), "id").first()
+    return best.id if best else None
 
 
 def _name_components(members: DataFrame) -> DataFrame:
     """Turn ``(id, phase, label)`` into each vertex's component: its smallest id and its size."""
-    keys = ["phase", "label"]
     members = keep(members).frame
-    names = keep(
-        members.groupBy(*keys).agg(*named(component_id="min(id)", component_size="count(1)")),
-        largest="coalesce(max(component_size), 0)",
-    )
-    hot = heaviest_keys(names.frame, keys, "component_size", names.totals["largest"])
-    return lookup(members, names.frame, keys, hot).select("id", "component_id", "component_size")
+    components = GroupTotals(members, ["phase", "label"], "component_size", F.min("id").alias("component_id"))
+    return components.attach(members).select("id", "component_id", "component_size")
 
 
 def weak_components(graph: Graph) -> DataFrame:
@@ -76,38 +106,30 @@ def weak_components(graph: Graph) -> DataFrame:
 
 
 def _merge_neighbourhoods(graph: Graph, phase: int) -> DataFrame:
-    own_label = f"xxhash64({phase}, id)"
-    competes = "true" if phase else _best_connected(graph)
-    start = graph.vertices.selectExpr("id", f"if({competes}, {own_label}, NULL) AS label", f"{competes} AS active")
-    labels = keep(
-        spread(graph.two_way(), start, _SMALLEST_LABEL, hops=_HOPS_PER_CONTRACTION).selectExpr(
-            "id", f"coalesce(label, {own_label}) AS label"
-        )
-    ).frame
+    """``(id, phase, label)``, equal for the vertices of one weak component."""
+    own_label = _hashed_label(phase)
+    competes = F.lit(True) if phase else F.col("id") == F.lit(_best_connected(graph))
+    start = graph.vertices.select("id", F.when(competes, own_label).alias("label"), competes.alias("active"))
+    flooded = spread(graph.two_way(), start, _smallest_label(), _HOPS_PER_CONTRACTION)
+    labels = keep(flooded.withColumn("label", F.coalesce("label", own_label)), front=F.count_if("active"))
+    merged_so_far = labels.frame.select("id", F.lit(phase).alias("phase"), "label")
+    if phase and not labels.totals["front"]:
+        return merged_so_far
     between = keep(
-        graph.at_both_ends(graph.links, labels)
+        graph.at_both_ends(graph.links, labels.frame.select("id", "label"))
         .where("src_label <> dst_label")
         .selectExpr("least(src_label, dst_label) AS src", "greatest(src_label, dst_label) AS dst")
         .distinct(),
-        links="count(1)",
+        count=F.count("*"),
     )
-    if not between.totals["links"]:
-        return labels.selectExpr("id", f"{phase} AS phase", "label")
-    merged = keep(_merge_neighbourhoods(Graph.from_links(between.frame), phase + 1)).frame
+    if not between.totals["count"]:
+        return merged_so_far
+    later = keep(_merge_neighbourhoods(Graph.from_links(between.frame), phase + 1)).frame
     between.release()
-    return lookup(
-        labels, merged.toDF("label", "phase", "final"), ["label"], find_hot_keys(labels, ["label"]), "left"
-    ).selectExpr("id", f"coalesce(phase, {phase}) AS phase", "coalesce(final, label) AS label")
-
-
-def _flood_each_way(graph: Graph, competes: str, label: str = "id", until: str = "false") -> DataFrame:
-    """``(id, upstream, downstream)`` when the vertices for which ``competes`` is true send their label."""
-    start = graph.vertices.selectExpr(
-        "id",
-        *(f"if({competes}, {label}, NULL) AS {side}" for side in ("upstream", "downstream")),
-        *(f"{competes} AS new_{side}" for side in ("upstream", "downstream")),
+    hot = find_hot_keys(labels.frame, ["label"], graph.vertex_count)
+    return lookup(merged_so_far, later.toDF("label", "last_phase", "last_label"), ["label"], hot, "left").select(
+        "id", F.coalesce("last_phase", "phase").alias("phase"), F.coalesce("last_label", "label").alias("label")
     )
-    return spread(graph.two_way(), start, _SMALLEST_EACH_WAY, until=until).select("id", "upstream", "downstream")
 
 
 def strong_components(graph: Graph) -> DataFrame:
@@ -116,53 +138,49 @@ def strong_components(graph: Graph) -> DataFrame:
     Vertices that get the same label from upstream and downstream form its owner's component. Members of
     any component agree on both labels, so links whose ends disagree are dropped before the next phase.
     """
-    found = []
-    rest = graph
+    is_found = F.coalesce(F.col("upstream") == F.col("downstream"), F.lit(False))
+    found, rest = [], graph
     for phase in itertools.count():
         if phase:
-            labels = _flood_each_way(rest, "out_degree > 0 AND in_degree > 0", f"xxhash64({phase}, id)")
-            undecided = "src_upstream = dst_upstream AND src_downstream = dst_downstream AND NOT src_found"
+            label = F.when(F.expr("out_degree > 0 AND in_degree > 0"), _hashed_label(phase))
+            labels = keep(_flood_each_way(rest, label, _smallest_each_way())).frame
+            may_be_inside = F.expr("src_upstream = dst_upstream AND src_downstream = dst_downstream")
         else:
-            labels = _flood_each_way(rest, _best_connected(rest), until=_COMPONENT_IS_WHOLE)
-            undecided = "NOT src_found AND NOT dst_found"
-        labels = keep(labels.selectExpr("*", "coalesce(upstream = downstream, false) AS found")).frame
-        found.append(labels.where("found").selectExpr("id", f"{phase} AS phase", "upstream AS label"))
-        links = keep(
-            rest.at_both_ends(rest.links.where("src <> dst"), labels).where(undecided).select("src", "dst"),
-            links="count(1)",
-        )
-        if not links.totals["links"]:
+            labels = keep(_flood_around(rest, _best_connected(rest), component_only=True)).frame
+            # This flood stopped early, so its labels say nothing about the other components.
+            may_be_inside = F.col("src") != F.col("dst")
+        found.append(labels.where(is_found).select("id", F.lit(phase).alias("phase"), "upstream"))
+        undecided = rest.at_both_ends(rest.links, labels.where(~is_found)).where(may_be_inside)
+        links = keep(undecided.select(*PAIR), count=F.count("*"))
+        if not links.totals["count"]:
             break
         rest = Graph.from_links(links.frame)
-    members = graph.vertices.join(reduce(DataFrame.union, found), "id", "left")
-    return _name_components(members.selectExpr("id", "coalesce(phase, -1) AS phase", "coalesce(label, id) AS label"))
+    # A vertex that no phase found lies on no cycle.
+    members = graph.vertices.join(reduce(DataFrame.union, found), "id", "left").select(
+        "id", F.coalesce("phase", F.lit(-1)).alias("phase"), F.coalesce("upstream", "id").alias("label")
+    )
+    return _name_components(members)
 
 
 def find_traps(graph: Graph, ranks: DataFrame) -> DataFrame:
     """The strong components with a link inside and none leaving, and how much of ``ranks`` they hold."""
     components = keep(strong_components(graph).selectExpr("id", "component_id AS trap_id")).frame
-    links = (
-        graph.at_both_ends(graph.links, components)
-        .selectExpr(
-            "src_trap_id = dst_trap_id AS inside", "stack(2, src_trap_id, true, dst_trap_id, false) AS (trap_id, sends)"
-        )
-        .groupBy("trap_id")
-        .agg(
-            *named(
-                inner_links="count_if(inside AND sends)",
-                entering_links="count_if(NOT inside AND NOT sends)",
-                leaving_links="count_if(NOT inside AND sends)",
-            )
-        )
+    link_ends = graph.at_both_ends(graph.links, components).selectExpr(
+        "src_trap_id = dst_trap_id AS inside", "stack(2, src_trap_id, true, dst_trap_id, false) AS (trap_id, sends)"
+    )
+    inside, sends = F.col("inside"), F.col("sends")
+    links = link_ends.groupBy("trap_id").agg(
+        F.count_if(inside & sends).alias("inner_links"),
+        F.count_if(~inside & ~sends).alias("entering_links"),
+        F.count_if(~inside & sends).alias("leaving_links"),
     )
     held = (
         components.join(ranks, "id", "left")
         .groupBy("trap_id")
-        .agg(*named(vertices="count(1)", held_rank="coalesce(sum(rank), 0D)"))
-    )
-    return held.join(links.where("inner_links > 0 AND leaving_links = 0"), "trap_id").select(
-        "trap_id", "vertices", "inner_links", "entering_links", "held_rank"
+        .agg(F.count("*").alias("vertices"), sum_or_zero("rank").alias("held_rank"))
     )
+    traps = held.join(links.where("inner_links > 0 AND leaving_links = 0"), "trap_id")
+    return traps.select("trap_id", "vertices", "inner_links", "entering_links", "held_rank")
 
 
 def bow_tie(graph: Graph) -> DataFrame:
@@ -174,29 +192,27 @@ def bow_tie(graph: Graph) -> DataFrame:
     regions, sizes = _regions_around(graph, _best_connected(graph))
     # Any other strong component lies within one region, so a core that outnumbers each is the largest.
     if graph.vertex_count and sizes.pop("core") <= max(sizes.values()):
-        largest = strong_components(graph).selectExpr("min(struct(-component_size, component_id)).component_id").first()
-        regions, _ = _regions_around(graph, f"id = {largest[0]}L")
+        largest = strong_components(graph).orderBy(F.desc("component_size"), "component_id").first()
+        regions, _ = _regions_around(graph, largest.component_id)
     loose_links = keep(
-        graph.at_both_ends(graph.links, regions).where("'apart' IN (src_region, dst_region)").select("src", "dst")
+        graph.at_both_ends(graph.links, regions).where("'apart' IN (src_region, dst_region)").select(*PAIR)
     )
-    loose = Graph.from_links(loose_links.frame)
-    start = regions.join(loose.vertices, "id", "left_semi").selectExpr(
-        "id", "if(region = 'apart', NULL, 0) AS label", "region <> 'apart' AS active"
+    loose, is_apart = Graph.from_links(loose_links.frame), F.col("region") == "apart"
+    start = regions.join(loose.vertices, "id", "left_semi").select(
+        "id", F.when(~is_apart, 0).alias("label"), (~is_apart).alias("active")
     )
-    reached = spread(loose.two_way(), start, _SMALLEST_LABEL)
+    reached = spread(loose.two_way(), start, replace(_smallest_label(), settled=F.isnotnull("label")))
     loose_links.release()
-    return regions.join(reached, "id", "left").selectExpr(
-        "id", "if(region = 'apart' AND label IS NOT NULL, 'attached', region) AS region"
-    )
+    region = F.when(is_apart & F.isnotnull("label"), "attached").otherwise(F.col("region"))
+    return regions.join(reached, "id", "left").select("id", region.alias("region"))
 
 
-def _regions_around(graph: Graph, is_centre: str) -> tuple[DataFrame, dict[str, int]]:
+def _regions_around(graph: Graph, centre: int | None) -> tuple[DataFrame, dict[str, int]]:
+    """``(id, region)`` around the strong component of ``centre``, not yet with ``attached``, and the sizes."""
+    reached, reaches = F.isnotnull("upstream"), F.isnotnull("downstream")
+    region = F.when(reached & reaches, "core").when(reaches, "in").when(reached, "out").otherwise("apart")
     regions = keep(
-        _flood_each_way(graph, is_centre).selectExpr(
-            "id",
-            """CASE WHEN upstream = downstream THEN 'core' WHEN downstream IS NOT NULL THEN 'in'
-                    WHEN upstream IS NOT NULL THEN 'out' ELSE 'apart' END AS region""",
-        ),
-        **{region: f"count_if(region = '{region}')" for region in ("core", "in", "out", "apart")},
+        _flood_around(graph, centre, component_only=False).select("id", region.alias("region")),
+        **{name: F.count_if(F.col("region") == name) for name in ("core", "in", "out", "apart")},
     )
     return regions.frame, dict(regions.totals)

@@ -10,16 +10,17 @@ import math
 from dataclasses import replace
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
+from ranktide.functions.columns import step_literal, sum_or_zero, uniform
 from ranktide.functions.damping import DAMPING
-from ranktide.functions.sql import changing, double, named, uniform
-from ranktide.operators.graph import Graph
+from ranktide.operators.graph import PAIR, Graph
 from ranktide.operators.traversal import Wave, spread
-from ranktide.plans.loop import Loop
+from ranktide.plans.loop import Loop, gather
 from ranktide.plans.ordering import number_within
 from ranktide.plans.scratch import keep
-from ranktide.plans.skew import HotKeys, find_hot_keys, hot_key_rows, lookup
+from ranktide.plans.skew import find_hot_keys, lookup
 
 # Walks are followed until only this share is still under way, which bounds the bias from stopping.
 _UNFINISHED_SHARE = 0.03
@@ -39,28 +40,25 @@ def rank_by_walks(graph: Graph, walks_per_vertex: int = 12, seed: int = 0, dampi
     walks = max(walks_per_vertex, _MIN_WALKS // max(graph.vertex_count, 1))
     numbered = keep(number_within(graph.links, ["src"], ["dst"], graph.hot_sources))
 
-    def dealt_up_to(position: str) -> str:
-        return f"floor({double(damping)} * walkers / out_degree * ({position}) + {uniform(seed, 'step', 'src')})"
+    def dealt_up_to(position: Column) -> Column:
+        return F.floor(damping * F.col("walkers") / F.col("out_degree") * position + uniform(seed, "step", "src"))
 
-    dealt = f"{dealt_up_to('position')} - {dealt_up_to('position - 1')}"
+    dealt = dealt_up_to(F.col("position")) - dealt_up_to(F.col("position") - 1)
+    arrived = F.zeroifnull("arrived")
     walking = Wave(
-        active="walkers > 0",
+        active=F.col("walkers") > 0,
+        sends=dealt > 0,
+        arrivals={"arrived": F.sum(dealt)},
+        update={"step": F.col("step") + 1, "walkers": arrived, "visits": F.col("visits") + arrived},
+        done=F.sum("walkers") <= _UNFINISHED_SHARE * walks * graph.vertex_count,
         takes_shortcuts=False,
-        sends=f"{dealt} > 0",
-        gather={"arrived": f"sum({dealt})"},
-        update={
-            "out_degree": "out_degree",
-            "step": "step + 1",
-            "walkers": "coalesce(arrived, 0)",
-            "visits": "visits + coalesce(arrived, 0)",
-        },
     )
-    start = graph.vertices.selectExpr("id", "out_degree", "0 AS step", f"{walks}L AS walkers", f"{walks}L AS visits")
-    few_left = f"sum(walkers) <= {double(_UNFINISHED_SHARE * walks * graph.vertex_count)}"
-    visits = spread(replace(graph, links=numbered.frame), start, walking, until=few_left)
+    starting = F.lit(walks).cast("bigint")
+    start = graph.vertices.drop("in_degree").withColumns({"step": F.lit(0), "walkers": starting, "visits": starting})
+    visits = spread(replace(graph, links=numbered.frame), start, walking)
     numbered.release()
-    total = visits.selectExpr("coalesce(sum(visits), 1)").first()[0]
-    return visits.selectExpr("id", f"visits / {double(total)} AS rank_estimate")
+    total = visits.agg(sum_or_zero("visits")).first()[0]
+    return visits.select("id", (F.col("visits") / total).alias("rank_estimate"))
 
 
 def personal_ranks(
@@ -77,49 +75,50 @@ def personal_ranks(
     """
     _check_walks_end(damping)
     origins = keep(
-        graph.vertices.join(starts.select("id").distinct(), "id").selectExpr(
-            "id AS start_id", "id", "out_degree", f"{walks_per_start}L AS walkers"
+        graph.vertices.join(starts.select("id").distinct(), "id").select(
+            F.col("id").alias("start_id"), "id", "out_degree", F.lit(walks_per_start).cast("bigint").alias("walkers")
         ),
-        count="count(1)",
+        count=F.count("*"),
     )
-    numbered = number_within(graph.links, ["src"], ["dst"], graph.hot_sources)
-    links = keep(graph.at_target(numbered, graph.vertices.select("id", "out_degree")))
-    link = ["src", "position"]
-    # A link is chosen at most once per start and step, so few starts cannot make it hot.
-    may_be_hot = origins.totals["count"] > hot_key_rows(graph.spark)
-    with Loop(graph.spark, graph.link_count + origins.totals["count"] * walks_per_start) as loop:
+    with_next_degree = graph.at_target(graph.links, graph.vertices.select("id", "out_degree"))
+    links = keep(number_within(with_next_degree, ["src"], ["dst"], graph.hot_sources))
+    link, start_count = ["src", "position"], origins.totals["count"]
+    walkers, moving = F.sum("walkers").alias("walkers"), F.count_if(F.col("out_degree") > 0)
+    with Loop(graph.spark, graph.link_count + start_count * walks_per_start) as loop:
         pinned = loop.pin(links.frame, *link)
         steps = [loop.cut(loop.partition(origins.frame, "start_id"))]
         for step in range(math.ceil(math.log(_UNFINISHED_SHARE, damping))):
-            chosen = _choose_links(steps[-1].frame, damping, f"{seed}, {changing(step)}")
-            hot = find_hot_keys(chosen, link) if may_be_hot else HotKeys()
-            arrived = lookup(chosen, pinned, link, hot).groupBy("start_id", *named(id="dst"), "out_degree")
-            steps.append(loop.cut(arrived.agg(*named(walkers="sum(walkers)")), moving="count_if(out_degree > 0)"))
+            chosen = _choose_links(steps[-1].frame, damping, seed, step)
+            # A link is chosen at most once per start and step.
+            taken = lookup(chosen, pinned, link, find_hot_keys(chosen, link, at_most=start_count))
+            arrived = taken.groupBy("start_id", F.col("dst").alias("id"), "out_degree").agg(walkers)
+            steps.append(loop.cut(arrived, moving=moving))
             if not steps[-1].totals["moving"]:
                 break
-    scores = keep(
-        loop.result(reduce(DataFrame.union, (step.frame for step in steps)))
-        .groupBy("start_id", "id")
-        .agg(*named(visits="sum(walkers)"))
-        .selectExpr("start_id", "id", "visits / sum(visits) OVER (PARTITION BY start_id) AS score_estimate")
-        .where(f"score_estimate >= {double(min_score)} OR id = start_id")
-    )
+    visits = loop.result(reduce(DataFrame.union, (step.frame for step in steps))).groupBy("start_id", "id").agg(walkers)
+    score = F.col("walkers") / F.sum("walkers").over(Window.partitionBy("start_id"))
+    scored = visits.select("start_id", "id", score.alias("score_estimate"))
+    scores = keep(scored.where((F.col("score_estimate") >= min_score) | (F.col("id") == F.col("start_id"))))
     for spent in (origins, links, *steps):
         spent.release()
     return scores.frame
 
 
-def _choose_links(walkers: DataFrame, damping: float, draw: str) -> DataFrame:
-    """``(start_id, src, position, walkers)``: how many of the walkers that go on take which link."""
+def _choose_links(walkers: DataFrame, damping: float, seed: int, step: int) -> DataFrame:
+    """``(start_id, src, position, walkers)``: how many of the walkers that go on take which link.
+
+    They form one party per link, or one each if there are more links than walkers.
+    """
+    place = [step_literal(step), "start_id", "id"]
+    going_on = walkers.select(
+        "start_id",
+        F.col("id").alias("src"),
+        "out_degree",
+        F.floor(damping * F.col("walkers") + uniform(2 * seed, *place)).alias("moving"),
+        uniform(2 * seed + 1, *place).alias("shift"),
+    )
     return (
-        walkers.selectExpr(
-            "start_id",
-            "id AS src",
-            "out_degree",
-            f"floor({double(damping)} * walkers + {uniform(0, draw, 'start_id', 'id')}) AS moving",
-            f"{uniform(1, draw, 'start_id', 'id')} AS shift",
-        )
-        .selectExpr("*", "least(moving, out_degree) AS parties")
+        going_on.withColumn("parties", F.least("moving", "out_degree"))
         .where("parties > 0")
         .selectExpr("*", "explode(sequence(0L, parties - 1)) AS party")
         .selectExpr(
@@ -137,17 +136,15 @@ def estimate_supporters(graph: Graph, max_hops: int = 3, sketch_bits: int = 9) -
     Every vertex keeps a HyperLogLog sketch of itself and its supporters, and merges those of its sources
     once per hop (Boldi, Rosa and Vigna, 2011). Nine bits give a standard error near 5%. One hop is exact.
     """
-    links = graph.links.select("src", "dst").union(graph.vertices.select("id", "id"))
-    sketches = links.groupBy(*named(id="dst")).agg(*named(sketch=f"hll_sketch_agg(src, {sketch_bits})"))
-    counts = graph.vertices.selectExpr("id", "array(in_degree) AS supporters")
+    links = graph.links.select(*PAIR).union(graph.vertices.select("id", "id"))
+    sketches = keep(gather(links, F.hll_sketch_agg("src", sketch_bits).alias("sketch"))).frame
+    counts = graph.vertices.select("id", F.array("in_degree").alias("supporters"))
     for hops in range(2, max_hops + 1):
-        offered = graph.at_source(links, keep(sketches).frame if hops == 2 else sketches)
-        sketches = offered.groupBy(*named(id="dst")).agg(*named(sketch="hll_union_agg(sketch)"))
+        sketches = gather(graph.at_source(links, sketches), F.hll_union_agg("sketch").alias("sketch"))
         if hops < max_hops:
             sketches = keep(sketches).frame
-        counts = counts.join(sketches.selectExpr("id", "hll_sketch_estimate(sketch) - 1 AS estimate"), "id").selectExpr(
-            "id", "array_append(supporters, greatest(estimate, array_max(supporters))) AS supporters"
-        )
-    return counts.selectExpr("id", "posexplode(supporters) AS (index, supporters)").selectExpr(
-        "id", "index + 1 AS hops", "supporters"
-    )
+        estimates = sketches.select("id", (F.hll_sketch_estimate("sketch") - 1).alias("estimate"))
+        never_falling = F.array_append("supporters", F.greatest("estimate", F.array_max("supporters")))
+        counts = counts.join(estimates, "id").select("id", never_falling.alias("supporters"))
+    by_hops = counts.select("id", F.posexplode("supporters").alias("hops", "supporters"))
+    return by_hops.withColumn("hops", F.col("hops") + 1)

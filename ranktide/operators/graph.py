@@ -3,58 +3,74 @@
 from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ranktide.functions.sql import named
+from ranktide.functions.columns import max_or_zero, sum_or_zero
+from ranktide.functions.lines import SENTINEL
 from ranktide.plans.loop import Loop
 from ranktide.plans.scratch import keep
 from ranktide.plans.skew import HotKeys, heaviest_keys, lookup
 
-# A link to this id marks a page without out-links. It is not a vertex.
-SENTINEL = 0
+PAIR = ["src", "dst"]
 
-IS_LINK = "src IS NOT NULL AND dst IS NOT NULL"
 
+def is_link() -> Column:
+    """True for a row that joins two vertices, and false for one that only names a vertex."""
+    return F.isnotnull("src") & F.isnotnull("dst")
 
-def edge_ends(edges: DataFrame, sentinel: int | None = SENTINEL) -> DataFrame:
-    """``(src, dst)`` for every row of an edge table, with null for an end that is no vertex."""
-    if sentinel is None:
-        return edges.selectExpr("bigint(src) AS src", "bigint(dst) AS dst")
-    return edges.selectExpr(*(f"if({end} = {sentinel}, NULL, bigint({end})) AS {end}" for end in ("src", "dst")))
+
+def edge_ends(edges: DataFrame, sentinel: int | None = SENTINEL, *others: Column | str) -> DataFrame:
+    """``(src, dst, *others)`` for every row of an edge table, with null for an end that is no vertex."""
+    ends = {name: F.col(name).cast("bigint") for name in PAIR}
+    if sentinel is not None:
+        ends = {name: F.when(end != sentinel, end) for name, end in ends.items()}
+    return edges.withColumns(ends).select(*PAIR, *others)
 
 
 def real_links(edges: DataFrame, sentinel: int | None = SENTINEL) -> DataFrame:
     """The rows of an edge table that join two vertices, repeats and self-links included."""
-    joins_vertices = IS_LINK if sentinel is None else f"src <> {sentinel} AND dst <> {sentinel}"
+    joins_vertices = is_link() if sentinel is None else (F.col("src") != sentinel) & (F.col("dst") != sentinel)
     return edge_ends(edges.where(joins_vertices), sentinel=None)
 
 
 def linked_pairs(links: DataFrame) -> DataFrame:
-    """``(src, dst, copies)``: each pair once, with its number of links."""
-    return links.groupBy("src", "dst").agg(*named(copies="count(1)"))
+    """Each distinct row of ``links`` once, with its number of ``copies``."""
+    return links.groupBy(*links.columns).agg(F.count("*").alias("copies"))
 
 
-def degrees(ends: DataFrame, vertices: DataFrame | None = None, weight: str = "1L") -> DataFrame:
-    """``(id, out_degree, in_degree)`` for every id in ``ends`` or ``vertices``, in one aggregation."""
-    counted = f"if({IS_LINK}, {weight}, 0L)"
-    rows = ends.selectExpr(f"stack(2, src, {counted}, 0L, dst, 0L, {counted}) AS (id, out_degree, in_degree)")
-    if vertices is not None:
-        rows = rows.union(vertices.selectExpr("id", "0L", "0L"))
-    return (
-        rows.where("id IS NOT NULL").groupBy("id").agg(*named(out_degree="sum(out_degree)", in_degree="sum(in_degree)"))
+def degrees(ends: DataFrame, vertices: DataFrame | None = None, weight: str | None = None) -> DataFrame:
+    """``(id, out_degree, in_degree)`` for every id in ``ends`` or ``vertices``, in one aggregation.
+
+    With a ``weight`` column the degrees are sums of weights, and ``out_rows`` and ``in_rows`` count the rows.
+    """
+    # ``outgoing`` is null on a row that only names a vertex.
+    rows = ends.withColumn("linked", F.when(is_link(), True)).selectExpr(
+        "*", "stack(2, src, linked, dst, NOT linked) AS (id, outgoing)"
     )
+    if vertices is not None:
+        rows = rows.unionByName(vertices.select("id"), allowMissingColumns=True)
+    sides = {"out": F.col("outgoing"), "in": ~F.col("outgoing")}
+    amounts = {"degree": F.col(weight), "rows": F.lit(1)} if weight else {"degree": F.lit(1)}
+    sums = [
+        F.sum(F.when(on_side, amount).otherwise(0)).alias(f"{side}_{name}")
+        for name, amount in amounts.items()
+        for side, on_side in sides.items()
+    ]
+    return rows.where("id IS NOT NULL").groupBy("id").agg(*sums)
 
 
 @dataclass(frozen=True)
 class Graph:
     """Links and their vertices, with the sizes and hot keys that later steps are planned by.
 
-    ``links`` has ``src``, ``dst`` and any further columns, and ``weight`` is SQL for the number of
-    links that one of its rows stands for. ``vertices`` is a stored table of ``(id, out_degree, in_degree)``.
+    ``links`` has ``link_count`` rows of ``src``, ``dst`` and any further columns. ``weight`` names the
+    column that says how much a row counts; without one, each counts once. ``vertices`` is a stored table
+    of ``(id, out_degree, in_degree)``.
     """
 
     links: DataFrame
-    weight: str
+    weight: str | None
     vertices: DataFrame
     vertex_count: int
     link_count: int
@@ -69,49 +85,51 @@ class Graph:
         ``sentinel=None`` when 0 is an ordinary id.
         """
         if vertices is not None and sentinel is not None:
-            vertices = vertices.where(f"id <> {sentinel}")
+            vertices = vertices.where(F.col("id") != sentinel)
         return replace(cls.from_links(edge_ends(edges, sentinel), vertices), links=real_links(edges, sentinel))
 
     @classmethod
     def simple(cls, edges: DataFrame, sentinel: int | None = SENTINEL) -> Self:
         """The same vertices, with each linked pair once and no self-links."""
-        ends = edge_ends(edges, sentinel).selectExpr("src", "if(dst = src, NULL, dst) AS dst")
+        ends = edge_ends(edges, sentinel).withColumn("dst", F.nullif("dst", "src"))
         return cls.from_links(keep(ends.distinct()).frame)
 
     @classmethod
-    def from_links(cls, links: DataFrame, vertices: DataFrame | None = None, weight: str = "1L") -> Self:
-        """The graph of rows that stand for ``weight`` links each. A row with a null end only names a vertex.
+    def undirected(cls, edges: DataFrame, sentinel: int | None = SENTINEL) -> Self:
+        """The same vertices, with a link each way between neighbours; ``mutual`` says that both existed."""
+        pairs = keep(
+            edge_ends(edges, sentinel)
+            .selectExpr("least(src, dst) AS src", "if(src <> dst, greatest(src, dst), NULL) AS dst", "src < dst AS up")
+            .groupBy(*PAIR)
+            .agg((F.min("up") != F.max("up")).alias("mutual"))
+        )
+        both_ways = cls.from_links(pairs.frame).two_way()
+        return replace(both_ways, links=both_ways.links.drop("forward"))
+
+    @classmethod
+    def from_links(cls, links: DataFrame, vertices: DataFrame | None = None, weight: str | None = None) -> Self:
+        """The graph of ``(src, dst)`` rows with ids of any type. A row with a null end only names a vertex.
 
         ``links`` is read more than once, so store it first if it is costly to compute.
         """
+        out_rows, in_rows = ("out_rows", "in_rows") if weight else ("out_degree", "in_degree")
         table = keep(
             degrees(links, vertices, weight),
-            vertex_count="count(1)",
-            link_count="coalesce(sum(out_degree), 0)",
-            max_out="coalesce(max(out_degree), 0)",
-            max_in="coalesce(max(in_degree), 0)",
+            vertex_count=F.count("*"),
+            link_count=sum_or_zero(out_rows),
+            most_out=max_or_zero(out_rows),
+            most_in=max_or_zero(in_rows),
         )
         return cls(
-            links=links.where(IS_LINK),
+            links=links.where(is_link()),
             weight=weight,
-            vertices=table.frame,
+            vertices=table.frame.select("id", "out_degree", "in_degree"),
             vertex_count=table.totals["vertex_count"],
             link_count=table.totals["link_count"],
-            hot_sources=heaviest_keys(table.frame, ["id"], "out_degree", table.totals["max_out"]),
-            hot_targets=heaviest_keys(table.frame, ["id"], "in_degree", table.totals["max_in"]),
+            hot_sources=heaviest_keys(table.frame, ["id"], out_rows, table.totals["most_out"]),
+            hot_targets=heaviest_keys(table.frame, ["id"], in_rows, table.totals["most_in"]),
         )
 
-    @classmethod
-    def undirected(cls, edges: DataFrame, sentinel: int | None = SENTINEL) -> Self:
-        """The same vertices, with a link each way between neighbours; ``mutual`` says that both existed."""
-        pairs = keep(
-            edge_ends(edges, sentinel)
-            .selectExpr("least(src, dst) AS low", "if(src <> dst, greatest(src, dst), NULL) AS high", "src < dst AS up")
-            .groupBy("low", "high")
-            .agg(*named(mutual="min(up) <> max(up)"))
-        ).frame
-        return cls.from_links(pairs.selectExpr("stack(2, low, high, high, low) AS (src, dst)", "mutual"))
-
     @property
     def spark(self) -> SparkSession:
         """The session that the graph belongs to."""
@@ -125,24 +143,23 @@ class Graph:
         """The graph with every link turned around."""
         return replace(
             self,
-            links=self.links.selectExpr("dst AS src", "src AS dst", *self.links.drop("src", "dst").columns),
-            vertices=self.vertices.selectExpr("id", "in_degree AS out_degree", "out_degree AS in_degree"),
+            links=self.links.withColumns({"src": F.col("dst"), "dst": F.col("src")}),
+            vertices=self.vertices.withColumns({"out_degree": F.col("in_degree"), "in_degree": F.col("out_degree")}),
             hot_sources=self.hot_targets,
             hot_targets=self.hot_sources,
         )
 
     def two_way(self) -> Self:
         """The graph with every link also turned around; ``forward`` marks the original direction."""
-        hot = HotKeys(tuple(sorted({*self.hot_sources.hashes, *self.hot_targets.hashes})))
-        degree = "out_degree + in_degree"
+        each_way = F.expr("stack(2, src, dst, true, dst, src, false) AS (src, dst, forward)")
+        degree = F.col("out_degree") + F.col("in_degree")
         return replace(
             self,
-            links=self.links.selectExpr("stack(2, src, dst, true, dst, src, false) AS (src, dst, forward)"),
-            weight="1L",
-            vertices=self.vertices.selectExpr("id", f"{degree} AS out_degree", f"{degree} AS in_degree"),
+            links=self.links.select(each_way, *self.links.drop(*PAIR).columns),
+            vertices=self.vertices.withColumns({"out_degree": degree, "in_degree": degree}),
             link_count=2 * self.link_count,
-            hot_sources=hot,
-            hot_targets=hot,
+            hot_sources=self.hot_sources | self.hot_targets,
+            hot_targets=self.hot_sources | self.hot_targets,
         )
 
     def at_source(self, links: DataFrame, values: DataFrame, how: str = "inner") -> DataFrame:
@@ -157,6 +174,6 @@ class Graph:
         """Add each column ``x`` of ``values`` to links of this graph, as ``src_x`` and ``dst_x``."""
 
         def prefixed(end: str) -> DataFrame:
-            return values.selectExpr("id", *(f"{name} AS {end}_{name}" for name in values.columns if name != "id"))
+            return values.toDF(*(name if name == "id" else f"{end}_{name}" for name in values.columns))
 
         return self.at_target(self.at_source(links, prefixed("src"), how), prefixed("dst"), how)

@@ -5,87 +5,118 @@ has a slice 0, which is empty if it dangles. Lists are only made whole where a l
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ranktide.functions.sql import double, named
-from ranktide.operators.graph import SENTINEL, Graph
+from ranktide.functions.columns import max_or_zero, sum_or_zero
+from ranktide.functions.lines import SENTINEL, no_links
+from ranktide.operators.graph import Graph
 from ranktide.plans.ordering import number_within
 from ranktide.plans.scratch import keep
-from ranktide.plans.skew import HotKeys
+from ranktide.plans.skew import HotKeys, heaviest_keys, lookup
 
 SLICE_LINKS = 4096
 
 
-def group_links(links: DataFrame, hot_sources: HotKeys, size: int = SLICE_LINKS) -> DataFrame:
-    """``(id, part, links)``: each source's targets in ascending order, in slices of ``size``."""
-    return (
-        number_within(links, ["src"], ["dst"], hot_sources)
-        .groupBy(*named(id="src", part=f"int((position - 1) div {size})"))
-        .agg(*named(links="sort_array(collect_list(dst))"))
-    )
+def _short_lists(links: DataFrame) -> DataFrame:
+    """``(src, part, links)`` for sources that are known to fit one slice, with ascending targets."""
+    # Partial lists are no smaller than their rows, so the rows are shuffled as they are.
+    lists = links.repartition("src").groupBy("src").agg(F.sort_array(F.collect_list("dst")).alias("links"))
+    return lists.withColumn("part", F.lit(0))
+
+
+def _long_lists(links: DataFrame, hot_sources: HotKeys, size: int) -> DataFrame:
+    """``(src, part, links)`` for sources of any degree, with ascending targets in slices of ``size``."""
+    part = F.floor((F.col("position") - 1) / size).cast("int").alias("part")
+    numbered = number_within(links, ["src"], ["dst"], hot_sources)
+    return numbered.groupBy("src", part).agg(F.sort_array(F.collect_list("dst")).alias("links"))
 
 
 def build_adjacency(graph: Graph) -> DataFrame:
-    """The slices of every vertex of a graph. Repeated links stay repeated."""
-    linking = graph.at_source(
-        group_links(graph.links, graph.hot_sources).withColumnRenamed("id", "src"), graph.vertices
-    ).selectExpr("src AS id", "part", "out_degree", "links")
-    dangling = graph.vertices.where("out_degree = 0").selectExpr(
-        "id", "0 AS part", "out_degree", "cast(array() AS array<bigint>) AS links"
+    """The slices of every vertex of a graph, with ascending targets. Repeated links stay repeated."""
+    wide = keep(graph.vertices.where(F.col("out_degree") > SLICE_LINKS).select("id", "out_degree"), count=F.count("*"))
+    narrow_links = graph.at_source(graph.links, wide.frame, "left_anti") if wide.totals["count"] else graph.links
+    slices = _short_lists(narrow_links).withColumn("out_degree", F.size("links").cast("bigint"))
+    if wide.totals["count"]:
+        long = _long_lists(graph.at_source(graph.links, wide.frame, "left_semi"), graph.hot_sources, SLICE_LINKS)
+        slices = slices.unionByName(graph.at_source(keep(long).frame, wide.frame))
+    dangling = graph.vertices.where("out_degree = 0").select(
+        "id", F.lit(0).alias("part"), "out_degree", no_links().alias("links")
     )
-    return linking.unionByName(dangling)
+    return dangling.unionByName(slices.withColumnRenamed("src", "id"))
+
+
+def distinct_lists(links: DataFrame, size: int) -> DataFrame:
+    """``(id, part, links)``: each source's distinct targets in ascending order, in slices of ``size``."""
+    wide = keep(links.groupBy("src").count().where(F.col("count") > size), widest=max_or_zero("count"))
+    hot = heaviest_keys(wide.frame, ["src"], "count", wide.totals["widest"])
+    short = _short_lists(lookup(links, wide.frame, ["src"], hot, "left_anti"))
+    long = _long_lists(keep(lookup(links, wide.frame, ["src"], hot, "left_semi").distinct()).frame, hot, size)
+    return long.unionByName(short.withColumn("links", F.array_distinct("links"))).withColumnRenamed("src", "id")
 
 
 def slice_records(records: DataFrame) -> DataFrame:
     """Cut records into slices, keeping link order. Other columns are repeated on each slice."""
-    parts = f"sequence(0, int(greatest(size(links) - 1, 0) div {SLICE_LINKS}))"
-    slices = f"transform({parts}, part -> slice(links, part * {SLICE_LINKS} + 1, {SLICE_LINKS}))"
-    return records.selectExpr(
-        "* EXCEPT (links)", "bigint(size(links)) AS out_degree", f"{slices} AS slices"
-    ).selectExpr("* EXCEPT (slices)", "posexplode(slices) AS (part, links)")
+    others = records.drop("links").columns
+    starts = F.sequence(F.lit(1), F.greatest(F.size("links"), F.lit(1)), F.lit(SLICE_LINKS))
+    slices = F.transform(starts, lambda start: F.slice("links", start, SLICE_LINKS))
+    # The whole list is left behind before exploding, or each slice would carry a copy of it.
+    cut = records.select(*others, F.size("links").cast("bigint").alias("out_degree"), slices.alias("slices"))
+    return cut.select(*others, "out_degree", F.posexplode("slices").alias("part", "links"))
 
 
 def join_slices(slices: DataFrame, *columns: str) -> DataFrame:
     """Put slices together as ``(id, links)`` with the vertex's ``columns``. Only long lists are shuffled."""
-    whole = slices.where(f"out_degree <= {SLICE_LINKS}").select("id", *columns, "links")
-    long = (
-        slices.where(f"out_degree > {SLICE_LINKS}")
-        .groupBy("id", *columns)
-        .agg(*named(links="flatten(sort_array(collect_list(struct(part, links))).links)"))
-    )
-    return whole.unionByName(long)
+    is_whole = F.col("out_degree") <= SLICE_LINKS
+    in_order = F.sort_array(F.collect_list(F.struct("part", "links")))
+    joined = slices.where(~is_whole).groupBy("id", *columns).agg(F.flatten(in_order["links"]).alias("links"))
+    return slices.where(is_whole).select("id", *columns, "links").unionByName(joined)
 
 
 def record_edges(records: DataFrame) -> DataFrame:
     """``(src, link_no, dst, src_rank)`` for each link in order; a dangling record links to the sentinel."""
-    return records.selectExpr("id", "rank", "posexplode_outer(links) AS (index, dst)").selectExpr(
-        "id AS src", "coalesce(index, 0) + 1 AS link_no", f"coalesce(dst, {SENTINEL}) AS dst", "rank AS src_rank"
+    return records.select("id", "rank", F.posexplode_outer("links").alias("index", "dst")).select(
+        F.col("id").alias("src"),
+        (F.zeroifnull("index") + 1).alias("link_no"),
+        F.coalesce("dst", F.lit(SENTINEL)).alias("dst"),
+        F.col("rank").alias("src_rank"),
     )
 
 
-def declare_targets(records: DataFrame, value: str = "rank") -> DataFrame:
-    """Add a dangling record with a ``value`` of 0 for each link target without one, so no rank is lost."""
-    undeclared = records.selectExpr("explode(links) AS id").distinct().join(records, "id", "left_anti")
-    return records.unionByName(undeclared.selectExpr("id", f"0D AS {value}", "cast(array() AS array<bigint>) AS links"))
+def declare_targets(records: DataFrame) -> DataFrame:
+    """Add a dangling row, with 0 in all other columns, for each link target without one, so no rank is lost.
+
+    ``records`` may also be slices. They are read three times, so they should be stored.
+    """
+    targets = records.select(F.explode("links").alias("id")).distinct()
+    undeclared = keep(targets.join(records, "id", "left_anti")).frame
+    zeros = [F.lit(0).alias(name) for name in records.drop("id", "links").columns]
+    return records.unionByName(undeclared.select("id", no_links().alias("links"), *zeros))
 
 
 def undeclared_targets(records: DataFrame) -> DataFrame:
     """The link targets without a record: their in-links, their distinct sources and the rank sent to them."""
+    shares = records.select(F.try_divide("rank", F.size("links")).alias("share"), F.sort_array("links").alias("links"))
+    # In a sorted list only the last copy of a link differs from the next, which counts sources in the same shuffle.
+    with_next = F.arrays_zip("links", F.slice("links", 2, F.size("links")))
     return (
-        records.selectExpr("id AS src", "try_divide(rank, size(links)) AS share", "links")
-        .selectExpr("src", "share", "explode(links) AS id")
+        shares.select("share", F.inline(with_next).alias("id", "next"))
         .groupBy("id")
-        .agg(*named(in_links="count(1)", distinct_sources="count(DISTINCT src)", inflow="sum(share)"))
+        .agg(
+            F.count("*").alias("in_links"),
+            F.count_if(~F.equal_null("id", "next")).alias("distinct_sources"),
+            F.sum("share").alias("inflow"),
+        )
         .join(records, "id", "left_anti")
     )
 
 
 def dangling_records(records: DataFrame) -> DataFrame:
     """The records without links: their rank, their in-links and their share of the dangling mass."""
-    dangling = keep(records.where("size(links) = 0").select("id", "rank"), mass="coalesce(sum(rank), 0D)")
-    in_links = records.selectExpr("explode(links) AS id").groupBy("id").count()
-    return dangling.frame.join(in_links, "id", "left").selectExpr(
+    dangling = keep(records.where(F.size("links") == 0).select("id", "rank"), mass=sum_or_zero("rank"))
+    in_links = records.select(F.explode("links").alias("id")).groupBy("id").count()
+    return dangling.frame.join(in_links, "id", "left").select(
         "id",
         "rank",
-        "coalesce(count, 0) AS in_links",
-        f"try_divide(rank, {double(dangling.totals['mass'])}) AS mass_share",
+        F.zeroifnull("count").alias("in_links"),
+        F.try_divide("rank", F.lit(dangling.totals["mass"])).alias("mass_share"),
     )

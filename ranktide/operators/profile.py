@@ -1,84 +1,73 @@
 """Descriptions of an edge table: degrees, dirt, skew and what changed between two crawls."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from ranktide.functions.sql import double, named
-from ranktide.operators.graph import IS_LINK, SENTINEL, degrees, edge_ends, linked_pairs, real_links
+from ranktide.functions.columns import max_or_zero, sum_if, sum_or_zero
+from ranktide.functions.lines import SENTINEL
+from ranktide.operators.graph import PAIR, degrees, edge_ends, is_link, linked_pairs, real_links
 
 
 def vertex_degrees(edges: DataFrame, vertices: DataFrame) -> DataFrame:
     """Each vertex's links and distinct neighbours in both directions, and the kind of vertex that makes it."""
-    pairs = linked_pairs(edge_ends(edges)).selectExpr("src", "dst", f"if({IS_LINK}, copies, 0L) AS links")
-    return (
-        pairs.selectExpr("stack(2, src, links, 0L, dst, 0L, links) AS (id, sent, received)")
-        .union(vertices.selectExpr("id", "0L", "0L"))
-        .where(f"id <> {SENTINEL}")
-        .groupBy("id")
-        .agg(
-            *named(
-                out_degree="sum(sent)",
-                in_degree="sum(received)",
-                distinct_targets="count_if(sent > 0)",
-                distinct_sources="count_if(received > 0)",
-            )
-        )
-        .selectExpr(
-            "*",
-            """CASE WHEN out_degree + in_degree = 0 THEN 'isolated' WHEN out_degree = 0 THEN 'dangling'
-                    WHEN in_degree = 0 THEN 'no_inlink' ELSE 'inner' END AS vertex_kind""",
-        )
+    counted = degrees(linked_pairs(edge_ends(edges)), vertices.where(F.col("id") != SENTINEL), weight="copies")
+    sends_none, gets_none = F.col("out_degree") == 0, F.col("in_degree") == 0
+    kind = (
+        F.when(sends_none & gets_none, "isolated")
+        .when(sends_none, "dangling")
+        .when(gets_none, "no_inlink")
+        .otherwise("inner")
     )
+    named = counted.withColumnsRenamed({"out_rows": "distinct_targets", "in_rows": "distinct_sources"})
+    return named.withColumn("vertex_kind", kind)
 
 
 def profile_edges(edges: DataFrame) -> DataFrame:
     """One row of size, dirt and skew figures, from one scan that rolls rows up to pairs and then vertices."""
-    rows = edges.selectExpr(
-        "least(src, dst) AS low",
-        "greatest(src, dst) AS high",
-        "src <= dst AS upward",
-        f"src <> {SENTINEL} AND dst <> {SENTINEL} AS is_link",
-    )
-    pairs = rows.groupBy("low", "high").agg(
-        *named(
-            rows="count(1)",
-            nulls="count_if(upward IS NULL)",
-            up="count_if(is_link AND upward)",
-            down="count_if(is_link AND NOT upward)",
+    src, dst, up, down = F.col("src"), F.col("dst"), F.col("up"), F.col("down")
+    joins_vertices = (src != SENTINEL) & (dst != SENTINEL)
+    pairs = (
+        edges.groupBy(F.least(*PAIR).alias("low"), F.greatest(*PAIR).alias("high"))
+        .agg(
+            F.count("*").alias("input_rows"),
+            F.count_if(~is_link()).alias("null_rows"),
+            F.count_if(joins_vertices & (src <= dst)).alias("up"),
+            F.count_if(joins_vertices & (src > dst)).alias("down"),
+        )
+        .select(
+            "*",
+            ((up > 0).cast("int") + (down > 0).cast("int")).alias("distinct_links"),
+            F.when(F.col("low") == F.col("high"), up).alias("self_links"),
+            ((up > 0) & (down > 0)).cast("int").alias("mutual_pairs"),
         )
     )
-    pair_figures = {
-        "input_rows": "rows",
-        "null_rows": "nulls",
-        "distinct_links": "int(up > 0) + int(down > 0)",
-        "self_links": "if(low = high, up, 0)",
-        "mutual_pairs": "int(up > 0 AND down > 0)",
-    }
     # A pair's own figures travel with its lower end, so that they are counted once.
+    pair_figures = ["input_rows", "null_rows", "distinct_links", "self_links", "mutual_pairs"]
     ids = (
-        pairs.selectExpr("*", "stack(2, low, up, down, 1, high, down, up, 0) AS (id, sent, received, once)")
+        pairs.selectExpr("*", "stack(2, low, up, down, true, high, down, up, false) AS (id, sent, received, is_low)")
         .groupBy("id")
         .agg(
-            *named(sent="sum(sent)", received="sum(received)"),
-            *named(**{name: f"sum(once * ({figure}))" for name, figure in pair_figures.items()}),
+            F.sum("sent").alias("sent"),
+            F.sum("received").alias("received"),
+            *(sum_if(F.col("is_low"), name).alias(name) for name in pair_figures),
         )
     )
-    is_vertex = f"id <> {SENTINEL}"
-    figures = {
-        "input_rows": "sum(input_rows)",
-        "null_rows": "sum(null_rows)",
-        "sentinel_rows": "sum(input_rows - null_rows - sent)",
-        "vertices": f"count_if({is_vertex})",
-        "link_count": "sum(sent)",
-        "distinct_links": "sum(distinct_links)",
-        "self_links": "sum(self_links)",
-        "mutual_pairs": "sum(mutual_pairs)",
-        "dangling": f"count_if({is_vertex} AND sent = 0)",
-        "no_inlink": f"count_if({is_vertex} AND received = 0)",
-        "isolated": f"count_if({is_vertex} AND sent + received = 0)",
-        "max_out_degree": "max(sent)",
-        "max_in_degree": "max(received)",
-    }
-    return ids.selectExpr(*(f"coalesce({figure}, 0) AS {name}" for name, figure in figures.items()))
+    is_vertex, sends_none, gets_none = F.col("id") != SENTINEL, F.col("sent") == 0, F.col("received") == 0
+    return ids.agg(
+        sum_or_zero("input_rows").alias("input_rows"),
+        sum_or_zero("null_rows").alias("null_rows"),
+        sum_or_zero(F.col("input_rows") - F.col("null_rows") - F.col("sent")).alias("sentinel_rows"),
+        F.count_if(is_vertex).alias("vertices"),
+        sum_or_zero("sent").alias("link_count"),
+        sum_or_zero("distinct_links").alias("distinct_links"),
+        sum_or_zero("self_links").alias("self_links"),
+        sum_or_zero("mutual_pairs").alias("mutual_pairs"),
+        F.count_if(is_vertex & sends_none).alias("dangling"),
+        F.count_if(is_vertex & gets_none).alias("no_inlink"),
+        F.count_if(is_vertex & sends_none & gets_none).alias("isolated"),
+        max_or_zero("sent").alias("max_out_degree"),
+        max_or_zero("received").alias("max_in_degree"),
+    )
 
 
 def degree_distribution(edges: DataFrame) -> DataFrame:
@@ -86,16 +75,14 @@ def degree_distribution(edges: DataFrame) -> DataFrame:
 
     The window is small: ``E`` links allow at most ``sqrt(2E) + 1`` different degrees.
     """
+    direction = Window.partitionBy("direction")
+    at_least = F.sum("vertices").over(direction.orderBy(F.desc("degree")))
     return (
         degrees(edge_ends(edges))
         .selectExpr("stack(2, 'in', in_degree, 'out', out_degree) AS (direction, degree)")
         .groupBy("direction", "degree")
-        .agg(*named(vertices="count(1)"))
-        .selectExpr(
-            "*",
-            """sum(vertices) OVER (PARTITION BY direction ORDER BY degree DESC)
-               / sum(vertices) OVER (PARTITION BY direction) AS share_at_least""",
-        )
+        .agg(F.count("*").alias("vertices"))
+        .withColumn("share_at_least", at_least / F.sum("vertices").over(direction))
     )
 
 
@@ -106,24 +93,23 @@ def heavy_targets(edges: DataFrame, share: float = 0.001) -> DataFrame:
     scan counts just those, so the figures are exact.
     """
     links = real_links(edges)
-    candidates = ", ".join(["NULL", *(f"{dst}L" for dst in links.freqItems(["dst"], share / 2).first()[0])])
+    candidates = links.freqItems(["dst"], share / 2).select(F.explode("dst_freqItems").alias("id"))
     return (
-        links.groupBy(*named(id=f"if(dst IN ({candidates}), dst, NULL)"))
-        .agg(*named(in_links_estimate="count(1)"))
-        .selectExpr("*", "sum(in_links_estimate) OVER () AS total_links")
-        .where(f"id IS NOT NULL AND in_links_estimate / total_links >= {double(share)}")
+        links.join(F.broadcast(candidates), F.col("dst") == F.col("id"), "left")
+        .groupBy("id")
+        .agg(F.count("*").alias("in_links_estimate"))
+        .withColumn("total_links", F.sum("in_links_estimate").over(Window.partitionBy()))
+        .where(F.isnotnull("id") & (F.col("in_links_estimate") / F.col("total_links") >= share))
     )
 
 
 def link_differences(old_links: DataFrame, new_links: DataFrame) -> DataFrame:
     """The pairs whose number of links differs between two graphs: added, removed or recounted."""
+    both = old_links.select(*PAIR, F.lit(True).alias("old")).union(new_links.select(*PAIR, F.lit(False)))
+    difference = F.when(F.col("old_copies") == 0, "added").when(F.col("new_copies") == 0, "removed")
     return (
-        old_links.selectExpr("src", "dst", "true AS old")
-        .union(new_links.selectExpr("src", "dst", "false"))
-        .groupBy("src", "dst")
-        .agg(*named(old_copies="count_if(old)", new_copies="count_if(NOT old)"))
+        both.groupBy(*PAIR)
+        .agg(F.count_if("old").alias("old_copies"), F.count_if(~F.col("old")).alias("new_copies"))
         .where("old_copies <> new_copies")
-        .selectExpr(
-            "*", "CASE 0 WHEN old_copies THEN 'added' WHEN new_copies THEN 'removed' ELSE 'recounted' END AS difference"
-        )
+        .withColumn("difference", difference.otherwise("recounted"))
     )

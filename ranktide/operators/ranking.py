@@ -9,46 +9,61 @@ Each iteration sets all ranks at once::
 For plain ranks, ``jump`` is ``1/N`` on each of the ``N`` vertices.
 """
 
-import itertools
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
 from typing import Any, Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from ranktide.functions.columns import step_literal, sum_if, sum_or_zero
 from ranktide.functions.damping import DAMPING, check_damping, damped, even_share
-from ranktide.functions.sql import changing, double, named
 from ranktide.operators.graph import Graph
-from ranktide.plans.loop import Fanout, Loop, attach
+from ranktide.plans.loop import Fanout, Loop, attach, gather
 from ranktide.plans.scratch import keep
+from ranktide.sources.tables import literal_table
 
 # Each surfer adds a column to the state and the messages, so long lists are run in several passes.
 SURFERS_PER_PASS = 16
 
-_L1_CHANGE = "coalesce(sum(abs(rank - rank_before)), 0D)"
 
-
-@dataclass(frozen=True)
 class Surfer:
-    """One score vector to compute. Several surfers share each pass over the links.
+    """One score vector to compute, in the column ``name``. Several surfers share each pass over the links.
 
-    ``jump``, ``start`` and ``out_weight`` are SQL over the vertex columns, and ``weight`` is SQL over
-    the link columns. Without a ``start``, scores start at the jump shares.
+    ``jump`` is a vertex's share of the jumps, and also its first score unless there is a ``start``. A link
+    carries its source's score times the link column ``weight``, divided by the vertex column ``out_weight``.
     """
 
-    jump: str
-    name: str = "rank"
-    start: str | None = None
-    damping: float = DAMPING
-    weight: str = "1"
-    out_weight: str = "out_degree"
-
-    def __post_init__(self) -> None:
-        check_damping(self.damping)
-
-    def next_score(self, inflow: str, dangling_mass: float) -> str:
-        """SQL for the score of a vertex that received ``inflow``."""
-        return damped(inflow, self.jump, changing(double(dangling_mass)), double(self.damping))
+    def __init__(
+        self,
+        jump: Column,
+        name: str = "rank",
+        *,
+        start: Column | None = None,
+        damping: float = DAMPING,
+        weight: str | None = None,
+        out_weight: str = "out_degree",
+    ) -> None:
+        check_damping(damping)
+        self.name = name
+        self._jump = jump
+        self._damping = damping
+        self._inflow = F.zeroifnull(f"{name}_received")
+        share = F.col(f"{name}_share")
+        self.start = (jump if start is None else start).alias(name)
+        self.share = F.try_divide(name, out_weight).alias(f"{name}_share")
+        self.received = F.sum(share * F.col(weight) if weight else share).alias(f"{name}_received")
+        self.before = F.col(name).alias(f"{name}_before")
+        self.inflow = self._inflow.alias(f"{name}_inflow")
+        self.dangling_mass = sum_if(F.col(out_weight) == 0, name)
+
+    def next_score(self, dangling_mass: float) -> Column:
+        """A vertex's score after an iteration that began with ``dangling_mass``."""
+        return damped(self._inflow, self._jump, step_literal(dangling_mass), self._damping).alias(self.name)
+
+
+def plain_surfer(graph: Graph, damping: float = DAMPING, name: str = "rank", start: Column | None = None) -> Surfer:
+    """The surfer who jumps to all vertices of the graph alike."""
+    return Surfer(F.lit(even_share(graph.vertex_count)), name, start=start, damping=damping, weight=graph.weight)
 
 
 def check_iterations(iterations: int) -> None:
@@ -57,30 +72,46 @@ def check_iterations(iterations: int) -> None:
         raise ValueError(f"iterations must be a whole number of 0 or more, not {iterations}")
 
 
+def advance(fanout: Fanout, state: DataFrame, dangling_masses: Mapping[Surfer, float]) -> DataFrame:
+    """The vertices of ``state`` one iteration later. Each score ``x`` also gets ``x_before`` and ``x_inflow``.
+
+    The rows of ``fanout`` name their targets in a ``dst`` column or in a ``links`` array.
+    """
+    surfers = list(dangling_masses)
+    sent = fanout.send(state.select("id", *(surfer.share for surfer in surfers)))
+    if "links" in sent.columns:
+        sent = sent.withColumn("dst", F.explode("links"))
+    return attach(state, gather(sent, *(surfer.received for surfer in surfers))).select(
+        *_other_columns(state, surfers),
+        *(column for surfer in surfers for column in (surfer.before, surfer.inflow)),
+        *(surfer.next_score(mass) for surfer, mass in dangling_masses.items()),
+    )
+
+
+def _other_columns(vertices: DataFrame, surfers: Sequence[Surfer]) -> list[str]:
+    scores = {surfer.name for surfer in surfers}
+    return [name for name in vertices.columns if name not in scores]
+
+
 class PowerIteration:
-    """The scores of some surfers, advanced one iteration at a time.
+    """The scores of some surfers on a graph, advanced one iteration at a time.
 
-    The rows of ``fanout`` name their targets in a ``dst`` column or in a ``links`` array. An iteration
-    is one Spark job with one shuffle, which also sums the dangling mass for the next.
+    An iteration is one Spark job with one shuffle, which also sums the dangling mass for the next.
+    ``vertices`` is the graph's vertex table with whatever further columns the surfers use.
     """
 
-    def __init__(self, loop: Loop, fanout: Fanout, vertices: DataFrame, surfers: Sequence[Surfer]) -> None:
+    def __init__(self, loop: Loop, graph: Graph, vertices: DataFrame, surfers: Sequence[Surfer]) -> None:
         self._loop = loop
-        self._fanout = fanout
+        self._fanout = Fanout(loop, graph.links, graph.hot_sources)
         self._surfers = surfers
-        names = {surfer.name for surfer in surfers}
-        self._fixed = [column for column in vertices.columns if column not in names]
-        self._dangling = {
-            f"{s.name}_dangling": f"coalesce(sum(if({s.out_weight} = 0, {s.name}, 0D)), 0D)" for s in surfers
-        }
-        start = vertices.selectExpr(*self._fixed, *(f"{s.start or s.jump} AS {s.name}" for s in surfers))
-        self._state = loop.cut(loop.partition(start, "id"), **self._dangling)
+        self._masses = {f"{surfer.name}_dangling": surfer.dangling_mass for surfer in surfers}
+        start = vertices.select(*_other_columns(vertices, surfers), *(surfer.start for surfer in surfers))
+        self._state = loop.cut(loop.partition(start, "id"), **self._masses)
 
     @classmethod
     def plain(cls, loop: Loop, graph: Graph, damping: float = DAMPING) -> Self:
         """The plain ``rank`` of a graph, starting at ``1/N``."""
-        fanout = Fanout(loop, graph.links, graph.hot_sources)
-        return cls(loop, fanout, graph.vertices.drop("in_degree"), [plain_surfer(graph, damping)])
+        return cls(loop, graph, graph.vertices.drop("in_degree"), [plain_surfer(graph, damping)])
 
     @property
     def state(self) -> DataFrame:
@@ -91,56 +122,27 @@ class PowerIteration:
         """The score that dangling vertices hold going into the next iteration."""
         return self._state.totals[f"{name}_dangling"]
 
-    def step(self, *, keep_inflow: bool = False, **totals: str) -> dict[str, Any]:
-        """Run one iteration and return ``totals``, SQL aggregates over its result.
-
-        Beside a score ``x`` they may use ``x_before`` and ``x_inflow``. With ``keep_inflow``, the
-        inflow stays in the state.
-        """
-        surfers = self._surfers
-        inflow = {s.name: f"coalesce({s.name}_received, 0D)" for s in surfers}
-        updated = attach(self.state, self._received()).selectExpr(
-            *self._fixed,
-            *(f"{s.name} AS {s.name}_before" for s in surfers),
-            *(f"{inflow[s.name]} AS {s.name}_inflow" for s in surfers),
-            *(f"{s.next_score(inflow[s.name], self.dangling_mass(s.name))} AS {s.name}" for s in surfers),
-        )
-        spent = [f"{s.name}_{part}" for s in surfers for part in (["before"] if keep_inflow else ["before", "inflow"])]
-        self._state = self._loop.cut(updated, replaces=self._state, drop=spent, **self._dangling, **totals)
+    def step(self, **totals: Column) -> dict[str, Any]:
+        """Run one iteration and return ``totals``, aggregates over the columns that ``advance`` gives."""
+        masses = {surfer: self.dangling_mass(surfer.name) for surfer in self._surfers}
+        advanced = advance(self._fanout, self.state, masses)
+        spent = [f"{surfer.name}_{part}" for surfer in self._surfers for part in ("before", "inflow")]
+        self._state = self._loop.cut(advanced, replaces=self._state, drop=spent, **self._masses, **totals)
         return {name: self._state.totals[name] for name in totals}
 
-    def _received(self) -> DataFrame:
-        shares = self.state.selectExpr(
-            "id AS src", *(f"try_divide({s.name}, {s.out_weight}) AS {s.name}_share" for s in self._surfers)
-        )
-        sent = self._fanout.join(shares)
-        if "links" in sent.columns:
-            sent = sent.selectExpr("* EXCEPT (links)", "explode(links) AS dst")
-        sums = {f"{s.name}_received": f"sum({s.name}_share * {s.weight})" for s in self._surfers}
-        return sent.groupBy(*named(id="dst")).agg(*named(**sums))
-
 
 def run_surfers(
     graph: Graph, surfers: Sequence[Surfer], iterations: int, vertices: DataFrame | None = None
 ) -> DataFrame:
-    """The graph's vertices with one score column per surfer.
-
-    ``vertices`` is the graph's vertex table with whatever further columns the surfers use.
-    """
+    """The graph's vertices, or ``vertices`` if the surfers need further columns, with one score per surfer."""
     check_iterations(iterations)
     with graph.loop() as loop:
-        fanout = Fanout(loop, graph.links, graph.hot_sources)
-        power = PowerIteration(loop, fanout, graph.vertices if vertices is None else vertices, surfers)
+        power = PowerIteration(loop, graph, graph.vertices if vertices is None else vertices, surfers)
         for _ in range(iterations):
             power.step()
         return loop.result(power.state)
 
 
-def plain_surfer(graph: Graph, damping: float = DAMPING, name: str = "rank", start: str | None = None) -> Surfer:
-    """The surfer who jumps to all vertices of the graph alike."""
-    return Surfer(even_share(graph.vertex_count), name, start, damping, graph.weight)
-
-
 def rank(graph: Graph, iterations: int, damping: float = DAMPING) -> DataFrame:
     """``(id, out_degree, in_degree, rank)`` after a fixed number of iterations from ``1/N``."""
     return run_surfers(graph, [plain_surfer(graph, damping)], iterations)
@@ -151,17 +153,20 @@ def rank_from(graph: Graph, ranks: DataFrame, iterations: int, damping: float =
 
     Vertices that ``ranks`` lacks start at ``1/N``, and the start is scaled to sum to 1.
     """
-    even = even_share(graph.vertex_count)
+    unscaled = F.coalesce("rank", F.lit(even_share(graph.vertex_count))).alias("start_rank")
     known = keep(
-        graph.vertices.join(ranks, "id", "left").selectExpr("id", "out_degree", f"coalesce(rank, {even}) AS rank"),
-        total="coalesce(sum(rank), 1D)",
+        graph.vertices.join(ranks, "id", "left").select("id", "out_degree", unscaled), total=sum_or_zero("start_rank")
     )
-    start = known.frame.selectExpr("id", "out_degree", f"rank / {double(known.totals['total'])} AS start_rank")
-    ranked = run_surfers(graph, [plain_surfer(graph, damping, start="start_rank")], iterations, start)
+    start = known.frame.withColumn("start_rank", F.col("start_rank") / known.totals["total"])
+    ranked = run_surfers(graph, [plain_surfer(graph, damping, start=F.col("start_rank"))], iterations, start)
     known.release()
     return ranked.drop("out_degree")
 
 
+def _rank_change() -> Column:
+    return F.abs(F.col("rank") - F.col("rank_before"))
+
+
 def rank_until_settled(graph: Graph, tolerance: float = 1e-5, damping: float = DAMPING) -> tuple[DataFrame, int]:
     """``(id, rank)`` after the first iteration whose changes sum to less than ``tolerance``, and how many ran.
 
@@ -169,21 +174,23 @@ def rank_until_settled(graph: Graph, tolerance: float = 1e-5, damping: float = D
     """
     if tolerance <= 0 or damping >= 1:
         raise ValueError("Ranks settle only with a tolerance above 0 and a damping below 1")
+    change = sum_or_zero(_rank_change())
     with graph.loop() as loop:
         power = PowerIteration.plain(loop, graph, damping)
-        for iterations in itertools.count(1):
-            if power.step(change=_L1_CHANGE)["change"] < tolerance:
-                return loop.result(power.state.select("id", "rank")), iterations
+        iterations = 1
+        while power.step(change=change)["change"] >= tolerance:
+            iterations += 1
+        return loop.result(power.state.select("id", "rank")), iterations
 
 
 def trace_iterations(graph: Graph, iterations: int, damping: float = DAMPING) -> DataFrame:
     """One row per iteration: the dangling mass going in, the ranks coming out and how far they moved."""
     check_iterations(iterations)
     totals = {
-        "total_rank": "sum(rank)",
-        "max_rank": "max(rank)",
-        "l1_change": _L1_CHANGE,
-        "max_change": "max(abs(rank - rank_before))",
+        "total_rank": F.sum("rank"),
+        "max_rank": F.max("rank"),
+        "l1_change": F.sum(_rank_change()),
+        "max_change": F.max(_rank_change()),
     }
     with graph.loop() as loop:
         power = PowerIteration.plain(loop, graph, damping)
@@ -191,5 +198,8 @@ def trace_iterations(graph: Graph, iterations: int, damping: float = DAMPING) ->
             (iteration, power.dangling_mass(), *power.step(**totals).values())
             for iteration in range(iterations if graph.vertex_count else 0)
         ]
-    schema = ", ".join(["iteration int", "dangling_mass double", *(f"{name} double" for name in totals)])
-    return graph.spark.createDataFrame(rows, schema)
+    return literal_table(
+        graph.spark,
+        "iteration int, dangling_mass double, total_rank double, max_rank double, l1_change double, max_change double",
+        rows,
+    )

@@ -1,6 +1,7 @@
 """Graphs derived from ordered data, such as the lines of orders or the page views of visits."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from ranktide.plans.ordering import number_within
 from ranktide.plans.scratch import keep
@@ -13,12 +14,11 @@ def successor_links(items: DataFrame) -> DataFrame:
     Rows are ordered by ``step``, nulls last, and then by ``id``. A very long sequence is numbered across
     many tasks and joined to itself by position, instead of being sorted in one.
     """
-    order = ["step IS NULL", "step", "id"]
+    order = [F.asc_nulls_last("step"), "id"]
     hot = find_hot_keys(items, ["sequence"])
     short, long = hot.split(items, ["sequence"])
-    links = short.selectExpr(
-        "id AS src", f"lead(id) OVER (PARTITION BY sequence ORDER BY {', '.join(order)}) AS dst"
-    ).where("dst IS NOT NULL")
+    successor = F.lead("id").over(Window.partitionBy("sequence").orderBy(*order))
+    links = short.select(F.col("id").alias("src"), successor.alias("dst")).where("dst IS NOT NULL")
     if not hot:
         return links
     numbered = keep(number_within(long, ["sequence"], order, hot)).frame

@@ -7,11 +7,13 @@ frequent ones up. Nothing is capped or sampled.
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from ranktide.functions.sql import named
-from ranktide.operators.graph import Graph
-from ranktide.plans.loop import partitions_for
+from ranktide.functions.columns import sum_or_zero
+from ranktide.functions.lines import no_links
+from ranktide.operators.graph import PAIR, Graph
+from ranktide.plans.loop import gather, partitions_for
 from ranktide.plans.ordering import number_within, top_per_group
 from ranktide.plans.scratch import keep
 from ranktide.plans.skew import blocked_join, find_hot_keys, lookup
@@ -26,62 +28,62 @@ def cocited_pairs(graph: Graph, min_common: int = 5, wide: int = WIDE_SOURCE_LIN
     Each target sets aside up to ``min_common - 1`` of its widest sources. A qualifying pair still shares
     a source that neither set aside, and is found through it; the set-aside sources are then added.
     """
-    citations = graph.at_source(
-        graph.at_target(graph.links, graph.vertices.where(f"in_degree >= {min_common}").select("id"), "left_semi"),
-        graph.vertices.where("out_degree > 1").select("id", "out_degree"),
-    )
-    widest = top_per_group(citations.where(f"out_degree > {wide}"), ["dst"], ["out_degree DESC", "src"], min_common - 1)
-    targets = keep(
-        graph.vertices.join(widest.groupBy(*named(id="dst")).agg(*named(aside="collect_list(src)")), "id", "left")
-        .where(f"in_degree >= {min_common}")
-        .selectExpr("id", "in_degree AS sources", "coalesce(aside, array()) AS aside")
-    ).frame
+    room = min_common - 1
+    cited = graph.vertices.where(F.col("in_degree") >= min_common).select("id", "in_degree")
+    citing = graph.vertices.where("out_degree > 1").select("id", "out_degree")
+    wide_links = graph.at_source(graph.links, citing.where(F.col("out_degree") > wide))
+    widest = top_per_group(wide_links, ["dst"], [F.desc("out_degree"), "src"], room)
+    set_aside = gather(widest, F.collect_list("src").alias("aside"))
+    targets = keep(cited.join(set_aside, "id", "left").withColumn("aside", F.coalesce("aside", no_links()))).frame
+    other_links = graph.at_target(graph.links, targets).where("NOT array_contains(aside, src)")
     pairing = keep(
-        graph.at_target(citations, targets)
-        .where("NOT array_contains(aside, src)")
-        .selectExpr("src", "out_degree", "dst", "size(aside) AS spare"),
-        pairs="coalesce(sum(out_degree / 2), 0D)",
+        graph.at_source(other_links.select(*PAIR, F.size("aside").alias("spare")), citing),
+        pairs=sum_or_zero(F.col("out_degree") / 2),
     )
-    # Sources are set aside in one order everywhere, so one side holds all that a pair has yet to count.
-    candidates = (
-        blocked_join(
-            *(pairing.frame.toDF("src", "out_degree", f"id_{side}", f"spare_{side}") for side in "ab"),
-            on="src",
-            size="out_degree",
-            partitions=partitions_for(graph.spark, int(pairing.totals["pairs"])),
-        )
+    sides = (pairing.frame.withColumnsRenamed({"dst": f"id_{side}", "spare": f"spare_{side}"}) for side in "ab")
+    partitions = partitions_for(graph.spark, int(pairing.totals["pairs"]))
+    # Sources are set aside in one order everywhere, so one side holds all that a pair has yet to count. A side
+    # with room left has no other wide sources, so the shorter list is the limit.
+    uncounted = F.least("spare_a", "spare_b")
+    candidates = keep(
+        blocked_join(*sides, on="src", size="out_degree", partitions=partitions)
         .where("id_a < id_b")
         .groupBy("id_a", "id_b")
-        .agg(*named(counted="count(1)", spare="max(greatest(spare_a, spare_b))"))
-        .where(f"counted + spare >= {min_common}")
+        .agg(F.count("*").alias("counted"), F.max(uncounted).alias("uncounted"))
+        .where(F.col("counted") + F.col("uncounted") >= min_common),
+        count=F.count("*"),
     )
-    for side in "ab":
-        details = targets.toDF(f"id_{side}", f"sources_{side}", f"aside_{side}")
-        candidates = lookup(keep(candidates).frame, details, [f"id_{side}"], graph.hot_targets)
     pairing.release()
+    described = candidates.frame
+    for side in "ab":
+        key, details = [f"id_{side}"], targets.toDF(f"id_{side}", f"sources_{side}", f"aside_{side}")
+        described = lookup(described, details, key, find_hot_keys(candidates.frame, key, candidates.totals["count"]))
+    common = F.col("common_sources")
     return (
-        _with_sources_set_aside(graph, candidates, min_common - 1)
-        .where(f"common_sources >= {min_common}")
-        .selectExpr(
-            "id_a", "id_b", "common_sources", "common_sources / (sources_a + sources_b - common_sources) AS jaccard"
-        )
+        _with_sources_set_aside(graph, keep(described).frame, room)
+        .where(common >= min_common)
+        .select("id_a", "id_b", common, (common / (F.col("sources_a") + F.col("sources_b") - common)).alias("jaccard"))
     )
 
 
 def _with_sources_set_aside(graph: Graph, candidates: DataFrame, room: int) -> DataFrame:
     """Add ``common_sources``. A source set aside by one target can cite the other only if that had no room left."""
+    each_side = "stack(2, id_a, aside_a, aside_b, id_b, aside_b, aside_a) AS (dst, own, others)"
     doubts = keep(
-        candidates.selectExpr(
-            "id_a", "id_b", "stack(2, id_a, aside_a, aside_b, id_b, aside_b, aside_a) AS (dst, own, others)"
-        )
-        .where(f"size(own) = {room}")
-        .selectExpr("id_a", "id_b", "dst", "explode(array_except(others, own)) AS src")
-    ).frame
-    link = ["src", "dst"]
-    confirmed = lookup(doubts, graph.links, link, find_hot_keys(doubts, link), "left_semi")
-    return candidates.join(confirmed.groupBy("id_a", "id_b").count(), ["id_a", "id_b"], "left").selectExpr(
-        "*", "counted + size(array_intersect(aside_a, aside_b)) + coalesce(count, 0) AS common_sources"
+        candidates.selectExpr("id_a", "id_b", each_side)
+        .where(F.size("own") == room)
+        .select("id_a", "id_b", "dst", F.explode(F.array_except("others", "own")).alias("src")),
+        count=F.count("*"),
     )
+    hot = find_hot_keys(doubts.frame, PAIR, doubts.totals["count"])
+    confirmed = lookup(doubts.frame, graph.links, PAIR, hot).groupBy("id_a", "id_b").count()
+    common = F.col("counted") + F.size(F.array_intersect("aside_a", "aside_b")) + F.zeroifnull("count")
+    return candidates.join(confirmed, ["id_a", "id_b"], "left").withColumn("common_sources", common)
+
+
+def _at_least(part: str, share: Fraction, whole: Column) -> Column:
+    """Whether ``part`` is at least that share of ``whole``, without rounding."""
+    return F.col(part) * share.denominator >= whole * share.numerator
 
 
 def similar_lists(graph: Graph, threshold: Fraction = Fraction(4, 5), min_targets: int = 8) -> DataFrame:
@@ -90,48 +92,44 @@ def similar_lists(graph: Graph, threshold: Fraction = Fraction(4, 5), min_target
     With targets ordered from rare to popular, two such lists must meet within their first few entries
     (Xiao, Wang, Lin and Yu, 2008). The pairs that do are then counted over their whole lists.
     """
-    over, under = threshold.as_integer_ratio()
-    lists = graph.vertices.where(f"out_degree >= {min_targets}").selectExpr("id", "out_degree AS targets")
-    links = graph.at_target(graph.at_source(graph.links, lists), graph.vertices.select("id", "in_degree"))
+    lists = graph.vertices.where(F.col("out_degree") >= min_targets).selectExpr("id", "out_degree AS targets")
+    links = graph.at_source(graph.at_target(graph.links, graph.vertices.select("id", "in_degree")), lists)
     entries = keep(
         number_within(links, ["src"], ["in_degree", "dst"], graph.hot_sources)
         .where("in_degree > 1")
         .selectExpr("dst", "in_degree", "src", "targets", "targets - position + 1 AS remaining")
     ).frame
 
-    def early_entries(side: str, numerator: int, denominator: int) -> DataFrame:
-        early = entries.where(f"remaining * {denominator} >= targets * {numerator}")
+    def early_entries(side: str, share: Fraction) -> DataFrame:
+        """The entries from which on a list still has that share of its targets."""
+        early = entries.where(_at_least("remaining", share, F.col("targets")))
         return early.toDF("dst", "in_degree", side, f"{side}_targets", f"{side}_remaining")
 
-    def reaches_threshold(common: str) -> str:
-        return f"{common} * {over + under} >= (longer_targets + shorter_targets) * {over}"
-
+    # Two lists reach the threshold when their common targets are this share of their summed lengths.
+    needed, lengths = threshold / (1 + threshold), F.col("longer_targets") + F.col("shorter_targets")
+    pair = ["shorter", "shorter_targets", "longer", "longer_targets"]
     partitions = partitions_for(graph.spark, graph.link_count)
+    longer, shorter = early_entries("longer", threshold), early_entries("shorter", 2 * needed)
     candidates = (
-        blocked_join(
-            early_entries("longer", over, under),
-            early_entries("shorter", 2 * over, over + under),
-            on="dst",
-            size="in_degree",
-            partitions=partitions,
-        )
+        blocked_join(longer, shorter, on="dst", size="in_degree", partitions=partitions)
         .where("(shorter_targets, shorter) < (longer_targets, longer)")
-        .where(reaches_threshold("least(longer_remaining, shorter_remaining)"))
-        .select("shorter", "shorter_targets", "longer", "longer_targets")
+        .where(_at_least("longer_remaining", needed, lengths) & _at_least("shorter_remaining", needed, lengths))
+        .select(*pair)
         .distinct()
     )
     shorter_links = entries.selectExpr("src AS shorter", "targets AS shorter_targets", "dst")
+    common = F.col("common_targets")
     return (
         blocked_join(shorter_links, candidates, on="shorter", size="shorter_targets", partitions=partitions)
         .join(entries.selectExpr("src AS longer", "dst"), ["longer", "dst"])
-        .groupBy("shorter", "shorter_targets", "longer", "longer_targets")
-        .agg(*named(common_targets="count(1)"))
-        .where(reaches_threshold("common_targets"))
-        .selectExpr(
-            "least(shorter, longer) AS id_a",
-            "greatest(shorter, longer) AS id_b",
-            "common_targets",
-            "common_targets / (shorter_targets + longer_targets - common_targets) AS jaccard",
+        .groupBy(*pair)
+        .agg(F.count("*").alias("common_targets"))
+        .where(_at_least("common_targets", needed, lengths))
+        .select(
+            F.least("shorter", "longer").alias("id_a"),
+            F.greatest("shorter", "longer").alias("id_b"),
+            common,
+            (common / (lengths - common)).alias("jaccard"),
         )
     )
 
@@ -142,21 +140,25 @@ def neighbourhood_density(graph: Graph) -> DataFrame:
     Every edge points at its end with more neighbours. No vertex then points at more than ``sqrt(2E)``
     others, and each triangle is found once, by intersecting two such lists (Schank and Wagner, 2005).
     """
-    upward = keep(
-        graph.at_both_ends(graph.links, graph.vertices.selectExpr("id", "out_degree AS degree"))
-        .where("(src_degree, src) < (dst_degree, dst)")
-        .select("src", "dst")
-    ).frame
-    above = keep(upward.groupBy(*named(id="src")).agg(*named(above="collect_list(dst)"))).frame
+    with_degrees = graph.at_both_ends(graph.links.where("src < dst"), graph.vertices.select("id", "out_degree"))
+    upward = with_degrees.selectExpr(
+        "if(src_out_degree <= dst_out_degree, src, dst) AS id", "if(src_out_degree <= dst_out_degree, dst, src) AS top"
+    )
+    above = keep(upward.repartition("id").groupBy("id").agg(F.collect_list("top").alias("above"))).frame
+    wedges = above.where(F.size("above") > 1).selectExpr("id AS src", "above AS own", "explode(above) AS dst")
     # Above a hot vertex lie only vertices at least as hot, so the broadcast lists are short too.
-    edges = graph.at_target(above.selectExpr("id AS src", "above AS own", "explode(above) AS dst"), above)
-    corners = edges.selectExpr("src", "dst", "explode(array_intersect(own, above)) AS third").selectExpr(
-        "explode(array(src, dst, third)) AS id", "0 AS neighbour", "0 AS mutual", "1 AS triangle"
+    triangles = graph.at_target(wedges, above).select(*PAIR, F.explode(F.array_intersect("own", "above")).alias("top"))
+    corners = triangles.select(F.explode(F.array(*PAIR, "top")).alias("id"), F.lit(True).alias("is_corner"))
+    mutual_links = graph.links.where("mutual").select(F.col("src").alias("id"), F.lit(False).alias("is_corner"))
+    counts = (
+        corners.unionByName(mutual_links)
+        .groupBy("id")
+        .agg(F.count_if(~F.col("is_corner")).alias("mutual_neighbours"), F.count_if("is_corner").alias("triangles"))
     )
+    neighbours = F.col("neighbours")
     return (
-        corners.union(graph.links.selectExpr("src", "1", "int(mutual)", "0"))
-        .union(graph.vertices.where("out_degree = 0").selectExpr("id", "0", "0", "0"))
-        .groupBy("id")
-        .agg(*named(neighbours="sum(neighbour)", mutual_neighbours="sum(mutual)", triangles="sum(triangle)"))
-        .selectExpr("*", "try_divide(2D * triangles, double(neighbours) * (neighbours - 1)) AS clustering")
+        graph.vertices.selectExpr("id", "out_degree AS neighbours")
+        .join(counts, "id", "left")
+        .fillna(0)
+        .withColumn("clustering", F.try_divide("triangles", neighbours / 2 * (neighbours - 1)))
     )

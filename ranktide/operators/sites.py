@@ -1,9 +1,12 @@
 """Pages rolled up to sites. A page's site is its host name, trimmed of spaces and in lower case."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ranktide.functions.sql import named
-from ranktide.operators.graph import SENTINEL, Graph
+from ranktide.functions.columns import sum_if
+from ranktide.functions.lines import SENTINEL
+from ranktide.operators.graph import Graph, linked_pairs
+from ranktide.plans.loop import gather
 from ranktide.plans.ordering import top_per_group
 from ranktide.plans.scratch import keep
 
@@ -13,43 +16,37 @@ _SKETCH_BITS = 13
 
 def page_sites(catalog: DataFrame) -> DataFrame:
     """``(id, site)`` for the catalogued pages that have one."""
-    return catalog.where(f"id <> {SENTINEL} AND trim(host_name) <> ''").selectExpr(
-        "id", "lower(trim(host_name)) AS site"
-    )
+    sites = catalog.select("id", F.lower(F.trim("host_name")).alias("site"))
+    return sites.where((F.col("id") != SENTINEL) & (F.col("site") != ""))
 
 
 def site_leaders(ranks: DataFrame, sites: DataFrame, count: int = 3) -> DataFrame:
     """Each site's ``count`` highest-ranked pages, with their share of the site's total rank."""
     pages = keep(ranks.join(sites, "id")).frame
-    totals = pages.groupBy("site").agg(*named(total="sum(rank)"))
     return (
-        top_per_group(pages, ["site"], ["rank DESC", "id"], count)
-        .join(totals, "site")
-        .selectExpr("site", "place", "id", "rank", "try_divide(rank, total) AS site_share")
+        top_per_group(pages, ["site"], [F.desc("rank"), "id"], count)
+        .join(pages.groupBy("site").agg(F.sum("rank").alias("total")), "site")
+        .select("site", "place", "id", "rank", F.try_divide("rank", "total").alias("site_share"))
     )
 
 
 def site_flows(graph: Graph, ranked: DataFrame, sites: DataFrame) -> DataFrame:
     """The rank that each site holds, keeps, passes on and receives. Pages without a site form site ``''``."""
-    pages = keep(
-        ranked.join(sites, "id", "left").selectExpr("id", "coalesce(site, '') AS site", "rank", "out_degree")
-    ).frame
+    pages = keep(ranked.select("id", "rank", "out_degree").join(sites, "id", "left").fillna("", ["site"])).frame
     held = pages.groupBy("site").agg(
-        *named(vertices="count(1)", total_rank="sum(rank)", dangling_rank="sum(if(out_degree = 0, rank, 0D))")
+        F.count("*").alias("vertices"),
+        F.sum("rank").alias("total_rank"),
+        sum_if(F.col("out_degree") == 0, "rank").alias("dangling_rank"),
+    )
+    senders = pages.select("id", "site", F.try_divide("rank", "out_degree").alias("share"))
+    link_ends = graph.at_both_ends(graph.links, senders).selectExpr(
+        "src_share", "src_site = dst_site AS inside", "stack(2, src_site, true, dst_site, false) AS (site, sends)"
     )
-    links = graph.at_both_ends(graph.links, pages.selectExpr("id", "site", "try_divide(rank, out_degree) AS share"))
-    flows = (
-        links.selectExpr(
-            "src_share", "src_site = dst_site AS inside", "stack(2, src_site, true, dst_site, false) AS (site, sends)"
-        )
-        .groupBy("site")
-        .agg(
-            *named(
-                internal_flow="sum(src_share) FILTER (WHERE inside AND sends)",
-                outbound_flow="sum(src_share) FILTER (WHERE NOT inside AND sends)",
-                inbound_flow="sum(src_share) FILTER (WHERE NOT inside AND NOT sends)",
-            )
-        )
+    inside, sends = F.col("inside"), F.col("sends")
+    flows = link_ends.groupBy("site").agg(
+        sum_if(inside & sends, "src_share").alias("internal_flow"),
+        sum_if(~inside & sends, "src_share").alias("outbound_flow"),
+        sum_if(~inside & ~sends, "src_share").alias("inbound_flow"),
     )
     return held.join(flows, "site", "left").fillna(0.0, ["internal_flow", "outbound_flow", "inbound_flow"])
 
@@ -57,21 +54,13 @@ def site_flows(graph: Graph, ranked: DataFrame, sites: DataFrame) -> DataFrame:
 def site_graph(graph: Graph, sites: DataFrame) -> Graph:
     """The graph whose vertices are the sites, linked as often as pages of two different sites are."""
     sites = keep(sites).frame
-    links = keep(
-        graph.at_both_ends(graph.links, sites)
-        .where("src_site <> dst_site")
-        .groupBy(*named(src="src_site", dst="dst_site"))
-        .agg(*named(copies=f"sum({graph.weight})"))
-    ).frame
+    between = graph.at_both_ends(graph.links, sites).where("src_site <> dst_site")
+    links = keep(linked_pairs(between.selectExpr("src_site AS src", "dst_site AS dst"))).frame
     return Graph.from_links(links, sites.selectExpr("site AS id"), weight="copies")
 
 
 def estimate_linking_sites(graph: Graph, sites: DataFrame) -> DataFrame:
     """For each page that other sites link to, a HyperLogLog estimate of how many different ones do."""
     sites = keep(sites).frame
-    return (
-        graph.at_both_ends(graph.links, sites, "left")
-        .where("src_site IS NOT NULL AND NOT src_site <=> dst_site")
-        .groupBy(*named(id="dst"))
-        .agg(*named(linking_sites=f"hll_sketch_estimate(hll_sketch_agg(src_site, {_SKETCH_BITS}))"))
-    )
+    outside = graph.at_both_ends(graph.links, sites, "left").where("src_site IS NOT NULL AND NOT src_site <=> dst_site")
+    return gather(outside, F.hll_sketch_estimate(F.hll_sketch_agg("src_site", _SKETCH_BITS)).alias("linking_sites"))

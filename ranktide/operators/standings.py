@@ -2,109 +2,113 @@
 
 import itertools
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ranktide.functions.sql import double, named
+from ranktide.functions.columns import sum_or_zero
 from ranktide.plans.ordering import running_totals, top_per_group
 from ranktide.plans.scratch import keep
-from ranktide.plans.skew import heaviest_keys, lookup
+from ranktide.plans.skew import GroupTotals, lookup
 
 
 def leaders(ranks: DataFrame, details: DataFrame, count: int) -> DataFrame:
     """The ``count`` highest-ranked pages with their ``place``, and their row of ``details`` if it has one."""
-    top = keep(
-        ranks.orderBy(F.desc("rank"), "id")
-        .limit(count)
-        .selectExpr("*", "row_number() OVER (ORDER BY rank DESC, id) AS place")
-    ).frame
-    return top.join(details.join(F.broadcast(top), "id", "left_semi"), "id", "left")
+    order = [F.desc("rank"), "id"]
+    top = keep(ranks.orderBy(*order).limit(count).withColumn("place", F.row_number().over(Window.orderBy(*order))))
+    return top.frame.join(details.join(F.broadcast(top.frame), "id", "left_semi"), "id", "left")
 
 
 def rank_quantiles(runs: DataFrame, per_milles: Sequence[int], accuracy: int = 10_000) -> DataFrame:
     """For each run and quantile, a rank whose position is off by at most ``1 / accuracy`` of the run's ids."""
-    shares = ", ".join(double(per_mille / 1000) for per_mille in per_milles)
+    estimates = F.percentile_approx("rank", [per_mille / 1000 for per_mille in per_milles], accuracy)
+    quantiles = F.explode(F.map_from_arrays(F.lit(list(per_milles)), "estimates")).alias("per_mille", "rank_estimate")
     return (
         runs.groupBy("run_date")
-        .agg(*named(id_count="count(1)", estimates=f"percentile_approx(rank, array({shares}), {accuracy})"))
-        .selectExpr("run_date", "id_count", "posexplode(estimates) AS (index, rank_estimate)")
-        .select("run_date", F.get(F.lit(list(per_milles)), "index").alias("per_mille"), "id_count", "rank_estimate")
+        .agg(F.count("*").alias("id_count"), estimates.alias("estimates"))
+        .select("run_date", "id_count", quantiles)
+        .select("run_date", "per_mille", "id_count", "rank_estimate")
     )
 
 
 def with_places(ranks: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Add, within each group: ``place``, which ties share; their number, ``tied``; and ``mass``, the
-    summed rank down to and including that tie.
+    """Add ``place`` within the group, the number of rows ``tied`` there, and the ``mass`` of rank down to them.
 
     Ties are collapsed before anything is ordered, because all pages without in-links share one rank.
     """
-    keys = [*by, "rank"]
-    ties = keep(ranks.groupBy(*keys).agg(*named(tied="count(1)")), largest="coalesce(max(tied), 0)")
-    hot = heaviest_keys(ties.frame, keys, "tied", ties.totals["largest"])
-    places = running_totals(ties.frame, by, ["-rank"], through="tied", mass="tied * rank")
+    keys, tied = [*by, "rank"], F.col("tied")
+    ties = GroupTotals(ranks, keys, "tied")
+    totals = running_totals(ties.frame, by, [F.desc("rank")], through=tied, mass=tied * F.col("rank"))
     ties.release()
-    return lookup(ranks, places.selectExpr(*keys, "through - tied + 1 AS place", "tied", "mass"), keys, hot)
+    places = totals.select(*keys, (F.col("through") - tied + 1).alias("place"), tied, "mass")
+    return lookup(ranks, places, keys, ties.hot)
 
 
 def standings(ranks: DataFrame) -> DataFrame:
     """Every page's place and percentile, and the share of all rank that pages at least as good hold."""
-    count, total = ranks.selectExpr("count(1)", "coalesce(sum(rank), 0D)").first()
-    return with_places(ranks).selectExpr(
+    count, total = ranks.agg(F.count("*"), sum_or_zero("rank")).first()
+    return with_places(ranks).select(
         "id",
         "rank",
         "place",
-        f"try_divide(100D * ({count} - place + 1), {count}) AS percentile",
-        f"try_divide(mass, {double(total)}) AS mass_at_or_above",
+        (100.0 * (count - F.col("place") + 1) / count).alias("percentile"),
+        F.try_divide("mass", F.lit(total)).alias("mass_at_or_above"),
     )
 
 
+def _run_dates(runs: DataFrame) -> list[date]:
+    return sorted(row.run_date for row in runs.select("run_date").distinct().collect())
+
+
+def _value_where(condition: Column, value: Column) -> Column:
+    """The value of the group's one row that meets ``condition``, or null."""
+    return F.max(F.when(condition, value))
+
+
 def movers(runs: DataFrame) -> DataFrame:
     """How each page's rank and place changed between the two latest runs. Fewer runs give no rows."""
-    latest = [f"DATE '{row.run_date}'" for row in runs.select("run_date").distinct().sort("run_date").tail(2)]
-    old, new = latest if len(latest) == 2 else ("NULL", "NULL")
-    compared = runs.where(f"run_date IN ({old}, {new})").selectExpr(f"run_date = {new} AS is_new", "id", "rank")
+    dates = _run_dates(runs)
+    old, new = dates[-2:] if len(dates) >= 2 else (None, None)
+    is_old, is_new = F.col("run_date") == F.lit(old), F.col("run_date") == F.lit(new)
+    old_place, new_place = F.col("old_place"), F.col("new_place")
+    movement = (
+        F.when(old_place.isNull(), "new")
+        .when(new_place.isNull(), "gone")
+        .when(new_place < old_place, "up")
+        .when(new_place > old_place, "down")
+        .otherwise("same")
+    )
     return (
-        with_places(compared, ["is_new"])
+        with_places(runs.where(is_old | is_new), ["run_date"])
         .groupBy("id")
         .agg(
-            *named(
-                old_rank="max(rank) FILTER (WHERE NOT is_new)",
-                new_rank="max(rank) FILTER (WHERE is_new)",
-                old_place="max(place) FILTER (WHERE NOT is_new)",
-                new_place="max(place) FILTER (WHERE is_new)",
-            )
-        )
-        .selectExpr(
-            "*",
-            """CASE WHEN old_place IS NULL THEN 'new' WHEN new_place IS NULL THEN 'gone'
-                    WHEN new_place < old_place THEN 'up' WHEN new_place > old_place THEN 'down'
-                    ELSE 'same' END AS movement""",
+            _value_where(is_old, F.col("rank")).alias("old_rank"),
+            _value_where(is_new, F.col("rank")).alias("new_rank"),
+            _value_where(is_old, F.col("place")).alias("old_place"),
+            _value_where(is_new, F.col("place")).alias("new_place"),
         )
+        .withColumn("movement", movement)
     )
 
 
 def agreement(runs: DataFrame, top: int = 100) -> DataFrame:
     """For each pair of runs: their common ids, L1 distance, Spearman correlation and overlap at the top."""
-    pair = ["earlier_run", "later_run"]
+    pair, in_both = ["earlier_run", "later_run"], F.isnotnull("earlier") & F.isnotnull("later")
     sides = keep(_side_by_side(runs, top)).frame
     distances = sides.groupBy(*pair).agg(
-        *named(
-            common_ids="count(earlier, later)",
-            l1_distance="sum(abs(coalesce(earlier, 0D) - coalesce(later, 0D)))",
-            top_overlap="int(count_if(leads_both))",
-        )
-    )
-    common = sides.where("earlier IS NOT NULL AND later IS NOT NULL").selectExpr(
-        *pair, "id", "stack(2, false, earlier, true, later) AS (is_later, rank)"
+        F.count_if(in_both).alias("common_ids"),
+        F.sum(F.abs(F.zeroifnull("earlier") - F.zeroifnull("later"))).alias("l1_distance"),
+        F.count_if("leads_both").cast("int").alias("top_overlap"),
     )
-    position = "place + (tied - 1) / 2"
+    common = sides.where(in_both).selectExpr(*pair, "id", "stack(2, false, earlier, true, later) AS (is_later, rank)")
+    position, is_later = F.col("place") + (F.col("tied") - 1) / 2, F.col("is_later")
     correlations = (
         with_places(common, [*pair, "is_later"])
         .groupBy(*pair, "id")
-        .agg(*named(x=f"max({position}) FILTER (WHERE NOT is_later)", y=f"max({position}) FILTER (WHERE is_later)"))
+        .agg(_value_where(~is_later, position).alias("x"), _value_where(is_later, position).alias("y"))
         .groupBy(*pair)
-        .agg(*named(spearman="try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y))"))
+        .agg(F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y")).alias("spearman"))
     )
     return distances.join(correlations, pair, "left").select(
         *pair, "common_ids", "l1_distance", "spearman", "top_overlap"
@@ -113,25 +117,21 @@ def agreement(runs: DataFrame, top: int = 100) -> DataFrame:
 
 def _side_by_side(runs: DataFrame, top: int) -> DataFrame:
     """One row per pair of runs and id in either, with both ranks and whether it is a leader in both."""
-    dates = sorted(row.run_date for row in runs.select("run_date").distinct().collect())
-    pairs = ", ".join(f"struct(DATE '{first}', DATE '{second}')" for first, second in itertools.combinations(dates, 2))
-    leaders = (
-        top_per_group(runs, ["run_date"], ["rank DESC", "id"], top)
-        .groupBy("id")
-        .agg(*named(leads="collect_list(run_date)"))
-    )
+    pairs = [F.struct(F.lit(first), F.lit(second)) for first, second in itertools.combinations(_run_dates(runs), 2)]
+    earlier_run, later_run = F.col("earlier_run"), F.col("later_run")
+    leading = top_per_group(runs, ["run_date"], [F.desc("rank"), "id"], top)
     return (
         runs.groupBy("id")
-        .agg(*named(ranks="map_from_entries(collect_list(struct(run_date, rank)))"))
-        .join(leaders, "id", "left")
-        .selectExpr("*", f"inline(cast(array({pairs}) AS array<struct<earlier_run: date, later_run: date>>))")
-        .selectExpr(
-            "earlier_run",
-            "later_run",
+        .agg(F.map_from_entries(F.collect_list(F.struct("run_date", "rank"))).alias("ranks"))
+        .join(leading.groupBy("id").agg(F.collect_list("run_date").alias("leads")), "id", "left")
+        .select("*", F.inline(F.array(*pairs).cast("array<struct<earlier_run: date, later_run: date>>")))
+        .select(
+            earlier_run,
+            later_run,
             "id",
-            "ranks[earlier_run] AS earlier",
-            "ranks[later_run] AS later",
-            "array_contains(leads, earlier_run) AND array_contains(leads, later_run) AS leads_both",
+            F.try_element_at("ranks", earlier_run).alias("earlier"),
+            F.try_element_at("ranks", later_run).alias("later"),
+            (F.array_contains("leads", earlier_run) & F.array_contains("leads", later_run)).alias("leads_both"),
         )
         .where("earlier IS NOT NULL OR later IS NOT NULL")
     )

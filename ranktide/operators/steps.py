@@ -4,84 +4,109 @@ A sparse vector ``(id, rank)`` leaves out the vertices that nothing links to, an
 sentinel. "Ranked vertices" are a graph's vertex rows with a ``rank`` column.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from ranktide.functions.columns import sum_if, sum_or_zero
 from ranktide.functions.damping import DAMPING, base_rank, damped, even_share
-from ranktide.functions.sql import double, named
-from ranktide.operators.graph import SENTINEL, Graph, linked_pairs
+from ranktide.functions.lines import SENTINEL
+from ranktide.operators.graph import Graph, linked_pairs
+from ranktide.plans.loop import gather
 from ranktide.plans.ordering import top_per_group
 from ranktide.plans.scratch import keep
 
 
+class CompletedRanks(NamedTuple):
+    """Ranked vertices, and the rank that the dangling ones among them hold."""
+
+    vertices: DataFrame
+    dangling_mass: float
+
+
 def drop_sentinel(ranks: DataFrame) -> DataFrame:
     """The rows of real vertices."""
-    return ranks.where(f"id <> {SENTINEL}")
+    return ranks.where(F.col("id") != SENTINEL)
 
 
-def add_sentinel(ranks: DataFrame, rank: float = 0.0, **others: str) -> DataFrame:
-    """Append the sentinel's row. ``others`` gives SQL for any further columns."""
-    row = ranks.sparkSession.range(SENTINEL, SENTINEL + 1, numPartitions=1)
-    return ranks.unionByName(row.select("id", *named(rank=double(rank), **others)))
+def add_sentinel(ranks: DataFrame, rank: float = 0.0, **others: object) -> DataFrame:
+    """Append the sentinel's row. ``others`` gives its values in any further columns."""
+    row = ranks.sparkSession.range(SENTINEL, SENTINEL + 1, numPartitions=1).withColumn("rank", F.lit(float(rank)))
+    return ranks.unionByName(row.select("*", *(F.lit(value).alias(name) for name, value in others.items())))
 
 
 def total_rank(ranks: DataFrame) -> DataFrame:
     """One row with the summed rank of the real vertices, which is 1 when no rank was lost."""
-    return drop_sentinel(ranks).selectExpr("coalesce(sum(rank), 0D) AS total_rank")
+    return drop_sentinel(ranks).agg(sum_or_zero("rank").alias("total_rank"))
 
 
 def uniform_ranks(graph: Graph) -> DataFrame:
     """Ranked vertices that all start at ``1/N``."""
-    return graph.vertices.selectExpr("*", f"{even_share(graph.vertex_count)} AS rank")
+    return graph.vertices.withColumn("rank", F.lit(even_share(graph.vertex_count)))
 
 
 def attach_ranks(graph: Graph, ranks: DataFrame, default: float) -> DataFrame:
     """Ranked vertices from a sparse vector. ``stored`` is false where a vertex took the ``default``."""
-    return graph.vertices.join(ranks, "id", "left").selectExpr(
-        *graph.vertices.columns, f"coalesce(rank, {double(default)}) AS rank", "rank IS NOT NULL AS stored"
+    return graph.vertices.join(ranks.select("id", "rank"), "id", "left").withColumns(
+        {"rank": F.coalesce("rank", F.lit(default)), "stored": F.isnotnull("rank")}
     )
 
 
+def dangling_vertices(vertices: DataFrame) -> DataFrame:
+    """The vertex rows without out-links."""
+    return vertices.where("out_degree = 0")
+
+
+def no_inlink_vertices(vertices: DataFrame) -> DataFrame:
+    """The vertex rows that no contribution can reach."""
+    return vertices.where("in_degree = 0")
+
+
 def dangling_mass(ranked: DataFrame) -> DataFrame:
     """One row with the summed rank of the ranked vertices that have no out-links."""
-    return ranked.where("out_degree = 0").selectExpr("coalesce(sum(rank), 0D) AS dangling_mass")
+    return dangling_vertices(ranked).agg(sum_or_zero("rank").alias("dangling_mass"))
 
 
-def complete_ranks(graph: Graph, ranks: DataFrame, damping: float = DAMPING) -> DataFrame:
+def complete_ranks(graph: Graph, ranks: DataFrame, damping: float = DAMPING) -> CompletedRanks:
     """Ranked vertices from a sparse vector, the missing ones at the rank of a vertex without in-links."""
-    stored_mass = dangling_mass(graph.vertices.join(ranks, "id")).first().dangling_mass
-    return attach_ranks(graph, ranks, base_rank(graph.vertex_count, stored_mass, damping))
+    dangling = dangling_vertices(graph.vertices).join(ranks, "id", "left")
+    stored_mass, missing = dangling.agg(sum_or_zero("rank"), F.count_if(F.isnull("rank"))).first()
+    default = base_rank(graph.vertex_count, stored_mass, damping)
+    return CompletedRanks(attach_ranks(graph, ranks, default), stored_mass + missing * default)
+
 
+def edge_contributions(graph: Graph, ranked: DataFrame) -> DataFrame:
+    """``(src, dst, contribution)``: the rank that each link row of the graph carries."""
+    shares = ranked.where("out_degree > 0").selectExpr("id", "rank / out_degree AS share")
+    contribution = F.col("share") * F.col(graph.weight) if graph.weight else F.col("share")
+    return graph.at_source(graph.links, shares).select("src", "dst", contribution.alias("contribution"))
 
-def edge_contributions(graph: Graph, ranked: DataFrame, links: DataFrame | None = None) -> DataFrame:
-    """The graph's links, or the given ones, with the ``contribution`` that one link of the source carries."""
-    shares = ranked.where("out_degree > 0").selectExpr("id", "rank / out_degree AS contribution")
-    return graph.at_source(graph.links if links is None else links, shares)
+
+def pair_contributions(graph: Graph, ranked: DataFrame) -> DataFrame:
+    """``(src, dst, copies, contribution)``: each linked pair's number of links, and what one of them carries."""
+    # Counting after the join reuses its partitioning by source.
+    return linked_pairs(edge_contributions(graph, ranked)).select("src", "dst", "copies", "contribution")
 
 
 def inflow_sum(contributions: DataFrame) -> DataFrame:
     """``(id, inflow)``: the summed contributions of each vertex that received any."""
-    return contributions.groupBy(*named(id="dst")).agg(*named(inflow="sum(contribution)"))
+    return gather(contributions, F.sum("contribution").alias("inflow"))
 
 
 def attach_inflow(vertices: DataFrame, inflow: DataFrame) -> DataFrame:
     """Every vertex with its ``inflow``, which is 0 if it received nothing."""
-    return vertices.join(inflow, "id", "left").selectExpr(*vertices.columns, "coalesce(inflow, 0D) AS inflow")
-
-
-def no_inlink_vertices(vertices: DataFrame) -> DataFrame:
-    """The vertex rows that no contribution can reach."""
-    return vertices.where("in_degree = 0")
+    return vertices.join(inflow, "id", "left").withColumn("inflow", F.zeroifnull("inflow"))
 
 
 def damped_update(inflow: DataFrame, vertex_count: int, mass: float, damping: float = DAMPING) -> DataFrame:
     """Add the ``rank`` that follows from ``inflow`` and the dangling ``mass``."""
-    return inflow.selectExpr("*", f"{damped('inflow', even_share(vertex_count), double(mass), double(damping))} AS rank")
+    return inflow.withColumn("rank", damped(F.col("inflow"), even_share(vertex_count), mass, damping))
 
 
 def advance_sparse(graph: Graph, ranks: DataFrame, damping: float = DAMPING) -> DataFrame:
     """``(id, inflow, rank)`` one iteration after a sparse vector, again only for vertices with in-links."""
-    ranked = complete_ranks(graph, ranks, damping)
-    mass = dangling_mass(ranked).first().dangling_mass
+    ranked, mass = complete_ranks(graph, ranks, damping)
     return damped_update(inflow_sum(edge_contributions(graph, ranked)), graph.vertex_count, mass, damping)
 
 
@@ -89,15 +114,15 @@ def top_sources(graph: Graph, ranks: DataFrame, count: int = 3) -> DataFrame:
     """For each page, the ``count`` sources with a stored rank that send it the most, and their share."""
     senders = graph.vertices.join(ranks, "id").select("id", "rank", "out_degree")
     amounts = keep(
-        graph.at_source(linked_pairs(graph.links), senders).selectExpr(
+        linked_pairs(graph.at_source(graph.links, senders)).selectExpr(
             "dst AS id", "src AS source_id", "rank * copies / out_degree AS amount"
         )
     ).frame
-    inflow = amounts.groupBy("id").agg(*named(inflow="sum(amount)"))
+    inflow = amounts.groupBy("id").agg(F.sum("amount").alias("inflow"))
     return (
-        top_per_group(amounts, ["id"], ["amount DESC", "source_id"], count)
+        top_per_group(amounts, ["id"], [F.desc("amount"), "source_id"], count)
         .join(inflow, "id")
-        .selectExpr("id", "place", "source_id", "amount", "try_divide(amount, inflow) AS inflow_share")
+        .select("id", "place", "source_id", "amount", F.try_divide("amount", "inflow").alias("inflow_share"))
     )
 
 
@@ -107,20 +132,22 @@ def mass_balance(edges: DataFrame, ranks: DataFrame) -> DataFrame:
     ``sentinel_share`` is what each vertex would get back if rows to the sentinel carried rank like links
     and the sentinel shared it out. Stale or missing markers make it differ from ``dangling_mass / N``.
     """
-    ends = edges.selectExpr(
-        f"""stack(2, src, int(dst <> {SENTINEL}), int(dst = {SENTINEL}), dst, 0, 0) AS (id, links, markers)"""
+    ends = edges.withColumn("is_marker", F.col("dst") == SENTINEL).selectExpr(
+        "stack(2, src, is_marker, dst, NULL) AS (id, is_marker)"
     )
+    is_marker, links, markers = F.col("is_marker"), F.col("links"), F.col("markers")
     vertices = (
         drop_sentinel(ends)
         .groupBy("id")
-        .agg(*named(links="coalesce(sum(links), 0)", markers="coalesce(sum(markers), 0)"))
+        .agg(F.count_if(~is_marker).alias("links"), F.count_if(is_marker).alias("markers"))
     )
-    return vertices.join(drop_sentinel(ranks), "id", "full").selectExpr(
-        "count(links) AS vertices",
-        "count(links, rank) AS ranked_vertices",
-        "count_if(links IS NULL) AS stale_ids",
-        "coalesce(sum(rank), 0D) AS total_rank",
-        "coalesce(sum(rank) FILTER (WHERE links IS NULL), 0D) AS stale_rank",
-        "coalesce(sum(rank) FILTER (WHERE links = 0), 0D) AS dangling_mass",
-        "try_divide(coalesce(sum(try_divide(rank * markers, links + markers)), 0D), count(links)) AS sentinel_share",
+    to_sentinel = F.try_divide(F.col("rank") * markers, links + markers)
+    return vertices.join(drop_sentinel(ranks), "id", "full").agg(
+        F.count(links).alias("vertices"),
+        F.count_if(links.isNotNull() & F.isnotnull("rank")).alias("ranked_vertices"),
+        F.count_if(links.isNull()).alias("stale_ids"),
+        sum_or_zero("rank").alias("total_rank"),
+        sum_if(links.isNull(), "rank").alias("stale_rank"),
+        sum_if(links == 0, "rank").alias("dangling_mass"),
+        F.try_divide(sum_or_zero(to_sentinel), F.count(links)).alias("sentinel_share"),
     )

@@ -1,69 +1,95 @@
-"""Waves that travel along the links until they die out. Only vertices that just changed send anything."""
+"""Waves that travel along the links until they die out. Only vertices that just changed send anything.
 
+Most of a web graph is reached within a few hops, and the rest may take hundreds. So a wave leaves settled
+vertices and their links behind as it goes, and crosses long chains by shortcuts.
+"""
+
+import math
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from ranktide.functions.sql import named
+from ranktide.functions.columns import aliased
 from ranktide.operators.graph import Graph
-from ranktide.plans.loop import Fanout, attach
+from ranktide.plans.loop import Fanout, Loop, attach, gather
 from ranktide.plans.scratch import keep
-from ranktide.plans.skew import find_hot_keys, lookup
+from ranktide.plans.skew import HotKeys, find_hot_keys, lookup
 
 # A front of up to this many vertices takes two hops per checkpoint. A larger one takes one, because
 # the first hop may be computed more than once.
-_SMALL_FRONT = 20_000
+SMALL_FRONT = 20_000
+
+# Leaving fewer vertices behind than this would not repay the laying out of the remaining links.
+MIN_LEFT_BEHIND = 200_000
 
 # A wave that is still going after this many hops is probably crawling along chains.
-_HOPS_BEFORE_SHORTCUTS = 24
+HOPS_BEFORE_SHORTCUTS = 24
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Wave:
-    """What one hop does, in SQL.
+    """What one hop does.
 
     The links of ``active`` vertices, joined to their source's state and filtered by ``sends``, are
-    aggregated per target by ``gather``. ``update`` gives each vertex's next state from its own and
-    from what it gathered, which is null if nothing arrived. A link's ``length`` is 1, unless the wave
-    ``takes_shortcuts`` and the link is one.
+    aggregated per target into ``arrivals``. ``update`` gives the columns of a vertex's state that change,
+    from that state and its arrivals, which are null if nothing came. A link's ``length`` is 1, unless the
+    wave ``takes_shortcuts`` and the link is one.
+
+    A vertex is ``settled`` if no later hop along plain links can change it. The wave ends early when the
+    aggregate ``done`` over the other vertices is true.
     """
 
-    gather: Mapping[str, str]
-    update: Mapping[str, str]
-    active: str = "active"
-    sends: str = "true"
+    arrivals: Mapping[str, Column]
+    update: Mapping[str, Column]
+    active: Column = field(default_factory=lambda: F.col("active"))
+    sends: Column = field(default_factory=lambda: F.lit(True))
+    settled: Column = field(default_factory=lambda: F.lit(False))
+    done: Column = field(default_factory=lambda: F.lit(False))
     takes_shortcuts: bool = True
 
     def hop(self, fanout: Fanout, state: DataFrame) -> DataFrame:
         """The state one hop later."""
-        sent = fanout.join(state.where(self.active).withColumnRenamed("id", "src")).where(self.sends)
-        received = sent.groupBy(*named(id="dst")).agg(*named(**self.gather))
-        return attach(state, received).selectExpr("id", *(f"{sql} AS {name}" for name, sql in self.update.items()))
-
-
-def spread(graph: Graph, start: DataFrame, wave: Wave, *, hops: int | None = None, until: str = "false") -> DataFrame:
-    """The state of the vertices in ``start`` once none is active, however many hops that takes.
-
-    The wave ends sooner after at least ``hops`` hops, or when the SQL aggregate ``until`` is true.
-    """
-    totals = {"front": f"count_if({wave.active})", "done": until}
-    links = graph.links.selectExpr("*", "1 AS length")
-    taken, may_shorten = 0, wave.takes_shortcuts
-    with graph.loop() as loop:
-        fanout = Fanout(loop, links, graph.hot_sources)
-        state = loop.cut(loop.partition(start, "id"), **totals)
-        while state.totals["front"] and not state.totals["done"] and (hops is None or taken < hops):
-            if may_shorten and taken >= _HOPS_BEFORE_SHORTCUTS:
-                links, may_shorten = with_shortcuts(links), False
-                fanout = Fanout(loop, links, find_hot_keys(links, ["src"]))
+        sent = fanout.send(state.where(self.active)).where(self.sends)
+        unchanged = [name for name in state.columns if name not in self.update]
+        return attach(state, gather(sent, *aliased(self.arrivals))).select(*unchanged, *aliased(self.update))
+
+
+def spread(graph: Graph, start: DataFrame, wave: Wave, hops: float = math.inf) -> DataFrame:
+    """The state of the vertices in ``start`` once none is active, or after at least ``hops`` hops."""
+    links = graph.links.withColumn("length", F.lit(1))
+    return _travel(links, graph.hot_sources, graph.vertex_count + graph.link_count, start, wave, hops)
+
+
+def _travel(links: DataFrame, hot_sources: HotKeys, rows: int, start: DataFrame, wave: Wave, hops: float) -> DataFrame:
+    """Hop until the wave ends, or until it pays to go on without the finished vertices."""
+    finished = wave.settled & ~wave.active
+    totals = {"size": F.count("*"), "front": F.count_if(wave.active), "finished": F.count_if(finished)}
+    with Loop(start.sparkSession, rows) as loop:
+        fanout = Fanout(loop, links, hot_sources)
+        state, taken = loop.cut(loop.partition(start, "id"), done=wave.done, **totals), 0
+        while True:
+            counted = state.totals
+            if not counted["front"] or counted["done"] or taken >= hops:
+                return loop.result(state.frame)
+            crawling = wave.takes_shortcuts and taken >= HOPS_BEFORE_SHORTCUTS
+            if crawling or counted["finished"] >= max(MIN_LEFT_BEHIND, counted["size"] / 2):
+                break
             ahead = state.frame
-            for _ in range(2 if state.totals["front"] <= _SMALL_FRONT else 1):
-                ahead = wave.hop(fanout, ahead)
-                taken += 1
-            state = loop.cut(ahead, replaces=state, **totals)
-        return loop.result(state.frame)
+            for _ in range(2 if counted["front"] <= SMALL_FRONT else 1):
+                ahead, taken = wave.hop(fanout, ahead), taken + 1
+            state = loop.cut(ahead, replaces=state, done=wave.done, **totals)
+        unfinished = state.frame.where(~finished)
+        remaining = keep(fanout.send(unfinished.select("id")), count=F.count("*"))
+    links, rows = loop.result(remaining.frame), remaining.totals["count"] + counted["size"] - counted["finished"]
+    if crawling:
+        links, wave = with_shortcuts(links), replace(wave, takes_shortcuts=False, settled=F.lit(False))
+        hot_sources = find_hot_keys(links, ["src"])
+    rest = _travel(links, hot_sources, rows, loop.result(unfinished), wave, hops - taken)
+    remaining.release()
+    return loop.result(state.frame.where(finished)).unionByName(rest)
 
 
 def with_shortcuts(links: DataFrame) -> DataFrame:
@@ -74,53 +100,53 @@ def with_shortcuts(links: DataFrame) -> DataFrame:
     separate chains.
     """
     kinds = links.drop("src", "dst", "length").columns
-    level = keep(
-        links.groupBy("dst", *kinds).agg(*named(src="min(src)", other="max(src)")).where("src = other AND src <> dst"),
-        links="count(1)",
-    )
-    parts, length = [links], 1
+    sources = links.groupBy("dst", *kinds).agg(F.min("src").alias("src"), F.max("src").alias("last_src"))
+    level = keep(sources.where("src = last_src AND src <> dst").select("src", "dst", *kinds), count=F.count("*"))
+    parts, length, joint = [links], 1, ["src", *kinds]
     # A chain of twice this length would hold more than ``length`` links of this one.
-    while level.totals["links"] > length:
-        lower, joint = level.frame.select("src", "dst", *kinds), ["src", *kinds]
-        upper = lower.selectExpr("src AS origin", "dst AS src", *kinds)
-        doubled = lookup(lower, upper, joint, find_hot_keys(lower, joint)).where("origin <> dst")
-        level, length = keep(doubled.selectExpr("origin AS src", "dst", *kinds), links="count(1)"), 2 * length
-        parts.append(level.frame.selectExpr("*", f"{length} AS length"))
+    while level.totals["count"] > length:
+        upper = level.frame.toDF("origin", *joint)
+        doubled = lookup(level.frame, upper, joint, find_hot_keys(level.frame, joint, level.totals["count"]))
+        level = keep(doubled.where("origin <> dst").selectExpr("origin AS src", "dst", *kinds), count=F.count("*"))
+        length *= 2
+        parts.append(level.frame.withColumn("length", F.lit(length)))
     return reduce(DataFrame.unionByName, parts)
 
 
-_NEAREST = Wave(
-    gather={"offer": "min(struct(hops + length AS hops, nearest_id))"},
-    update={
-        "hops": "least(hops, offer.hops)",
-        "nearest_id": "if(hops IS NULL OR offer < struct(hops, nearest_id), offer.nearest_id, nearest_id)",
-        "active": "offer IS NOT NULL AND (hops IS NULL OR offer < struct(hops, nearest_id))",
-    },
-)
-
-
 def distances_from(graph: Graph, starts: DataFrame) -> DataFrame:
     """``(id, hops, nearest_id)``: the fewest links from any start, and the smallest start that near.
 
     Both are null for a vertex out of reach.
     """
-    start = graph.vertices.join(starts.selectExpr("id", "id AS nearest_id").distinct(), "id", "left").selectExpr(
-        "id", "nvl2(nearest_id, 0, NULL) AS hops", "nearest_id", "nearest_id IS NOT NULL AS active"
+    offer, reached = F.col("offer"), F.isnotnull("hops")
+    improves = offer.isNotNull() & (~reached | (offer < F.struct("hops", "nearest_id")))
+    nearest = Wave(
+        arrivals={"offer": F.min(F.struct((F.col("hops") + F.col("length")).alias("hops"), "nearest_id"))},
+        update={
+            "hops": F.least("hops", "offer.hops"),
+            "nearest_id": F.when(improves, offer["nearest_id"]).otherwise(F.col("nearest_id")),
+            "active": improves,
+        },
+        settled=reached,
     )
-    return spread(graph, start, _NEAREST).drop("active")
-
-
-_PEEL = Wave(
-    gather={"peeled": "count(1)", "deepest": "max(layer + length)"},
-    update={
-        "waiting": "waiting - coalesce(peeled, 0)",
-        "layer": "greatest(layer, deepest)",
-        "active": "waiting BETWEEN 1 AND coalesce(peeled, 0)",
-    },
-)
+    is_start = F.isnotnull("nearest_id")
+    start = graph.vertices.join(starts.selectExpr("id", "id AS nearest_id").distinct(), "id", "left").select(
+        "id", F.when(is_start, 0).alias("hops"), "nearest_id", is_start.alias("active")
+    )
+    return spread(graph, start, nearest).select("id", "hops", "nearest_id")
 
 
 def peel_dead_ends(graph: Graph) -> DataFrame:
     """``(id, layer)`` for the vertices that reach no cycle; ``layer`` is their longest path to a dead end."""
+    waiting, peeled = F.col("waiting"), F.zeroifnull("peeled")
+    peeling = Wave(
+        arrivals={"peeled": F.count("*"), "deepest": F.max(F.col("layer") + F.col("length"))},
+        update={
+            "waiting": waiting - peeled,
+            "layer": F.greatest("layer", "deepest"),
+            "active": waiting.between(1, peeled),
+        },
+        settled=waiting <= 0,
+    )
     start = graph.vertices.selectExpr("id", "out_degree AS waiting", "0 AS layer", "out_degree = 0 AS active")
-    return spread(graph.reversed(), start, _PEEL).where("waiting <= 0").select("id", "layer")
+    return spread(graph.reversed(), start, peeling).where(waiting <= 0).select("id", "layer")

@@ -5,36 +5,38 @@ from collections.abc import Sequence
 from dataclasses import replace
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ranktide.functions.columns import step_literal, sum_or_zero
 from ranktide.functions.damping import DAMPING, even_share
-from ranktide.functions.sql import changing, double, named
 from ranktide.operators.graph import Graph
 from ranktide.operators.ranking import SURFERS_PER_PASS, Surfer, plain_surfer, run_surfers
-from ranktide.plans.loop import Fanout
-from ranktide.plans.scratch import keep
+from ranktide.plans.loop import Fanout, gather
+from ranktide.plans.scratch import Kept, keep
+from ranktide.sources.tables import literal_table
 
 
-def sweep_damping(graph: Graph, percents: Sequence[int], iterations: int) -> DataFrame:
-    """``(damping_percent, id, rank)`` for several damping factors, which share each pass over the links."""
-    surfers = [plain_surfer(graph, percent / 100, f"rank_{percent}") for percent in percents]
-    rows = ", ".join(f"{percent}, rank_{percent}" for percent in percents)
-    return (
-        run_surfers(graph, surfers, iterations)
-        .selectExpr("id", f"stack({len(percents)}, {rows}) AS (damping_percent, rank)")
-        .select("damping_percent", "id", "rank")
-    )
+def _row_per_surfer(scores: DataFrame, surfers: dict[object, Surfer], label: str, score: str) -> DataFrame:
+    """``(label, id, score)`` from one score column per surfer, where a surfer's label is its key."""
+    cells = [cell for key, surfer in surfers.items() for cell in (F.lit(key), surfer.name)]
+    return scores.select("id", F.stack(F.lit(len(surfers)), *cells).alias(label, score)).select(label, "id", score)
 
 
-def _surfer_towards(graph: Graph, name: str, chosen: str, count: int, damping: float) -> Surfer:
-    """The surfer who jumps only to the ``count`` vertices for which the SQL ``chosen`` is true."""
-    return Surfer(f"if({chosen}, {even_share(count)}, 0D)", name, damping=damping, weight=graph.weight)
+def _jump_to(chosen: Column, count: int) -> Column:
+    """Equal jump shares for the ``count`` vertices that are ``chosen``, and none for the others."""
+    return F.when(chosen, even_share(count)).otherwise(0.0)
+
+
+def sweep_damping(graph: Graph, percents: Sequence[int], iterations: int) -> DataFrame:
+    """``(damping_percent, id, rank)`` for several damping factors, which share each pass over the links."""
+    surfers = {percent: plain_surfer(graph, percent / 100, f"rank_{percent}") for percent in percents}
+    return _row_per_surfer(run_surfers(graph, list(surfers.values()), iterations), surfers, "damping_percent", "rank")
 
 
 def rank_by_topic(graph: Graph, topic_pages: DataFrame, iterations: int, damping: float = DAMPING) -> DataFrame:
     """``(topic, id, score)`` with all jumps going to the topic's listed pages (Haveliwala, 2002)."""
-    listed = keep(topic_pages.select("id", "topic").distinct().join(graph.vertices, "id", "left_semi"))
+    listed = keep(topic_pages.select("id", "topic").distinct().join(graph.vertices.select("id"), "id"))
     sizes = listed.frame.groupBy("topic").count().toLocalIterator()
     passes = [
         _rank_topics(graph, listed.frame, dict(some), iterations, damping)
@@ -42,44 +44,38 @@ def rank_by_topic(graph: Graph, topic_pages: DataFrame, iterations: int, damping
     ]
     listed.release()
     if not passes:
-        return graph.spark.createDataFrame([], "topic string, id bigint, score double")
+        return literal_table(graph.spark, "topic string, id bigint, score double")
     return reduce(DataFrame.union, passes)
 
 
 def _rank_topics(graph: Graph, listed: DataFrame, sizes: dict[str, int], iterations: int, damping: float) -> DataFrame:
-    # Bit i of ``topics`` says that the vertex is listed under the i-th topic of this pass.
-    names = F.lit(list(sizes))
-    memberships = (
-        listed.select("id", F.array_position(names, F.col("topic")).alias("number"))
-        .where("number > 0")
-        .groupBy("id")
-        .agg(*named(topics="bit_or(shiftleft(1, int(number) - 1))"))
-    )
-    surfers = [
-        _surfer_towards(graph, f"score_{index}", f"getbit(topics, {index}) = 1", size, damping)
-        for index, size in enumerate(sizes.values())
-    ]
-    return (
-        run_surfers(graph, surfers, iterations, graph.vertices.join(memberships, "id", "left"))
-        .selectExpr("id", f"posexplode(array({', '.join(surfer.name for surfer in surfers)})) AS (index, score)")
-        .select(F.get(names, "index").alias("topic"), "id", "score")
-    )
+    # A vertex has one bit for each topic of this pass that lists it.
+    bits = {topic: 1 << number for number, topic in enumerate(sizes)}
+    bit_of = F.map_from_arrays(F.lit(list(bits)), F.lit(list(bits.values())))
+    memberships = listed.groupBy("id").agg(F.bit_or(F.try_element_at(bit_of, F.col("topic"))).alias("topics"))
+    surfers = {}
+    for topic, bit in bits.items():
+        jump = _jump_to(F.col("topics").bitwiseAND(bit) > 0, sizes[topic])
+        surfers[topic] = Surfer(jump, f"score_{bit}", damping=damping, weight=graph.weight)
+    vertices = graph.vertices.drop("in_degree").join(memberships, "id", "left")
+    return _row_per_surfer(run_surfers(graph, list(surfers.values()), iterations, vertices), surfers, "topic", "score")
 
 
 def rank_with_trust(graph: Graph, verdicts: DataFrame, iterations: int, damping: float = DAMPING) -> DataFrame:
     """Plain rank beside the trust that spreads from pages judged clean (Gyöngyi et al., 2004)."""
-    judged = keep(graph.vertices.join(verdicts, "id", "left"), clean="count_if(NOT is_spam)")
-    trusting = _surfer_towards(graph, "trust", "NOT is_spam", judged.totals["clean"], damping)
+    is_clean = ~F.col("is_spam")
+    judged = keep(graph.vertices.drop("in_degree").join(verdicts, "id", "left"), clean=F.count_if(is_clean))
+    trusting = Surfer(_jump_to(is_clean, judged.totals["clean"]), "trust", damping=damping, weight=graph.weight)
     scores = run_surfers(graph, [plain_surfer(graph, damping), trusting], iterations, judged.frame)
     judged.release()
-    return scores.selectExpr("id", "rank", "trust", "try_divide(trust, rank) AS trust_ratio")
+    return scores.select("id", "rank", "trust", F.try_divide("trust", "rank").alias("trust_ratio"))
 
 
 def spread_distrust(graph: Graph, verdicts: DataFrame, iterations: int, damping: float = DAMPING) -> DataFrame:
     """The distrust that flows against the links from known spam to the pages that promote it."""
-    backwards = graph.reversed()
-    judged = keep(backwards.vertices.join(verdicts, "id", "left"), spam="count_if(is_spam)")
-    distrusting = _surfer_towards(backwards, "distrust", "is_spam", judged.totals["spam"], damping)
+    backwards, is_spam = graph.reversed(), F.col("is_spam")
+    judged = keep(backwards.vertices.drop("in_degree").join(verdicts, "id", "left"), spam=F.count_if(is_spam))
+    distrusting = Surfer(_jump_to(is_spam, judged.totals["spam"]), "distrust", damping=damping, weight=graph.weight)
     scores = run_surfers(backwards, [distrusting], iterations, judged.frame)
     judged.release()
     return scores.select("id", "distrust", "is_spam")
@@ -91,52 +87,49 @@ def rank_without(graph: Graph, removed: DataFrame, iterations: int, damping: flo
     Both graphs are ranked in one loop. In the second a removed vertex gets neither jumps nor links, so
     it never holds any rank to pass on.
     """
-    gone = removed.selectExpr("id", "true AS gone").distinct()
-    links = keep(
-        graph.at_target(graph.links, gone, "left").selectExpr("* EXCEPT (gone)", f"if(gone, 0L, {graph.weight}) AS kept")
-    )
-    kept_degrees = links.frame.groupBy(*named(id="src")).agg(*named(kept="sum(kept)"))
+    gone = removed.select("id").distinct().withColumn("gone", F.lit(True))
+    stays = F.isnull("gone")
+    kept_weight = F.when(stays, F.col(graph.weight) if graph.weight else 1).otherwise(0)
+    links = keep(graph.at_target(graph.links, gone, "left").withColumn("kept", kept_weight).drop("gone"))
+    kept_degrees = links.frame.groupBy(F.col("src").alias("id")).agg(F.sum("kept").alias("kept"))
     vertices = keep(
         graph.vertices.join(kept_degrees, "id", "left")
         .join(gone, "id", "left")
-        .selectExpr("id", "out_degree", "coalesce(kept, 0L) AS kept_degree", "gone IS NULL AS stays"),
-        staying="count_if(stays)",
+        .select("id", "out_degree", F.zeroifnull("kept").alias("kept_degree"), "gone"),
+        staying=F.count_if(stays),
     )
-    cleaned = _surfer_towards(graph, "cleaned", "stays", vertices.totals["staying"], damping)
-    surfers = [plain_surfer(graph, damping), replace(cleaned, weight="kept", out_weight="kept_degree")]
+    jump = _jump_to(stays, vertices.totals["staying"])
+    cleaned = Surfer(jump, "cleaned", damping=damping, weight="kept", out_weight="kept_degree")
+    surfers = [plain_surfer(graph, damping), cleaned]
     scores = run_surfers(replace(graph, links=links.frame), surfers, iterations, vertices.frame)
     links.release()
     vertices.release()
-    return scores.selectExpr("id", "rank AS rank_before", "if(stays, cleaned, NULL) AS rank_after")
+    return scores.select("id", F.col("rank").alias("rank_before"), F.when(stays, F.col("cleaned")).alias("rank_after"))
 
 
 def score_hubs(graph: Graph, iterations: int) -> DataFrame:
-    """``(id, hub, authority)`` by mutual reinforcement (Kleinberg, 1999); each score sums to 1."""
+    """``(id, hub, authority)`` of a simple graph by mutual reinforcement (Kleinberg, 1999); each sums to 1."""
     if iterations < 1:
         raise ValueError(f"iterations must be at least 1, not {iterations}")
+    summed, total = F.sum("score").alias("score"), sum_or_zero("score")
 
-    def passed_on(fanout: Fanout, scores: DataFrame) -> DataFrame:
-        sent = fanout.join(scores.withColumnRenamed("id", "src"))
-        return sent.groupBy(*named(id="dst")).agg(*named(score=f"sum(score * {graph.weight})"))
-
-    def scaled(scores: DataFrame, total: float, name: str) -> DataFrame:
-        return scores.selectExpr("id", f"score / {changing(double(total))} AS {name}")
+    def scaled(scores: Kept, name: str = "score") -> DataFrame:
+        return scores.frame.select("id", (F.col("score") / step_literal(scores.totals["total"])).alias(name))
 
-    total = "coalesce(sum(score), 1D)"
     with graph.loop() as loop:
         forward = Fanout(loop, graph.links, graph.hot_sources)
         backward = Fanout(loop, graph.reversed().links, graph.hot_targets)
-        hubs = loop.cut(loop.partition(graph.vertices.selectExpr("id", "1D AS score"), "id"), total=total)
+        hubs = loop.cut(loop.partition(graph.vertices.select("id", F.lit(1.0).alias("score")), "id"), total=total)
         for remaining in reversed(range(iterations)):
             # Scaling the authorities would only scale the hubs, so it waits until they are the result.
-            received = passed_on(forward, scaled(hubs.frame, hubs.totals["total"], "score"))
+            received = gather(forward.send(scaled(hubs)), summed)
             if not remaining:
                 authorities = loop.cut(received, total=total)
                 received = authorities.frame
-            hubs = loop.cut(passed_on(backward, received), replaces=hubs, total=total)
+            hubs = loop.cut(gather(backward.send(received), summed), replaces=hubs, total=total)
     return (
         graph.vertices.select("id")
-        .join(loop.result(scaled(hubs.frame, hubs.totals["total"], "hub")), "id", "left")
-        .join(loop.result(scaled(authorities.frame, authorities.totals["total"], "authority")), "id", "left")
+        .join(loop.result(scaled(hubs, "hub")), "id", "left")
+        .join(loop.result(scaled(authorities, "authority")), "id", "left")
         .fillna(0.0, ["hub", "authority"])
     )

@@ -1,7 +1,7 @@
-"""Folder listings through Hadoop, so that paths may be local, HDFS or object-store URIs."""
+"""File operations through Hadoop, so that paths may be local, HDFS or object-store URIs."""
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -14,3 +14,8 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The existing paths that match a glob pattern, in sorted order."""
     filesystem, location = locate(spark, pattern)
     return sorted(status.getPath().toString() for status in filesystem.globStatus(location) or ())
+
+
+def checkpoint_path(checkpointed: DataFrame) -> str:
+    """The folder that ``DataFrame.checkpoint`` has just written for the frame that it returned."""
+    return checkpointed._jdf.logicalPlan().rdd().getCheckpointFile().get()

@@ -8,22 +8,24 @@ import math
 from collections.abc import Sequence
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ranktide.plans.scratch import Kept, checkpoint
 from ranktide.plans.skew import HotKeys
 
-MIN_PARTITION_ROWS = 50_000
-MAX_PARTITION_ROWS = 8_000_000
+PARTITION_ROWS_SETTING = "spark.ranktide.partitionRows"
+DEFAULT_PARTITION_ROWS = 16_000_000
+_MIN_PARTITION_ROWS = 50_000
 
-# A checkpoint forgets its partitioning under adaptive execution, so loops run without it, and they
-# broadcast only where they say so. The other settings shorten the planning of each step and
-# let steps share their generated code.
 _LOOP_SETTINGS = {
+    # A checkpoint forgets its partitioning under adaptive execution, and its size estimate means little.
     "spark.sql.adaptive.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.optimizer.runtime.bloomFilter.enabled": "false",
+    # A task meets far more targets than fit into the small first level of the aggregation map.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+    # Every step is planned anew, so planning is kept short and steps share their generated code.
     "spark.sql.constraintPropagation.enabled": "false",
     "spark.sql.lightweightPlanChangeValidation": "false",
     "spark.sql.ui.explainMode": "simple",
@@ -33,9 +35,11 @@ _LOOP_SETTINGS = {
 
 
 def partitions_for(spark: SparkSession, rows: int) -> int:
-    """One partition per core, but fewer for little data and more when they would outgrow memory."""
-    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(rows / MIN_PARTITION_ROWS))
-    return max(2, worthwhile, math.ceil(rows / MAX_PARTITION_ROWS))
+    """One partition per core, but fewer for little data, and several per core when they would outgrow memory."""
+    cores = spark.sparkContext.defaultParallelism
+    most_rows = int(spark.conf.get(PARTITION_ROWS_SETTING, str(DEFAULT_PARTITION_ROWS)))
+    per_core = math.ceil(rows / (cores * most_rows))
+    return max(2, min(cores * per_core, math.ceil(rows / _MIN_PARTITION_ROWS)))
 
 
 def _moved(frame: DataFrame, session: SparkSession) -> DataFrame:
@@ -67,6 +71,10 @@ class Loop:
         return self
 
     def __exit__(self, *_: object) -> None:
+        self.close()
+
+    def close(self) -> None:
+        """Free the caches."""
         for frame in self._pinned:
             frame.unpersist()
 
@@ -80,10 +88,12 @@ class Loop:
         self._pinned.append((placed.sortWithinPartitions(*keys) if keys else placed).persist())
         return self._pinned[-1]
 
-    def cut(self, frame: DataFrame, *, replaces: Kept | None = None, drop: Sequence[str] = (), **totals: str) -> Kept:
+    def cut(
+        self, frame: DataFrame, *, replaces: Kept | None = None, drop: Sequence[str] = (), **totals: Column
+    ) -> Kept:
         """Checkpoint a step's state to shared storage, then delete the state that it ``replaces``.
 
-        ``totals`` are SQL aggregates over ``frame``; the columns in ``drop`` serve only them.
+        ``totals`` are aggregates over ``frame``; the columns in ``drop`` serve only them.
         """
         kept = checkpoint(frame, drop, **totals)
         if replaces is not None:
@@ -91,10 +101,15 @@ class Loop:
         return kept
 
     def result(self, frame: DataFrame) -> DataFrame:
-        """Hand a frame that reads only checkpoints back to the caller's session."""
+        """Hand a frame that reads only stored rows back to the caller's session."""
         return _moved(frame, self._caller)
 
 
+def gather(sent: DataFrame, *aggregates: Column) -> DataFrame:
+    """One row per target of the ``sent`` rows: its ``id``, and aggregates of what it was sent."""
+    return sent.groupBy(F.col("dst").alias("id")).agg(*aggregates)
+
+
 def attach(state: DataFrame, received: DataFrame) -> DataFrame:
     """Add to each vertex what it ``received``, or nulls. Both sides are already partitioned by id."""
     return state.join(received.hint("shuffle_hash"), "id", "left")
@@ -113,10 +128,11 @@ class Fanout:
         self._ordinary_links = loop.pin(ordinary_links, "src")
         self._hot_links = loop.pin(hot_links) if hot_sources else None
 
-    def join(self, values: DataFrame) -> DataFrame:
-        """The link rows, each with the one row of ``values`` that has its ``src``."""
-        joined = self._ordinary_links.join(values.hint("shuffle_hash"), "src")
+    def send(self, vertices: DataFrame) -> DataFrame:
+        """The link rows whose ``src`` is an ``id`` of ``vertices``, each with that vertex's columns."""
+        sources = vertices.withColumnRenamed("id", "src")
+        sent = self._ordinary_links.join(sources.hint("shuffle_hash"), "src")
         if self._hot_links is None:
-            return joined
-        _, hot_values = self._hot_sources.split(values, ["src"])
-        return joined.unionByName(self._hot_links.join(F.broadcast(hot_values), "src"))
+            return sent
+        _, hot_sources = self._hot_sources.split(sources, ["src"])
+        return sent.unionByName(self._hot_links.join(F.broadcast(hot_sources), "src"))

@@ -3,71 +3,70 @@
 from collections.abc import Sequence
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ranktide.functions.sql import named
 from ranktide.plans.scratch import keep
 from ranktide.plans.skew import HotKeys
 
+Order = Sequence[Column | str]
 
-def _over(by: Sequence[str], order: Sequence[str], frame: str = "") -> str:
-    partition = f"PARTITION BY {', '.join(by)}" if by else ""
-    return f"OVER ({partition} ORDER BY {', '.join(order)} {frame})"
 
+def running_totals(frame: DataFrame, by: Sequence[str], order: Order, **amounts: Column) -> DataFrame:
+    """Add, for each keyword, the sum of its amount over the group's rows up to this one.
 
-def running_totals(frame: DataFrame, by: Sequence[str], order: Sequence[str], **amounts: str) -> DataFrame:
-    """Add, for each keyword, the sum of its SQL amount over the group's rows up to this one.
-
-    Rows are cut into ranges of the ascending ``order`` and summed within each range. A group that
-    continues over a range boundary carries in what came before. There is one such carry per
-    boundary, so their table is no longer than the number of shuffle partitions.
+    Rows are cut into ranges of the ``order`` and summed within each range. A group that continues over
+    a range boundary carries in what came before. There is one such carry per boundary, so their table
+    is no longer than the number of shuffle partitions.
     """
-    ranged = frame.repartitionByRange(*map(F.expr, [*by, *order]))
-    # Range bounds come from a sample, so they are stored rather than drawn twice. A stretch is a group's
-    # rows in one range; as a struct it also matches groups whose key is null.
-    stretch = f"struct({', '.join([*by, '_range'])}) AS _stretch"
-    ranged = keep(ranged.selectExpr("*", "spark_partition_id() AS _range")).frame.selectExpr("*", stretch)
-    earlier = _over(by, ["_range"], "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
+    # Range bounds come from a sample, so they are stored rather than drawn twice.
+    ranged = keep(frame.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())).frame
+    # A stretch is a group's rows in one range. As a struct it also matches groups whose key is null.
+    stretch = F.struct(*by, "_range").alias("_stretch")
+    earlier = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     carries = (
         ranged.groupBy(*by, "_range")
-        .agg(*named(**{f"_{name}": f"sum({amount})" for name, amount in amounts.items()}))
-        .selectExpr(
-            stretch, f"count(1) {earlier} AS _before", *(f"sum(_{name}) {earlier} AS _{name}" for name in amounts)
+        .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+        .select(
+            stretch,
+            F.count("*").over(earlier).alias("_earlier_ranges"),
+            *(F.sum(name).over(earlier).alias(f"_carried_{name}") for name in amounts),
         )
-        .where("_before > 0")
-    )
-    so_far = _over([*by, "_range"], order, "ROWS UNBOUNDED PRECEDING")
-    return ranged.join(F.broadcast(carries), "_stretch", "left").selectExpr(
-        *frame.columns,
-        *(f"coalesce(_{name}, 0) + sum({amount}) {so_far} AS {name}" for name, amount in amounts.items()),
+        .where("_earlier_ranges > 0")
     )
+    so_far = Window.partitionBy(*by, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    totals = [
+        (F.zeroifnull(f"_carried_{name}") + F.sum(amount).over(so_far)).alias(name) for name, amount in amounts.items()
+    ]
+    return ranged.select("*", stretch).join(F.broadcast(carries), "_stretch", "left").select(*frame.columns, *totals)
 
 
-def number_within(frame: DataFrame, by: Sequence[str], order: Sequence[str], hot: HotKeys) -> DataFrame:
+def number_within(frame: DataFrame, by: Sequence[str], order: Order, hot: HotKeys) -> DataFrame:
     """Add ``position``, each row's number within its group from 1. Hot groups span many tasks."""
     ordinary_rows, hot_rows = hot.split(frame, by)
-    numbered = ordinary_rows.selectExpr("*", f"bigint(row_number() {_over(by, order)}) AS position")
+    position = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+    numbered = ordinary_rows.withColumn("position", position.cast("bigint"))
     if not hot:
         return numbered
     # The serial number lets a range boundary fall between rows that tie.
-    serial = keep(hot_rows.selectExpr("*", "monotonically_increasing_id() AS _serial"))
-    spread = running_totals(serial.frame, by, [*order, "_serial"], position="1L")
+    serial = keep(hot_rows.withColumn("_serial", F.monotonically_increasing_id()))
+    spread = running_totals(serial.frame, by, [*order, "_serial"], position=F.lit(1))
     serial.release()
     return numbered.unionByName(spread.drop("_serial"))
 
 
-def top_per_group(frame: DataFrame, by: Sequence[str], order: Sequence[str], count: int) -> DataFrame:
+def top_per_group(frame: DataFrame, by: Sequence[str], order: Order, count: int) -> DataFrame:
     """The first ``count`` rows of each group, with their ``place`` from 1.
 
     Spark applies the limit before the shuffle too, so a hot group sends only ``count`` rows per task.
     """
-    return frame.selectExpr("*", f"row_number() {_over(by, order)} AS place").where(f"place <= {count}")
+    place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+    return frame.withColumn("place", place).where(F.col("place") <= count)
 
 
-def consecutive_batches(frame: DataFrame, position: str, count: int) -> list[DataFrame]:
-    """All rows, cut into ``count`` batches of about equal size along ``position``, a whole number that is never null."""
-    shares = ", ".join(f"{number / count}D" for number in range(count + 1))
-    quantiles = frame.selectExpr(f"percentile_approx({position}, array({shares}), 100)").first()[0]
-    passed = ["true", *(f"{position} > {bound}" for bound in (quantiles or ())[1:-1]), "false"]
-    return [frame.where(f"{start} AND NOT {end}") for start, end in pairwise(passed)]
+def consecutive_batches(frame: DataFrame, position: Column, count: int) -> list[DataFrame]:
+    """All rows, cut into ``count`` batches of about equal size along ``position``, a number that is never null."""
+    shares = [number / count for number in range(count + 1)]
+    quantiles = frame.select(F.percentile_approx(position, shares, 100)).first()[0] or []
+    passed = [F.lit(True), *(position > bound for bound in quantiles[1:-1]), F.lit(False)]
+    return [frame.where(start & ~end) for start, end in pairwise(passed)]

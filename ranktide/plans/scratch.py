@@ -1,4 +1,8 @@
-"""Intermediate results on shared storage, where they outlive any executor."""
+"""Intermediate results on shared storage, where they outlive any executor.
+
+Only what is made here is ever deleted: when it is released, when its ``scratch_scope`` ends, or at the
+latest when the application exits.
+"""
 
 import functools
 import tempfile
@@ -9,10 +13,13 @@ from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+from ranktide.functions.columns import aliased
+from ranktide.plans.filesystem import checkpoint_path, locate
 
-from ranktide.functions.sql import named
-from ranktide.plans.filesystem import locate
+# Holds all scratch folders of this process.
+_OWN_FOLDER = f"ranktide-{uuid.uuid4().hex}"
 
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 
@@ -37,7 +44,7 @@ def shared_folder(spark: SparkSession) -> str:
     return configured or context.getCheckpointDir()
 
 
-def _made_here(path: str) -> str:
+def _add_to_scope(path: str) -> str:
     if (made := _made_in_scope.get()) is not None:
         made.append(path)
     return path
@@ -46,6 +53,7 @@ def _made_here(path: str) -> str:
 def _delete(spark: SparkSession, path: str) -> None:
     filesystem, location = locate(spark, path)
     filesystem.delete(location, True)
+    filesystem.cancelDeleteOnExit(location)
 
 
 @contextmanager
@@ -66,11 +74,15 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, unused path inside the shared folder."""
-    return _made_here(f"{shared_folder(spark).rstrip('/')}/ranktide-{uuid.uuid4().hex}")
+    parent = f"{shared_folder(spark).rstrip('/')}/{_OWN_FOLDER}"
+    filesystem, location = locate(spark, parent)
+    filesystem.mkdirs(location)
+    filesystem.deleteOnExit(location)
+    return _add_to_scope(f"{parent}/{uuid.uuid4().hex}")
 
 
-def with_totals(frame: DataFrame, **totals: str) -> tuple[DataFrame, Callable[[], dict[str, Any]]]:
-    """Attach SQL aggregates that the frame's next action computes on the side.
+def with_totals(frame: DataFrame, **totals: Column) -> tuple[DataFrame, Callable[[], dict[str, Any]]]:
+    """Attach aggregates that the frame's next action computes on the side.
 
     Call the returned function after that action. Write the frame without another shuffle: only in a
     job's last stage does Spark count a retried task exactly once.
@@ -78,7 +90,7 @@ def with_totals(frame: DataFrame, **totals: str) -> tuple[DataFrame, Callable[[]
     if not totals:
         return frame, dict
     observation = Observation()
-    return frame.observe(observation, *named(**totals)), lambda: observation.get
+    return frame.observe(observation, *aliased(totals)), lambda: observation.get
 
 
 @dataclass(frozen=True)
@@ -94,7 +106,7 @@ class Kept:
         _delete(self.frame.sparkSession, self._path)
 
 
-def keep(frame: DataFrame, **totals: str) -> Kept:
+def keep(frame: DataFrame, **totals: Column) -> Kept:
     """Compute ``frame`` once into a scratch table, which cuts its lineage and gives it a true size."""
     spark = frame.sparkSession
     path = scratch_folder(spark)
@@ -103,12 +115,16 @@ def keep(frame: DataFrame, **totals: str) -> Kept:
     return Kept(spark.read.schema(frame.schema).parquet(path), read_totals(), path)
 
 
-def checkpoint(frame: DataFrame, drop: Sequence[str] = (), **totals: str) -> Kept:
+def checkpoint(frame: DataFrame, drop: Sequence[str] = (), **totals: Column) -> Kept:
     """Like ``keep``, but as a reliable checkpoint, which can remember its partitioning.
 
     The columns in ``drop`` serve only the totals.
     """
-    shared_folder(frame.sparkSession)
+    spark = frame.sparkSession
+    shared_folder(spark)
     observed, read_totals = with_totals(frame, **totals)
     saved = (observed.drop(*drop) if drop else observed).checkpoint()
-    return Kept(saved, read_totals(), _made_here(saved._jdf.logicalPlan().rdd().getCheckpointFile().get()))
+    path = _add_to_scope(checkpoint_path(saved))
+    filesystem, location = locate(spark, path)
+    filesystem.deleteOnExit(location)
+    return Kept(saved, read_totals(), path)

@@ -8,9 +8,12 @@ So hot keys are found first, and their rows are joined where they lie.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ranktide.functions.columns import max_or_zero
+from ranktide.plans.scratch import keep
+
 HOT_KEY_ROWS_SETTING = "spark.ranktide.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 
@@ -30,11 +33,15 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.hashes)
 
+    def __or__(self, other: "HotKeys") -> "HotKeys":
+        return HotKeys(tuple(sorted({*self.hashes, *other.hashes})))
+
     def split(self, frame: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
         """The rows with an ordinary key, and those with a hot one."""
-        listed = ", ".join(f"{value}L" for value in self.hashes)
-        is_hot = f"xxhash64({', '.join(keys)}) IN ({listed})" if self else "false"
-        return frame.where(f"NOT ({is_hot})"), frame.where(is_hot)
+        if not self:
+            return frame, frame.limit(0)
+        is_hot = F.xxhash64(*keys).isin(*self.hashes)
+        return frame.where(~is_hot), frame.where(is_hot)
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -42,18 +49,18 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
-def heaviest_keys(counts: DataFrame, keys: Sequence[str], count: str, largest: int | None = None) -> HotKeys:
-    """The hot keys of a table of row counts. Passing the ``largest`` count can save the scan."""
+def heaviest_keys(counts: DataFrame, keys: Sequence[str], count: str, at_most: int | None = None) -> HotKeys:
+    """The hot keys of a table of row counts. Knowing that counts are ``at_most`` so large can save the scan."""
     threshold = hot_key_rows(counts.sparkSession)
-    if largest is not None and largest <= threshold:
+    if at_most is not None and at_most <= threshold:
         return HotKeys()
-    heavy = counts.selectExpr(f"xxhash64({', '.join(keys)}) AS key", f"{count} AS size").where(f"size > {threshold}")
-    return HotKeys(tuple(row.key for row in heavy.orderBy("size", ascending=False).take(MAX_HOT_KEYS)))
+    heaviest = counts.where(F.col(count) > threshold).orderBy(F.desc(count)).limit(MAX_HOT_KEYS)
+    return HotKeys(tuple(row.key for row in heaviest.select(F.xxhash64(*keys).alias("key")).collect()))
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], at_most: int | None = None) -> HotKeys:
     """The hot keys of ``rows``, from one pre-aggregated count."""
-    return heaviest_keys(rows.groupBy(*keys).count(), keys, "count")
+    return heaviest_keys(rows.groupBy(*keys).count(), keys, "count", at_most)
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], hot: HotKeys, how: str = "inner") -> DataFrame:
@@ -69,6 +76,25 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], hot: HotKeys, h
     return ordinary_rows.join(table, list(on), how).unionByName(hot_rows.join(F.broadcast(hot_table), list(on), how))
 
 
+class GroupTotals:
+    """Stored aggregates per group that can be joined back to the rows, as a window would, however large a group is."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], size: str, *aggregates: Column) -> None:
+        """Aggregate ``rows`` by ``keys``. The column named ``size`` gets each group's number of rows."""
+        self._keys = keys
+        self._stored = keep(rows.groupBy(*keys).agg(F.count("*").alias(size), *aggregates), largest=max_or_zero(size))
+        self.frame = self._stored.frame
+        self.hot = heaviest_keys(self.frame, keys, size, self._stored.totals["largest"])
+
+    def attach(self, rows: DataFrame) -> DataFrame:
+        """The rows, each with the totals of its group."""
+        return lookup(rows, self.frame, self._keys, self.hot)
+
+    def release(self) -> None:
+        """Delete the stored totals."""
+        self._stored.release()
+
+
 def blocked_join(left: DataFrame, right: DataFrame, on: str, size: str, partitions: int) -> DataFrame:
     """A many-to-many inner join that spreads each large key over many tasks.
 
@@ -76,8 +102,8 @@ def blocked_join(left: DataFrame, right: DataFrame, on: str, size: str, partitio
     blocks of about ``BLOCK_ROWS``, and each block meets its own copy of the right rows. The number of
     partitions is fixed because the work follows the output, which adaptive execution cannot see.
     """
-    blocks = f"ceil({size} / {BLOCK_ROWS})"
+    blocks = F.ceil(F.col(size) / BLOCK_ROWS)
     keys = [on, "_block"]
-    split = left.selectExpr("*", f"pmod(xxhash64(*), {blocks}) AS _block").repartition(partitions, *keys)
-    copied = right.selectExpr(f"* EXCEPT ({size})", f"explode(sequence(0L, {blocks} - 1)) AS _block")
+    split = left.withColumn("_block", F.pmod(F.xxhash64(*left.columns), blocks)).repartition(partitions, *keys)
+    copied = right.withColumn("_block", F.explode(F.sequence(F.lit(0), blocks - 1))).drop(size)
     return split.join(copied.repartition(partitions, *keys).hint("merge"), keys).drop("_block")

@@ -12,7 +12,8 @@ from ranktide.sources.tables import read_table
 
 def vertex_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's in-links and out-links, with dangling, unlinked and isolated pages marked."""
-    return profile.vertex_degrees(read_table(spark, data_dir, "link_edges"), read_table(spark, data_dir, "page_catalog"))
+    edges, catalog = read_table(spark, data_dir, "link_edges"), read_table(spark, data_dir, "page_catalog")
+    return profile.vertex_degrees(edges, catalog)
 
 
 VERTEX_DEGREES_SQL = statement(
@@ -99,7 +100,8 @@ CRAWL_LINK_DIFF_SQL = statement(
 
 def snapshot_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which iterations of the stopped run a restart can trust, going by its commit log."""
-    return audit_snapshots(read_table(spark, data_dir, "state_snapshots"), read_table(spark, data_dir, "snapshot_shards"))
+    state, shards = read_table(spark, data_dir, "state_snapshots"), read_table(spark, data_dir, "snapshot_shards")
+    return audit_snapshots(state, shards)
 
 
 SNAPSHOT_AUDIT_SQL = statement(

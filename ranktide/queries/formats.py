@@ -27,7 +27,9 @@ def chain_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_links_as_text(chains.chain_records(spark, chain_count(spark, data_dir), 1.0))
 
 
-CHAIN_RECORDS_SQL = statement(CHAINS, "SELECT id, 1e0 AS rank, if(id % k = 0, 0, id + 1)::VARCHAR AS links FROM vertices")
+CHAIN_RECORDS_SQL = statement(
+    CHAINS, "SELECT id, 1e0 AS rank, if(id % k = 0, 0, id + 1)::VARCHAR AS links FROM vertices"
+)
 
 
 def validate_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,7 +134,8 @@ def undeclared_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 UNDECLARED_TARGETS_SQL = statement(
     RECORD_GRAPH,
-    """SELECT dst AS id, count(*) AS in_links, count(DISTINCT src) AS distinct_sources, sum(rank / len(targets)) AS inflow
+    """SELECT dst AS id, count(*) AS in_links, count(DISTINCT src) AS distinct_sources,
+              sum(rank / len(targets)) AS inflow
        FROM links JOIN records ON src = records.id WHERE dst NOT IN (SELECT id FROM records) GROUP BY dst""",
 )
 

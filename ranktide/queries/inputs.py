@@ -3,10 +3,12 @@
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ranktide.functions.lines import links_text
 from ranktide.operators.graph import Graph
 from ranktide.operators.sites import page_sites
+from ranktide.plans.scratch import keep
 from ranktide.sources.adjacency import validate_adjacency
 from ranktide.sources.tables import read_table
 from ranktide.sources.text import unpack_lines
@@ -37,8 +39,8 @@ def chain_count(spark: SparkSession, data_dir: str) -> int:
 
 
 def crawl_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The usable records of ``adjacency_lines``."""
-    return validate_adjacency(read_table(spark, data_dir, "adjacency_lines")).records
+    """The usable records of ``adjacency_lines``, parsed once into a scratch table."""
+    return keep(validate_adjacency(read_table(spark, data_dir, "adjacency_lines")).records).frame
 
 
 def crawl_files(spark: SparkSession, data_dir: str) -> str:
@@ -48,4 +50,4 @@ def crawl_files(spark: SparkSession, data_dir: str) -> str:
 
 def with_links_as_text(records: DataFrame) -> DataFrame:
     """The same rows with ``links`` as it stands in a line of adjacency text."""
-    return records.selectExpr(*(f"{links_text(name)} AS links" if name == "links" else name for name in records.columns))
+    return records.withColumn("links", links_text(F.col("links")))

@@ -1,8 +1,10 @@
 """The rank jobs, run on the tables of a data folder. Each returns what it reads back from its own output."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ranktide.jobs import conversions, edge_ranking, file_ranking
+from ranktide.jobs.saved_run import report_table
 from ranktide.operators.graph import Graph
 from ranktide.operators.link_lists import join_slices
 from ranktide.operators.ranking import rank
@@ -61,11 +63,7 @@ def chain_file_rank_job(spark: SparkSession, data_dir: str) -> DataFrame:
     run = file_ranking.rank_adjacency_files(
         spark, FULL_RUN, _chain_files(spark, data_dir), scratch_folder(spark), scratch_folder(spark)
     )
-    return spark.createDataFrame(
-        [report for report in run.iterations if report.vertices],
-        "iteration int, vertices bigint, contributions bigint, dangling_mass double, "
-        "min_rank double, max_rank double, total_rank double",
-    )
+    return report_table(spark, run.iterations).where("vertices > 0").drop("l1_change")
 
 
 CHAIN_FILE_RANK_JOB_SQL = statement(
@@ -87,7 +85,8 @@ def edge_rank_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 EDGE_RANK_JOB_SQL = statement(
     """vertices AS (
-        SELECT * FROM (SELECT unnest([src, dst]) AS id FROM link_edges UNION SELECT id FROM page_catalog) WHERE id <> 0)""",
+        SELECT * FROM (SELECT unnest([src, dst]) AS id FROM link_edges UNION SELECT id FROM page_catalog)
+        WHERE id <> 0)""",
     "links AS (SELECT src, dst FROM link_edges WHERE src <> 0 AND dst <> 0)",
     power_iteration(FULL_RUN, EVEN_START),
     "SELECT id, rank FROM ranked",
@@ -160,13 +159,9 @@ FINALIZE_RANKS_SQL = statement(
 )
 
 
-def _history(snapshots: Snapshots) -> DataFrame:
-    return snapshots.read().where("part = 0").select("iteration", "id", "inflow", "dangling_mass", "rank")
-
-
 def snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the first iterations over the edge table, and read them back as each page's history."""
-    return _history(file_ranking.record_history(link_graph(spark, data_dir), SHORT_RUN, scratch_folder(spark)))
+    return file_ranking.record_history(link_graph(spark, data_dir), SHORT_RUN, scratch_folder(spark)).history()
 
 
 SNAPSHOT_HISTORY_SQL = statement(
@@ -178,11 +173,13 @@ def iteration_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's history in a file-to-file run over the crawl, found from the intermediate folder alone."""
     state = scratch_folder(spark)
     file_ranking.rank_adjacency_files(spark, SHORT_RUN, crawl_files(spark, data_dir), state, scratch_folder(spark))
-    return _history(Snapshots.of_latest_run(spark, state))
+    return Snapshots.of_latest_run(spark, state).history()
 
 
 ITERATION_SNAPSHOTS_SQL = statement(
-    RECORD_GRAPH, power_iteration(SHORT_RUN, GIVEN_START), "SELECT iteration, id, inflow, dangling_mass, rank FROM steps"
+    RECORD_GRAPH,
+    power_iteration(SHORT_RUN, GIVEN_START),
+    "SELECT iteration, id, inflow, dangling_mass, rank FROM steps",
 )
 
 _COMMITTED_STATE = """finished AS (
@@ -213,7 +210,7 @@ def stopped_run_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take over the stopped run after its last complete iteration, and finish it."""
     output = scratch_folder(spark)
     run = file_ranking.resume_sharded_run(spark, FULL_RUN, data_dir, scratch_folder(spark), output)
-    return read_written_adjacency(spark, output).selectExpr("id", "rank", f"{run.reused - 1} AS resumed_from")
+    return read_written_adjacency(spark, output).select("id", "rank", F.lit(run.reused - 1).alias("resumed_from"))
 
 
 STOPPED_RUN_RESUME_SQL = statement(

@@ -51,7 +51,8 @@ SITE_RANK_FLOW_SQL = statement(
     GRAPH,
     SITES,
     power_iteration(FULL_RUN, EVEN_START),
-    "placed AS MATERIALIZED (SELECT id, coalesce(site, '') AS site, rank, degree FROM ranked LEFT JOIN sites USING (id))",
+    """placed AS MATERIALIZED (
+        SELECT id, coalesce(site, '') AS site, rank, degree FROM ranked LEFT JOIN sites USING (id))""",
     """flows AS MATERIALIZED (
         SELECT a.site AS sender, b.site AS receiver, a.rank / a.degree AS flow
         FROM links JOIN placed a ON a.id = src JOIN placed b ON b.id = dst)""",
@@ -59,7 +60,8 @@ SITE_RANK_FLOW_SQL = statement(
               (SELECT coalesce(sum(flow), 0) FROM flows WHERE sender = site AND sender = receiver) AS internal_flow,
               (SELECT coalesce(sum(flow), 0) FROM flows WHERE sender = site AND sender <> receiver) AS outbound_flow,
               (SELECT coalesce(sum(flow), 0) FROM flows WHERE receiver = site AND sender <> receiver) AS inbound_flow
-       FROM (SELECT site, count(*) AS vertices, sum(rank) AS total_rank, sum(if(degree IS NULL, rank, 0)) AS dangling_rank
+       FROM (SELECT site, count(*) AS vertices, sum(rank) AS total_rank,
+                    sum(if(degree IS NULL, rank, 0)) AS dangling_rank
              FROM placed GROUP BY site)""",
 )
 
@@ -77,7 +79,8 @@ SITE_GRAPH_RANK_SQL = statement(
         SELECT a.site AS src, b.site AS dst FROM link_edges e JOIN sites a ON a.id = e.src JOIN sites b ON b.id = e.dst
         WHERE a.site <> b.site)""",
     power_iteration(FULL_RUN, EVEN_START),
-    """SELECT id AS site, (SELECT count(*) FROM links WHERE dst = id) AS in_weight, coalesce(degree, 0) AS out_weight, rank
+    """SELECT id AS site, (SELECT count(*) FROM links WHERE dst = id) AS in_weight,
+              coalesce(degree, 0) AS out_weight, rank
        FROM ranked""",
 )
 
@@ -134,7 +137,8 @@ RUN_AGREEMENT_SQL = statement(
         FROM members m LEFT JOIN placed a ON a.run_date = earlier_run AND a.id = m.id
                        LEFT JOIN placed b ON b.run_date = later_run AND b.id = m.id)""",
     """positions AS (
-        SELECT *, rank() OVER by_x + count(*) OVER by_x AS x_position, rank() OVER by_y + count(*) OVER by_y AS y_position
+        SELECT *, rank() OVER by_x + count(*) OVER by_x AS x_position,
+                  rank() OVER by_y + count(*) OVER by_y AS y_position
         FROM sides WINDOW by_x AS (PARTITION BY earlier_run, later_run, common ORDER BY x),
                           by_y AS (PARTITION BY earlier_run, later_run, common ORDER BY y))""",
     """SELECT earlier_run, later_run, count(*) FILTER (common) AS common_ids,

@@ -27,7 +27,8 @@ def power_iteration(iterations: int, start: str, links: str = "SELECT 0 AS lane,
             FROM step{i} s
             LEFT JOIN (SELECT a.lane, dst AS id, sum(rank / degree) AS received
                        FROM arcs a JOIN step{i} s ON a.lane = s.lane AND a.src = s.id GROUP BY ALL) r USING (lane, id)
-            LEFT JOIN (SELECT lane, sum(rank) AS mass FROM step{i} WHERE degree IS NULL GROUP BY ALL) m USING (lane))""")
+            LEFT JOIN (SELECT lane, sum(rank) AS mass
+                       FROM step{i} WHERE degree IS NULL GROUP BY ALL) m USING (lane))""")
     tables.append(f"ranked AS (SELECT * FROM step{iterations})")
     tables.append(f"steps AS ({' UNION ALL '.join(f'SELECT * FROM step{i + 1}' for i in range(iterations))})")
     return ",\n".join(tables)
@@ -104,7 +105,8 @@ VALID_CHANGES = """changes AS MATERIALIZED (
 CHANGED_GRAPH = f"""{GRAPH},
 {VALID_CHANGES},
 decisions AS (
-    SELECT * FROM changes QUALIFY row_number() OVER (PARTITION BY src, dst ORDER BY changed_at DESC, change_id DESC) = 1),
+    SELECT * FROM changes
+    QUALIFY row_number() OVER (PARTITION BY src, dst ORDER BY changed_at DESC, change_id DESC) = 1),
 changed_links AS MATERIALIZED (
     SELECT 0 AS lane, src, dst, NULL::BIGINT AS change_id FROM links ANTI JOIN decisions USING (src, dst)
     UNION ALL SELECT 0, src, dst, change_id FROM decisions WHERE change_kind = 'add'),

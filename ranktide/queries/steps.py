@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ranktide.operators import link_lists, steps
-from ranktide.operators.graph import Graph, degrees, edge_ends, linked_pairs
+from ranktide.operators.graph import Graph, degrees, edge_ends
 from ranktide.queries.inputs import link_graph, with_links_as_text
 from ranktide.queries.sql_parts import GRAPH, power_iteration, statement
 from ranktide.sources.tables import read_stored_ranks, read_table
@@ -19,7 +19,7 @@ _ADVANCED = f"""{_COMPLETED},
 {power_iteration(1, "SELECT 0, id, 0.85e0, 1 / count(*) OVER (), rank FROM completed")}"""
 
 
-def _completed(spark: SparkSession, data_dir: str) -> tuple[Graph, DataFrame]:
+def _completed(spark: SparkSession, data_dir: str) -> tuple[Graph, steps.CompletedRanks]:
     graph = link_graph(spark, data_dir)
     return graph, steps.complete_ranks(graph, read_stored_ranks(spark, data_dir))
 
@@ -32,7 +32,8 @@ def build_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
 BUILD_ADJACENCY_SQL = statement(
     GRAPH,
     f"""SELECT id, part, out_degree, coalesce(string_agg(dst::VARCHAR, ',' ORDER BY dst), '0') AS links
-        FROM (SELECT *, ((row_number() OVER (PARTITION BY id ORDER BY dst) - 1) // {link_lists.SLICE_LINKS})::INT AS part
+        FROM (SELECT *,
+                     ((row_number() OVER (PARTITION BY id ORDER BY dst) - 1) // {link_lists.SLICE_LINKS})::INT AS part
               FROM degrees LEFT JOIN links ON src = id)
         GROUP BY ALL""",
 )
@@ -94,15 +95,16 @@ def attach_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ATTACH_RANKS_SQL = statement(
     _COMPLETED,
-    "SELECT id, out_degree, in_degree, coalesce(rank_value, 0) AS rank, rank_value IS NOT NULL AS stored FROM completed",
+    """SELECT id, out_degree, in_degree, coalesce(rank_value, 0) AS rank, rank_value IS NOT NULL AS stored
+       FROM completed""",
 )
 
 
 def complete_sparse_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored vector made whole for the current graph, with the origin of each rank and a reset sentinel."""
-    _, ranked = _completed(spark, data_dir)
+    _, completed = _completed(spark, data_dir)
     origin = "CASE WHEN stored THEN 'stored' WHEN in_degree = 0 THEN 'no_inlink' ELSE 'new' END AS origin"
-    return steps.add_sentinel(ranked.selectExpr("id", "rank", origin), origin="'sentinel'")
+    return steps.add_sentinel(completed.vertices.selectExpr("id", "rank", origin), origin="sentinel")
 
 
 COMPLETE_SPARSE_RANKS_SQL = statement(
@@ -114,8 +116,8 @@ COMPLETE_SPARSE_RANKS_SQL = statement(
 
 def dangling_mass(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rank that pages without out-links hold in the completed vector."""
-    _, ranked = _completed(spark, data_dir)
-    return steps.dangling_mass(ranked)
+    _, completed = _completed(spark, data_dir)
+    return steps.dangling_mass(completed.vertices)
 
 
 DANGLING_MASS_SQL = statement(
@@ -125,8 +127,8 @@ DANGLING_MASS_SQL = statement(
 
 def edge_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the completed vector flows along one link of each linked pair."""
-    graph, ranked = _completed(spark, data_dir)
-    return steps.edge_contributions(graph, ranked, linked_pairs(graph.links))
+    graph, completed = _completed(spark, data_dir)
+    return steps.pair_contributions(graph, completed.vertices)
 
 
 EDGE_CONTRIBUTIONS_SQL = statement(
@@ -151,7 +153,7 @@ INFLOW_SUM_SQL = statement(
 
 def attach_inflow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's completed rank beside what it receives from that vector, 0 without in-links."""
-    graph, ranked = _completed(spark, data_dir)
+    graph, (ranked, _) = _completed(spark, data_dir)
     return steps.attach_inflow(ranked.select("id", "rank"), steps.inflow_sum(steps.edge_contributions(graph, ranked)))
 
 
@@ -160,9 +162,9 @@ ATTACH_INFLOW_SQL = statement(_ADVANCED, "SELECT id, rank_before AS rank, inflow
 
 def damped_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's rank one iteration after the completed vector."""
-    graph, ranked = _completed(spark, data_dir)
+    graph, (ranked, mass) = _completed(spark, data_dir)
     inflow = steps.attach_inflow(graph.vertices.select("id"), steps.inflow_sum(steps.edge_contributions(graph, ranked)))
-    return steps.damped_update(inflow, graph.vertex_count, steps.dangling_mass(ranked).first().dangling_mass)
+    return steps.damped_update(inflow, graph.vertex_count, mass)
 
 
 DAMPED_UPDATE_SQL = statement(_ADVANCED, "SELECT id, inflow, rank FROM ranked")
@@ -178,10 +180,9 @@ SPARSE_RANK_ROUND_SQL = statement(_ADVANCED, "SELECT id, inflow, rank FROM ranke
 
 def base_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the next sparse vector leaves out: pages without in-links, at the rank that jumps give them."""
-    graph, ranked = _completed(spark, data_dir)
+    graph, completed = _completed(spark, data_dir)
     unlinked = steps.no_inlink_vertices(graph.vertices).selectExpr("id", "0D AS inflow")
-    mass = steps.dangling_mass(ranked).first().dangling_mass
-    return steps.damped_update(unlinked, graph.vertex_count, mass).drop("inflow")
+    return steps.damped_update(unlinked, graph.vertex_count, completed.dangling_mass).drop("inflow")
 
 
 BASE_RANK_SQL = statement(_ADVANCED, "SELECT id, rank FROM ranked WHERE id NOT IN (SELECT dst FROM links)")

@@ -1,6 +1,7 @@
 """The streaming jobs, backfilled from the archived tables in several deliveries with a restart after each."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ranktide.plans.scratch import scratch_folder
 from ranktide.queries.inputs import SHORT_RUN, with_links_as_text
@@ -13,12 +14,12 @@ from ranktide.streaming.live_graph import LiveDegrees, RankRefresh
 
 
 def _after_lines(job: FileStreamJob, data_dir: str) -> DataFrame:
-    job.backfill(read_table(job.spark, data_dir, "adjacency_lines"), arrival="line_id")
+    job.backfill(read_table(job.spark, data_dir, "adjacency_lines"), arrival=F.col("line_id"))
     return job.result()
 
 
 def _after_changes(job: FileStreamJob, data_dir: str) -> DataFrame:
-    job.backfill(read_table(job.spark, data_dir, "link_changes"), arrival="unix_seconds(received_at)")
+    job.backfill(read_table(job.spark, data_dir, "link_changes"), arrival=F.unix_seconds("received_at"))
     return job.result()
 
 
@@ -43,7 +44,8 @@ def stream_vertex_inflow(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_VERTEX_INFLOW_SQL = statement(
     ADJACENCY_LINES,
     """SELECT dst AS id, count(*) AS contributions, sum(share) AS inflow
-       FROM (SELECT unnest(targets) AS dst, rank / len(targets) AS share FROM lines WHERE fault IS NULL) GROUP BY dst""",
+       FROM (SELECT unnest(targets) AS dst, rank / len(targets) AS share FROM lines WHERE fault IS NULL)
+       GROUP BY dst""",
 )
 
 

@@ -1,6 +1,7 @@
 """Batch updates of the graph and its ranks from the feed of link changes."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ranktide.jobs.link_updates import LinkStore, refresh_ranks
 from ranktide.operators.changes import split_changes, weekly_ranks
@@ -15,7 +16,7 @@ def link_changes_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the edge table and merge the feed into it, in two batches in order of arrival."""
     store = LinkStore(spark, scratch_folder(spark))
     store.create(read_table(spark, data_dir, "link_edges"))
-    batches = consecutive_batches(read_table(spark, data_dir, "link_changes"), "unix_seconds(received_at)", 2)
+    batches = consecutive_batches(read_table(spark, data_dir, "link_changes"), F.unix_seconds("received_at"), 2)
     for number, batch in enumerate(batches):
         store.merge(batch, f"batch-{number}")
     return store.links()
@@ -37,7 +38,9 @@ RERANK_AFTER_CHANGES_SQL = statement(
     """known AS (
         SELECT id, 1 / count(*) OVER () AS share, coalesce(rank_value, share) AS rank
         FROM changed_vertices LEFT JOIN stored_ranks USING (id))""",
-    power_iteration(SHORT_RUN, "SELECT 0, id, 0.85e0, share, rank / sum(rank) OVER () FROM known", "FROM changed_links"),
+    power_iteration(
+        SHORT_RUN, "SELECT 0, id, 0.85e0, share, rank / sum(rank) OVER () FROM known", "FROM changed_links"
+    ),
     "SELECT id, step0.rank AS start_rank, ranked.rank FROM step0 JOIN ranked USING (id)",
 )
 

@@ -1,6 +1,7 @@
 """Other ways to rank the edge table: until it settles, under other assumptions, and by hubs."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ranktide.operators import ranking, variants
 from ranktide.queries.inputs import FULL_RUN, link_graph, simple_graph
@@ -35,7 +36,7 @@ CONVERGENCE_TRACE_SQL = statement(
 def rank_to_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank until an iteration changes the ranks by less than 0.00001 in all, and say how many that took."""
     ranks, iterations = ranking.rank_until_settled(link_graph(spark, data_dir), tolerance=1e-5)
-    return ranks.selectExpr("id", "rank", f"{iterations} AS rounds")
+    return ranks.withColumn("rounds", F.lit(iterations))
 
 
 def damping_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +65,8 @@ TOPIC_RANKS_SQL = statement(
     GRAPH,
     "listed AS (SELECT DISTINCT topic, id, true AS chosen FROM topic_pages SEMI JOIN vertices USING (id))",
     _towards(
-        """SELECT topic, id, chosen FROM (SELECT unnest((SELECT list(DISTINCT topic) FROM listed)) AS topic, id FROM vertices)
+        """SELECT topic, id, chosen
+           FROM (SELECT unnest((SELECT list(DISTINCT topic) FROM listed)) AS topic, id FROM vertices)
            LEFT JOIN listed USING (topic, id)"""
     ),
     "SELECT lane AS topic, id, rank AS score FROM ranked",
@@ -91,7 +93,9 @@ def distrust_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DISTRUST_RANKS_SQL = statement(
     GRAPH,
-    _towards("SELECT 0, id, is_spam FROM vertices LEFT JOIN spam_labels USING (id)", "links.dst AS src, links.src AS dst"),
+    _towards(
+        "SELECT 0, id, is_spam FROM vertices LEFT JOIN spam_labels USING (id)", "links.dst AS src, links.src AS dst"
+    ),
     "SELECT id, rank AS distrust, is_spam FROM ranked LEFT JOIN spam_labels USING (id)",
 )
 
@@ -112,7 +116,8 @@ SPAM_REMOVAL_IMPACT_SQL = statement(
         "SELECT lane, id, 0.85e0, 1 / count(*) OVER w, 1 / count(*) OVER w FROM lanes WINDOW w AS (PARTITION BY lane)",
         "SELECT a.lane, src, dst FROM links JOIN lanes a ON a.id = src JOIN lanes b ON b.id = dst AND a.lane = b.lane",
     ),
-    "SELECT id, max(rank) FILTER (lane = 0) AS rank_before, max(rank) FILTER (lane = 1) AS rank_after FROM ranked GROUP BY id",
+    """SELECT id, max(rank) FILTER (lane = 0) AS rank_before, max(rank) FILTER (lane = 1) AS rank_after
+       FROM ranked GROUP BY id""",
 )
 
 

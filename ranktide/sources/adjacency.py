@@ -7,9 +7,17 @@ import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-
-from ranktide.functions.lines import adjacency_fault, adjacency_id, adjacency_line, adjacency_links, adjacency_rank
-from ranktide.functions.sql import named
+from pyspark.sql import functions as F
+
+from ranktide.functions.columns import max_or_zero
+from ranktide.functions.lines import (
+    SENTINEL,
+    adjacency_fault,
+    adjacency_id,
+    adjacency_line,
+    adjacency_links,
+    adjacency_rank,
+)
 from ranktide.plans.scratch import keep
 from ranktide.plans.skew import heaviest_keys, lookup
 from ranktide.sources.text import RankTotals, read_lines, write_rank_lines
@@ -19,12 +27,6 @@ logger = logging.getLogger(__name__)
 
 REJECT_REASONS = ("too_few_fields", "bad_id", "bad_rank", "bad_link", "misplaced_sentinel", "conflicting_id")
 
-RECORD_COLUMNS = (
-    f"{adjacency_id('line_text')} AS id",
-    f"{adjacency_rank('line_text')} AS rank",
-    f"{adjacency_links('line_text')} AS links",
-)
-
 
 class RejectedLinesError(ValueError):
     """A strict read met lines that cannot be used."""
@@ -42,9 +44,20 @@ class CheckedAdjacency(NamedTuple):
         return self.lines.where("reason IS NOT NULL")
 
 
+def parse_records(well_formed: DataFrame, *others: str) -> DataFrame:
+    """``(id, rank, links, *others)`` for lines whose ``line_text`` is known to be well-formed."""
+    text = F.col("line_text")
+    return well_formed.select(
+        adjacency_id(text).alias("id"),
+        adjacency_rank(text).alias("rank"),
+        adjacency_links(text).alias("links"),
+        *others,
+    )
+
+
 def split_malformed(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The well-formed lines, and the others with their ``reason``."""
-    judged = lines.selectExpr("*", f"{adjacency_fault('line_text')} AS reason")
+    judged = lines.withColumn("reason", adjacency_fault(F.col("line_text")))
     return judged.where("reason IS NULL").drop("reason"), judged.where("reason IS NOT NULL")
 
 
@@ -53,36 +66,37 @@ def validate_adjacency(lines: DataFrame) -> CheckedAdjacency:
 
     Identical lines count once. An id with different well-formed lines gets no record, because nothing
     says which of them is right.
+
+    A first pass shuffles only ids, to find those with a malformed line or with several lines. Just their
+    lines are compared, so the text of clean input is never shuffled.
     """
-    fault = adjacency_fault("line_text")
-    keyed = lines.selectExpr("*", f"{adjacency_id('line_text')} AS id")
-    by_id = keep(
-        keyed.selectExpr("id", f"if({fault} IS NULL, line_text, NULL) AS good")
+    fault = adjacency_fault(F.col("line_text"))
+    # A line without a readable id goes under the sentinel's, which no usable line has.
+    keyed = lines.withColumn("id", F.coalesce(adjacency_id(F.col("line_text")), F.lit(SENTINEL)))
+    by_id = keyed.groupBy("id").agg(F.count("*").alias("lines"), F.count(fault).alias("faults"))
+    doubtful_ids = keep(by_id.where("lines > 1 OR faults > 0"), most_lines=max_or_zero("lines"))
+    no_reason = F.lit(None).cast("string").alias("reason")
+    if not doubtful_ids.totals["most_lines"]:
+        return CheckedAdjacency(parse_records(lines), lines.select("*", no_reason))
+
+    hot = heaviest_keys(doubtful_ids.frame, ["id"], "lines", doubtful_ids.totals["most_lines"])
+    clean = lookup(keyed, doubtful_ids.frame, ["id"], hot, "left_anti")
+    doubtful = keep(lookup(keyed, doubtful_ids.frame, ["id"], hot, "left_semi").withColumn("fault", fault)).frame
+    compared = (
+        doubtful.where("fault IS NULL")
         .groupBy("id")
-        .agg(*named(line_text="min(good)", last_text="max(good)", line_count="count(1)", good_count="count(good)"))
-        .selectExpr("id", *RECORD_COLUMNS[1:], "line_text <> last_text AS conflicting", "line_count", "good_count"),
-        largest="coalesce(max(line_count), 0)",
-        conflicts="count_if(conflicting)",
-        malformed="coalesce(sum(line_count - good_count), 0)",
-    )
-    # The totals say which checks the lines need again. For clean input, the rejects cost no second pass.
-    reason = fault if by_id.totals["malformed"] else "string(NULL)"
-    if by_id.totals["conflicts"]:
-        conflicts = keep(by_id.frame.where("conflicting").select("id", "conflicting")).frame
-        hot = heaviest_keys(by_id.frame, ["id"], "line_count", by_id.totals["largest"])
-        keyed = lookup(keyed, conflicts, ["id"], hot, "left")
-        reason = f"coalesce({reason}, if(conflicting, 'conflicting_id', NULL))"
-    return CheckedAdjacency(
-        records=by_id.frame.where("NOT conflicting").select("id", "rank", "links"),
-        lines=keyed.selectExpr(*lines.columns, f"{reason} AS reason"),
+        .agg(F.min("line_text").alias("line_text"), (F.min("line_text") != F.max("line_text")).alias("conflicting"))
     )
+    reason = F.coalesce("fault", F.when(F.col("conflicting"), "conflicting_id")).alias("reason")
+    judged = lookup(doubtful, compared.drop("line_text"), ["id"], hot, "left").select(*lines.columns, reason)
+    usable = clean.select("line_text").union(compared.where("NOT conflicting").select("line_text"))
+    return CheckedAdjacency(parse_records(usable), clean.select(*lines.columns, no_reason).union(judged))
 
 
 def quarantine_lines(rejects: DataFrame, folder: str) -> dict[str, int]:
     """Publish rejected lines as a table, and return their number for each reason."""
-    counts = VersionedFolder(rejects.sparkSession, folder).publish(
-        rejects, **{reason: f"count_if(reason = '{reason}')" for reason in REJECT_REASONS}
-    )
+    per_reason = {reason: F.count_if(F.col("reason") == reason) for reason in REJECT_REASONS}
+    counts = VersionedFolder(rejects.sparkSession, folder).publish(rejects, **per_reason)
     logger.info("Quarantined adjacency lines in %s: %s", folder, counts)
     return counts
 
@@ -97,18 +111,18 @@ def read_adjacency(spark: SparkSession, path: str, quarantine: str | None = None
     if quarantine is not None:
         quarantine_lines(checked.rejects, quarantine)
     if strict or quarantine is None:
-        found = checked.rejects.groupBy("reason").agg(*named(lines="count(1)", example="min(file_name)")).collect()
+        found = checked.rejects.groupBy("reason").agg(F.count("*"), F.min("file_name")).collect()
         if found:
-            details = "; ".join(f"{row.lines} {row.reason}, as in {row.example}" for row in sorted(found))
+            details = "; ".join(f"{count} {reason}, as in {file_name}" for reason, count, file_name in sorted(found))
             raise RejectedLinesError(f"Unusable adjacency lines: {details}")
     return checked.records
 
 
 def read_written_adjacency(spark: SparkSession, path: str) -> DataFrame:
     """The records of text that ``write_adjacency`` wrote: one per line, without checks or a shuffle."""
-    return read_lines(spark, path).selectExpr(*RECORD_COLUMNS)
+    return parse_records(read_lines(spark, path))
 
 
 def write_adjacency(records: DataFrame, folder: str) -> RankTotals:
     """Publish records as adjacency text that is valid input again. Link order is kept."""
-    return write_rank_lines(records, adjacency_line("id", "rank", "links"), folder)
+    return write_rank_lines(records, adjacency_line(F.col("id"), F.col("rank"), F.col("links")), folder)

@@ -6,9 +6,9 @@ Ids run from 1 to ``k * k``. Every chain begins at a vertex without in-links and
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ranktide.functions.sql import double
-from ranktide.operators.graph import SENTINEL
+from ranktide.functions.lines import SENTINEL
 from ranktide.plans.loop import partitions_for
 
 
@@ -16,14 +16,16 @@ def chain_edges(spark: SparkSession, k: int) -> DataFrame:
     """``(src, dst)``: each vertex links to the next, and the last of a chain to the sentinel."""
     if not isinstance(k, int) or k < 0:
         raise ValueError(f"k must be a whole number of 0 or more, not {k}")
-    ids = spark.range(1, k * k + 1, numPartitions=partitions_for(spark, k * k))
-    return ids.selectExpr("id AS src", f"if(id % {max(k, 1)} = 0, {SENTINEL}, id + 1) AS dst")
+    vertices, vertex = spark.range(1, k * k + 1, numPartitions=partitions_for(spark, k * k)), F.col("id")
+    return vertices.select(vertex.alias("src"), F.when(vertex % k == 0, SENTINEL).otherwise(vertex + 1).alias("dst"))
 
 
 def chain_records(spark: SparkSession, k: int, rank: float) -> DataFrame:
     """The same graph as ``(id, rank, links)`` records. ``rank`` is used as given, not scaled."""
     if not math.isfinite(rank):
         raise ValueError(f"rank must be finite, not {rank}")
-    return chain_edges(spark, k).selectExpr(
-        "src AS id", f"{double(rank)} AS rank", f"array_remove(array(dst), {SENTINEL}L) AS links"
+    return chain_edges(spark, k).select(
+        F.col("src").alias("id"),
+        F.lit(float(rank)).alias("rank"),
+        F.array_remove(F.array("dst"), SENTINEL).alias("links"),
     )

@@ -7,9 +7,10 @@ has one row per iteration and shard, with a ``committed_at`` once the shard has
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ranktide.functions.sql import named
-from ranktide.operators.graph import SENTINEL
+from ranktide.functions.columns import sum_if, sum_or_zero
+from ranktide.functions.lines import SENTINEL
 
 
 class CommittedState(NamedTuple):
@@ -24,43 +25,43 @@ def last_committed_state(state: DataFrame, shards: DataFrame) -> CommittedState:
     """The state of the greatest iteration whose shards have all finished."""
     last = (
         shards.groupBy("iteration")
-        .agg(*named(finished="every(committed_at IS NOT NULL)", dangling_mass="coalesce(sum(dangling_mass), 0D)"))
+        .agg(F.every(F.isnotnull("committed_at")).alias("finished"), sum_or_zero("dangling_mass").alias("mass"))
         .where("finished")
-        .orderBy("iteration", ascending=False)
+        .orderBy(F.desc("iteration"))
         .first()
     )
+    iteration, mass = (last.iteration, last.mass) if last else (None, 0.0)
     records = (
-        state.where(f"iteration = {last.iteration} AND id <> {SENTINEL}" if last else "false")
+        state.where((F.col("iteration") == F.lit(iteration)) & (F.col("id") != SENTINEL))
         .dropDuplicates(["id"])
-        .selectExpr("id", "inflow", f"filter(links, link -> link <> {SENTINEL}) AS links")
+        .select("id", "inflow", F.filter("links", lambda link: link != SENTINEL).alias("links"))
     )
-    return CommittedState(last.iteration, last.dangling_mass, records) if last else CommittedState(None, 0.0, records)
+    return CommittedState(iteration, mass, records)
 
 
 def audit_snapshots(state: DataFrame, shards: DataFrame) -> DataFrame:
     """Per iteration, what the log promises beside what is stored, and whether a restart can trust it."""
+    committed = F.isnotnull("committed_at")
     logged = shards.groupBy("iteration").agg(
-        *named(
-            shards="count(1)",
-            committed_shards="count(committed_at)",
-            expected_vertices="sum(vertex_count) FILTER (WHERE committed_at IS NOT NULL)",
-            dangling_mass="sum(dangling_mass) FILTER (WHERE committed_at IS NOT NULL)",
-        )
+        F.count("*").alias("shards"),
+        F.count_if(committed).alias("committed_shards"),
+        sum_if(committed, "vertex_count").alias("expected_vertices"),
+        sum_if(committed, "dangling_mass").alias("dangling_mass"),
     )
     stored = (
         state.groupBy("iteration", "id")
-        .agg(*named(copies="count(1)", inflow="max(inflow)"))
+        .agg(F.count("*").alias("copies"), F.max("inflow").alias("inflow"))
         .groupBy("iteration")
-        .agg(*named(stored_rows="sum(copies)", vertices="count(1)", inflow="sum(inflow)"))
+        .agg(F.sum("copies").alias("stored_rows"), F.count("*").alias("vertices"), F.sum("inflow").alias("inflow"))
     )
     counts = ["shards", "committed_shards", "expected_vertices", "stored_rows", "vertices"]
     return (
         logged.join(stored, "iteration", "full")
         .fillna(0, counts)
-        .selectExpr(
+        .select(
             "iteration",
             *counts,
-            "coalesce(inflow, 0D) + coalesce(dangling_mass, 0D) AS total_mass",
-            "shards > 0 AND committed_shards = shards AND vertices = expected_vertices AS usable",
+            (F.zeroifnull("inflow") + F.zeroifnull("dangling_mass")).alias("total_mass"),
+            F.expr("shards > 0 AND committed_shards = shards AND vertices = expected_vertices").alias("usable"),
         )
     )

@@ -3,14 +3,11 @@
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ranktide.functions.lines import tuple_fault, tuple_id, tuple_line, tuple_rank
-from ranktide.functions.sql import named
-from ranktide.operators.graph import SENTINEL
+from ranktide.functions.lines import SENTINEL, tuple_fault, tuple_id, tuple_line, tuple_rank
 from ranktide.sources.text import RankTotals, read_lines, write_rank_lines
 
-_TUPLE_COLUMNS = (f"{tuple_id('line_text')} AS id", f"{tuple_rank('line_text')} AS rank")
-
 
 class CheckedTuples(NamedTuple):
     """The ranks that some lines hold, and the malformed lines with their ``reason``."""
@@ -19,27 +16,31 @@ class CheckedTuples(NamedTuple):
     rejects: DataFrame
 
 
+def _parse(well_formed: DataFrame, *others: str) -> DataFrame:
+    text = F.col("line_text")
+    return well_formed.select(*others, tuple_id(text).alias("id"), tuple_rank(text).alias("rank"))
+
+
 def parse_rank_tuples(lines: DataFrame, *run_columns: str) -> CheckedTuples:
     """Turn a ``line_text`` column into one ``(id, rank, line_count)`` per run and vertex.
 
     The sentinel is left out, and an id that a run prints more than once takes its greatest rank.
     """
-    judged = lines.selectExpr("*", f"{tuple_fault('line_text')} AS reason")
+    judged = lines.withColumn("reason", tuple_fault(F.col("line_text")))
     ranks = (
-        judged.where("reason IS NULL")
-        .selectExpr(*run_columns, *_TUPLE_COLUMNS)
-        .where(f"id <> {SENTINEL}")
+        _parse(judged.where("reason IS NULL"), *run_columns)
+        .where(F.col("id") != SENTINEL)
         .groupBy(*run_columns, "id")
-        .agg(*named(rank="max(rank)", line_count="count(1)"))
+        .agg(F.max("rank").alias("rank"), F.count("*").alias("line_count"))
     )
     return CheckedTuples(ranks, judged.where("reason IS NOT NULL"))
 
 
 def read_written_tuples(spark: SparkSession, path: str) -> DataFrame:
     """``(id, rank)`` for every line that ``write_rank_tuples`` wrote, without checks or a shuffle."""
-    return read_lines(spark, path).selectExpr(*_TUPLE_COLUMNS)
+    return _parse(read_lines(spark, path))
 
 
 def write_rank_tuples(ranks: DataFrame, folder: str) -> RankTotals:
     """Publish ``(id, rank)`` rows as text, one file per partition."""
-    return write_rank_lines(ranks, tuple_line("id", "rank"), folder)
+    return write_rank_lines(ranks, tuple_line(F.col("id"), F.col("rank")), folder)

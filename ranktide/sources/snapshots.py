@@ -1,23 +1,35 @@
 """The saved state of every iteration of a rank run, in folders numbered from 0.
 
-A snapshot holds the links, each vertex's undamped inflow and the figures that turn inflow into rank,
-so any one snapshot is enough to finish or continue the run. Long link lists span several rows, which
-``part`` numbers from 0.
+A snapshot holds each vertex's undamped inflow and the figures that turn inflow into rank. The links never
+change, so a run may store them once, in the folder ``links``. If it does not, every snapshot holds them
+too and is enough by itself to go on; long lists then span several rows, which ``part`` numbers from 0.
 """
 
 from dataclasses import dataclass, field
-from typing import Self
+from typing import Any, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ranktide.functions.damping import damped
+from ranktide.functions.lines import no_links
 from ranktide.plans.filesystem import matching_paths
+from ranktide.plans.scratch import with_totals
 from ranktide.sources.versions import VersionedFolder
 
-SNAPSHOT_SCHEMA = (
-    "iteration int, id bigint, part int, out_degree bigint, links array<bigint>, inflow double, "
-    "dangling_mass double, vertex_count bigint, damping double"
-)
+_SLICE_SCHEMA = "id bigint, part int, out_degree bigint, links array<bigint>, rank double"
+_SNAPSHOT_COLUMNS = {
+    "iteration": "int",
+    "id": "bigint",
+    "part": "int",
+    "out_degree": "bigint",
+    "links": "array<bigint>",
+    "inflow": "double",
+    "dangling_mass": "double",
+    "vertex_count": "bigint",
+    "damping": "double",
+}
+_SNAPSHOT_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in _SNAPSHOT_COLUMNS.items())
 
 
 @dataclass(frozen=True)
@@ -34,23 +46,53 @@ class Snapshots:
         versions = (VersionedFolder(spark, f"{folder}/{number}").latest() for number in _numbers(spark, folder))
         return cls(spark, folder, next((version.label for version in versions if version), ""))
 
-    def save(self, iteration: int, state: DataFrame) -> None:
-        """Store an iteration's state. It supersedes an unfinished attempt at the same iteration."""
-        VersionedFolder(self.spark, f"{self.folder}/{iteration}").publish(state, self.run)
+    def save_links(self, slices: DataFrame) -> None:
+        """Store the run's link slices with their starting ``rank``, so that its snapshots can do without them."""
+        self._subfolder("links").publish(slices, self.run)
+
+    def links(self) -> DataFrame | None:
+        """The slices that ``save_links`` stored, if it has."""
+        version = self._subfolder("links").latest(self.run)
+        return self.spark.read.schema(_SLICE_SCHEMA).parquet(version.path) if version else None
+
+    def save(self, iteration: int, state: DataFrame, **totals: Column) -> dict[str, Any]:
+        """Store an iteration's state, superseding an unfinished attempt at it, and return ``totals`` over it.
+
+        Columns that are no part of a snapshot serve only the totals.
+        """
+        observed, read_totals = with_totals(state, **totals)
+        columns = [name for name in _SNAPSHOT_COLUMNS if name in state.columns]
+        self._subfolder(iteration).publish(observed.select(*columns), self.run)
+        return read_totals()
 
     def complete(self) -> dict[int, str]:
         """Where each completely saved iteration lies."""
-        versions = {
-            number: VersionedFolder(self.spark, f"{self.folder}/{number}").latest(self.run)
-            for number in _numbers(self.spark, self.folder)
-        }
+        versions = {number: self._subfolder(number).latest(self.run) for number in _numbers(self.spark, self.folder)}
         return {number: version.path for number, version in versions.items() if version}
 
-    def read(self, iteration: int | None = None) -> DataFrame:
-        """One iteration's snapshot, or all of them as one dataset, with the ``rank`` after that iteration."""
-        complete = self.complete()
-        paths = complete.values() if iteration is None else [complete[iteration]]
-        return finalize_ranks(self.spark.read.schema(SNAPSHOT_SCHEMA).parquet(*paths))
+    def read(self, iteration: int) -> DataFrame:
+        """One iteration's snapshot, with the ``rank`` after that iteration."""
+        version = self._subfolder(iteration).latest(self.run)
+        if version is None:
+            raise FileNotFoundError(f"Iteration {iteration} of this run is not complete in {self.folder}")
+        return finalize_ranks(self.spark.read.schema(_SNAPSHOT_SCHEMA).parquet(version.path))
+
+    def read_with_links(self, iteration: int) -> DataFrame:
+        """Like ``read``, but as slices with their ``links``, wherever the run keeps those."""
+        state, links = self.read(iteration), self.links()
+        if links is None:
+            missing = F.raise_error(f"The snapshots in {self.folder} need their folder of links")
+            return state.withColumn("links", F.coalesce("links", missing))
+        slices = state.drop("part", "links").join(links.select("id", "part", "links"), "id", "left")
+        return slices.withColumns({"part": F.zeroifnull("part"), "links": F.coalesce("links", no_links())})
+
+    def history(self) -> DataFrame:
+        """All snapshots as one dataset: ``(iteration, id, inflow, dangling_mass, rank)``."""
+        states = finalize_ranks(self.spark.read.schema(_SNAPSHOT_SCHEMA).parquet(*self.complete().values()))
+        return states.where("part = 0").select("iteration", "id", "inflow", "dangling_mass", "rank")
+
+    def _subfolder(self, name: int | str) -> VersionedFolder:
+        return VersionedFolder(self.spark, f"{self.folder}/{name}")
 
 
 def _numbers(spark: SparkSession, folder: str) -> list[int]:
@@ -60,4 +102,5 @@ def _numbers(spark: SparkSession, folder: str) -> list[int]:
 
 def finalize_ranks(state: DataFrame) -> DataFrame:
     """Add ``rank`` to snapshot rows by applying their pending update. Nothing is shuffled."""
-    return state.selectExpr("*", f"{damped('inflow', '1D / vertex_count', 'dangling_mass', 'damping')} AS rank")
+    rank = damped(F.col("inflow"), 1 / F.col("vertex_count"), F.col("dangling_mass"), F.col("damping"))
+    return state.withColumn("rank", rank)

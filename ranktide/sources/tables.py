@@ -1,6 +1,11 @@
 """The Parquet tables of a data folder, and their schemas."""
 
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 SCHEMAS = {
     "link_edges": "src bigint, dst bigint",
@@ -33,4 +38,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_stored_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored rank vector as ``(id, rank)``."""
-    return read_table(spark, data_dir, "stored_ranks").selectExpr("id", "rank_value AS rank")
+    return read_table(spark, data_dir, "stored_ranks").withColumnRenamed("rank_value", "rank")
+
+
+def literal_table(spark: SparkSession, schema: str, rows: Iterable[Sequence] = ()) -> DataFrame:
+    """A few rows, such as a run's counters, as a DataFrame that needs no Python worker to be read."""
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+    named_rows = [dict(zip(columns.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named_rows, columns), schema)

@@ -3,9 +3,11 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ranktide.operators.graph import SENTINEL
+from ranktide.functions.columns import sum_if
+from ranktide.functions.lines import SENTINEL
 from ranktide.plans.scratch import scratch_folder, with_totals
 from ranktide.sources.versions import VersionedFolder, resolve
 
@@ -28,8 +30,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def listing_digest(spark: SparkSession, path: str) -> int:
     """A number that changes when a file under ``path`` is added, removed or rewritten. No file is opened."""
-    files = _files(spark, path, "binaryFile")
-    return files.selectExpr("coalesce(bit_xor(xxhash64(path, length, modificationTime)), 0)").first()[0]
+    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return _files(spark, path, "binaryFile").agg(F.zeroifnull(digest)).first()[0]
 
 
 def write_lines(lines: DataFrame, folder: str, divided_by: Sequence[str] = ()) -> None:
@@ -39,14 +41,11 @@ def write_lines(lines: DataFrame, folder: str, divided_by: Sequence[str] = ()) -
     )
 
 
-def write_rank_lines(ranks: DataFrame, line: str, folder: str) -> RankTotals:
-    """Publish the SQL ``line`` for every row with an ``id`` and a ``rank``, totalling them on the way."""
-    observed, read_totals = with_totals(
-        ranks,
-        vertices=f"count_if(id <> {SENTINEL})",
-        total_rank=f"coalesce(sum(if(id <> {SENTINEL}, rank, 0D)), 0D)",
-    )
-    write_lines(observed.selectExpr(f"{line} AS line_text"), folder)
+def write_rank_lines(ranks: DataFrame, line: Column, folder: str) -> RankTotals:
+    """Publish a ``line`` for every row with an ``id`` and a ``rank``, totalling them on the way."""
+    is_vertex = F.col("id") != SENTINEL
+    observed, read_totals = with_totals(ranks, vertices=F.count_if(is_vertex), total_rank=sum_if(is_vertex, "rank"))
+    write_lines(observed.select(line.alias("line_text")), folder)
     return RankTotals(**read_totals())
 
 

@@ -10,7 +10,7 @@ import re
 from collections.abc import Callable, Sequence
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ranktide.plans.filesystem import matching_paths
@@ -72,9 +72,9 @@ class VersionedFolder:
         *,
         file_format: str = "parquet",
         partition_by: Sequence[str] = (),
-        **totals: str,
+        **totals: Column,
     ) -> dict[str, Any]:
-        """Write a new version, and return ``totals``, SQL aggregates over the written rows."""
+        """Write a new version, and return ``totals``, aggregates over the written rows."""
         observed, read_totals = with_totals(frame, **totals)
         writer = observed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.save(self.next_path(label), file_format, partitionBy=list(partition_by) or None)

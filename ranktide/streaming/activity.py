@@ -6,18 +6,20 @@ so the rest of the log is not opened. Counts never fall, so the greatest one sto
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ranktide.functions.sql import named
 from ranktide.jobs.link_updates import REJECTED_CHANGE_SCHEMA
-from ranktide.operators.changes import CHANGE_FAULT, split_changes
+from ranktide.operators.changes import change_fault, split_changes
 from ranktide.sources.tables import SCHEMAS
 from ranktide.sources.versions import IncrementalTable
 from ranktide.streaming.job import FileStreamJob
 
+_MICROSECONDS_PER_HOUR = 3600 * 10**6
+
 
 def _log_and_recall(log: IncrementalTable, rows: DataFrame, label: str, start: str) -> DataFrame:
     """Add a batch's rows to the log, and return all logged rows between their first and last ``start``."""
-    first, last = rows.selectExpr(f"unix_seconds(min({start}))", f"unix_seconds(max({start}))").first()
+    first, last = rows.agg(F.unix_seconds(F.min(start)), F.unix_seconds(F.max(start))).first()
     if first is None:
         return rows
     log.add(rows.sortWithinPartitions(start), f"{label}_{first}_{last}")
@@ -26,17 +28,17 @@ def _log_and_recall(log: IncrementalTable, rows: DataFrame, label: str, start: s
         logged_first, logged_last = map(int, logged.split("_")[-2:])
         return logged_first <= last and logged_last >= first
 
-    return log.read(overlaps).where(f"{start} BETWEEN timestamp_seconds({first}) AND timestamp_seconds({last})")
+    in_span = F.col(start).between(F.timestamp_seconds(F.lit(first)), F.timestamp_seconds(F.lit(last)))
+    return log.read(overlaps).where(in_span)
 
 
 def _current_hours(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("hour_start").agg(
-        *named(adds="max(adds)", removes="max(removes)", changed_sources="max(changed_sources)")
-    )
+    figures = ("adds", "removes", "changed_sources")
+    return counts.groupBy("hour_start").agg(*(F.max(figure).alias(figure) for figure in figures))
 
 
 def _current_alerts(alerts: DataFrame) -> DataFrame:
-    return alerts.groupBy("id", "window_start").agg(*named(distinct_sources="max(distinct_sources)"))
+    return alerts.groupBy("id", "window_start").agg(F.max("distinct_sources").alias("distinct_sources"))
 
 
 class HourlyChurn(FileStreamJob):
@@ -56,20 +58,23 @@ class HourlyChurn(FileStreamJob):
             "hour_start timestamp, adds bigint, removes bigint, changed_sources bigint",
             _current_hours,
         )
-        too_late = f"unix_micros(received_at) - unix_micros(changed_at) > {max_delay_hours * 3600 * 10**6}"
-        self._fault = f"coalesce({CHANGE_FAULT}, if({too_late}, 'too_late', NULL))"
+        delay = F.unix_micros("received_at") - F.unix_micros("changed_at")
+        self._fault = change_fault().when(delay > max_delay_hours * _MICROSECONDS_PER_HOUR, "too_late")
 
     def apply_batch(self, batch: DataFrame, label: str) -> None:
         counted, others = split_changes(batch, self._fault)
         self.set_aside.add(others, label)
-        rows = counted.selectExpr(
-            "window(changed_at, '1 hour').start AS hour_start", "change_id", "src", "change_kind = 'add' AS added"
-        )
+        hour_start = F.window("changed_at", "1 hour")["start"].alias("hour_start")
+        rows = counted.select(hour_start, "change_id", "src", (F.col("change_kind") == "add").alias("added"))
         hours = (
             _log_and_recall(self._log, rows, label, "hour_start")
             .distinct()
             .groupBy("hour_start")
-            .agg(*named(adds="count_if(added)", removes="count_if(NOT added)", changed_sources="count(DISTINCT src)"))
+            .agg(
+                F.count_if("added").alias("adds"),
+                F.count_if(~F.col("added")).alias("removes"),
+                F.count_distinct("src").alias("changed_sources"),
+            )
         )
         self._hours.add(hours, label)
 
@@ -93,14 +98,13 @@ class InlinkBursts(FileStreamJob):
 
     def apply_batch(self, batch: DataFrame, label: str) -> None:
         valid, _ = split_changes(batch)
-        rows = valid.where("change_kind = 'add' AND src <> dst").selectExpr(
-            "window(changed_at, '60 minutes', '30 minutes').start AS window_start", "dst AS id", "src"
-        )
+        window_start = F.window("changed_at", "60 minutes", "30 minutes")["start"].alias("window_start")
+        rows = valid.where("change_kind = 'add' AND src <> dst").select(window_start, F.col("dst").alias("id"), "src")
         alerts = (
             _log_and_recall(self._log, rows, label, "window_start")
             .groupBy("id", "window_start")
-            .agg(*named(distinct_sources="count(DISTINCT src)"))
-            .where(f"distinct_sources >= {self._min_sources}")
+            .agg(F.count_distinct("src").alias("distinct_sources"))
+            .where(F.col("distinct_sources") >= self._min_sources)
         )
         self._alerts.add(alerts, label)
 

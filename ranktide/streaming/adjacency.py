@@ -1,21 +1,22 @@
 """Streams of adjacency lines."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ranktide.functions.sql import named
-from ranktide.operators.graph import SENTINEL
-from ranktide.sources.adjacency import RECORD_COLUMNS, split_malformed
+from ranktide.functions.lines import SENTINEL
+from ranktide.sources.adjacency import parse_records, split_malformed
 from ranktide.sources.tables import SCHEMAS
 from ranktide.sources.versions import IncrementalTable
 from ranktide.streaming.job import FileStreamJob
 
 
 def _newest_records(records: DataFrame) -> DataFrame:
-    return records.groupBy("id").agg(*named(newest="max_by(struct(rank, links, line_id), line_id)")).select("id", "newest.*")
+    newest = F.max_by(F.struct("rank", "links", "line_id"), "line_id")
+    return records.groupBy("id").agg(newest.alias("newest")).select("id", "newest.*")
 
 
 def _summed_inflow(shares: DataFrame) -> DataFrame:
-    return shares.groupBy("id").agg(*named(contributions="sum(contributions)", inflow="sum(inflow)"))
+    return shares.groupBy("id").agg(F.sum("contributions").alias("contributions"), F.sum("inflow").alias("inflow"))
 
 
 class AdjacencyIngest(FileStreamJob):
@@ -33,7 +34,7 @@ class AdjacencyIngest(FileStreamJob):
     def apply_batch(self, batch: DataFrame, label: str) -> None:
         well_formed, malformed = split_malformed(batch)
         self.quarantine.add(malformed, label)
-        self._records.add(well_formed.selectExpr(*RECORD_COLUMNS, "line_id"), label)
+        self._records.add(parse_records(well_formed, "line_id"), label)
 
     def result(self) -> DataFrame:
         """``(id, rank, links, line_id)``."""
@@ -55,10 +56,10 @@ class VertexInflow(FileStreamJob):
     def apply_batch(self, batch: DataFrame, label: str) -> None:
         well_formed, _ = split_malformed(batch)
         shares = (
-            well_formed.selectExpr(*RECORD_COLUMNS)
-            .selectExpr("rank / greatest(size(links), 1) AS inflow", "links")
-            .selectExpr("inflow", "explode_outer(links) AS dst")
-            .selectExpr(f"coalesce(dst, {SENTINEL}) AS id", "1L AS contributions", "inflow")
+            parse_records(well_formed)
+            .withColumn("inflow", F.col("rank") / F.greatest(F.size("links"), F.lit(1)))
+            .select(F.explode_outer("links").alias("id"), F.lit(1).alias("contributions"), "inflow")
+            .fillna(SENTINEL, ["id"])
         )
         self._sums.add(shares, label)
 

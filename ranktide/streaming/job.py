@@ -6,7 +6,7 @@ however late it arrives.
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -55,8 +55,8 @@ class FileStreamJob(ABC):
         """Process everything that has arrived since the last run, and return when that is done."""
         self.start(files_per_batch=files_per_batch).awaitTermination()
 
-    def backfill(self, archive: DataFrame, arrival: str, deliveries: int = 3) -> None:
-        """Feed the job from an archived table, in about equal deliveries ordered by the whole number ``arrival``.
+    def backfill(self, archive: DataFrame, arrival: Column, deliveries: int = 3) -> None:
+        """Feed the job from an archived table, in about equal deliveries ordered by the number ``arrival``.
 
         The job stops after each delivery and resumes from its checkpoint for the next.
         """

@@ -4,11 +4,11 @@ Give a job its starting edge table with ``job.store.create(edges)`` before the f
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ranktide.functions.sql import named
 from ranktide.jobs.link_updates import LinkStore
-from ranktide.operators.changes import deciding_changes, split_changes
-from ranktide.operators.graph import degrees
+from ranktide.operators.changes import change_in_order, deciding_changes, split_changes
+from ranktide.operators.graph import PAIR, degrees
 from ranktide.operators.ranking import rank
 from ranktide.sources.tables import SCHEMAS
 from ranktide.sources.versions import IncrementalTable, VersionedFolder
@@ -18,7 +18,7 @@ _DEGREE_FIGURES = ("out_degree", "in_degree", "first_out_degree", "batches")
 
 
 def _summed_degrees(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("id").agg(*named(**{figure: f"sum({figure})" for figure in _DEGREE_FIGURES}))
+    return rows.groupBy("id").agg(*(F.sum(figure).alias(figure) for figure in _DEGREE_FIGURES))
 
 
 class LiveDegrees(FileStreamJob):
@@ -42,19 +42,17 @@ class LiveDegrees(FileStreamJob):
 
     def _links_gained(self, batch: DataFrame) -> DataFrame:
         """``(src, dst, gained)`` for the batch's pairs; a change older than the stored decision gains nothing."""
-        pair = ["src", "dst"]
-        change = "struct(changed_at, change_id, change_kind)"
         valid, _ = split_changes(batch)
-        arriving = deciding_changes(valid).selectExpr(*pair, f"{change} AS arriving")
-        decided = self.store.decisions.read().selectExpr(*pair, f"{change} AS decided")
+        arriving = deciding_changes(valid).select(*PAIR, change_in_order().alias("arriving"))
+        # Semi joins let Spark narrow the large tables to a small batch without shuffling them.
+        decided = self.store.decisions.read().join(arriving, PAIR, "left_semi")
+        started = self.store.starting_pairs().join(arriving, PAIR, "left_semi")
+        after = (F.greatest("arriving", "decided")["change_kind"] == "add").cast("bigint")
+        before = F.coalesce((F.col("decided.change_kind") == "add").cast("bigint"), "copies", F.lit(0))
         return (
-            arriving.join(decided, pair, "left")
-            .join(self.store.starting_pairs().join(arriving, pair, "left_semi"), pair, "left")
-            .selectExpr(
-                *pair,
-                """bigint(greatest(arriving, decided).change_kind = 'add')
-                   - coalesce(bigint(decided.change_kind = 'add'), copies, 0L) AS gained""",
-            )
+            arriving.join(decided.select(*PAIR, change_in_order().alias("decided")), PAIR, "left")
+            .join(started, PAIR, "left")
+            .select(*PAIR, (after - before).alias("gained"))
         )
 
     def result(self) -> DataFrame:

@@ -41,7 +41,8 @@ def _edges(rng: random.Random) -> list[tuple]:
 
 def _adjacency_lines(rng: random.Random) -> list[tuple]:
     good = [
-        f"{page},{rng.random() / 50},{','.join(map(str, rng.choices(PAGES, k=rng.randrange(14)))) or 0}" for page in PAGES
+        f"{page},{rng.random() / 50},{','.join(map(str, rng.choices(PAGES, k=rng.randrange(14)))) or 0}"
+        for page in PAGES
     ]
     files = {
         "clean.txt": good[:30] + good[:1] * 20,
@@ -60,7 +61,8 @@ def _tuple_lines(rng: random.Random) -> list[tuple]:
         for day in (6, 13, 20)
     }
     runs[date(2025, 1, 13)] += ODD_TUPLE_LINES
-    runs |= {date(2024, 12, 2): ["(900,0.5)"], date(2024, 12, 9): ["(1,0.5)", "(2,0.5)"], date(2025, 2, 3): ["(0,1)", "x"]}
+    runs |= {date(2024, 12, 2): ["(900,0.5)"], date(2024, 12, 9): ["(1,0.5)", "(2,0.5)"]}
+    runs[date(2025, 2, 3)] = ["(0,1)", "x"]
     lines = [(day, text) for day, texts in runs.items() for text in texts]
     return [(number, *line) for number, line in enumerate(lines)]
 
@@ -124,7 +126,12 @@ def write_awkward_tables(folder: Path, seed: int = 1, empty: bool = False) -> st
         "lineitem": (
             {"l_orderkey": LONG, "l_partkey": LONG, "l_linenumber": INT, "l_quantity": DOUBLE},
             [
-                tuple(map(rng.choice, ([1] * 9 + [*range(20)], [None, *range(-1, 24)], [None, 1, 2], [None, 1, 12, 13])))
+                (
+                    rng.choice([1] * 9 + [*range(20)]),
+                    rng.choice([None, *range(-1, 24)]),
+                    rng.choice([None, 1, 2]),
+                    rng.choice([None, 1, 12, 13]),
+                )
                 for _ in range(200)
             ],
         ),

@@ -7,8 +7,8 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+
+from ranktide.sources.tables import literal_table
 
 RELATIVE_TOLERANCE = 1e-9
 
@@ -30,15 +30,9 @@ def tuples_of(table: pa.Table) -> list[tuple]:
     return _sorted(zip(*(column.to_pylist() for column in table), strict=True))
 
 
-def frame_of(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
-    """A DataFrame of literal rows that needs no Python worker to be read."""
-    columns = to_arrow_schema(StructType.fromDDL(schema))
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(columns.names, row)) for row in rows], columns), schema)
-
-
 def edges_of(spark: SparkSession, pairs: Iterable[tuple]) -> DataFrame:
     """An edge table of literal rows."""
-    return frame_of(spark, "src bigint, dst bigint", pairs)
+    return literal_table(spark, "src bigint, dst bigint", pairs)
 
 
 def by_id(frame: DataFrame, column: str) -> dict:
@@ -70,6 +64,8 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     for name in actual.column_names:
         assert actual[name].is_null().equals(expected[name].is_null()), name
         if pa.types.is_floating(actual[name].type):
-            np.testing.assert_allclose(actual[name], expected[name], RELATIVE_TOLERANCE, ABSOLUTE_TOLERANCE, err_msg=name)
+            np.testing.assert_allclose(
+                actual[name], expected[name], RELATIVE_TOLERANCE, ABSOLUTE_TOLERANCE, err_msg=name
+            )
         else:
             assert actual[name].equals(expected[name]), name

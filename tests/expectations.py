@@ -158,7 +158,8 @@ def spam_page_classifier(rows, tables):
     assert all(0 <= score <= 1 for _, _, score in rows)
     verdicts = dict(tables.rows("spam_labels"))
     spam, clean = (
-        [score for page, held_out, score in rows if held_out and verdicts.get(page) is verdict] for verdict in (True, False)
+        [score for page, held_out, score in rows if held_out and verdicts.get(page) is verdict]
+        for verdict in (True, False)
     )
     if min(len(spam), len(clean)) >= 30:
         assert area_under_curve(spam, clean) >= 0.8

@@ -69,19 +69,20 @@ def test_a_strict_run_fails_on_conflicting_lines(run):
     assert not run.output.exists()
 
 
-def test_a_failed_run_publishes_nothing_and_resumes_after_its_last_whole_snapshot(run):
+@pytest.mark.parametrize("self_contained", [False, True])
+def test_a_failed_run_publishes_nothing_and_resumes_after_its_last_whole_snapshot(run, self_contained):
     def fail_late(iteration, _):
         if iteration == 3:
             raise OSError("lost the cluster")
 
     with pytest.raises(OSError, match="lost the cluster"):
-        run.given(*LINES).rank(4, check_state=fail_late)
+        run.given(*LINES).rank(4, self_contained=self_contained, check_state=fail_late)
     assert not run.output.exists()
     next(run.state.glob("2/*/_SUCCESS")).unlink()
-    report = run.rank(4)
+    report = run.rank(4, self_contained=self_contained)
     assert (report.reused, [done.iteration for done in report.iterations]) == (2, [2, 3])
     assert run.published() == expected_ranks(4)
-    assert Snapshots.of_latest_run(run.spark, str(run.state)).read().count() == 4 * len(LINES)
+    assert Snapshots.of_latest_run(run.spark, str(run.state)).history().count() == 4 * len(LINES)
 
 
 def test_snapshots_of_other_input_or_damping_are_not_reused(run):
@@ -92,6 +93,22 @@ def test_snapshots_of_other_input_or_damping_are_not_reused(run):
     assert run.published() == expected_ranks(1)
 
 
+def test_a_finished_run_is_published_again_without_iterating(run):
+    run.given(*LINES).rank(2)
+    again = run.rank(2)
+    assert (again.reused, again.iterations) == (2, [])
+    assert run.published() == expected_ranks(2)
+    assert len(list(run.state.glob("links/version-*"))) == 1
+
+
+def test_snapshots_that_lost_their_links_are_not_published_as_dangling(run):
+    run.given(*LINES).rank(1)
+    next(run.state.glob("links/*/_SUCCESS")).unlink()
+    with pytest.raises(Exception, match="need their folder of links"):
+        finalize_state(run.spark, str(run.state), str(run.output))
+    assert run.published("links")[1] == [2, 2, 3]
+
+
 def test_one_snapshot_alone_is_enough_to_go_on(run):
     record_history(Graph.from_edges(edges_of(run.spark, DENSE.links)), 2, str(run.state))
     next(run.state.glob("0/*/_SUCCESS")).unlink()
@@ -104,5 +121,5 @@ def test_a_resumed_sharded_run_saves_under_the_following_numbers_and_can_itself_
     folders = (awkward_dir, str(run.state), str(run.output))
     assert [done.iteration for done in resume_sharded_run(run.spark, 8, *folders).iterations] == [7]
     assert [done.iteration for done in resume_sharded_run(run.spark, 9, *folders).iterations] == [8]
-    assert sorted(path.name for path in run.state.iterdir()) == ["7", "8"]
+    assert sorted(path.name for path in run.state.iterdir()) == ["7", "8", "links"]
     assert resume_sharded_run(run.spark, 3, *folders).iterations == []

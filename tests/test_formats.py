@@ -3,6 +3,7 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from ranktide import chain_edges, read_adjacency, write_adjacency, write_rank_tuples
 from ranktide.functions.lines import adjacency_fault
@@ -10,9 +11,10 @@ from ranktide.jobs.conversions import export_chains, gate_adjacency_files, impor
 from ranktide.jobs.published_ranks import RankHistory, ServingTable
 from ranktide.operators.link_lists import SLICE_LINKS, join_slices, slice_records
 from ranktide.sources.adjacency import RejectedLinesError, quarantine_lines, validate_adjacency
+from ranktide.sources.tables import literal_table
 from ranktide.sources.text import read_lines
 from ranktide.sources.versions import VersionedFolder
-from tests.comparing import edges_of, frame_of, rows_of
+from tests.comparing import edges_of, rows_of
 
 RECORDS = "id bigint, rank double, links array<bigint>"
 
@@ -32,8 +34,8 @@ def text_in(spark, folder):
 
 def test_each_line_gets_the_first_fault_that_applies(spark):
     expected = {text: fault for fault, texts in FAULTS.items() for text in texts}
-    lines = frame_of(spark, "text string", [(text,) for text in expected])
-    assert dict(rows_of(lines.selectExpr("text", adjacency_fault("text")))) == expected
+    lines = literal_table(spark, "text string", [(text,) for text in expected])
+    assert dict(rows_of(lines.select("text", adjacency_fault(F.col("text"))))) == expected
 
 
 def test_small_chain_graphs(spark, tmp_path):
@@ -46,19 +48,20 @@ def test_small_chain_graphs(spark, tmp_path):
 
 def test_records_survive_a_trip_through_text_exactly(spark, tmp_path):
     records = [(-(2**63), 5e-324, [9, 2, 9]), (1, 0.1 + 0.2, []), (2**63 - 1, 1.7e308, [-4])]
-    write_adjacency(frame_of(spark, RECORDS, records), str(tmp_path))
+    write_adjacency(literal_table(spark, RECORDS, records), str(tmp_path))
     assert rows_of(read_adjacency(spark, str(tmp_path))) == records
 
 
 def test_vertex_zero_fails_the_write_and_nothing_is_published(spark, tmp_path):
     with pytest.raises(Exception, match="cannot hold a vertex with id 0"):
-        write_adjacency(frame_of(spark, RECORDS, [(0, 0.5, [1])]), str(tmp_path))
+        write_adjacency(literal_table(spark, RECORDS, [(0, 0.5, [1])]), str(tmp_path))
     with pytest.raises(FileNotFoundError):
         read_lines(spark, str(tmp_path))
 
 
 def test_tuples_use_exponent_notation_and_the_total_skips_the_sentinel(spark, tmp_path):
-    totals = write_rank_tuples(frame_of(spark, "id bigint, rank double", [(0, 0.5), (49, 1.0085e-4)]), str(tmp_path))
+    ranks = literal_table(spark, "id bigint, rank double", [(0, 0.5), (49, 1.0085e-4)])
+    totals = write_rank_tuples(ranks, str(tmp_path))
     assert text_in(spark, tmp_path) == ["(0,0.5)", "(49,1.0085E-4)"]
     assert totals == (1, 1.0085e-4)
 
@@ -66,7 +69,7 @@ def test_tuples_use_exponent_notation_and_the_total_skips_the_sentinel(spark, tm
 def test_slices_are_bounded_and_keep_link_order(spark):
     sizes = (0, 1, SLICE_LINKS, SLICE_LINKS + 1, 3 * SLICE_LINKS)
     records = [(size + 1, 0.5, list(range(size, 0, -1))) for size in sizes]
-    slices = slice_records(frame_of(spark, RECORDS, records))
+    slices = slice_records(literal_table(spark, RECORDS, records))
     assert slices.selectExpr("count(1)", "max(size(links))").first() == (8, SLICE_LINKS)
     assert rows_of(join_slices(slices.repartition(5), "rank")) == records
 
@@ -91,7 +94,7 @@ def test_bad_lines_are_quarantined_or_fail_the_read(spark, tmp_path):
 def test_the_gate_passes_or_holds_whole_files(spark, tmp_path):
     lines = [("a", " 1,0.5,2,"), ("a", " 1,0.5,2,"), ("b", "2,0.5,1"), ("b", "?"), ("c", "3,1,1"), ("d", "3,1,2")]
     passed, held = str(tmp_path / "passed"), str(tmp_path / "held")
-    gate_adjacency_files(frame_of(spark, "file_name string, line_text string", lines), passed, held)
+    gate_adjacency_files(literal_table(spark, "file_name string, line_text string", lines), passed, held)
     assert text_in(spark, passed) == [" 1,0.5,2,"] * 2
     assert text_in(spark, held) == ["2,0.5,1", "3,1,1", "3,1,2", "?"]
     assert rows_of(read_adjacency(spark, passed, strict=True)) == [(1, 0.5, [2])]

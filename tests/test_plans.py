@@ -1,20 +1,26 @@
 """The plan shapes that the operators rely on at scale."""
 
 import itertools
+import subprocess
+import sys
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from ranktide import Graph, chain_edges, rank
 from ranktide.operators.ranking import PowerIteration
-from ranktide.plans.loop import Fanout, Loop
+from ranktide.plans.loop import PARTITION_ROWS_SETTING, Fanout, Loop, partitions_for
 from ranktide.plans.ordering import number_within, running_totals, top_per_group
-from ranktide.plans.scratch import keep, scratch_scope, shared_folder
-from ranktide.plans.skew import MAX_HOT_KEYS, blocked_join, find_hot_keys, lookup
+from ranktide.plans.scratch import keep, scratch_folder, scratch_scope, shared_folder
+from ranktide.plans.skew import MAX_HOT_KEYS, GroupTotals, blocked_join, find_hot_keys, lookup
 from ranktide.queries.inputs import link_graph
-from tests.comparing import frame_of, rows_of
+from ranktide.sources.tables import literal_table
+from tests.comparing import rows_of
+
+PROJECT = Path(__file__).parents[1]
 
 
 def plan_of(frame):
@@ -68,20 +74,44 @@ def test_scratch_tables_go_to_the_configured_folder(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
     session.conf.set("spark.checkpoint.dir", str(tmp_path))
-    kept = keep(session.range(3), rows="count(1)")
-    assert kept.totals == {"rows": 3} and len(list(tmp_path.iterdir())) == 1
+    kept = keep(session.range(3), rows=F.count("*"))
+    assert kept.totals == {"rows": 3} and len(list(tmp_path.glob("ranktide-*/*"))) == 1
     kept.release()
-    assert tmp_path.exists() and not list(tmp_path.iterdir())
+    assert tmp_path.exists() and not list(tmp_path.glob("*/*"))
+
+
+def test_an_application_deletes_its_own_scratch_files_when_it_exits(tmp_path):
+    (tmp_path / "theirs.txt").write_text("not ours to delete")
+    program = (
+        "import sys; from ranktide import Graph, build_session, chain_edges, rank;"
+        "spark = build_session(settings={'spark.master': 'local[2]', 'spark.checkpoint.dir': sys.argv[1]});"
+        "assert rank(Graph.from_edges(chain_edges(spark, 2)), 0).count() == 4"
+    )
+    # The JVM holds the output pipe open until it has shut down.
+    subprocess.run([sys.executable, "-c", program, tmp_path], cwd=PROJECT, check=True, capture_output=True, timeout=300)
+    assert [path.name for path in tmp_path.rglob("*") if path.is_file()] == ["theirs.txt"]
 
 
 def test_a_scope_deletes_what_was_made_in_it_and_nothing_else(spark):
     graph = Graph.from_edges(chain_edges(spark, 3))
-    folder = Path(urlparse(shared_folder(spark)).path)
-    before = set(folder.iterdir())
+    tables = Path(urlparse(scratch_folder(spark)).path).parent
+    checkpoints = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+
+    def stored():
+        return {*tables.iterdir(), *checkpoints.iterdir()}
+
+    before = stored()
     with scratch_scope(spark):
         assert keep(rank(graph, 1)).frame.count() == 9
-        assert len(set(folder.iterdir()) - before) == 2
-    assert set(folder.iterdir()) == before
+        assert len(stored() - before) == 2
+    assert stored() == before
+
+
+def test_partitions_fill_whole_waves_of_cores(spark):
+    session, cores = spark.newSession(), max(spark.sparkContext.defaultParallelism, 2)
+    session.conf.set(PARTITION_ROWS_SETTING, 10**6)
+    sizes = (0, cores * 10**6, cores * 10**6 + 1)
+    assert [partitions_for(session, rows) for rows in sizes] == [2, cores, 2 * cores]
 
 
 def test_a_cluster_never_falls_back_to_a_local_folder():
@@ -97,14 +127,15 @@ def test_link_filters_reach_the_scan(spark, awkward_dir):
 
 
 def test_leaders_are_picked_before_the_shuffle(spark):
-    plan = plan_of(top_per_group(spark.range(100).selectExpr("id", "id % 3 AS site"), ["site"], ["id DESC"], 3))
+    plan = plan_of(top_per_group(spark.range(100).selectExpr("id", "id % 3 AS site"), ["site"], [F.desc("id")], 3))
     assert plan.index("Exchange") < plan.index("3, Partial")
 
 
 @pytest.fixture
 def lopsided(skewed_spark):
     """Links of which nine in ten are copies of one pair."""
-    return skewed_spark.range(0, 3000, 1, 6).selectExpr("if(id % 10 = 0, id, 1) AS src", "if(id % 10 = 0, id, 2) AS dst")
+    numbers = skewed_spark.range(0, 3000, 1, 6)
+    return numbers.selectExpr("if(id % 10 = 0, id, 1) AS src", "if(id % 10 = 0, id, 2) AS dst")
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -115,10 +146,16 @@ def test_a_lookup_equals_a_join_but_does_not_gather_a_hot_key(skewed_spark, lops
     assert largest_share(joined) < 0.5
 
 
+def test_group_totals_reach_every_row_without_gathering_a_hot_group(lopsided):
+    totals = GroupTotals(lopsided, ["src"], "size", F.sum("dst").alias("total")).attach(lopsided)
+    assert rows_of(totals.distinct()) == sorted([(1, 2, 2700, 5400), *((n, n, 1, n) for n in range(0, 3000, 10))])
+    assert largest_share(totals) < 0.5
+
+
 def test_a_loop_spreads_the_links_of_a_hub(skewed_spark, lopsided):
     with Loop(skewed_spark, 3000) as loop:
         fanout = Fanout(loop, lopsided, find_hot_keys(lopsided, ["src"]))
-        joined = fanout.join(loop.partition(skewed_spark.range(3000).toDF("src"), "src"))
+        joined = fanout.send(loop.partition(skewed_spark.range(3000), "id"))
         assert joined.count() == 3000 and largest_share(joined) < 0.6
 
 
@@ -144,5 +181,6 @@ def test_a_blocked_join_finds_each_pair_once_in_many_tasks(spark):
 
 def test_running_totals_carry_over_range_boundaries(skewed_spark):
     rows = [(group, step) for group, size in ((None, 40), (1, 1), (2, 90), (3, 2)) for step in range(size)]
-    totals = running_totals(frame_of(skewed_spark, "owner int, step int", rows), ["owner"], ["step"], total="step")
+    steps = literal_table(skewed_spark, "owner int, step int", rows)
+    totals = running_totals(steps, ["owner"], ["step"], total=F.col("step"))
     assert rows_of(totals) == [(group, step, step * (step + 1) // 2) for group, step in rows]

@@ -9,8 +9,9 @@ from ranktide.jobs.edge_ranking import publish_chain_ranks
 from ranktide.operators import variants
 from ranktide.operators.ranking import trace_iterations
 from ranktide.sources.rank_tuples import read_written_tuples
+from ranktide.sources.tables import literal_table
 from tests.brute_force import SmallGraph
-from tests.comparing import by_id, edges_of, frame_of, rows_of
+from tests.comparing import by_id, edges_of, rows_of
 
 # For 100 chains after 1, 2 and 3 iterations: the sentinel's value, then the ranks from the head of a chain
 # on. The last one holds for the rest of the chain.
@@ -55,13 +56,13 @@ def test_a_graph_without_dangling_vertices_settles_at_once(spark):
 
 
 def test_zero_is_an_ordinary_id_without_a_sentinel(spark):
-    graph = Graph.from_edges(frame_of(spark, "src int, dst int", [(0, 1)]), sentinel=None)
+    graph = Graph.from_edges(literal_table(spark, "src int, dst int", [(0, 1)]), sentinel=None)
     assert by_id(rank(graph, 1), "rank") == pytest.approx({0: 0.2875, 1: 0.7125})
 
 
 def test_zero_iterations_publish_the_start_and_a_rerun_replaces_it(spark, tmp_path):
     edges, output = edges_of(spark, [(1, 2)]), str(tmp_path)
-    publish_edge_ranks(edges, 0, output, vertices=frame_of(spark, "id bigint", [(0,), (3,), (4,), (None,)]))
+    publish_edge_ranks(edges, 0, output, vertices=literal_table(spark, "id bigint", [(0,), (3,), (4,), (None,)]))
     assert by_id(read_written_tuples(spark, output), "rank") == dict.fromkeys([1, 2, 3, 4], 0.25)
     publish_edge_ranks(edges, 1, output, damping=0.5)
     assert by_id(read_written_tuples(spark, output), "rank") == {1: 0.375, 2: 0.625}
@@ -82,7 +83,7 @@ def test_damping_must_be_a_probability(spark):
 def test_topics_do_not_affect_each_other_across_passes(spark):
     graph = Graph.from_edges(edges_of(spark, [(1, 2), (2, 1)]))
     listed = [(1 + number % 2, f"{number:02d}") for number in range(variants.SURFERS_PER_PASS + 3)]
-    scores = rows_of(variants.rank_by_topic(graph, frame_of(spark, "id bigint, topic string", listed), 1))
+    scores = rows_of(variants.rank_by_topic(graph, literal_table(spark, "id bigint, topic string", listed), 1))
     assert scores == [
         (topic, vertex, pytest.approx(0.15 if vertex == page else 0.85)) for page, topic in listed for vertex in (1, 2)
     ]

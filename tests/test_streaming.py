@@ -2,17 +2,18 @@
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from ranktide.jobs.link_updates import LinkStore
 from ranktide.queries import streams
 from ranktide.queries.inputs import with_links_as_text
 from ranktide.queries.updates import LINK_CHANGES_MERGE_SQL
-from ranktide.sources.tables import read_table
+from ranktide.sources.tables import literal_table, read_table
 from ranktide.sources.versions import IncrementalTable, VersionedFolder
 from ranktide.streaming.activity import HourlyChurn, InlinkBursts
 from ranktide.streaming.adjacency import AdjacencyIngest, VertexInflow
 from ranktide.streaming.live_graph import LiveDegrees, RankRefresh
-from tests.comparing import assert_same_table, frame_of, rows_of, run_sql
+from tests.comparing import assert_same_table, rows_of, run_sql
 
 JOBS = {
     AdjacencyIngest: ("adjacency_lines", streams.STREAM_ADJACENCY_INGEST_SQL),
@@ -30,11 +31,11 @@ def test_a_stream_that_dies_inside_a_batch_neither_loses_nor_repeats_it(
 ):
     table, sql = JOBS[job_type]
     rows = read_table(spark, awkward_dir, table)
-    shuffled = f"hash({rows.columns[0]})"
+    shuffled = F.hash(rows.columns[0])
     job = job_type(spark, str(tmp_path / "inbox"), str(tmp_path / "job"))
     if hasattr(job, "store"):
         job.store.create(read_table(spark, awkward_dir, "link_edges"))
-    job.backfill(rows.where(f"{shuffled} < 0"), shuffled, deliveries=1)
+    job.backfill(rows.where(shuffled < 0), shuffled, deliveries=1)
 
     publish = VersionedFolder.publish
 
@@ -44,11 +45,12 @@ def test_a_stream_that_dies_inside_a_batch_neither_loses_nor_repeats_it(
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost the cluster"):
         patch.setattr(VersionedFolder, "publish", publish_and_die)
-        job.backfill(rows.where(f"{shuffled} >= 0"), shuffled, deliveries=1)
+        job.backfill(rows.where(shuffled >= 0), shuffled, deliveries=1)
 
     restarted = job_type(spark, job.source, job.folder)
     restarted.catch_up()
-    assert_same_table(with_links_as_text(restarted.result()).toArrow(), run_sql(sql, awkward_dir))
+    result = with_links_as_text(restarted.result()) if job_type is AdjacencyIngest else restarted.result()
+    assert_same_table(result.toArrow(), run_sql(sql, awkward_dir))
 
 
 def test_merging_in_reverse_and_twice_gives_the_same_links(spark, awkward_dir, tmp_path):
@@ -72,10 +74,10 @@ def test_an_incremental_table_ignores_torn_writes_and_compacts(spark, tmp_path):
         spark, str(tmp_path), schema, lambda rows: rows.groupBy("id").sum("total").toDF("id", "total"), compact_every=2
     )
     assert rows_of(table.read()) == []
-    table.add(frame_of(spark, schema, [(1, 100)]), "a")
+    table.add(literal_table(spark, schema, [(1, 100)]), "a")
     next(tmp_path.glob("*/_SUCCESS")).unlink()
     assert rows_of(table.read()) == []
     for label in "abcad":
-        table.add(frame_of(spark, schema, [(1, 1)]), label)
+        table.add(literal_table(spark, schema, [(1, 1)]), label)
     assert rows_of(table.read()) == [(1, 4)]
     assert {path.split("/")[-2].split("-")[-1] for path in table.read().inputFiles()} == {"compacted", "d"}

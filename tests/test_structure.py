@@ -5,13 +5,19 @@ from fractions import Fraction
 from itertools import combinations, pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 
 from ranktide import Graph
 from ranktide.models.embeddings import embed_vertices
 from ranktide.operators import components, similarity, traversal
 from ranktide.operators.communities import find_communities
+from ranktide.queries import structure
+from ranktide.sources.tables import literal_table
+from tests import expectations
 from tests.brute_force import SmallGraph, distances
-from tests.comparing import by_id, edges_of, frame_of, rows_of
+from tests.comparing import by_id, edges_of, rows_of
 from tests.expectations import Tables, area_under_curve
 
 
@@ -50,7 +56,7 @@ def test_depths_take_the_shortest_of_several_long_paths(spark):
     dense, starts = SmallGraph(DEEP_EDGES), (1, 3010, 4000)
     reach = {start: distances(dense.targets, start) for start in starts}
     graph = Graph.from_edges(edges_of(spark, DEEP_EDGES))
-    assert rows_of(traversal.distances_from(graph, frame_of(spark, "id bigint", zip(starts)))) == [
+    assert rows_of(traversal.distances_from(graph, literal_table(spark, "id bigint", zip(starts)))) == [
         (page, *min((hops[page], start) for start, hops in reach.items() if page in hops)) for page in dense.ids
     ]
 
@@ -66,6 +72,23 @@ def test_a_long_cycle_is_one_strong_component(spark):
     assert rows_of(found) == SmallGraph(edges).component_rows(strong=True)
 
 
+@pytest.mark.parametrize("query", ["click_depths", "dead_end_layers", "bow_tie_regions"])
+def test_leaving_settled_vertices_behind_changes_no_result(spark, tmp_path, monkeypatch, query):
+    rng = random.Random(4)
+    core = [(rng.randrange(1, 300), rng.randrange(1, 300)) for _ in range(1500)]
+    leaves = [(rng.randrange(1, 300), leaf) for leaf in range(1000, 1500)] if query == "dead_end_layers" else []
+    tails = [*pairwise([1, *range(400, 412)]), *pairwise([*range(500, 512), 2]), *pairwise([3, *range(600, 612), 4])]
+    sources, targets = zip(*core, *leaves, *tails, strict=True)
+    pq.write_table(pa.table({"src": sources, "dst": targets}), tmp_path / "link_edges.parquet")
+    pq.write_table(pa.table({"id": [5, 9], "topic": ["a", "b"]}), tmp_path / "topic_pages.parquet")
+    stages, travel = [], traversal._travel
+    monkeypatch.setattr(traversal, "MIN_LEFT_BEHIND", 100)
+    monkeypatch.setattr(traversal, "_travel", lambda *stage: stages.append(stage) or travel(*stage))
+    result = getattr(structure, query)(spark, str(tmp_path))
+    getattr(expectations, query)(rows_of(result), Tables(str(tmp_path)))
+    assert len(stages) > (2 if query == "bow_tie_regions" else 1)
+
+
 def dense_graph():
     rng = random.Random(2)
     return SmallGraph((src, dst) for src in range(1, 41) for dst in range(1, 41) if rng.random() < src / 60)
@@ -78,7 +101,9 @@ def overlaps(sets):
 def test_cocitation_is_exact_when_targets_have_more_wide_sources_than_they_can_set_aside(skewed_spark):
     dense = dense_graph()
     pairs = similarity.cocited_pairs(Graph.simple(edges_of(skewed_spark, dense.links)), min_common=6, wide=12)
-    assert rows_of(pairs) == [(a, b, both, both / either) for a, b, both, either in overlaps(dense.sources) if both >= 6]
+    assert rows_of(pairs) == [
+        (a, b, both, both / either) for a, b, both, either in overlaps(dense.sources) if both >= 6
+    ]
 
 
 def test_similar_lists_are_exact_at_a_low_threshold_and_among_copies(skewed_spark):
@@ -99,9 +124,11 @@ def test_loosely_joined_cliques_become_communities(spark):
 
 
 def test_embeddings_tell_held_out_links_from_random_pairs(spark, data_root):
-    pairs = sorted({(min(link), max(link)) for link in Tables(str(data_root / "sf0.01")).graph.links if len(set(link)) > 1})
+    links = Tables(str(data_root / "sf0.01")).graph.links
+    pairs = sorted({(min(link), max(link)) for link in links if len(set(link)) > 1})
     random.Random(3).shuffle(pairs)
     vectors = by_id(embed_vertices(Graph.undirected(edges_of(spark, pairs[2000:]))), "embedding")
     hidden = [pair for pair in pairs[:2000] if set(pair) <= vectors.keys()]
     mismatched = [(a, b) for (a, _), (_, b) in pairwise(hidden)]
-    assert area_under_curve(*([np.dot(vectors[a], vectors[b]) for a, b in some] for some in (hidden, mismatched))) > 0.65
+    closeness = [[np.dot(vectors[a], vectors[b]) for a, b in some] for some in (hidden, mismatched)]
+    assert area_under_curve(*closeness) > 0.65
