@@ -16,15 +16,20 @@ def even_share(count: int) -> float:
     return 1 / count if count else 0.0
 
 
-def damped(inflow: Column, jump: Column | float, dangling_mass: Column | float, damping: Column | float) -> Column:
-    """A vertex's next rank.
+def jumping_mass(dangling_mass: Column | float, damping: Column | float) -> Column | float:
+    """The rank that moves by jumps in one iteration.
 
     The surfer follows a link with probability ``damping``. Otherwise, and always from a dangling
-    vertex, the surfer jumps, and lands on this vertex with probability ``jump``.
+    vertex, the surfer jumps.
     """
-    return jump * (1 - damping + damping * dangling_mass) + damping * inflow
+    return 1 - damping + damping * dangling_mass
+
+
+def damped(inflow: Column, jump: Column | float, jumping: Column | float, damping: Column | float) -> Column:
+    """The next rank of a vertex that gets the share ``jump`` of the ``jumping`` mass."""
+    return jump * jumping + damping * inflow
 
 
 def base_rank(vertex_count: int, dangling_mass: float, damping: float = DAMPING) -> float:
     """The rank of a vertex that nothing links to."""
-    return (1 - damping + damping * dangling_mass) / vertex_count if vertex_count else 0.0
+    return even_share(vertex_count) * jumping_mass(dangling_mass, damping)

@@ -11,11 +11,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ranktide.functions.columns import sum_if
 from ranktide.functions.damping import DAMPING, even_share
 from ranktide.functions.lines import SENTINEL
 from ranktide.operators.graph import PAIR, Graph, edge_ends, is_link, linked_pairs
 from ranktide.operators.ranking import SURFERS_PER_PASS, Surfer, run_surfers
+from ranktide.plans.loop import gather
 from ranktide.plans.scratch import keep
+from ranktide.plans.skew import GroupTotals, lookup
 from ranktide.sources.tables import literal_table
 
 DECISION_SCHEMA = "src bigint, dst bigint, changed_at timestamp, change_id bigint, change_kind string"
@@ -70,6 +73,39 @@ def changed_graph(pairs: DataFrame, decisions: DataFrame) -> Graph:
     return Graph.from_links(keep(apply_changes(pairs, decisions).drop("last_change_id")).frame, weight="copies")
 
 
+def inflow_changes(pairs: DataFrame, decisions: DataFrame, ranks: DataFrame) -> DataFrame:
+    """How the deciding changes alter what each page receives from the given ``(id, rank)``, and why.
+
+    ``from_added`` and ``from_removed`` are due to the page's own new and lost sources. ``from_shifted`` is due
+    to sources that it keeps, but whose rank is now divided differently. Pages whose sources all stay as they
+    are have no row.
+    """
+    before, after, kind = F.col("before"), F.col("after"), F.col("change_kind")
+    links = keep(
+        pairs.where(is_link())
+        .join(decisions, PAIR, "full")
+        .withColumn("before", F.zeroifnull("copies"))
+        .select(*PAIR, before, F.when(kind == "add", 1).when(kind == "remove", 0).otherwise(before).alias("after"))
+    ).frame
+    sources = GroupTotals(
+        links,
+        ["src"],
+        "pairs",
+        F.sum(before).alias("out_before"),
+        F.sum(after).alias("out_after"),
+        F.bool_or(before != after).alias("changed"),
+    )
+    senders = sources.frame.where("changed").join(ranks.selectExpr("id AS src", "rank"), "src")
+    share_gained = F.zeroifnull(F.try_divide(after, "out_after")) - F.zeroifnull(F.try_divide(before, "out_before"))
+    sent = lookup(links.where(before + after > 0), senders, ["src"], sources.hot)
+    return gather(
+        sent.withColumn("gain", F.col("rank") * share_gained),
+        sum_if(before == 0, "gain").alias("from_added"),
+        sum_if(after == 0, "gain").alias("from_removed"),
+        sum_if((before > 0) & (after > 0), "gain").alias("from_shifted"),
+    )
+
+
 def _utc_monday() -> Column:
     """The Monday that begins a change's week in UTC, whatever the session's time zone."""
     day = F.date_from_unix_date(F.floor(F.unix_seconds("changed_at") / _SECONDS_PER_DAY).cast("int"))

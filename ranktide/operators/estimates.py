@@ -10,7 +10,7 @@ import math
 from dataclasses import replace
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ranktide.functions.columns import step_literal, sum_or_zero, uniform
@@ -91,17 +91,23 @@ def personal_ranks(
             chosen = _choose_links(steps[-1].frame, damping, seed, step)
             # A link is chosen at most once per start and step.
             taken = lookup(chosen, pinned, link, find_hot_keys(chosen, link, at_most=start_count))
-            arrived = taken.groupBy("start_id", F.col("dst").alias("id"), "out_degree").agg(walkers)
-            steps.append(loop.cut(arrived, moving=moving))
+            arrived = loop.partition(taken, "start_id").groupBy("start_id", F.col("dst").alias("id"), "out_degree")
+            steps.append(loop.cut(arrived.agg(walkers), moving=moving))
             if not steps[-1].totals["moving"]:
                 break
-    visits = loop.result(reduce(DataFrame.union, (step.frame for step in steps))).groupBy("start_id", "id").agg(walkers)
-    score = F.col("walkers") / F.sum("walkers").over(Window.partitionBy("start_id"))
-    scored = visits.select("start_id", "id", score.alias("score_estimate"))
-    scores = keep(scored.where((F.col("score_estimate") >= min_score) | (F.col("id") == F.col("start_id"))))
+    # Every step is partitioned by start, so adding the visits up moves nothing.
+    visits = reduce(DataFrame.union, (step.frame for step in steps))
+    totals = visits.groupBy("start_id").agg(F.sum("walkers").alias("total"))
+    scores = keep(
+        visits.groupBy("start_id", "id")
+        .agg(walkers)
+        .join(totals.hint("shuffle_hash"), "start_id")
+        .selectExpr("start_id", "id", "walkers / total AS score_estimate")
+        .where((F.col("score_estimate") >= min_score) | (F.col("id") == F.col("start_id")))
+    )
     for spent in (origins, links, *steps):
         spent.release()
-    return scores.frame
+    return loop.result(scores.frame)
 
 
 def _choose_links(walkers: DataFrame, damping: float, seed: int, step: int) -> DataFrame:

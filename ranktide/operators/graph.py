@@ -1,5 +1,6 @@
 """The directed multigraph that the other operators work on."""
 
+import math
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -88,6 +89,17 @@ class Graph:
             vertices = vertices.where(F.col("id") != sentinel)
         return replace(cls.from_links(edge_ends(edges, sentinel), vertices), links=real_links(edges, sentinel))
 
+    @classmethod
+    def weighted(cls, edges: DataFrame, weight: str, sentinel: int | None = SENTINEL) -> Self:
+        """The graph in which a page shares its rank in proportion to a ``weight`` column, such as clicks.
+
+        A link whose weight is null, negative or not finite fails the job. A page with only weights of 0 dangles.
+        """
+        value = F.col(weight).cast("double")
+        is_usable = ~is_link() | ((value >= 0) & (value < math.inf))
+        checked = F.when(is_usable, value).otherwise(F.raise_error("Link weights must be finite and not negative"))
+        return cls.from_links(edge_ends(edges, sentinel, weight).withColumn(weight, checked), weight=weight)
+
     @classmethod
     def simple(cls, edges: DataFrame, sentinel: int | None = SENTINEL) -> Self:
         """The same vertices, with each linked pair once and no self-links."""

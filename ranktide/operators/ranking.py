@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ranktide.functions.columns import step_literal, sum_if, sum_or_zero
-from ranktide.functions.damping import DAMPING, check_damping, damped, even_share
+from ranktide.functions.damping import DAMPING, check_damping, damped, even_share, jumping_mass
 from ranktide.operators.graph import Graph
 from ranktide.plans.loop import Fanout, Loop, attach, gather
 from ranktide.plans.scratch import keep
@@ -58,7 +58,8 @@ class Surfer:
 
     def next_score(self, dangling_mass: float) -> Column:
         """A vertex's score after an iteration that began with ``dangling_mass``."""
-        return damped(self._inflow, self._jump, step_literal(dangling_mass), self._damping).alias(self.name)
+        jumping = step_literal(jumping_mass(dangling_mass, self._damping))
+        return damped(self._inflow, self._jump, jumping, self._damping).alias(self.name)
 
 
 def plain_surfer(graph: Graph, damping: float = DAMPING, name: str = "rank", start: Column | None = None) -> Surfer:

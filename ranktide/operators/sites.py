@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ranktide.functions.columns import sum_if
+from ranktide.functions.damping import DAMPING, even_share
 from ranktide.functions.lines import SENTINEL
-from ranktide.operators.graph import Graph, linked_pairs
+from ranktide.operators.graph import PAIR, Graph, linked_pairs
+from ranktide.operators.ranking import Surfer, plain_surfer, run_surfers
 from ranktide.plans.loop import gather
 from ranktide.plans.ordering import top_per_group
 from ranktide.plans.scratch import keep
@@ -59,6 +61,22 @@ def site_graph(graph: Graph, sites: DataFrame) -> Graph:
     return Graph.from_links(links, sites.selectExpr("site AS id"), weight="copies")
 
 
+def rank_across_sites(
+    graph: Graph, sites: DataFrame, iterations: int, inside_weight: float = 0.25, damping: float = DAMPING
+) -> DataFrame:
+    """``(id, rank, cross_site_rank)``. For the latter, a link within one site weighs only ``inside_weight``."""
+    sites = keep(sites).frame
+    weight = F.when(F.col("src_site") == F.col("dst_site"), inside_weight).otherwise(1.0).alias("weight")
+    links = keep(graph.at_both_ends(graph.links, sites, "left").select(*PAIR, weight))
+    weighted = Graph.from_links(links.frame, graph.vertices, weight="weight")
+    vertices = weighted.vertices.drop("in_degree").join(graph.vertices.selectExpr("id", "out_degree AS links"), "id")
+    unweighted = Surfer(F.lit(even_share(graph.vertex_count)), damping=damping, out_weight="links")
+    surfers = [unweighted, plain_surfer(weighted, damping, "cross_site_rank")]
+    ranked = run_surfers(weighted, surfers, iterations, vertices)
+    links.release()
+    return ranked.select("id", "rank", "cross_site_rank")
+
+
 def estimate_linking_sites(graph: Graph, sites: DataFrame) -> DataFrame:
     """For each page that other sites link to, a HyperLogLog estimate of how many different ones do."""
     sites = keep(sites).frame

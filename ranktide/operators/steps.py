@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ranktide.functions.columns import sum_if, sum_or_zero
-from ranktide.functions.damping import DAMPING, base_rank, damped, even_share
+from ranktide.functions.damping import DAMPING, base_rank, damped, even_share, jumping_mass
 from ranktide.functions.lines import SENTINEL
 from ranktide.operators.graph import Graph, linked_pairs
 from ranktide.plans.loop import gather
@@ -101,7 +101,8 @@ def attach_inflow(vertices: DataFrame, inflow: DataFrame) -> DataFrame:
 
 def damped_update(inflow: DataFrame, vertex_count: int, mass: float, damping: float = DAMPING) -> DataFrame:
     """Add the ``rank`` that follows from ``inflow`` and the dangling ``mass``."""
-    return inflow.withColumn("rank", damped(F.col("inflow"), even_share(vertex_count), mass, damping))
+    rank = damped(F.col("inflow"), even_share(vertex_count), jumping_mass(mass, damping), damping)
+    return inflow.withColumn("rank", rank)
 
 
 def advance_sparse(graph: Graph, ranks: DataFrame, damping: float = DAMPING) -> DataFrame:

@@ -23,6 +23,8 @@ _LOOP_SETTINGS = {
     "spark.sql.adaptive.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.optimizer.runtime.bloomFilter.enabled": "false",
+    # Broadcasting the values of hot sources may have to wait for a whole step.
+    "spark.sql.broadcastTimeout": "-1",
     # A task meets far more targets than fit into the small first level of the aggregation map.
     "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     # Every step is planned anew, so planning is kept short and steps share their generated code.

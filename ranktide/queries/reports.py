@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ranktide.operators import standings
 from ranktide.operators.ranking import rank
-from ranktide.operators.sites import site_flows, site_graph, site_leaders
+from ranktide.operators.sites import rank_across_sites, site_flows, site_graph, site_leaders
 from ranktide.operators.steps import drop_sentinel
 from ranktide.plans.scratch import keep
 from ranktide.queries.inputs import FULL_RUN, link_graph, sites
@@ -85,6 +85,25 @@ SITE_GRAPH_RANK_SQL = statement(
 )
 
 
+def cross_site_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plain rank beside a rank in which links within a site weigh a quarter, which shows self-promotion."""
+    return rank_across_sites(link_graph(spark, data_dir), sites(spark, data_dir), FULL_RUN, inside_weight=0.25)
+
+
+CROSS_SITE_RANK_SQL = statement(
+    GRAPH,
+    SITES,
+    power_iteration(
+        FULL_RUN,
+        "SELECT unnest([0, 1]), id, 0.85e0, 1 / count(*) OVER (), 1 / count(*) OVER () FROM vertices",
+        """SELECT unnest(if(a.site = b.site, [0, 1], [0, 1, 1, 1, 1])) AS lane, src, dst
+           FROM links LEFT JOIN sites a ON a.id = src LEFT JOIN sites b ON b.id = dst""",
+    ),
+    """SELECT id, max(rank) FILTER (lane = 0) AS rank, max(rank) FILTER (lane = 1) AS cross_site_rank
+       FROM ranked GROUP BY id""",
+)
+
+
 def rank_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's overall place and percentile by stored rank, and how concentrated the rank is."""
     return standings.standings(drop_sentinel(read_stored_ranks(spark, data_dir)))

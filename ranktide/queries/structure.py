@@ -74,6 +74,19 @@ SIMILAR_LINK_LISTS_SQL = statement(
 )
 
 
+def mirror_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of pages with exactly the same eight or more out-links, as one row per page rather than per pair."""
+    return similarity.identical_lists(simple_graph(spark, data_dir), min_targets=8)
+
+
+MIRROR_GROUPS_SQL = statement(
+    SIMPLE_GRAPH,
+    "lists AS (SELECT src AS id, list(dst ORDER BY dst) AS listed FROM links GROUP BY src HAVING count(*) >= 8)",
+    """SELECT id, min(id) OVER alike AS group_id, count(*) OVER alike AS group_size, len(listed) AS targets
+       FROM lists WINDOW alike AS (PARTITION BY listed) QUALIFY group_size > 1""",
+)
+
+
 def link_farm_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's mutual links and how tightly its neighbours interlink, the marks of a link farm."""
     return similarity.neighbourhood_density(Graph.undirected(read_table(spark, data_dir, "link_edges")))

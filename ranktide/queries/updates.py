@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ranktide.jobs.link_updates import LinkStore, refresh_ranks
-from ranktide.operators.changes import split_changes, weekly_ranks
+from ranktide.operators.changes import deciding_changes, inflow_changes, split_changes, starting_pairs, weekly_ranks
 from ranktide.plans.ordering import consecutive_batches
 from ranktide.plans.scratch import scratch_folder
 from ranktide.queries.inputs import SHORT_RUN
@@ -45,6 +45,30 @@ RERANK_AFTER_CHANGES_SQL = statement(
 )
 
 
+def inflow_change_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why the feed will move a page: the stored rank it gains by new links, loses by removed ones, or sees shifted."""
+    valid, _ = split_changes(read_table(spark, data_dir, "link_changes"))
+    pairs = starting_pairs(read_table(spark, data_dir, "link_edges"))
+    return inflow_changes(pairs, deciding_changes(valid), read_stored_ranks(spark, data_dir))
+
+
+INFLOW_CHANGE_CAUSES_SQL = statement(
+    CHANGED_GRAPH,
+    """counted AS (
+        SELECT src, dst, count_if(is_old) AS old, count_if(NOT is_old) AS new
+        FROM (SELECT src, dst, true AS is_old FROM links UNION ALL SELECT src, dst, false FROM changed_links)
+        GROUP BY ALL)""",
+    """gains AS (
+        SELECT dst, old, new,
+               rank_value * (new / greatest(sum(new) OVER w, 1) - old / greatest(sum(old) OVER w, 1)) AS gain
+        FROM counted JOIN stored_ranks ON id = src
+        WINDOW w AS (PARTITION BY src) QUALIFY bool_or(old <> new) OVER w)""",
+    """SELECT dst AS id, sum(if(old = 0, gain, 0)) AS from_added, sum(if(new = 0, gain, 0)) AS from_removed,
+              sum(if(old > 0 AND new > 0, gain, 0)) AS from_shifted
+       FROM gains GROUP BY dst""",
+)
+
+
 def weekly_rank_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the graph as it stood at the end of each week of the feed, which gives every page a history."""
     valid, _ = split_changes(read_table(spark, data_dir, "link_changes"))

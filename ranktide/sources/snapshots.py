@@ -6,12 +6,13 @@ too and is enough by itself to go on; long lists then span several rows, which `
 """
 
 from dataclasses import dataclass, field
+from functools import cached_property
 from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ranktide.functions.damping import damped
+from ranktide.functions.damping import damped, jumping_mass
 from ranktide.functions.lines import no_links
 from ranktide.plans.filesystem import matching_paths
 from ranktide.plans.scratch import with_totals
@@ -61,8 +62,8 @@ class Snapshots:
         Columns that are no part of a snapshot serve only the totals.
         """
         observed, read_totals = with_totals(state, **totals)
-        columns = [name for name in _SNAPSHOT_COLUMNS if name in state.columns]
-        self._subfolder(iteration).publish(observed.select(*columns), self.run)
+        others = [name for name in state.columns if name not in _SNAPSHOT_COLUMNS]
+        self._subfolder(iteration).publish(observed.drop(*others), self.run)
         return read_totals()
 
     def complete(self) -> dict[int, str]:
@@ -75,7 +76,7 @@ class Snapshots:
         version = self._subfolder(iteration).latest(self.run)
         if version is None:
             raise FileNotFoundError(f"Iteration {iteration} of this run is not complete in {self.folder}")
-        return finalize_ranks(self.spark.read.schema(_SNAPSHOT_SCHEMA).parquet(version.path))
+        return self._finalized(version.path)
 
     def read_with_links(self, iteration: int) -> DataFrame:
         """Like ``read``, but as slices with their ``links``, wherever the run keeps those."""
@@ -88,9 +89,19 @@ class Snapshots:
 
     def history(self) -> DataFrame:
         """All snapshots as one dataset: ``(iteration, id, inflow, dangling_mass, rank)``."""
-        states = finalize_ranks(self.spark.read.schema(_SNAPSHOT_SCHEMA).parquet(*self.complete().values()))
+        states = self._finalized(*self.complete().values())
         return states.where("part = 0").select("iteration", "id", "inflow", "dangling_mass", "rank")
 
+    def _finalized(self, *paths: str) -> DataFrame:
+        """Snapshot rows with the ``rank`` that their pending update gives. Nothing is shuffled."""
+        return self.spark.read.schema(_SNAPSHOT_SCHEMA).parquet(*paths).withColumn("rank", self._pending_update)
+
+    @cached_property
+    def _pending_update(self) -> Column:
+        damping = F.col("damping")
+        jumping = jumping_mass(F.col("dangling_mass"), damping)
+        return damped(F.col("inflow"), 1 / F.col("vertex_count"), jumping, damping)
+
     def _subfolder(self, name: int | str) -> VersionedFolder:
         return VersionedFolder(self.spark, f"{self.folder}/{name}")
 
@@ -98,9 +109,3 @@ class Snapshots:
 def _numbers(spark: SparkSession, folder: str) -> list[int]:
     names = (path.rpartition("/")[2] for path in matching_paths(spark, f"{folder}/[0-9]*"))
     return sorted(int(name) for name in names if name.isdecimal())
-
-
-def finalize_ranks(state: DataFrame) -> DataFrame:
-    """Add ``rank`` to snapshot rows by applying their pending update. Nothing is shuffled."""
-    rank = damped(F.col("inflow"), 1 / F.col("vertex_count"), F.col("dangling_mass"), F.col("damping"))
-    return state.withColumn("rank", rank)
