@@ -19,7 +19,7 @@ from ranktide.plans.scratch import scratch_scope
 from ranktide.session import build_session
 from ranktide.sources.text import RankTotals
 from ranktide.sources.versions import VersionedFolder, resolve
-from ranktide.streaming.activity import HourlyChurn, InlinkBursts
+from ranktide.streaming.activity import HourlyChurn, InlinkBursts, WindowedJob
 from ranktide.streaming.adjacency import AdjacencyIngest, VertexInflow
 from ranktide.streaming.live_graph import LiveDegrees, RankRefresh
 
@@ -50,11 +50,19 @@ def _table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _rank_edges(
-    spark: SparkSession, edges: str, iterations: int, output: str, vertices: str | None, damping: float
+    spark: SparkSession,
+    edges: str,
+    iterations: int,
+    output: str,
+    vertices: str | None,
+    weight: str | None,
+    damping: float,
 ) -> RankTotals:
     """Rank a Parquet edge table from a uniform start, and publish (id,rank) text."""
     listed = _table(spark, vertices) if vertices else None
-    return edge_ranking.publish_edge_ranks(_table(spark, edges), iterations, output, vertices=listed, damping=damping)
+    return edge_ranking.publish_edge_ranks(
+        _table(spark, edges), iterations, output, vertices=listed, weight=weight, damping=damping
+    )
 
 
 def _export_adjacency(spark: SparkSession, edges: str, output: str) -> RankTotals:
@@ -74,10 +82,17 @@ def _load_run(spark: SparkSession, run_date: date, source: str, output: str) ->
 
 
 def _stream(
-    spark: SparkSession, stream: str, source: str, output: str, edges: str | None, interval: str | None
+    spark: SparkSession,
+    stream: str,
+    source: str,
+    output: str,
+    edges: str | None,
+    interval: str | None,
+    horizon: str | None,
 ) -> None:
     """Run a streaming job on the files that arrive in a folder."""
-    job = _STREAMS[stream](spark, source, output)
+    kind = _STREAMS[stream]
+    job = kind(spark, source, output, horizon) if issubclass(kind, WindowedJob) else kind(spark, source, output)
     if edges and isinstance(job, LiveDegrees | RankRefresh):
         job.store.create(_table(spark, edges))
     job.start(interval).awaitTermination()
@@ -97,18 +112,19 @@ def _whole_number(text: str) -> int:
 _COMMANDS = {
     "rank-chains": (edge_ranking.publish_chain_ranks, "k iterations output"),
     "export-chains": (conversions.export_chains, "k rank output"),
-    "rank-edges": (_rank_edges, "edges iterations output --vertices --damping"),
+    "rank-edges": (_rank_edges, "edges iterations output --vertices --weight --damping"),
     "rank-adjacency": (
         file_ranking.rank_adjacency_files,
         "iterations source intermediate output --vertex-count --damping --strict --self-contained",
     ),
     "propagate": (file_ranking.propagate_files, "source intermediate --damping --strict"),
+    "extend": (file_ranking.extend_run, "iterations state output"),
     "finalize": (file_ranking.finalize_state, "state output --damping"),
     "resume": (file_ranking.resume_sharded_run, "iterations state intermediate output --damping --self-contained"),
     "export-adjacency": (_export_adjacency, "edges output"),
     "import-adjacency": (_import_adjacency, "source output --strict"),
     "load-run": (_load_run, "run_date source output"),
-    "stream": (_stream, "stream source output --edges --interval"),
+    "stream": (_stream, "stream source output --edges --interval --horizon"),
     "query": (_query, "query data_dir output"),
 }
 
@@ -121,6 +137,7 @@ def _parser() -> argparse.ArgumentParser:
         "source": {"help": "input file or folder"},
         "edges": {"help": "Parquet table with the columns src and dst"},
         "vertices": {"help": "Parquet table whose id column lists further vertices"},
+        "weight": {"help": "column of the edge table that weighs each link"},
         "state": {"help": "folder with the saved iterations of a run"},
         "intermediate": {"help": "folder for the state of every iteration"},
         "output": {"help": "folder to publish to"},
@@ -131,6 +148,7 @@ def _parser() -> argparse.ArgumentParser:
         "run_date": {"type": date.fromisoformat, "help": "date of the run, as YYYY-MM-DD"},
         "stream": {"choices": _STREAMS},
         "interval": {"help": "keep running and look for files this often, such as '1 minute'"},
+        "horizon": {"help": "for churn and bursts: close windows after this long, such as '14 days'"},
         "query": {"choices": sorted(all_queries()), "metavar": "query", "help": "one of: %(choices)s"},
         "data_dir": {"help": "folder of Parquet tables"},
     }

@@ -85,6 +85,22 @@ def record_history(graph: Graph, iterations: int, intermediate: str, damping: fl
     return snapshots
 
 
+def extend_run(spark: SparkSession, iterations: int, state: str, output: str) -> RunReport:
+    """Carry the latest run in the folder ``state`` on to ``iterations`` in all, without its input.
+
+    Its last complete snapshot supplies the ranks, the damping and the vertex count.
+    """
+    check_iterations(iterations)
+    snapshots = Snapshots.of_latest_run(spark, state)
+    last = max((number for number in snapshots.complete() if number < iterations), default=None)
+    if last is None:
+        raise FileNotFoundError(f"None of the first {iterations} iterations is complete in {state}")
+    settings = snapshots.read(last).select("damping", "vertex_count").first() or (DAMPING, None)
+    with SavedRun(snapshots.read_with_links(last), snapshots, range(last, iterations), *settings) as run:
+        reports = run.iterate()
+        return RunReport(_publish(join_slices(run.slices(), "rank"), output), last + 1, reports)
+
+
 def finalize_state(spark: SparkSession, state: str, output: str, damping: float = DAMPING) -> RankTotals:
     """Publish the ranks that the last complete iteration in the folder ``state`` stands for.
 

@@ -35,6 +35,10 @@ def real_links(edges: DataFrame, sentinel: int | None = SENTINEL) -> DataFrame:
     return edge_ends(edges.where(joins_vertices), sentinel=None)
 
 
+def _without_sentinel(vertices: DataFrame | None, sentinel: int | None) -> DataFrame | None:
+    return vertices if vertices is None or sentinel is None else vertices.where(F.col("id") != sentinel)
+
+
 def linked_pairs(links: DataFrame) -> DataFrame:
     """Each distinct row of ``links`` once, with its number of ``copies``."""
     return links.groupBy(*links.columns).agg(F.count("*").alias("copies"))
@@ -85,12 +89,14 @@ class Graph:
         Every id in either column or in ``vertices`` is a vertex, except null and the sentinel. Pass
         ``sentinel=None`` when 0 is an ordinary id.
         """
-        if vertices is not None and sentinel is not None:
-            vertices = vertices.where(F.col("id") != sentinel)
-        return replace(cls.from_links(edge_ends(edges, sentinel), vertices), links=real_links(edges, sentinel))
+        graph = cls.from_links(edge_ends(edges, sentinel), _without_sentinel(vertices, sentinel))
+        # These are the same links, behind a filter that can be pushed down to the scan.
+        return replace(graph, links=real_links(edges, sentinel))
 
     @classmethod
-    def weighted(cls, edges: DataFrame, weight: str, sentinel: int | None = SENTINEL) -> Self:
+    def weighted(
+        cls, edges: DataFrame, weight: str, vertices: DataFrame | None = None, sentinel: int | None = SENTINEL
+    ) -> Self:
         """The graph in which a page shares its rank in proportion to a ``weight`` column, such as clicks.
 
         A link whose weight is null, negative or not finite fails the job. A page with only weights of 0 dangles.
@@ -98,7 +104,8 @@ class Graph:
         value = F.col(weight).cast("double")
         is_usable = ~is_link() | ((value >= 0) & (value < math.inf))
         checked = F.when(is_usable, value).otherwise(F.raise_error("Link weights must be finite and not negative"))
-        return cls.from_links(edge_ends(edges, sentinel, weight).withColumn(weight, checked), weight=weight)
+        links = edge_ends(edges, sentinel, weight).withColumn(weight, checked)
+        return cls.from_links(links, _without_sentinel(vertices, sentinel), weight)
 
     @classmethod
     def simple(cls, edges: DataFrame, sentinel: int | None = SENTINEL) -> Self:

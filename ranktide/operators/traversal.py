@@ -7,7 +7,7 @@ vertices and their links behind as it goes, and crosses long chains by shortcuts
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,9 +52,14 @@ class Wave:
 
     def hop(self, fanout: Fanout, state: DataFrame) -> DataFrame:
         """The state one hop later."""
+        arrivals, update = self._named_columns
         sent = fanout.send(state.where(self.active)).where(self.sends)
         unchanged = [name for name in state.columns if name not in self.update]
-        return attach(state, gather(sent, *aliased(self.arrivals))).select(*unchanged, *aliased(self.update))
+        return attach(state, gather(sent, *arrivals)).select(*unchanged, *update)
+
+    @cached_property
+    def _named_columns(self) -> tuple[list[Column], list[Column]]:
+        return aliased(self.arrivals), aliased(self.update)
 
 
 def spread(graph: Graph, start: DataFrame, wave: Wave, hops: float = math.inf) -> DataFrame:

@@ -13,26 +13,23 @@ from pyspark.sql import functions as F
 
 from ranktide.plans.scratch import Kept, checkpoint
 from ranktide.plans.skew import HotKeys
+from ranktide.session import GRAPH_SETTINGS, sibling_session
 
 PARTITION_ROWS_SETTING = "spark.ranktide.partitionRows"
 DEFAULT_PARTITION_ROWS = 16_000_000
 _MIN_PARTITION_ROWS = 50_000
 
-_LOOP_SETTINGS = {
+_LOOP_SETTINGS = GRAPH_SETTINGS | {
     # A checkpoint forgets its partitioning under adaptive execution, and its size estimate means little.
     "spark.sql.adaptive.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.optimizer.runtime.bloomFilter.enabled": "false",
     # Broadcasting the values of hot sources may have to wait for a whole step.
     "spark.sql.broadcastTimeout": "-1",
-    # A task meets far more targets than fit into the small first level of the aggregation map.
-    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
-    # Every step is planned anew, so planning is kept short and steps share their generated code.
+    # Every step is planned anew, so planning is kept short.
     "spark.sql.constraintPropagation.enabled": "false",
     "spark.sql.lightweightPlanChangeValidation": "false",
     "spark.sql.ui.explainMode": "simple",
-    "spark.sql.codegen.useIdInClassName": "false",
-    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
@@ -61,13 +58,8 @@ class Loop:
     def __init__(self, spark: SparkSession, rows: int) -> None:
         self.partitions = partitions_for(spark, rows)
         self._caller = spark
-        self._session = spark.newSession()
+        self._session = sibling_session(spark, _LOOP_SETTINGS | {"spark.sql.shuffle.partitions": str(self.partitions)})
         self._pinned: list[DataFrame] = []
-        inherited = self._session.conf.getAll
-        wanted = spark.conf.getAll | _LOOP_SETTINGS | {"spark.sql.shuffle.partitions": str(self.partitions)}
-        for key, value in wanted.items():
-            if inherited.get(key) != value:
-                self._session.conf.set(key, value)
 
     def __enter__(self) -> Self:
         return self

@@ -1,10 +1,19 @@
-"""A Spark session for the command line and for tests. The library works with any other session too."""
+"""Spark sessions. The library works with any session, and never changes the settings of the one it is given."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-_DEFAULTS = {
+# Settings that suit aggregating by vertex, in many short jobs.
+GRAPH_SETTINGS = {
+    # A task meets far more vertices than fit into the small first level of the aggregation map.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+    # Jobs of the same shape share their generated code.
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
+_APPLICATION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.codegen.cache.maxEntries": "1000",
@@ -15,4 +24,15 @@ _DEFAULTS = {
 
 def build_session(name: str = "ranktide", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the given settings. The master and cluster sizes are left to ``spark-submit``."""
-    return SparkSession.builder.appName(name).config(map=_DEFAULTS | dict(settings or {})).getOrCreate()
+    all_settings = GRAPH_SETTINGS | _APPLICATION_SETTINGS | dict(settings or {})
+    return SparkSession.builder.appName(name).config(map=all_settings).getOrCreate()
+
+
+def sibling_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """Another session of the same application, with the settings of ``spark`` and then the given ones."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for key, value in (spark.conf.getAll | dict(settings)).items():
+        if inherited.get(key) != value:
+            session.conf.set(key, value)
+    return session

@@ -1,112 +1,139 @@
-"""Streams of link changes that are counted in windows of event time.
+"""Streams of link changes that are counted exactly, in windows of event time.
 
-Exact distinct counts cannot be added up batch by batch. Each job logs the few columns that it needs, in
-time order, and recounts only the span of time that a batch touches. An increment's label names its span,
-so the rest of the log is not opened. Counts never fall, so the greatest one stored for a window is current.
+What has been counted is remembered in Spark's state store, so a batch costs its own size however far back
+its late changes reach.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ranktide.jobs.link_updates import REJECTED_CHANGE_SCHEMA
 from ranktide.operators.changes import change_fault, split_changes
+from ranktide.plans.scratch import keep
+from ranktide.session import sibling_session
 from ranktide.sources.tables import SCHEMAS
 from ranktide.sources.versions import IncrementalTable
 from ranktide.streaming.job import FileStreamJob
 
 _MICROSECONDS_PER_HOUR = 3600 * 10**6
 
+# The state has a row per counted change, so it is kept on disk instead of in the executors' heaps.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
-def _log_and_recall(log: IncrementalTable, rows: DataFrame, label: str, start: str) -> DataFrame:
-    """Add a batch's rows to the log, and return all logged rows between their first and last ``start``."""
-    first, last = rows.agg(F.unix_seconds(F.min(start)), F.unix_seconds(F.max(start))).first()
-    if first is None:
-        return rows
-    log.add(rows.sortWithinPartitions(start), f"{label}_{first}_{last}")
 
-    def overlaps(logged: str) -> bool:
-        logged_first, logged_last = map(int, logged.split("_")[-2:])
-        return logged_first <= last and logged_last >= first
+class WindowedJob(FileStreamJob):
+    """A job that keeps state for windows of ``changed_at``.
 
-    in_span = F.col(start).between(F.timestamp_seconds(F.lit(first)), F.timestamp_seconds(F.lit(last)))
-    return log.read(overlaps).where(in_span)
+    Without a ``horizon`` a change counts however late it is read, and no state is ever dropped. A horizon
+    such as ``"14 days"`` is a watermark: windows that far behind the newest change are closed and forgotten.
+    The state has ``spark.sql.shuffle.partitions`` partitions, or one per core if that is not set.
+    """
+
+    schema = SCHEMAS["link_changes"]
+
+    def __init__(self, spark: SparkSession, source: str, folder: str, horizon: str | None) -> None:
+        defaults = _STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+        super().__init__(sibling_session(spark, defaults | spark.conf.getAll), source, folder)
+        self._horizon = horizon
+
+    def within_horizon(self, valid_changes: DataFrame) -> DataFrame:
+        """The changes, behind a watermark if the job has a horizon."""
+        return valid_changes.withWatermark("changed_at", self._horizon) if self._horizon else valid_changes
+
+    def _on_batch(self, batch: DataFrame, number: int) -> None:
+        # Spark commits the state as the batch is read, so it is read exactly once, even if the tables have it.
+        stored = keep(batch)
+        super()._on_batch(stored.frame, number)
+        stored.release()
+
+
+def _first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row in the batch that first has it. Unlike ``dropDuplicates``, copies merge before the shuffle."""
+    stamped = stream.withColumn("batch_time", F.current_timestamp())
+    seen = stamped.groupBy(*stream.columns).agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+    return seen.where("is_new").drop("is_new")
 
 
-def _current_hours(counts: DataFrame) -> DataFrame:
+def _summed_hours(counts: DataFrame) -> DataFrame:
     figures = ("adds", "removes", "changed_sources")
-    return counts.groupBy("hour_start").agg(*(F.max(figure).alias(figure) for figure in figures))
+    return counts.groupBy("hour_start").agg(*(F.sum(figure).alias(figure) for figure in figures))
 
 
 def _current_alerts(alerts: DataFrame) -> DataFrame:
     return alerts.groupBy("id", "window_start").agg(F.max("distinct_sources").alias("distinct_sources"))
 
 
-class HourlyChurn(FileStreamJob):
-    """Counts additions, removals and changed sources per UTC hour. Each change counts once."""
+class HourlyChurn(WindowedJob):
+    """Counts additions, removals and changed sources per UTC hour. Each change counts once.
 
-    schema = SCHEMAS["link_changes"]
+    Invalid changes, and those received more than ``max_delay_hours`` after they happened, go to ``set_aside``.
+    """
 
-    def __init__(self, spark: SparkSession, source: str, folder: str, max_delay_hours: int = 24) -> None:
-        super().__init__(spark, source, folder)
+    def __init__(
+        self, spark: SparkSession, source: str, folder: str, horizon: str | None = None, max_delay_hours: int = 24
+    ) -> None:
+        super().__init__(spark, source, folder, horizon)
         self.set_aside = IncrementalTable(spark, f"{folder}/set_aside", REJECTED_CHANGE_SCHEMA)
-        self._log = IncrementalTable(
-            spark, f"{folder}/log", "hour_start timestamp, change_id bigint, src bigint, added boolean"
-        )
-        self._hours = IncrementalTable(
-            spark,
-            f"{folder}/hours",
-            "hour_start timestamp, adds bigint, removes bigint, changed_sources bigint",
-            _current_hours,
-        )
-        delay = F.unix_micros("received_at") - F.unix_micros("changed_at")
-        self._fault = change_fault().when(delay > max_delay_hours * _MICROSECONDS_PER_HOUR, "too_late")
+        hour_schema = "hour_start timestamp, adds bigint, removes bigint, changed_sources bigint"
+        self._hours = IncrementalTable(spark, f"{folder}/hours", hour_schema, _summed_hours)
+        self._max_delay = max_delay_hours * _MICROSECONDS_PER_HOUR
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        """The changes and sources that are new to their hour, and the changes to set aside with their ``reason``."""
+        too_late = F.unix_micros("received_at") - F.unix_micros("changed_at") > self._max_delay
+        counted, others = split_changes(stream, change_fault().when(too_late, "too_late"))
+        hourly = self.within_horizon(counted).withColumn("hour", F.window("changed_at", "1 hour"))
+        sightings = hourly.selectExpr("hour", "stack(2, change_kind, change_id, 'source', src) AS (kind, key)")
+        return _first_sightings(sightings).drop("key").unionByName(others, allowMissingColumns=True)
 
     def apply_batch(self, batch: DataFrame, label: str) -> None:
-        counted, others = split_changes(batch, self._fault)
-        self.set_aside.add(others, label)
-        hour_start = F.window("changed_at", "1 hour")["start"].alias("hour_start")
-        rows = counted.select(hour_start, "change_id", "src", (F.col("change_kind") == "add").alias("added"))
-        hours = (
-            _log_and_recall(self._log, rows, label, "hour_start")
-            .distinct()
-            .groupBy("hour_start")
-            .agg(
-                F.count_if("added").alias("adds"),
-                F.count_if(~F.col("added")).alias("removes"),
-                F.count_distinct("src").alias("changed_sources"),
-            )
+        others = batch.where("reason IS NOT NULL")
+        self.set_aside.add(others.select(*StructType.fromDDL(REJECTED_CHANGE_SCHEMA).names), label)
+        counts = batch.where("reason IS NULL").selectExpr(
+            "hour.start AS hour_start",
+            "int(kind = 'add') AS adds",
+            "int(kind = 'remove') AS removes",
+            "int(kind = 'source') AS changed_sources",
         )
-        self._hours.add(hours, label)
+        self._hours.add(counts, label)
 
     def result(self) -> DataFrame:
         """``(hour_start, adds, removes, changed_sources)``."""
         return self._hours.read()
 
 
-class InlinkBursts(FileStreamJob):
+class InlinkBursts(WindowedJob):
     """Raises one alert per page and sliding hour in which ``min_sources`` different pages added a link to it."""
 
-    schema = SCHEMAS["link_changes"]
+    def __init__(
+        self, spark: SparkSession, source: str, folder: str, horizon: str | None = None, min_sources: int = 10
+    ) -> None:
+        super().__init__(spark, source, folder, horizon)
+        alert_schema = "id bigint, window_start timestamp, distinct_sources bigint"
+        self._alerts = IncrementalTable(spark, f"{folder}/alerts", alert_schema, _current_alerts)
+        self._min_sources = min_sources
 
-    def __init__(self, spark: SparkSession, source: str, folder: str, min_sources: int = 10) -> None:
-        super().__init__(spark, source, folder)
-        self._log = IncrementalTable(spark, f"{folder}/log", "window_start timestamp, id bigint, src bigint")
-        self._alerts = IncrementalTable(
-            spark, f"{folder}/alerts", "id bigint, window_start timestamp, distinct_sources bigint", _current_alerts
+    def transform(self, stream: DataFrame) -> DataFrame:
+        """The alerts that are new or have grown."""
+        valid, _ = split_changes(stream)
+        return (
+            self.within_horizon(valid.where("change_kind = 'add' AND src <> dst"))
+            .select(F.window("changed_at", "60 minutes", "30 minutes"), "dst", "src")
+            .dropDuplicates()
+            .groupBy("window", "dst")
+            .count()
+            .where(F.col("count") >= self._min_sources)
+            .selectExpr("dst AS id", "window.start AS window_start", "count AS distinct_sources")
         )
-        self._min_sources = min_sources
 
     def apply_batch(self, batch: DataFrame, label: str) -> None:
-        valid, _ = split_changes(batch)
-        window_start = F.window("changed_at", "60 minutes", "30 minutes")["start"].alias("window_start")
-        rows = valid.where("change_kind = 'add' AND src <> dst").select(window_start, F.col("dst").alias("id"), "src")
-        alerts = (
-            _log_and_recall(self._log, rows, label, "window_start")
-            .groupBy("id", "window_start")
-            .agg(F.count_distinct("src").alias("distinct_sources"))
-            .where(F.col("distinct_sources") >= self._min_sources)
-        )
-        self._alerts.add(alerts, label)
+        self._alerts.add(batch, label)
 
     def result(self) -> DataFrame:
         """``(id, window_start, distinct_sources)``."""

@@ -1,8 +1,4 @@
-"""What the streaming jobs share: a watched folder, a checkpoint, and batches that apply exactly once.
-
-The jobs keep their state in stored tables instead of behind a watermark, because they must count input
-however late it arrives.
-"""
+"""What the streaming jobs share: a watched folder, a checkpoint, and batches that apply exactly once."""
 
 from abc import ABC, abstractmethod
 
@@ -30,6 +26,10 @@ class FileStreamJob(ABC):
         self.source = source
         self.folder = folder
 
+    def transform(self, stream: DataFrame) -> DataFrame:
+        """The stream whose new and updated rows ``apply_batch`` gets. By default that is the input."""
+        return stream
+
     @abstractmethod
     def apply_batch(self, batch: DataFrame, label: str) -> None:
         """Bring the tables up to date with one batch. Calling it again with the same label changes nothing."""
@@ -43,7 +43,7 @@ class FileStreamJob(ABC):
         reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", "true")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        writer = reader.load(self.source, self.file_format).writeStream
+        writer = self.transform(reader.load(self.source, self.file_format)).writeStream.outputMode("update")
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
         return writer.option("checkpointLocation", f"{self.folder}/checkpoint").foreachBatch(self._on_batch).start()
 

@@ -3,7 +3,7 @@
 import pytest
 
 from ranktide import Graph, rank_adjacency_files, read_adjacency
-from ranktide.jobs.file_ranking import finalize_state, record_history, resume_sharded_run
+from ranktide.jobs.file_ranking import extend_run, finalize_state, record_history, resume_sharded_run
 from ranktide.sources.adjacency import RejectedLinesError
 from ranktide.sources.snapshots import Snapshots
 from tests.brute_force import SmallGraph
@@ -123,3 +123,15 @@ def test_a_resumed_sharded_run_saves_under_the_following_numbers_and_can_itself_
     assert [done.iteration for done in resume_sharded_run(run.spark, 9, *folders).iterations] == [8]
     assert sorted(path.name for path in run.state.iterdir()) == ["7", "8", "links"]
     assert resume_sharded_run(run.spark, 3, *folders).iterations == []
+
+
+@pytest.mark.parametrize("self_contained", [False, True])
+def test_a_run_is_extended_from_its_last_snapshot_with_its_own_damping(run, self_contained):
+    run.given("1,0.2,2,2,3", "2,0.2,2,4", "3,0.2,1", "5,0.4,4,1").rank(4, damping=0.5)
+    in_one_go, links = run.published(), run.published("links")
+    run.state = run.state.with_name("shorter")
+    run.rank(2, damping=0.5, self_contained=self_contained)
+    run.source.unlink()
+    report = extend_run(run.spark, 4, str(run.state), str(run.output))
+    assert (report.reused, [done.iteration for done in report.iterations]) == (2, [2, 3])
+    assert (run.published(), run.published("links")) == (pytest.approx(in_one_go, rel=1e-12), links)

@@ -75,6 +75,24 @@ def test_bad_arguments_publish_nothing(spark, tmp_path, k, iterations):
     assert not list(tmp_path.iterdir())
 
 
+WEIGHTED = "src bigint, dst bigint, clicks double"
+
+
+def test_weights_act_like_repeated_links_and_only_zero_weights_dangle(spark):
+    rows = [(1, 2, 0.5), (1, 3, 0.25), (2, 1, 7.0), (2, 3, 0.0), (3, 1, 0.0), (4, 0, None), (None, 5, -1.0)]
+    dense = SmallGraph([(1, 2), (1, 2), (1, 3), (2, 1), (4, 0), (5, 0)])
+    ranks = rank(Graph.weighted(literal_table(spark, WEIGHTED, rows), "clicks"), 3)
+    assert by_id(ranks, "rank") == pytest.approx(dense.by_id(dense.rank_history(3)[-1]))
+
+
+@pytest.mark.parametrize("weight", [None, -1.0, float("nan"), float("inf")])
+def test_an_unusable_weight_publishes_nothing(spark, tmp_path, weight):
+    edges = literal_table(spark, WEIGHTED, [(1, 2, 1.0), (2, 1, weight)])
+    with pytest.raises(Exception, match="must be finite and not negative"):
+        publish_edge_ranks(edges, 1, str(tmp_path), weight="clicks")
+    assert not list(tmp_path.iterdir())
+
+
 def test_damping_must_be_a_probability(spark):
     with pytest.raises(ValueError, match="damping"):
         rank(Graph.from_edges(edges_of(spark, [(1, 2)])), 1, damping=1.5)

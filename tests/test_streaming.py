@@ -1,5 +1,7 @@
 """Incremental tables and streams under stops, replays and late input."""
 
+from datetime import UTC, datetime, timedelta
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -8,7 +10,7 @@ from ranktide.jobs.link_updates import LinkStore
 from ranktide.queries import streams
 from ranktide.queries.inputs import with_links_as_text
 from ranktide.queries.updates import LINK_CHANGES_MERGE_SQL
-from ranktide.sources.tables import literal_table, read_table
+from ranktide.sources.tables import SCHEMAS, literal_table, read_table
 from ranktide.sources.versions import IncrementalTable, VersionedFolder
 from ranktide.streaming.activity import HourlyChurn, InlinkBursts
 from ranktide.streaming.adjacency import AdjacencyIngest, VertexInflow
@@ -53,6 +55,33 @@ def test_a_stream_that_dies_inside_a_batch_neither_loses_nor_repeats_it(
     assert_same_table(result.toArrow(), run_sql(sql, awkward_dir))
 
 
+def change(change_id, day, kind="add", delay_hours=0):
+    """A change of the link from a page of its own to page 1, at noon on a day in March."""
+    changed_at = datetime(2025, 3, day, 12, tzinfo=UTC)
+    return change_id, 100 + change_id, 1, kind, changed_at, changed_at + timedelta(hours=delay_hours)
+
+
+def deliver(job, *changes):
+    literal_table(job.spark, SCHEMAS["link_changes"], changes).coalesce(1).write.parquet(job.source, mode="append")
+    job.catch_up()
+
+
+@pytest.mark.parametrize(("horizon", "first_hour"), [(None, 2), ("5 days", 1)])
+def test_late_changes_count_unless_a_horizon_has_closed_their_window(spark, tmp_path, horizon, first_hour):
+    churn = HourlyChurn(spark, str(tmp_path / "inbox"), str(tmp_path / "churn"), horizon)
+    bursts = InlinkBursts(spark, churn.source, str(tmp_path / "bursts"), horizon, min_sources=1)
+    for changes in (
+        [change(1, day=3), change(2, day=20)],
+        [change(2, day=20), change(3, day=20, kind="rename"), change(4, day=20, kind="remove", delay_hours=25)],
+        [change(1, day=3), change(5, day=3)],
+    ):
+        deliver(churn, *changes)
+        bursts.catch_up()
+    assert [row[1:] for row in rows_of(churn.result())] == [(first_hour, 0, first_hour), (1, 0, 1)]
+    assert rows_of(churn.set_aside.read(), "change_id", "reason") == [(3, "unknown_kind"), (4, "too_late")]
+    assert [sources for *_, sources in rows_of(bursts.result())] == [first_hour, first_hour, 1, 1]
+
+
 def test_merging_in_reverse_and_twice_gives_the_same_links(spark, awkward_dir, tmp_path):
     changes = read_table(spark, awkward_dir, "link_changes")
     store = LinkStore(spark, str(tmp_path))
