@@ -20,7 +20,7 @@ from ranktide.operators.traversal import Wave, spread
 from ranktide.plans.loop import Loop, gather
 from ranktide.plans.ordering import number_within
 from ranktide.plans.scratch import keep
-from ranktide.plans.skew import find_hot_keys, lookup
+from ranktide.plans.skew import HotKeys, find_hot_keys, lookup
 
 # Walks are followed until only this share is still under way, which bounds the bias from stopping.
 _UNFINISHED_SHARE = 0.03
@@ -86,11 +86,13 @@ def personal_ranks(
     walkers, moving = F.sum("walkers").alias("walkers"), F.count_if(F.col("out_degree") > 0)
     with Loop(graph.spark, graph.link_count + start_count * walks_per_start) as loop:
         pinned = loop.pin(links.frame, *link)
-        steps = [loop.cut(loop.partition(origins.frame, "start_id"))]
+        steps = [loop.cut(loop.partition(origins.frame, "start_id"), moving=moving)]
         for step in range(math.ceil(math.log(_UNFINISHED_SHARE, damping))):
             chosen = _choose_links(steps[-1].frame, damping, seed, step)
-            # A link is chosen at most once per start and step.
-            taken = lookup(chosen, pinned, link, find_hot_keys(chosen, link, at_most=start_count))
+            # A link is chosen at most once per start, which matters only if that can outweigh a whole partition.
+            may_be_hot = start_count * loop.partitions > steps[-1].totals["moving"]
+            hot = find_hot_keys(chosen, link, at_most=start_count) if may_be_hot else HotKeys()
+            taken = lookup(chosen, pinned, link, hot)
             arrived = loop.partition(taken, "start_id").groupBy("start_id", F.col("dst").alias("id"), "out_degree")
             steps.append(loop.cut(arrived.agg(walkers), moving=moving))
             if not steps[-1].totals["moving"]:

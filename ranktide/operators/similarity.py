@@ -40,13 +40,13 @@ def cocited_pairs(graph: Graph, min_common: int = 5, wide: int = WIDE_SOURCE_LIN
         graph.at_source(other_links.select(*PAIR, F.size("aside").alias("spare")), citing),
         pairs=sum_or_zero(F.col("out_degree") / 2),
     )
-    sides = (pairing.frame.withColumnsRenamed({"dst": f"id_{side}", "spare": f"spare_{side}"}) for side in "ab")
+    sides = (pairing.frame.select(*PAIR, "spare").toDF("src", f"id_{side}", f"spare_{side}") for side in "ab")
     partitions = partitions_for(graph.spark, int(pairing.totals["pairs"]))
     # Sources are set aside in one order everywhere, so one side holds all that a pair has yet to count. A side
     # with room left has no other wide sources, so the shorter list is the limit.
     uncounted = F.least("spare_a", "spare_b")
     candidates = keep(
-        blocked_join(*sides, on="src", size="out_degree", partitions=partitions)
+        blocked_join(*sides, on="src", partitions=partitions)
         .where("id_a < id_b")
         .groupBy("id_a", "id_b")
         .agg(F.count("*").alias("counted"), F.max(uncounted).alias("uncounted"))
@@ -97,13 +97,13 @@ def similar_lists(graph: Graph, threshold: Fraction = Fraction(4, 5), min_target
     entries = keep(
         number_within(links, ["src"], ["in_degree", "dst"], graph.hot_sources)
         .where("in_degree > 1")
-        .selectExpr("dst", "in_degree", "src", "targets", "targets - position + 1 AS remaining")
+        .selectExpr("dst", "src", "targets", "targets - position + 1 AS remaining")
     ).frame
 
     def early_entries(side: str, share: Fraction) -> DataFrame:
         """The entries from which on a list still has that share of its targets."""
         early = entries.where(_at_least("remaining", share, F.col("targets")))
-        return early.toDF("dst", "in_degree", side, f"{side}_targets", f"{side}_remaining")
+        return early.toDF("dst", side, f"{side}_targets", f"{side}_remaining")
 
     # Two lists reach the threshold when their common targets are this share of their summed lengths.
     needed, lengths = threshold / (1 + threshold), F.col("longer_targets") + F.col("shorter_targets")
@@ -111,16 +111,15 @@ def similar_lists(graph: Graph, threshold: Fraction = Fraction(4, 5), min_target
     partitions = partitions_for(graph.spark, graph.link_count)
     longer, shorter = early_entries("longer", threshold), early_entries("shorter", 2 * needed)
     candidates = (
-        blocked_join(longer, shorter, on="dst", size="in_degree", partitions=partitions)
+        blocked_join(longer, shorter, on="dst", partitions=partitions)
         .where("(shorter_targets, shorter) < (longer_targets, longer)")
         .where(_at_least("longer_remaining", needed, lengths) & _at_least("shorter_remaining", needed, lengths))
         .select(*pair)
         .distinct()
     )
-    shorter_links = entries.selectExpr("src AS shorter", "targets AS shorter_targets", "dst")
     common = F.col("common_targets")
     return (
-        blocked_join(shorter_links, candidates, on="shorter", size="shorter_targets", partitions=partitions)
+        blocked_join(entries.selectExpr("src AS shorter", "dst"), candidates, on="shorter", partitions=partitions)
         .join(entries.selectExpr("src AS longer", "dst"), ["longer", "dst"])
         .groupBy(*pair)
         .agg(F.count("*").alias("common_targets"))

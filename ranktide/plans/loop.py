@@ -26,6 +26,8 @@ _LOOP_SETTINGS = GRAPH_SETTINGS | {
     "spark.sql.optimizer.runtime.bloomFilter.enabled": "false",
     # Broadcasting the values of hot sources may have to wait for a whole step.
     "spark.sql.broadcastTimeout": "-1",
+    # Otherwise every step's shuffle files would stay on the executors' disks until some garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # Every step is planned anew, so planning is kept short.
     "spark.sql.constraintPropagation.enabled": "false",
     "spark.sql.lightweightPlanChangeValidation": "false",

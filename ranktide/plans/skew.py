@@ -95,15 +95,23 @@ class GroupTotals:
         self._stored.release()
 
 
-def blocked_join(left: DataFrame, right: DataFrame, on: str, size: str, partitions: int) -> DataFrame:
-    """A many-to-many inner join that spreads each large key over many tasks.
+def blocked_join(left: DataFrame, right: DataFrame, on: str, partitions: int) -> DataFrame:
+    """A many-to-many inner join that spreads each large key over many tasks. ``left`` is read more than once.
 
-    Both sides carry ``size``, a bound on the key's number of left rows. The left rows are hashed into
-    blocks of about ``BLOCK_ROWS``, and each block meets its own copy of the right rows. The number of
-    partitions is fixed because the work follows the output, which adaptive execution cannot see.
+    A key's left rows are hashed into blocks of about ``BLOCK_ROWS``, and each block meets its own copy of the
+    right rows. The number of partitions is fixed because the work follows the output, which adaptive
+    execution cannot see.
     """
-    blocks = F.ceil(F.col(size) / BLOCK_ROWS)
-    keys = [on, "_block"]
-    split = left.withColumn("_block", F.pmod(F.xxhash64(*left.columns), blocks)).repartition(partitions, *keys)
-    copied = right.withColumn("_block", F.explode(F.sequence(F.lit(0), blocks - 1))).drop(size)
-    return split.join(copied.repartition(partitions, *keys).hint("merge"), keys).drop("_block")
+    keys = [on]
+    large = keep(left.groupBy(on).count().where(F.col("count") > BLOCK_ROWS), largest=max_or_zero("count"))
+    if large.totals["largest"]:
+        hot = heaviest_keys(large.frame, keys, "count", large.totals["largest"])
+        block_counts = large.frame.select(on, F.ceil(F.col("count") / BLOCK_ROWS).alias("_blocks"))
+        blocks = F.coalesce("_blocks", F.lit(1))
+        own_block = F.pmod(F.xxhash64(*left.columns), blocks).alias("_block")
+        every_block = F.explode(F.sequence(F.lit(0), blocks - 1)).alias("_block")
+        left = lookup(left, block_counts, keys, hot, "left").select(*left.columns, own_block)
+        right = lookup(right, block_counts, keys, hot, "left").select(*right.columns, every_block)
+        keys = [on, "_block"]
+    joined = left.repartition(partitions, *keys).join(right.repartition(partitions, *keys).hint("merge"), keys)
+    return joined.drop("_block")

@@ -22,6 +22,7 @@ def spark(tmp_path_factory):
             # Tiny tables never repay the JVM's optimising compiler or its concurrent collector.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
             "spark.buffer.pageSize": "1m",
+            "spark.local.dir": str(tmp_path_factory.mktemp("shuffle")),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",

@@ -1,6 +1,7 @@
 """The plan shapes that the operators rely on at scale."""
 
 import itertools
+import os
 import subprocess
 import sys
 from pathlib import Path
@@ -57,6 +58,20 @@ def test_a_run_leaves_only_its_result_behind(spark):
     assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
 
 
+def test_shuffle_files_do_not_pile_up_over_the_iterations(spark):
+    def shuffles():
+        names = (name for *_, files in os.walk(spark.conf.get("spark.local.dir")) for name in files)
+        return {name.split("_")[1] for name in names if name.startswith("shuffle_")}
+
+    before = shuffles()
+    with Loop(spark, 25) as loop:
+        power = PowerIteration.plain(loop, Graph.from_edges(chain_edges(spark, 5)))
+        for _ in range(8):
+            power.step()
+        # Those of the degrees and the cached links stay, and the last step's are deleted in the background.
+        assert 1 <= len(shuffles() - before) <= 3
+
+
 def test_a_run_survives_the_loss_of_every_cached_block(spark):
     graph = Graph.from_edges(chain_edges(spark, 3))
     with graph.loop() as loop:
@@ -173,9 +188,9 @@ def test_the_list_of_hot_keys_is_bounded(skewed_spark):
 
 
 def test_a_blocked_join_finds_each_pair_once_in_many_tasks(spark):
-    left, right = (spark.range(2000).selectExpr("id div 2000 AS key", "2000 AS size", f"id AS {side}") for side in "ab")
-    pairs = blocked_join(left, right.where("b < 5"), "key", "size", partitions=16)
-    assert rows_of(pairs, "a", "b") == list(itertools.product(range(2000), range(5)))
+    left, right = (spark.range(2002).selectExpr("id div 2000 AS key", f"id AS {side}") for side in "ab")
+    pairs = blocked_join(left, right.where("b < 5 OR b = 2000"), "key", partitions=16)
+    assert rows_of(pairs, "a", "b") == [*itertools.product(range(2000), range(5)), (2000, 2000), (2001, 2000)]
     assert largest_share(pairs) < 0.5
 
 
