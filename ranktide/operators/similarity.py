@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ranktide.functions.columns import sum_or_zero
 from ranktide.functions.lines import no_links
-from ranktide.operators.graph import PAIR, Graph
+from ranktide.operators.graph import PAIR, Graph, real_links
 from ranktide.plans.loop import gather, partitions_for
 from ranktide.plans.ordering import number_within, top_per_group
 from ranktide.plans.scratch import keep
@@ -133,14 +133,15 @@ def similar_lists(graph: Graph, threshold: Fraction = Fraction(4, 5), min_target
     )
 
 
-def identical_lists(graph: Graph, min_targets: int = 8) -> DataFrame:
-    """``(id, group_id, group_size, targets)`` for the vertices of a simple graph whose target set another has too.
+def identical_lists(edges: DataFrame, min_targets: int = 8) -> DataFrame:
+    """``(id, group_id, group_size, targets)`` for the pages that link to exactly the same other pages as another.
 
     A group is named after its smallest id. Sets are compared by their size and a 128-bit digest that is folded
     together before the shuffle, so neither a long list nor a large group is ever gathered or paired up.
     """
     digest = [F.bit_xor(F.xxhash64(F.lit(half), "dst")).alias(f"digest_{half}") for half in range(2)]
-    lists = graph.links.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("targets"), *digest)
+    links = real_links(edges).where("src <> dst").distinct()
+    lists = links.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("targets"), *digest)
     lists = keep(lists.where(F.col("targets") >= min_targets)).frame
     groups = GroupTotals(lists, lists.drop("id").columns, "group_size", F.min("id").alias("group_id"))
     return groups.attach(lists).where("group_size > 1").select("id", "group_id", "group_size", "targets")

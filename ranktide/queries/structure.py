@@ -76,7 +76,7 @@ SIMILAR_LINK_LISTS_SQL = statement(
 
 def mirror_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of pages with exactly the same eight or more out-links, as one row per page rather than per pair."""
-    return similarity.identical_lists(simple_graph(spark, data_dir), min_targets=8)
+    return similarity.identical_lists(read_table(spark, data_dir, "link_edges"), min_targets=8)
 
 
 MIRROR_GROUPS_SQL = statement(

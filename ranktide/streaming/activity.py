@@ -19,7 +19,7 @@ from ranktide.streaming.job import FileStreamJob
 _MICROSECONDS_PER_HOUR = 3600 * 10**6
 
 # The state has a row per counted change, so it is kept on disk instead of in the executors' heaps.
-_STATE_SETTINGS = {
+_STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -32,14 +32,16 @@ class WindowedJob(FileStreamJob):
 
     Without a ``horizon`` a change counts however late it is read, and no state is ever dropped. A horizon
     such as ``"14 days"`` is a watermark: windows that far behind the newest change are closed and forgotten.
-    The state has ``spark.sql.shuffle.partitions`` partitions, or one per core if that is not set.
+    The first run fixes the state's number of ``partitions`` for good; by default there is one per core.
     """
 
     schema = SCHEMAS["link_changes"]
 
-    def __init__(self, spark: SparkSession, source: str, folder: str, horizon: str | None) -> None:
-        defaults = _STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-        super().__init__(sibling_session(spark, defaults | spark.conf.getAll), source, folder)
+    def __init__(
+        self, spark: SparkSession, source: str, folder: str, horizon: str | None, partitions: int | None
+    ) -> None:
+        sizing = {"spark.sql.shuffle.partitions": str(partitions or spark.sparkContext.defaultParallelism)}
+        super().__init__(sibling_session(spark, _STATE_DEFAULTS | spark.conf.getAll | sizing), source, folder)
         self._horizon = horizon
 
     def within_horizon(self, valid_changes: DataFrame) -> DataFrame:
@@ -76,9 +78,15 @@ class HourlyChurn(WindowedJob):
     """
 
     def __init__(
-        self, spark: SparkSession, source: str, folder: str, horizon: str | None = None, max_delay_hours: int = 24
+        self,
+        spark: SparkSession,
+        source: str,
+        folder: str,
+        horizon: str | None = None,
+        partitions: int | None = None,
+        max_delay_hours: int = 24,
     ) -> None:
-        super().__init__(spark, source, folder, horizon)
+        super().__init__(spark, source, folder, horizon, partitions)
         self.set_aside = IncrementalTable(spark, f"{folder}/set_aside", REJECTED_CHANGE_SCHEMA)
         hour_schema = "hour_start timestamp, adds bigint, removes bigint, changed_sources bigint"
         self._hours = IncrementalTable(spark, f"{folder}/hours", hour_schema, _summed_hours)
@@ -112,9 +120,15 @@ class InlinkBursts(WindowedJob):
     """Raises one alert per page and sliding hour in which ``min_sources`` different pages added a link to it."""
 
     def __init__(
-        self, spark: SparkSession, source: str, folder: str, horizon: str | None = None, min_sources: int = 10
+        self,
+        spark: SparkSession,
+        source: str,
+        folder: str,
+        horizon: str | None = None,
+        partitions: int | None = None,
+        min_sources: int = 10,
     ) -> None:
-        super().__init__(spark, source, folder, horizon)
+        super().__init__(spark, source, folder, horizon, partitions)
         alert_schema = "id bigint, window_start timestamp, distinct_sources bigint"
         self._alerts = IncrementalTable(spark, f"{folder}/alerts", alert_schema, _current_alerts)
         self._min_sources = min_sources

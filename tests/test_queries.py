@@ -30,7 +30,10 @@ def results(request, datasets):
     """The selected cases, started side by side, because a query on tiny tables keeps only one core busy."""
 
     def run(dataset, name):
-        return QUERIES[name](*datasets[dataset]).toArrow()
+        spark, data_dir = datasets[dataset]
+        result = QUERIES[name](spark, data_dir)
+        assert result.sparkSession is spark
+        return result.toArrow()
 
     selected = [item.callspec.params for item in request.session.items if item.function is test_query]
     pool = ThreadPoolExecutor(max_workers=5)
