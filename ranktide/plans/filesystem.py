@@ -1,5 +1,7 @@
 """File operations through Hadoop, so that paths may be local, HDFS or object-store URIs."""
 
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +12,28 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and authority, so that it means the same on every machine."""
+    filesystem, location = locate(spark, path)
+    return filesystem.makeQualified(location).toString()
+
+
+def write_small_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a file, and the folders above it. Fails if the file exists."""
+    filesystem, location = locate(spark, path)
+    with closing(filesystem.create(location, False)) as stream:
+        stream.write(content)
+
+
+def read_small_file(spark: SparkSession, path: str) -> bytes | None:
+    """The content of a file, or None if there is no such file."""
+    filesystem, location = locate(spark, path)
+    if not filesystem.exists(location):
+        return None
+    with closing(filesystem.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The existing paths that match a glob pattern, in sorted order."""
     filesystem, location = locate(spark, pattern)

@@ -13,21 +13,21 @@ from pyspark.sql import functions as F
 
 from ranktide.plans.scratch import Kept, checkpoint
 from ranktide.plans.skew import HotKeys
-from ranktide.session import GRAPH_SETTINGS, sibling_session
+from ranktide.session import GRAPH_SETTINGS, SHUFFLE_CLEANUP, moved, sibling_session
 
 PARTITION_ROWS_SETTING = "spark.ranktide.partitionRows"
 DEFAULT_PARTITION_ROWS = 16_000_000
 _MIN_PARTITION_ROWS = 50_000
 
-_LOOP_SETTINGS = GRAPH_SETTINGS | {
+_LOOP_SETTINGS = {
+    **GRAPH_SETTINGS,
+    **SHUFFLE_CLEANUP,
     # A checkpoint forgets its partitioning under adaptive execution, and its size estimate means little.
     "spark.sql.adaptive.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.optimizer.runtime.bloomFilter.enabled": "false",
     # Broadcasting the values of hot sources may have to wait for a whole step.
     "spark.sql.broadcastTimeout": "-1",
-    # Otherwise every step's shuffle files would stay on the executors' disks until some garbage collection.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # Every step is planned anew, so planning is kept short.
     "spark.sql.constraintPropagation.enabled": "false",
     "spark.sql.lightweightPlanChangeValidation": "false",
@@ -43,13 +43,6 @@ def partitions_for(spark: SparkSession, rows: int) -> int:
     return max(2, min(cores * per_core, math.ceil(rows / _MIN_PARTITION_ROWS)))
 
 
-def _moved(frame: DataFrame, session: SparkSession) -> DataFrame:
-    """The same rows in another session. A join belongs to its left side's, and this one is optimised away."""
-    if frame.sparkSession is session:
-        return frame
-    return session.range(0).select().where("false").join(frame, F.lit(False), "right")
-
-
 class Loop:
     """The partitioning, caches and checkpoints of one iterative computation over about ``rows`` rows.
 
@@ -76,7 +69,7 @@ class Loop:
 
     def partition(self, frame: DataFrame, *keys: str) -> DataFrame:
         """Bring ``frame`` into the loop, partitioned by ``keys``, or evenly if there are none."""
-        return _moved(frame, self._session).repartition(self.partitions, *keys)
+        return moved(frame, self._session).repartition(self.partitions, *keys)
 
     def pin(self, frame: DataFrame, *keys: str) -> DataFrame:
         """Partition and cache an input that every step reads. Spark rebuilds lost parts from its source."""
@@ -98,7 +91,7 @@ class Loop:
 
     def result(self, frame: DataFrame) -> DataFrame:
         """Hand a frame that reads only stored rows back to the caller's session."""
-        return _moved(frame, self._caller)
+        return moved(frame, self._caller)
 
 
 def gather(sent: DataFrame, *aggregates: Column) -> DataFrame:

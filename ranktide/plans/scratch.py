@@ -10,13 +10,14 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from ranktide.functions.columns import aliased
 from ranktide.plans.filesystem import checkpoint_path, locate
+from ranktide.session import GRAPH_SETTINGS, SHUFFLE_CLEANUP, moved, sibling_session
 
 # Holds all scratch folders of this process.
 _OWN_FOLDER = f"ranktide-{uuid.uuid4().hex}"
@@ -72,13 +73,18 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _delete(spark, path)
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """A new, unused path inside the shared folder."""
-    parent = f"{shared_folder(spark).rstrip('/')}/{_OWN_FOLDER}"
-    filesystem, location = locate(spark, parent)
+def own_folder(spark: SparkSession) -> str:
+    """This process's part of the shared folder, which lasts until the application exits."""
+    folder = f"{shared_folder(spark).rstrip('/')}/{_OWN_FOLDER}"
+    filesystem, location = locate(spark, folder)
     filesystem.mkdirs(location)
     filesystem.deleteOnExit(location)
-    return _add_to_scope(f"{parent}/{uuid.uuid4().hex}")
+    return folder
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new, unused path inside the shared folder."""
+    return _add_to_scope(f"{own_folder(spark)}/{uuid.uuid4().hex}")
 
 
 def with_totals(frame: DataFrame, **totals: Column) -> tuple[DataFrame, Callable[[], dict[str, Any]]]:
@@ -108,11 +114,27 @@ class Kept:
 
 def keep(frame: DataFrame, **totals: Column) -> Kept:
     """Compute ``frame`` once into a scratch table, which cuts its lineage and gives it a true size."""
-    spark = frame.sparkSession
-    path = scratch_folder(spark)
+    return _store(frame, scratch_folder(frame.sparkSession), **totals)
+
+
+def _store(frame: DataFrame, path: str, /, **totals: Column) -> Kept:
     observed, read_totals = with_totals(frame, **totals)
     observed.write.option("parquet.enable.dictionary", "false").parquet(path)
-    return Kept(spark.read.schema(frame.schema).parquet(path), read_totals(), path)
+    return Kept(frame.sparkSession.read.schema(frame.schema).parquet(path), read_totals(), path)
+
+
+def keep_only(spark: SparkSession, compute: Callable[[], DataFrame]) -> Kept:
+    """Like ``keep`` for what ``compute`` returns, and delete the scratch tables that it made on the way."""
+    path = scratch_folder(spark)
+    with scratch_scope(spark):
+        return _store(compute(), path)
+
+
+def keep_tidily(frame: DataFrame, **totals: Column) -> Kept:
+    """Like ``keep``, for a computation with large shuffles: their files are deleted once the rows are stored."""
+    spark = frame.sparkSession
+    kept = keep(moved(frame, sibling_session(spark, GRAPH_SETTINGS | SHUFFLE_CLEANUP)), **totals)
+    return replace(kept, frame=moved(kept.frame, spark))
 
 
 def checkpoint(frame: DataFrame, drop: Sequence[str] = (), **totals: Column) -> Kept:

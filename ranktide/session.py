@@ -2,7 +2,8 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Settings that suit aggregating by vertex, in many short jobs.
 GRAPH_SETTINGS = {
@@ -13,6 +14,9 @@ GRAPH_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+# Without it, a query's shuffle files stay on the executors' disks until some garbage collection.
+SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _APPLICATION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -36,3 +40,15 @@ def sibling_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSe
         if inherited.get(key) != value:
             session.conf.set(key, value)
     return session
+
+
+def moved(frame: DataFrame, session: SparkSession) -> DataFrame:
+    """The same rows in another session. A join belongs to its left side's, and this one is optimised away."""
+    if frame.sparkSession is session:
+        return frame
+    return session.range(0).select().where("false").join(frame, F.lit(False), "right")
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, for steps whose work is far larger than their rows suggest."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
