@@ -97,7 +97,7 @@ def quarantine_lines(rejects: DataFrame, folder: str) -> dict[str, int]:
     """Publish rejected lines as a table, and return their number for each reason."""
     per_reason = {reason: F.count_if(F.col("reason") == reason) for reason in REJECT_REASONS}
     counts = VersionedFolder(rejects.sparkSession, folder).publish(rejects, **per_reason)
-    logger.info("Quarantined adjacency lines in %s: %s", folder, counts)
+    logger.info("Quarantined adjacency lines in %s: %s", counts.pop("path"), counts)
     return counts
 
 

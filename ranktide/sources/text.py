@@ -13,10 +13,11 @@ from ranktide.sources.versions import VersionedFolder, resolve
 
 
 class RankTotals(NamedTuple):
-    """What a rank file holds, without the sentinel."""
+    """What some rank files hold, without the sentinel, and the folder that they lie in."""
 
     vertices: int
     total_rank: float
+    path: str
 
 
 def _files(spark: SparkSession, path: str, file_format: str) -> DataFrame:
@@ -34,19 +35,19 @@ def listing_digest(spark: SparkSession, path: str) -> int:
     return _files(spark, path, "binaryFile").agg(F.zeroifnull(digest)).first()[0]
 
 
-def write_lines(lines: DataFrame, folder: str, divided_by: Sequence[str] = ()) -> None:
-    """Publish the ``line_text`` column unchanged, in one subfolder per value of ``divided_by``."""
-    VersionedFolder(lines.sparkSession, folder).publish(
+def write_lines(lines: DataFrame, folder: str, divided_by: Sequence[str] = ()) -> str:
+    """Publish the ``line_text`` column unchanged, in one subfolder per value of ``divided_by``, and say where."""
+    return VersionedFolder(lines.sparkSession, folder).publish(
         lines.select("line_text", *divided_by), file_format="text", partition_by=divided_by
-    )
+    )["path"]
 
 
 def write_rank_lines(ranks: DataFrame, line: Column, folder: str) -> RankTotals:
     """Publish a ``line`` for every row with an ``id`` and a ``rank``, totalling them on the way."""
     is_vertex = F.col("id") != SENTINEL
     observed, read_totals = with_totals(ranks, vertices=F.count_if(is_vertex), total_rank=sum_if(is_vertex, "rank"))
-    write_lines(observed.select(line.alias("line_text")), folder)
-    return RankTotals(**read_totals())
+    path = write_lines(observed.select(line.alias("line_text")), folder)
+    return RankTotals(**read_totals(), path=path)
 
 
 def unpack_lines(lines: DataFrame, divided_by: Sequence[str] = ()) -> str:

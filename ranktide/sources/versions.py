@@ -3,21 +3,24 @@
 Each write goes to a new ``version-<number>[-<label>]`` subfolder and counts once Spark has marked it
 with ``_SUCCESS``. Readers take the newest marked version, so they never see a half-written one, and a
 job that dies leaves the previous version readable. A folder has one writer at a time. Expiring old
-versions is left to the storage's retention rules.
+versions is left to the storage's retention rules: a version that includes earlier ones lists their labels,
+so nothing is forgotten with them.
 """
 
+import json
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ranktide.plans.filesystem import matching_paths
+from ranktide.plans.filesystem import matching_paths, read_small_file, write_small_file
 from ranktide.plans.scratch import with_totals
 
 _VERSION_PATH = re.compile(r".*/version-(?P<number>\d+)(?:-(?P<label>[^/]+))?")
 _COMPACTED = "compacted"
+_INCLUDED_LABELS = "_included_labels.json"
 
 
 class Version(NamedTuple):
@@ -44,14 +47,24 @@ class VersionedFolder:
         """Every version that was begun, oldest first."""
         return _versions(matching_paths(self.spark, f"{self.folder}/version-*"))
 
+    def newest_first(self) -> Iterator[Version]:
+        """The versions that were written to the end. Only those that are asked for are looked into."""
+        for version in reversed(self.attempts()):
+            if matching_paths(self.spark, f"{version.path}/_SUCCESS"):
+                yield version
+
     def complete(self) -> list[Version]:
         """The versions that were written to the end, oldest first."""
-        markers = matching_paths(self.spark, f"{self.folder}/version-*/_SUCCESS")
-        return _versions([marker.removesuffix("/_SUCCESS") for marker in markers])
+        return sorted(self.newest_first())
 
     def latest(self, label: str | None = None) -> Version | None:
         """The newest complete version, or the newest one with this label."""
-        return max((version for version in self.complete() if label in (None, version.label)), default=None)
+        return next((version for version in self.newest_first() if label in (None, version.label)), None)
+
+    def labels_in(self, version: Version) -> set[str]:
+        """A version's own label, and those of the earlier versions that it includes."""
+        included = read_small_file(self.spark, f"{version.path}/{_INCLUDED_LABELS}")
+        return {version.label, *json.loads(included or "[]")}
 
     def current_path(self) -> str:
         """Where the newest complete version lies."""
@@ -72,13 +85,20 @@ class VersionedFolder:
         *,
         file_format: str = "parquet",
         partition_by: Sequence[str] = (),
+        includes: Collection[str] = (),
         **totals: Column,
     ) -> dict[str, Any]:
-        """Write a new version, and return ``totals``, aggregates over the written rows."""
+        """Write a new version, and return its ``path`` and the ``totals``, aggregates over the written rows.
+
+        ``includes`` are the labels of the earlier versions whose content went into this one.
+        """
+        path = self.next_path(label)
+        if includes:
+            write_small_file(self.spark, f"{path}/{_INCLUDED_LABELS}", json.dumps(sorted(includes)).encode())
         observed, read_totals = with_totals(frame, **totals)
         writer = observed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.save(self.next_path(label), file_format, partitionBy=list(partition_by) or None)
-        return read_totals()
+        writer.save(path, file_format, "append" if includes else "error", list(partition_by) or None)
+        return read_totals() | {"path": path}
 
     def replace(self, frame: DataFrame) -> DataFrame:
         """Publish a table and return it as it was stored."""
@@ -101,7 +121,7 @@ class IncrementalTable:
 
     ``merge`` reduces rows to one per key and keeps the schema, so a batch costs its own size rather
     than the table's. Every ``compact_every`` increments the merged rows are stored, and later reads
-    start from them. Without ``merge`` the table is a plain log.
+    start from them; older versions may then be expired. Without ``merge`` the table is a plain log.
     """
 
     def __init__(
@@ -117,24 +137,37 @@ class IncrementalTable:
         self._merge = merge
         self._compact_every = compact_every
 
-    def add(self, rows: DataFrame, label: str) -> None:
-        """Add an increment. A label that is already there is skipped, which makes a replay harmless."""
-        versions = self._folder.complete()
-        if any(version.label == label for version in versions):
-            return
+    def has(self, label: str) -> bool:
+        """Whether an increment with this label was ever added."""
+        return label in self._labels(self._live())
+
+    def add(self, rows: DataFrame, label: str) -> bool:
+        """Add an increment, and say whether it was new. A known label is skipped, which makes a replay harmless."""
+        live = self._live()
+        labels = self._labels(live)
+        if label in labels:
+            return False
         self._folder.publish(self._merged(rows), label)
-        if self._merge and len(self._live(versions)) >= self._compact_every:
-            self._folder.publish(self.read(), _COMPACTED)
+        if len(live) >= self._compact_every:
+            self._folder.publish(self.read(), _COMPACTED, includes=labels | {label})
+        return True
 
     def read(self) -> DataFrame:
         """The table as of its last complete increment."""
-        paths = [version.path for version in self._live(self._folder.complete())]
+        paths = [version.path for version in self._live()]
         return self._merged(self._folder.spark.read.schema(self._schema).parquet(*paths))
 
     def _merged(self, rows: DataFrame) -> DataFrame:
         return self._merge(rows) if self._merge else rows
 
-    @staticmethod
-    def _live(versions: list[Version]) -> list[Version]:
-        start = max((index for index, version in enumerate(versions) if version.label == _COMPACTED), default=0)
-        return versions[start:]
+    def _live(self) -> list[Version]:
+        """The newest compacted version and the increments after it, newest first."""
+        live = []
+        for version in self._folder.newest_first():
+            live.append(version)
+            if version.label == _COMPACTED:
+                break
+        return live
+
+    def _labels(self, live: list[Version]) -> set[str]:
+        return {version.label for version in live} | (self._folder.labels_in(live[-1]) if live else set())
