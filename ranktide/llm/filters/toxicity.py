@@ -1,8 +1,9 @@
 """Toxicity by multiple-instance learning: sentences are scored, but only documents are labelled.
 
-A sentence's score is a logistic function of the cue words in it. A document is toxic if any of its sentences
-is, so its score is their noisy-or, ``1 - (1 - leak) * product(1 - sentence score)``. Maximising the likelihood
-of the document labels teaches the sentence model, which can then point at the offending sentences.
+The odds that a sentence offends are the summed weights of the cue words in it, so a sentence without cues
+scores 0 and sheer length never makes a document toxic. A document is toxic if any of its sentences is, so its
+score is their noisy-or, ``1 - (1 - leak) * product(1 - sentence score)``. Maximising the likelihood of the
+document labels teaches the sentence model, which can then point at the offending sentences.
 
 Scores are handled as hazards, ``-log(1 - score)``, which add up under a noisy-or.
 """
@@ -28,15 +29,13 @@ from ranktide.llm.common.batches import (
     slices,
 )
 from ranktide.llm.common.documents import whole_text
-from ranktide.llm.common.fitting import labelled_sample, labelled_texts, minimize, sigmoid
+from ranktide.llm.common.fitting import labelled_sample, labelled_texts, minimize
 from ranktide.plans.scratch import keep
 from ranktide.plans.shipping import ship_package
 
 TOXIC_SCORE = 0.7
-STEM_LETTERS = 5
+STEM_LETTERS = (4, 6)
 
-# The logit of a sentence without cue words. It is so low that sheer length never makes a document toxic.
-_BIAS = -20.0
 _VERDICT_TYPE = "score double, sentences array<struct<start: bigint, length: bigint, score: double>>"
 
 
@@ -52,18 +51,20 @@ def split_sentences(texts: pa.Array) -> pa.ListArray:
 def _terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """A list of terms, and for each occurrence its text and its place in that list.
 
-    Every run of letters and digits gives two terms: itself in lower case, and its stem, which is shared by its
-    inflections and is marked with a hyphen.
+    Every run of letters and digits is a term, in lower case. So are its stems, its first ``STEM_LETTERS`` letters
+    and a hyphen, which it shares with its inflections.
     """
     chunks = pc.ascii_split_whitespace(texts)
     distinct = chunks.values.dictionary_encode()
     parts = pc.split_pattern_regex(pc.utf8_lower(distinct.dictionary), r"[^\pL\pM\pN]+")
     is_word = pc.binary_length(parts.values).to_numpy() > 0
     words = parts.values.filter(is_word)
-    stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, STEM_LETTERS), "-", "")
-    terms = pa.concat_arrays([words, stems]).dictionary_encode()
-    word_and_stem = terms.indices.to_numpy().reshape(2, -1).T.ravel()
-    chunk_terms = as_lists(2 * offsets_of(is_word)[parts.offsets.to_numpy()], word_and_stem)
+    stems = [pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, size), "-", "") for size in STEM_LETTERS]
+    terms = pa.concat_arrays([words, *stems]).dictionary_encode()
+    # A word that is no longer than a stem would only be counted again.
+    is_term = pc.utf8_length(words).to_numpy()[:, None] > np.array([0, *STEM_LETTERS])
+    first_terms = offsets_of(is_term.sum(axis=1))[offsets_of(is_word)[parts.offsets.to_numpy()]]
+    chunk_terms = as_lists(first_terms, terms.indices.to_numpy().reshape(is_term.T.shape).T[is_term])
     chunk_offsets, places = as_runs(chunk_terms.take(distinct.indices))
     return terms.dictionary, owners_of(chunk_offsets[chunks.offsets.to_numpy()]), places
 
@@ -77,7 +78,7 @@ def _cues_in(sentences: pa.Array, cues: pa.Array) -> pa.ListArray:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The cue words and stems, what each adds to a sentence's logit, and the hazard that no sentence explains."""
+    """The cue words and stems, what each adds to a sentence's odds, and the hazard that no sentence explains."""
 
     cues: pa.Array
     weights: np.ndarray
@@ -88,11 +89,11 @@ class ToxicityModel:
         sentences = split_sentences(texts)
         first_sentences = sentences.offsets.to_numpy()
         offsets, cues = as_runs(_cues_in(sentences.values, self.cues))
-        logits = _BIAS + np.bincount(owners_of(offsets), self.weights[cues], len(sentences.values))
+        odds = np.bincount(owners_of(offsets), self.weights[cues], len(sentences.values))
         owners = owners_of(first_sentences)
-        hazards = self.leak + np.bincount(owners, np.logaddexp(0, logits), len(texts))
+        hazards = self.leak + np.bincount(owners, np.log1p(odds), len(texts))
         bounds = offsets_of(pc.utf8_length(sentences.values).to_numpy())
-        columns = [bounds[:-1] - bounds[first_sentences[owners]], np.diff(bounds), sigmoid(logits)]
+        columns = [bounds[:-1] - bounds[first_sentences[owners]], np.diff(bounds), odds / (1 + odds)]
         offends = columns[-1] >= min_sentence_score
         spans = pa.StructArray.from_arrays([column[offends] for column in columns], ["start", "length", "score"])
         located = as_lists(offsets_of(offends)[first_sentences], spans)
@@ -120,7 +121,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = TOXIC_S
 
 
 def train_toxicity_model(
-    docs: DataFrame, labels: DataFrame, *, max_examples: int = 20_000, max_cues: int = 5_000, min_evidence: float = 7.0
+    docs: DataFrame, labels: DataFrame, *, max_examples: int = 20_000, max_cues: int = 5_000, min_evidence: float = 11
 ) -> ToxicityModel:
     """Learn from ``labels``, a table of ``(doc_id, label)``; see ``labelled_texts`` for the rows that count.
 
@@ -183,12 +184,12 @@ def _log_likelihood(hits: Column, trials: Column) -> Column:
 
 
 def fit_noisy_or(
-    bags: pa.ListArray, labels: np.ndarray, cue_count: int, clean_sightings: float = 0.5, sparsity: float = 0.05
+    bags: pa.ListArray, labels: np.ndarray, cue_count: int, sparsity: float = 0.05, shrinkage: float = 0.03
 ) -> tuple[np.ndarray, float]:
     """The cue weights and the leak under which the labels are likeliest. A bag lists the cues of each sentence.
 
-    Weights are squares of the parameters, so no word can excuse a sentence. As a prior, each cue has been seen
-    alone in ``clean_sightings`` harmless sentences, and each unit of weight costs ``sparsity``.
+    Weights are squares of the parameters, so no word can excuse a sentence. The penalty is ``sparsity`` times
+    their sum plus ``shrinkage`` times half the sum of their squares.
     """
     cue_offsets, cues = as_runs(bags.flatten())
     sentence_of, bag_of = owners_of(cue_offsets), owners_of(offsets_of(bags.value_lengths().to_numpy()))
@@ -197,19 +198,15 @@ def fit_noisy_or(
 
     def loss(parameters: np.ndarray) -> tuple[float, np.ndarray]:
         weights, leak = parameters[:-1] ** 2, np.exp(parameters[-1])
-        logits = _BIAS + np.bincount(sentence_of, weights[cues], len(bag_of))
-        hazards = leak + np.bincount(bag_of, np.logaddexp(0, logits), len(is_toxic))
+        odds = np.bincount(sentence_of, weights[cues], len(bag_of))
+        hazards = leak + np.bincount(bag_of, np.log1p(odds), len(is_toxic))
         scores = -np.expm1(-hazards)
         by_hazard = np.where(is_toxic, 1 - 1 / scores, 1.0)
-        by_weight = np.bincount(cues, (by_hazard[bag_of] * sigmoid(logits))[sentence_of], cue_count)
-        by_weight = by_weight + clean_sightings * sigmoid(_BIAS + weights) + sparsity
-        prior = clean_sightings * np.logaddexp(0, _BIAS + weights).sum() + sparsity * weights.sum()
-        value = hazards[~is_toxic].sum() - np.log(scores[is_toxic]).sum() + prior
+        by_odds = by_hazard[bag_of] / (1 + odds)
+        by_weight = np.bincount(cues, by_odds[sentence_of], cue_count) + sparsity + shrinkage * weights
+        penalty = sparsity * weights.sum() + shrinkage / 2 * weights @ weights
+        value = hazards[~is_toxic].sum() - np.log(scores[is_toxic]).sum() + penalty
         return value, np.append(2 * parameters[:-1] * by_weight, leak * by_hazard.sum())
 
-    # Each cue starts at the score that it would have if it acted alone.
-    toxic_sightings = np.bincount(cues, is_toxic[bag_of[sentence_of]], cue_count)
-    shares = (toxic_sightings + 0.1) / (np.bincount(cues, minlength=cue_count) + 2)
-    start = np.sqrt(np.maximum(np.log(shares**3 / (1 - shares**3)) - _BIAS, 1.0))
-    fitted = minimize(loss, np.append(start, np.log(0.01)))
+    fitted = minimize(loss, np.append(np.full(cue_count, 0.5), np.log(0.01)))
     return fitted[:-1] ** 2, float(np.exp(fitted[-1]))
