@@ -78,11 +78,11 @@ def leaf_blocks(html: str) -> list[Block]:
 
 @functools.lru_cache(maxsize=4096)
 def _inside(outer: Context, tag: str, names: str, hidden: bool) -> Context:
-    """The context within an element. The names of ``<body>`` and of landmarks describe the page, not a part of it."""
+    """The context within an element. The names of ``<body>`` and ``<main>`` describe the whole page."""
     named = tag not in ("html", "body", "main")
     words = {word.lower() for word in _NAME_WORD.findall(_DESCRIBES_NEIGHBOUR.sub("", names))} if named else set()
-    is_header = tag == "header" or not words.isdisjoint(HEADER_WORDS)
     is_content = not words.isdisjoint(CONTENT_WORDS)
+    is_page_header = (tag == "header" or not words.isdisjoint(HEADER_WORDS)) and not (is_content or outer.landmark)
     is_furniture = tag in FURNITURE_TAGS or not words.isdisjoint(FURNITURE_WORDS)
     hidden = outer.hidden or hidden or tag in _NOT_PROSE
     if tag in _INLINE:
@@ -90,7 +90,7 @@ def _inside(outer: Context, tag: str, names: str, hidden: bool) -> Context:
     return Context(
         tag,
         outer.ancestors | {tag} if tag.isalnum() and len(outer.ancestors) < 64 else outer.ancestors,
-        outer.in_furniture or is_furniture or (is_header and not is_content and not outer.landmark),
+        (outer.in_furniture and tag != "main") or is_furniture or is_page_header,
         outer.in_named_content or is_content,
         outer.in_link,
         hidden,
@@ -111,6 +111,7 @@ class _BlockParser(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self._is_border(tag):
             self.end_block()
+        if tag not in _INLINE and tag not in _NOT_PROSE and tag != "br":
             while (innermost := self._stack[-1][1].tag) == "p" or innermost in _ENDED_BY.get(tag, ()):
                 self._close(innermost)
         if tag not in _VOID:
