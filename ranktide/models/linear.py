@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from ranktide.functions.columns import sum_or_zero
 from ranktide.plans.scratch import Kept, keep, scratch_scope
 
+# A fit that has not reached its tolerance after this many iterations is an error.
+MAX_ITERATIONS = 1000
+
 
 def is_held_out() -> Column:
     """True for the fifth of the vertices that is kept out of training, to measure the models on."""
@@ -44,7 +47,10 @@ def fit_probability(rows: DataFrame, features: Sequence[Column], label: Column)
         positive, total = examples.totals["label_sum"], examples.totals["examples"]
         if positive in (0, total):
             return F.lit((positive + 1) / (total + 2))
-        model = LogisticRegression(weightCol="weight", regParam=0.002, maxIter=20, tol=1e-4).fit(examples.frame)
+        learner = LogisticRegression(weightCol="weight", regParam=0.002, maxIter=MAX_ITERATIONS, tol=1e-4)
+        model = learner.fit(examples.frame)
+    if model.summary.totalIterations >= MAX_ITERATIONS:
+        raise RuntimeError(f"The logistic regression has not converged after {MAX_ITERATIONS} iterations")
     return 1 / (1 + F.exp(-_weighted_sum(model, features)))
 
 

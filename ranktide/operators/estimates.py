@@ -3,10 +3,11 @@
 A walk ends where the surfer would jump, and a vertex's share of all visits estimates its rank
 (Avrachenkov, Litvak, Nemirovsky and Osipova, 2007). Walkers at one vertex travel as one counted row and
 are dealt evenly over its links from a random offset. That is unbiased, and varies less than independent
-draws. All draws are hashed from the seed, so a rerun or a retried task repeats them.
+draws. Every walk is followed to its end. All draws are hashed from the seed, so a rerun or a retried task
+repeats them.
 """
 
-import math
+import itertools
 from dataclasses import replace
 from functools import reduce
 
@@ -22,12 +23,6 @@ from ranktide.plans.ordering import number_within
 from ranktide.plans.scratch import keep
 from ranktide.plans.skew import HotKeys, find_hot_keys, lookup
 
-# Walks are followed until only this share is still under way, which bounds the bias from stopping.
-_UNFINISHED_SHARE = 0.03
-
-# A small graph gets more walks per vertex, because its errors have fewer vertices to average out over.
-_MIN_WALKS = 100_000
-
 
 def _check_walks_end(damping: float) -> None:
     if not 0 < damping < 1:
@@ -37,7 +32,6 @@ def _check_walks_end(damping: float) -> None:
 def rank_by_walks(graph: Graph, walks_per_vertex: int = 12, seed: int = 0, damping: float = DAMPING) -> DataFrame:
     """``(id, rank_estimate)`` of the settled ranks, from walks that start at every vertex."""
     _check_walks_end(damping)
-    walks = max(walks_per_vertex, _MIN_WALKS // max(graph.vertex_count, 1))
     numbered = keep(number_within(graph.links, ["src"], ["dst"], graph.hot_sources))
 
     def dealt_up_to(position: Column) -> Column:
@@ -50,10 +44,9 @@ def rank_by_walks(graph: Graph, walks_per_vertex: int = 12, seed: int = 0, dampi
         sends=dealt > 0,
         arrivals={"arrived": F.sum(dealt)},
         update={"step": F.col("step") + 1, "walkers": arrived, "visits": F.col("visits") + arrived},
-        done=F.sum("walkers") <= _UNFINISHED_SHARE * walks * graph.vertex_count,
-        takes_shortcuts=False,
+        add_shortcuts=None,
     )
-    starting = F.lit(walks).cast("bigint")
+    starting = F.lit(walks_per_vertex).cast("bigint")
     start = graph.vertices.drop("in_degree").withColumns({"step": F.lit(0), "walkers": starting, "visits": starting})
     visits = spread(replace(graph, links=numbered.frame), start, walking)
     numbered.release()
@@ -87,7 +80,7 @@ def personal_ranks(
     with Loop(graph.spark, graph.link_count + start_count * walks_per_start) as loop:
         pinned = loop.pin(links.frame, *link)
         steps = [loop.cut(loop.partition(origins.frame, "start_id"), moving=moving)]
-        for step in range(math.ceil(math.log(_UNFINISHED_SHARE, damping))):
+        for step in itertools.count():
             chosen = _choose_links(steps[-1].frame, damping, seed, step)
             # A link is chosen at most once per start, which matters only if that can outweigh a whole partition.
             may_be_hot = start_count * loop.partitions > steps[-1].totals["moving"]

@@ -5,18 +5,19 @@ vertices and their links behind as it goes, and crosses long chains by shortcuts
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
-from functools import cached_property, reduce
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ranktide.functions.columns import aliased
 from ranktide.operators.graph import Graph
+from ranktide.operators.shortcuts import with_bridges, with_doubled_links
 from ranktide.plans.loop import Fanout, Loop, attach, gather
 from ranktide.plans.scratch import keep
-from ranktide.plans.skew import HotKeys, find_hot_keys, lookup
+from ranktide.plans.skew import HotKeys, find_hot_keys
 
 # A front of up to this many vertices takes two hops per checkpoint. A larger one takes one, because
 # the first hop may be computed more than once.
@@ -35,8 +36,8 @@ class Wave:
 
     The links of ``active`` vertices, joined to their source's state and filtered by ``sends``, are
     aggregated per target into ``arrivals``. ``update`` gives the columns of a vertex's state that change,
-    from that state and its arrivals, which are null if nothing came. A link's ``length`` is 1, unless the
-    wave ``takes_shortcuts`` and the link is one.
+    from that state and its arrivals, which are null if nothing came. A link's ``length`` is 1, unless it
+    is one of those that ``add_shortcuts`` adds when the wave crawls.
 
     A vertex is ``settled`` if no later hop along plain links can change it. The wave ends early when the
     aggregate ``done`` over the other vertices is true.
@@ -48,7 +49,7 @@ class Wave:
     sends: Column = field(default_factory=lambda: F.lit(True))
     settled: Column = field(default_factory=lambda: F.lit(False))
     done: Column = field(default_factory=lambda: F.lit(False))
-    takes_shortcuts: bool = True
+    add_shortcuts: Callable[[DataFrame], DataFrame] | None = with_bridges
 
     def hop(self, fanout: Fanout, state: DataFrame) -> DataFrame:
         """The state one hop later."""
@@ -79,7 +80,7 @@ def _travel(links: DataFrame, hot_sources: HotKeys, rows: int, start: DataFrame,
             counted = state.totals
             if not counted["front"] or counted["done"] or taken >= hops:
                 return loop.result(state.frame)
-            crawling = wave.takes_shortcuts and taken >= HOPS_BEFORE_SHORTCUTS
+            crawling = wave.add_shortcuts and taken >= HOPS_BEFORE_SHORTCUTS
             if crawling or counted["finished"] >= max(MIN_LEFT_BEHIND, counted["size"] / 2):
                 break
             ahead = state.frame
@@ -90,34 +91,13 @@ def _travel(links: DataFrame, hot_sources: HotKeys, rows: int, start: DataFrame,
         remaining = keep(fanout.send(unfinished.select("id")), count=F.count("*"))
     links, rows = loop.result(remaining.frame), remaining.totals["count"] + counted["size"] - counted["finished"]
     if crawling:
-        links, wave = with_shortcuts(links), replace(wave, takes_shortcuts=False, settled=F.lit(False))
+        links, wave = wave.add_shortcuts(links), replace(wave, add_shortcuts=None, settled=F.lit(False))
         hot_sources = find_hot_keys(links, ["src"])
     rest = _travel(links, hot_sources, rows, loop.result(unfinished), wave, hops - taken)
     remaining.release()
     return loop.result(state.frame.where(finished)).unionByName(rest)
 
 
-def with_shortcuts(links: DataFrame) -> DataFrame:
-    """The links, and shortcuts that let a wave cross a chain in a logarithmic number of hops.
-
-    A vertex with a single source can be reached only through it. By pointer doubling, such a vertex also
-    gets a link from the vertex 2, 4, 8, ... steps up its chain. Links that differ in further columns form
-    separate chains.
-    """
-    kinds = links.drop("src", "dst", "length").columns
-    sources = links.groupBy("dst", *kinds).agg(F.min("src").alias("src"), F.max("src").alias("last_src"))
-    level = keep(sources.where("src = last_src AND src <> dst").select("src", "dst", *kinds), count=F.count("*"))
-    parts, length, joint = [links], 1, ["src", *kinds]
-    # A chain of twice this length would hold more than ``length`` links of this one.
-    while level.totals["count"] > length:
-        upper = level.frame.toDF("origin", *joint)
-        doubled = lookup(level.frame, upper, joint, find_hot_keys(level.frame, joint, level.totals["count"]))
-        level = keep(doubled.where("origin <> dst").selectExpr("origin AS src", "dst", *kinds), count=F.count("*"))
-        length *= 2
-        parts.append(level.frame.withColumn("length", F.lit(length)))
-    return reduce(DataFrame.unionByName, parts)
-
-
 def distances_from(graph: Graph, starts: DataFrame) -> DataFrame:
     """``(id, hops, nearest_id)``: the fewest links from any start, and the smallest start that near.
 
@@ -152,6 +132,7 @@ def peel_dead_ends(graph: Graph) -> DataFrame:
             "active": waiting.between(1, peeled),
         },
         settled=waiting <= 0,
+        add_shortcuts=with_doubled_links,
     )
     start = graph.vertices.selectExpr("id", "out_degree AS waiting", "0 AS layer", "out_degree = 0 AS active")
     return spread(graph.reversed(), start, peeling).where(waiting <= 0).select("id", "layer")

@@ -1,9 +1,12 @@
 """Estimates repeat with their seed, and held-out values never reach a model."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from ranktide.models import linear
 from ranktide.models.provisional_ranks import estimate_ranks
 from ranktide.models.spam import score_spam
+from ranktide.operators import traversal
 from ranktide.operators.estimates import rank_by_walks
 from ranktide.queries.inputs import link_graph, sites
 from ranktide.sources.tables import read_stored_ranks, read_table
@@ -21,9 +24,16 @@ def graph(spark, sample_dir):
     return link_graph(spark, sample_dir)
 
 
-def test_walks_repeat_whatever_the_partitioning(spark, skewed_spark, awkward_dir):
-    plain, skewed = (rows_of(rank_by_walks(link_graph(session, awkward_dir))) for session in (spark, skewed_spark))
-    assert plain == skewed
+def test_walks_repeat_whatever_the_partitioning_and_the_hops_per_job(spark, skewed_spark, awkward_dir, monkeypatch):
+    plain = rows_of(rank_by_walks(link_graph(spark, awkward_dir), damping=0.6))
+    monkeypatch.setattr(traversal, "SMALL_FRONT", 0)
+    assert rows_of(rank_by_walks(link_graph(skewed_spark, awkward_dir), damping=0.6)) == plain
+
+
+def test_a_fit_that_has_not_converged_fails(spark, monkeypatch):
+    monkeypatch.setattr(linear, "MAX_ITERATIONS", 2)
+    with pytest.raises(RuntimeError, match="not converged"):
+        linear.fit_probability(spark.range(100), [F.col("id"), F.col("id") % 7], F.col("id") > 30)
 
 
 def test_held_out_verdicts_change_the_reported_area_but_no_score(spark, graph, sample_dir):
