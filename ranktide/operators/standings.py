@@ -93,7 +93,10 @@ def movers(runs: DataFrame) -> DataFrame:
 
 
 def agreement(runs: DataFrame, top: int = 100) -> DataFrame:
-    """For each pair of runs: their common ids, L1 distance, Spearman correlation and overlap at the top."""
+    """For each pair of runs: their common ids, L1 distance, Spearman correlation and overlap at the top.
+
+    The correlation is null with fewer than two common ids, and when either run gives them all the same rank.
+    """
     pair, in_both = ["earlier_run", "later_run"], F.isnotnull("earlier") & F.isnotnull("later")
     sides = keep(_side_by_side(runs, top)).frame
     distances = sides.groupBy(*pair).agg(
@@ -103,12 +106,15 @@ def agreement(runs: DataFrame, top: int = 100) -> DataFrame:
     )
     common = sides.where(in_both).selectExpr(*pair, "id", "stack(2, false, earlier, true, later) AS (is_later, rank)")
     position, is_later = F.col("place") + (F.col("tied") - 1) / 2, F.col("is_later")
+    # The deviation of a constant is not exactly 0 once partial aggregates have been merged.
+    both_vary = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
+    spearman = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
     correlations = (
         with_places(common, [*pair, "is_later"])
         .groupBy(*pair, "id")
         .agg(_value_where(~is_later, position).alias("x"), _value_where(is_later, position).alias("y"))
         .groupBy(*pair)
-        .agg(F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y")).alias("spearman"))
+        .agg(F.when(both_vary, spearman).alias("spearman"))
     )
     return distances.join(correlations, pair, "left").select(
         *pair, "common_ids", "l1_distance", "spearman", "top_overlap"
