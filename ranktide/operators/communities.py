@@ -47,6 +47,7 @@ def find_communities(graph: Graph, min_gain: float = 0.02, seed: int = 0) -> Com
 
     In each sweep a vertex joins the community that holds most of its neighbours, less the number that a
     community of that volume would hold by chance. The penalty keeps any one from absorbing the graph.
+    The best grouping that was measured is returned, which need not be the last.
     """
     if min_gain <= 0:
         raise ValueError(f"min_gain must be above 0, not {min_gain}")
@@ -56,17 +57,20 @@ def find_communities(graph: Graph, min_gain: float = 0.02, seed: int = 0) -> Com
     with graph.loop() as loop:
         fanout = Fanout(loop, links.frame, graph.hot_sources)
         state = loop.cut(loop.partition(degrees.selectExpr("*", "id AS label", "degree AS volume"), "id"))
-        modularity = -math.inf
+        best, modularity = None, -math.inf
         for sweep in itertools.count(0, 2):
             swept = _sweep(graph, fanout, state.frame, seed, sweep)
             moved = loop.cut(swept, drop=["surplus"], modularity=sum_or_zero("surplus") / all_ends)
-            before, modularity = modularity, moved.totals["modularity"]
-            if modularity - before < min_gain:
+            gain, worse = moved.totals["modularity"] - modularity, state
+            if gain > 0:
+                worse, best, modularity = best, state, moved.totals["modularity"]
+            if worse is not None:
+                worse.release()
+            if gain < min_gain:
                 break
-            state.release()
             moved = loop.cut(_sweep(graph, fanout, moved.frame, seed, sweep + 1).drop("surplus"), replaces=moved)
             state = _with_true_volumes(loop, moved)
-    labels = loop.result(state.frame)
+    labels = loop.result(best.frame)
     communities = GroupTotals(labels, ["label"], "community_size", F.min("id").alias("community_id"))
     links.release()
     moved.release()
