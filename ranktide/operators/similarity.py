@@ -5,13 +5,15 @@ orders vertices by degree instead, finds its pairs through the rare neighbours,
 frequent ones up. Nothing is capped or sampled.
 """
 
+import itertools
+import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ranktide.functions.columns import sum_or_zero
-from ranktide.functions.lines import no_links
+from ranktide.functions.columns import sum_if
+from ranktide.functions.lines import SENTINEL, no_links
 from ranktide.operators.graph import PAIR, Graph, real_links
 from ranktide.plans.loop import gather, partitions_for
 from ranktide.plans.ordering import number_within, top_per_group
@@ -21,42 +23,32 @@ from ranktide.plans.skew import GroupTotals, blocked_join, find_hot_keys, lookup
 # A source with more links than this is cheaper to look up for each candidate than to pair from.
 WIDE_SOURCE_LINKS = 128
 
+# A target whose wide sources have more subsets than this is cheaper to pair through each of them.
+MAX_SUBSETS = 256
+
 
 def cocited_pairs(graph: Graph, min_common: int = 5, wide: int = WIDE_SOURCE_LINKS) -> DataFrame:
     """The pairs of a simple graph with at least ``min_common`` common sources, and their Jaccard index.
 
     Each target sets aside up to ``min_common - 1`` of its widest sources. A qualifying pair still shares
     a source that neither set aside, and is found through it; the set-aside sources are then added.
+
+    A target with only a few more wide sources defers those too. Two such targets never meet through a wide
+    source, but through a subset of ``min_common`` of them, and so only if they qualify.
     """
     room = min_common - 1
-    cited = graph.vertices.where(F.col("in_degree") >= min_common).select("id", "in_degree")
     citing = graph.vertices.where("out_degree > 1").select("id", "out_degree")
-    wide_links = graph.at_source(graph.links, citing.where(F.col("out_degree") > wide))
-    widest = top_per_group(wide_links, ["dst"], [F.desc("out_degree"), "src"], room)
-    set_aside = gather(widest, F.collect_list("src").alias("aside"))
-    targets = keep(cited.join(set_aside, "id", "left").withColumn("aside", F.coalesce("aside", no_links()))).frame
-    other_links = graph.at_target(graph.links, targets).where("NOT array_contains(aside, src)")
-    pairing = keep(
-        graph.at_source(other_links.select(*PAIR, F.size("aside").alias("spare")), citing),
-        pairs=sum_or_zero(F.col("out_degree") / 2),
-    )
-    sides = (pairing.frame.select(*PAIR, "spare").toDF("src", f"id_{side}", f"spare_{side}") for side in "ab")
-    partitions = partitions_for(graph.spark, int(pairing.totals["pairs"]))
-    # Sources are set aside in one order everywhere, so one side holds all that a pair has yet to count. A side
-    # with room left has no other wide sources, so the shorter list is the limit.
-    uncounted = F.least("spare_a", "spare_b")
+    targets = keep(_cited_targets(graph, citing.where(F.col("out_degree") > wide), min_common)).frame
+    found = _met_through_sources(graph, citing, targets).unionByName(_met_through_subsets(graph, targets, min_common))
     candidates = keep(
-        blocked_join(*sides, on="src", partitions=partitions)
-        .where("id_a < id_b")
-        .groupBy("id_a", "id_b")
-        .agg(F.count("*").alias("counted"), F.max(uncounted).alias("uncounted"))
+        found.groupBy("id_a", "id_b")
+        .agg(F.sum("counted").alias("counted"), F.max("uncounted").alias("uncounted"))
         .where(F.col("counted") + F.col("uncounted") >= min_common),
         count=F.count("*"),
     )
-    pairing.release()
     described = candidates.frame
     for side in "ab":
-        key, details = [f"id_{side}"], targets.toDF(f"id_{side}", f"sources_{side}", f"aside_{side}")
+        key, details = [f"id_{side}"], targets.toDF(*(f"{name}_{side}" for name in targets.columns))
         described = lookup(described, details, key, find_hot_keys(candidates.frame, key, candidates.totals["count"]))
     common = F.col("common_sources")
     return (
@@ -66,6 +58,57 @@ def cocited_pairs(graph: Graph, min_common: int = 5, wide: int = WIDE_SOURCE_LIN
     )
 
 
+def _most_held_back(min_common: int) -> int:
+    """The most wide sources whose subsets of ``min_common`` a target may list."""
+    return next(count for count in itertools.count(min_common) if math.comb(count + 1, min_common) > MAX_SUBSETS)
+
+
+def _cited_targets(graph: Graph, wide_sources: DataFrame, min_common: int) -> DataFrame:
+    """``(id, sources, aside, deferred)``. Both lists hold wide sources, the widest first."""
+    most = _most_held_back(min_common)
+    widest = top_per_group(graph.at_source(graph.links, wide_sources), ["dst"], [F.desc("out_degree"), "src"], most + 1)
+    listed = gather(widest, F.sort_array(F.collect_list(F.struct("place", "src")))["src"].alias("widest"))
+    sources = F.coalesce("widest", no_links())
+    deferred = F.when(F.size(sources) <= most, F.slice(sources, min_common, most)).otherwise(no_links())
+    cited = graph.vertices.where(F.col("in_degree") >= min_common).selectExpr("id", "in_degree AS sources")
+    return cited.join(listed, "id", "left").select(
+        "id", "sources", F.slice(sources, 1, min_common - 1).alias("aside"), deferred.alias("deferred")
+    )
+
+
+def _met_through_sources(graph: Graph, citing: DataFrame, targets: DataFrame) -> DataFrame:
+    """``(id_a, id_b, counted, uncounted)`` for each common source that neither side set aside and one did not defer."""
+    other_links = graph.at_target(graph.links, targets).where("NOT array_contains(aside, src)")
+    described = other_links.selectExpr(*PAIR, "size(aside) + size(deferred) AS spare", "array_contains(deferred, src) AS waits")
+    pairing = keep(graph.at_source(described, citing), pairs=sum_if(~F.col("waits"), "out_degree"))
+    searching = pairing.frame.where("NOT waits").selectExpr("src", "dst AS other", "spare AS other_spare")
+    met = blocked_join(pairing.frame, searching, "src", partitions_for(graph.spark, pairing.totals["pairs"] // 2))
+    # Sources are held back in one order everywhere, so one side holds all that a pair has yet to count. A side
+    # with room left has no other wide sources, so the shorter list is the limit.
+    return met.where("waits OR dst < other").selectExpr(
+        "least(dst, other) AS id_a",
+        "greatest(dst, other) AS id_b",
+        "1 AS counted",
+        "least(spare, other_spare) AS uncounted",
+    )
+
+
+def _met_through_subsets(graph: Graph, targets: DataFrame, min_common: int) -> DataFrame:
+    """The same columns for the targets that hold back ``min_common`` sources in common."""
+    choices = itertools.combinations(range(_most_held_back(min_common)), min_common)
+    listed = ", ".join(f"array({', '.join(map(str, places))})" for places in choices)
+    subsets = keep(
+        targets.where("size(deferred) > 0")
+        .selectExpr("id", "concat(aside, deferred) AS held")
+        .selectExpr("*", f"explode(filter(array({listed}), places -> array_max(places) < size(held))) AS places")
+        .selectExpr("xxhash64(transform(places, place -> held[place])) AS subset", "id"),
+        count=F.count("*"),
+    )
+    sides = (subsets.frame.toDF("subset", f"id_{side}") for side in "ab")
+    met = blocked_join(*sides, on="subset", partitions=partitions_for(graph.spark, subsets.totals["count"]))
+    return met.where("id_a < id_b").selectExpr("id_a", "id_b", "0 AS counted", f"{min_common} AS uncounted")
+
+
 def _with_sources_set_aside(graph: Graph, candidates: DataFrame, room: int) -> DataFrame:
     """Add ``common_sources``. A source set aside by one target can cite the other only if that had no room left."""
     each_side = "stack(2, id_a, aside_a, aside_b, id_b, aside_b, aside_a) AS (dst, own, others)"
@@ -77,7 +120,8 @@ def _with_sources_set_aside(graph: Graph, candidates: DataFrame, room: int) -> D
     )
     hot = find_hot_keys(doubts.frame, PAIR, doubts.totals["count"])
     confirmed = lookup(doubts.frame, graph.links, PAIR, hot).groupBy("id_a", "id_b").count()
-    common = F.col("counted") + F.size(F.array_intersect("aside_a", "aside_b")) + F.zeroifnull("count")
+    held_by_both = (F.size(F.array_intersect(f"{held}_a", f"{held}_b")) for held in ("aside", "deferred"))
+    common = F.col("counted") + sum(held_by_both) + F.zeroifnull("count")
     return candidates.join(confirmed, ["id_a", "id_b"], "left").withColumn("common_sources", common)
 
 
@@ -89,10 +133,28 @@ def _at_least(part: str, share: Fraction, whole: Column) -> Column:
 def similar_lists(graph: Graph, threshold: Fraction = Fraction(4, 5), min_targets: int = 8) -> DataFrame:
     """All pairs of a simple graph whose target sets have a Jaccard index of at least ``threshold``.
 
+    Pages with identical lists are compared as one, and get their pairs only at the end.
+    """
+    mirrors = identical_lists(graph.links, min_targets, sentinel=None).select("id", "group_id")
+    listed = graph.vertices.where(F.col("out_degree") >= min_targets).join(mirrors, "id", "left")
+    members = keep(listed.selectExpr("id", "out_degree AS targets", "coalesce(group_id, id) AS leader")).frame
+    distinct = members.where("id = leader").select("id", "targets")
+    within = members.where("id <> leader").selectExpr("leader", "leader", "targets", "1D").distinct()
+    pairs = _similar_distinct_lists(graph, distinct, threshold).union(within).withColumn("within", F.expr("id_a = id_b"))
+    for side in ("id_a", "id_b"):
+        led, stored = members.selectExpr("leader", f"id AS {side}"), keep(pairs.withColumnRenamed(side, "leader")).frame
+        pairs = blocked_join(led, stored, "leader", partitions_for(graph.spark, graph.link_count)).drop("leader")
+    return pairs.where("NOT within OR id_a < id_b").selectExpr(
+        "least(id_a, id_b) AS id_a", "greatest(id_a, id_b) AS id_b", "common_targets", "jaccard"
+    )
+
+
+def _similar_distinct_lists(graph: Graph, lists: DataFrame, threshold: Fraction) -> DataFrame:
+    """The similar pairs among ``lists``, a table of ``(id, targets)``.
+
     With targets ordered from rare to popular, two such lists must meet within their first few entries
     (Xiao, Wang, Lin and Yu, 2008). The pairs that do are then counted over their whole lists.
     """
-    lists = graph.vertices.where(F.col("out_degree") >= min_targets).selectExpr("id", "out_degree AS targets")
     links = graph.at_source(graph.at_target(graph.links, graph.vertices.select("id", "in_degree")), lists)
     entries = keep(
         number_within(links, ["src"], ["in_degree", "dst"], graph.hot_sources)
@@ -133,14 +195,14 @@ def similar_lists(graph: Graph, threshold: Fraction = Fraction(4, 5), min_target
     )
 
 
-def identical_lists(edges: DataFrame, min_targets: int = 8) -> DataFrame:
+def identical_lists(edges: DataFrame, min_targets: int = 8, sentinel: int | None = SENTINEL) -> DataFrame:
     """``(id, group_id, group_size, targets)`` for the pages that link to exactly the same other pages as another.
 
     A group is named after its smallest id. Sets are compared by their size and a 128-bit digest that is folded
     together before the shuffle, so neither a long list nor a large group is ever gathered or paired up.
     """
     digest = [F.bit_xor(F.xxhash64(F.lit(half), "dst")).alias(f"digest_{half}") for half in range(2)]
-    links = real_links(edges).where("src <> dst").distinct()
+    links = real_links(edges, sentinel).where("src <> dst").distinct()
     lists = links.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("targets"), *digest)
     lists = keep(lists.where(F.col("targets") >= min_targets)).frame
     groups = GroupTotals(lists, lists.drop("id").columns, "group_size", F.min("id").alias("group_id"))
