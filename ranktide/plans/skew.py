@@ -49,6 +49,11 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
+def fits_broadcast(spark: SparkSession, size: int) -> bool:
+    """Whether so many bytes are within the session's limit for broadcasts."""
+    return size <= spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def heaviest_keys(counts: DataFrame, keys: Sequence[str], count: str, at_most: int | None = None) -> HotKeys:
     """The hot keys of a table of row counts. Knowing that counts are ``at_most`` so large can save the scan."""
     threshold = hot_key_rows(counts.sparkSession)

@@ -19,7 +19,7 @@ from ranktide.functions.lines import (
     adjacency_rank,
 )
 from ranktide.plans.scratch import keep
-from ranktide.plans.skew import heaviest_keys, lookup
+from ranktide.plans.skew import fits_broadcast, heaviest_keys, lookup
 from ranktide.sources.text import RankTotals, read_lines, write_rank_lines
 from ranktide.sources.versions import VersionedFolder
 
@@ -27,6 +27,9 @@ logger = logging.getLogger(__name__)
 
 REJECT_REASONS = ("too_few_fields", "bad_id", "bad_rank", "bad_link", "misplaced_sentinel", "conflicting_id")
 
+# The size of a row that marks an id as doubtful.
+_MARK_BYTES = 24
+
 
 class RejectedLinesError(ValueError):
     """A strict read met lines that cannot be used."""
@@ -68,20 +71,25 @@ def validate_adjacency(lines: DataFrame) -> CheckedAdjacency:
     says which of them is right.
 
     A first pass shuffles only ids, to find those with a malformed line or with several lines. Just their
-    lines are compared, so the text of clean input is never shuffled.
+    lines are compared. The other text is not shuffled while those ids fit a broadcast, and once if they do not.
     """
     fault = adjacency_fault(F.col("line_text"))
     # A line without a readable id goes under the sentinel's, which no usable line has.
     keyed = lines.withColumn("id", F.coalesce(adjacency_id(F.col("line_text")), F.lit(SENTINEL)))
     by_id = keyed.groupBy("id").agg(F.count("*").alias("lines"), F.count(fault).alias("faults"))
-    doubtful_ids = keep(by_id.where("lines > 1 OR faults > 0"), most_lines=max_or_zero("lines"))
+    doubtful_ids = keep(by_id.where("lines > 1 OR faults > 0"), count=F.count("*"), most_lines=max_or_zero("lines"))
     no_reason = F.lit(None).cast("string").alias("reason")
-    if not doubtful_ids.totals["most_lines"]:
+    if not doubtful_ids.totals["count"]:
         return CheckedAdjacency(parse_records(lines), lines.select("*", no_reason))
 
     hot = heaviest_keys(doubtful_ids.frame, ["id"], "lines", doubtful_ids.totals["most_lines"])
-    clean = lookup(keyed, doubtful_ids.frame, ["id"], hot, "left_anti")
-    doubtful = keep(lookup(keyed, doubtful_ids.frame, ["id"], hot, "left_semi").withColumn("fault", fault)).frame
+    marks = doubtful_ids.frame.selectExpr("id", "true AS is_doubtful")
+    if fits_broadcast(lines.sparkSession, _MARK_BYTES * doubtful_ids.totals["count"]):
+        marked = keyed.join(F.broadcast(marks), "id", "left")
+    else:
+        marked = keep(lookup(keyed, marks, ["id"], hot, "left")).frame
+    clean = marked.where("is_doubtful IS NULL")
+    doubtful = keep(marked.where("is_doubtful").withColumn("fault", fault)).frame
     compared = (
         doubtful.where("fault IS NULL")
         .groupBy("id")

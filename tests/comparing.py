@@ -1,6 +1,6 @@
 """Comparing DataFrames with expected rows and with SQL run by DuckDB."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from pathlib import Path
 
 import duckdb
@@ -42,6 +42,25 @@ def by_id(frame: DataFrame, column: str) -> dict:
     return dict(rows)
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_columns(frame: DataFrame) -> list[set[str]]:
+    """The names of the columns that each shuffle of a frame's plan moves."""
+
+    def walk(node) -> Iterator[set[str]]:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            node = node.executedPlan()
+        if node.nodeName() == "Exchange":
+            yield set(node.schema().fieldNames())
+        for number in range(node.children().size()):
+            yield from walk(node.children().apply(number))
+
+    return list(walk(frame._jdf.queryExecution().executedPlan()))
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run SQL over the Parquet tables of a folder."""
     with duckdb.connect() as connection:

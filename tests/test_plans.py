@@ -18,16 +18,13 @@ from ranktide.plans.ordering import number_within, running_totals, top_per_group
 from ranktide.plans.scratch import keep, scratch_folder, scratch_scope, shared_folder
 from ranktide.plans.skew import MAX_HOT_KEYS, GroupTotals, blocked_join, find_hot_keys, lookup
 from ranktide.queries.inputs import link_graph
-from ranktide.sources.tables import literal_table
-from tests.comparing import rows_of
+from ranktide.sources import adjacency
+from ranktide.sources.tables import literal_table, read_table
+from tests.comparing import plan_of, rows_of, shuffled_columns
 
 PROJECT = Path(__file__).parents[1]
 
 
-def plan_of(frame):
-    return frame._jdf.queryExecution().executedPlan().toString()
-
-
 def largest_share(frame):
     sizes = [size for _, size in frame.selectExpr("spark_partition_id() AS part").groupBy("part").count().collect()]
     return max(sizes) / sum(sizes)
@@ -58,14 +55,20 @@ def test_a_run_leaves_only_its_result_behind(spark):
     assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
 
 
-def test_shuffle_files_do_not_pile_up_over_the_iterations(spark):
+def test_shuffle_files_do_not_pile_up_over_the_iterations(spark, monkeypatch):
+    folders = list(spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString())
+
     def shuffles():
-        names = (name for *_, files in os.walk(spark.conf.get("spark.local.dir")) for name in files)
+        names = (name for folder in folders for *_, files in os.walk(folder) for name in files)
         return {name.split("_")[1] for name in names if name.startswith("shuffle_")}
 
-    before = shuffles()
+    before, held = shuffles(), []
     with Loop(spark, 25) as loop:
         power = PowerIteration.plain(loop, Graph.from_edges(chain_edges(spark, 5)))
+        # While the steps' plans are held, no garbage collection can do the cleaning instead.
+        frame_type = type(power.state)
+        checkpoint = frame_type.checkpoint
+        monkeypatch.setattr(frame_type, "checkpoint", lambda frame: held.append(frame) or checkpoint(frame))
         for _ in range(8):
             power.step()
         # Those of the degrees and the cached links stay, and the last step's are deleted in the background.
@@ -141,6 +144,17 @@ def test_link_filters_reach_the_scan(spark, awkward_dir):
     )
 
 
+@pytest.mark.parametrize(("session", "shuffles"), [("spark", 0), ("skewed_spark", 1)])
+def test_dirty_adjacency_text_is_shuffled_at_most_once(request, awkward_dir, monkeypatch, session, shuffles):
+    frames = []
+    monkeypatch.setattr(adjacency, "keep", lambda frame, **totals: frames.append(frame) or keep(frame, **totals))
+    checked = adjacency.validate_adjacency(read_table(request.getfixturevalue(session), awkward_dir, "adjacency_lines"))
+    assert sum("line_text" in moved for frame in frames for moved in shuffled_columns(frame)) == shuffles
+    for result in checked:
+        clean_lines, _ = plan_of(result).split("Union", 1)[1].split("\n   +- ", 1)
+        assert "is_doubtful" in clean_lines and "Exchange hash" not in clean_lines.split("\n   :- ")[1]
+
+
 def test_leaders_are_picked_before_the_shuffle(spark):
     plan = plan_of(top_per_group(spark.range(100).selectExpr("id", "id % 3 AS site"), ["site"], [F.desc("id")], 3))
     assert plan.index("Exchange") < plan.index("3, Partial")
