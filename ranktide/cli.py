@@ -16,7 +16,7 @@ from ranktide.functions.damping import DAMPING
 from ranktide.jobs import conversions, edge_ranking, file_ranking
 from ranktide.jobs.published_ranks import RankHistory, ServingTable
 from ranktide.plans.scratch import scratch_scope
-from ranktide.session import build_session
+from ranktide.session import build_session, sibling_session
 from ranktide.sources.text import RankTotals
 from ranktide.sources.versions import VersionedFolder, resolve
 from ranktide.streaming.activity import HourlyChurn, InlinkBursts, WindowedJob
@@ -49,6 +49,11 @@ def _table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(resolve(spark, path))
 
 
+def _current_paths(spark: SparkSession, output: str, *tables: str) -> dict[str, str]:
+    """Where the files of the tables under ``output`` lie."""
+    return {table: resolve(spark, f"{output}/{table}") for table in tables}
+
+
 def _rank_edges(
     spark: SparkSession,
     edges: str,
@@ -57,11 +62,12 @@ def _rank_edges(
     vertices: str | None,
     weight: str | None,
     damping: float,
+    strict: bool,
 ) -> RankTotals:
     """Rank a Parquet edge table from a uniform start, and publish (id,rank) text."""
     listed = _table(spark, vertices) if vertices else None
     return edge_ranking.publish_edge_ranks(
-        _table(spark, edges), iterations, output, vertices=listed, weight=weight, damping=damping
+        _table(spark, edges), iterations, output, vertices=listed, weight=weight, damping=damping, strict=strict
     )
 
 
@@ -70,15 +76,17 @@ def _export_adjacency(spark: SparkSession, edges: str, output: str) -> RankTotal
     return conversions.export_adjacency(_table(spark, edges), output)
 
 
-def _import_adjacency(spark: SparkSession, source: str, output: str, strict: bool) -> None:
+def _import_adjacency(spark: SparkSession, source: str, output: str, strict: bool) -> dict[str, str]:
     """Load adjacency text into tables of records and edges."""
     conversions.import_adjacency(spark, source, output, strict)
+    return _current_paths(spark, output, "records", "edges", "quarantine")
 
 
-def _load_run(spark: SparkSession, run_date: date, source: str, output: str) -> None:
+def _load_run(spark: SparkSession, run_date: date, source: str, output: str) -> dict[str, str]:
     """Add a published run of (id,rank) text to the rank history and to the table of current ranks."""
     RankHistory(spark, f"{output}/history").load(run_date, source)
     ServingTable(spark, f"{output}/current").upsert(run_date, source)
+    return _current_paths(spark, output, f"history/run_date={run_date}", "current")
 
 
 def _stream(
@@ -89,16 +97,19 @@ def _stream(
     edges: str | None,
     interval: str | None,
     horizon: str | None,
+    partitions: int | None,
 ) -> None:
     """Run a streaming job on the files that arrive in a folder."""
     kind = _STREAMS[stream]
+    if partitions:
+        spark = sibling_session(spark, {"spark.sql.shuffle.partitions": str(partitions)})
     job = kind(spark, source, output, horizon) if issubclass(kind, WindowedJob) else kind(spark, source, output)
     if edges and isinstance(job, LiveDegrees | RankRefresh):
         job.store.create(_table(spark, edges))
     job.start(interval).awaitTermination()
 
 
-def _query(spark: SparkSession, query: str, data_dir: str, output: str) -> dict[str, int]:
+def _query(spark: SparkSession, query: str, data_dir: str, output: str) -> dict[str, int | str]:
     """Run a ready-made query on a folder of Parquet tables, and publish its result as a table."""
     return VersionedFolder(spark, output).publish(all_queries()[query](spark, data_dir), rows=F.count("*"))
 
@@ -112,7 +123,7 @@ def _whole_number(text: str) -> int:
 _COMMANDS = {
     "rank-chains": (edge_ranking.publish_chain_ranks, "k iterations output"),
     "export-chains": (conversions.export_chains, "k rank output"),
-    "rank-edges": (_rank_edges, "edges iterations output --vertices --weight --damping"),
+    "rank-edges": (_rank_edges, "edges iterations output --vertices --weight --damping --strict"),
     "rank-adjacency": (
         file_ranking.rank_adjacency_files,
         "iterations source intermediate output --vertex-count --damping --strict --self-contained",
@@ -124,7 +135,7 @@ _COMMANDS = {
     "export-adjacency": (_export_adjacency, "edges output"),
     "import-adjacency": (_import_adjacency, "source output --strict"),
     "load-run": (_load_run, "run_date source output"),
-    "stream": (_stream, "stream source output --edges --interval --horizon"),
+    "stream": (_stream, "stream source output --edges --interval --horizon --partitions"),
     "query": (_query, "query data_dir output"),
 }
 
@@ -143,12 +154,13 @@ def _parser() -> argparse.ArgumentParser:
         "output": {"help": "folder to publish to"},
         "damping": {"type": float, "default": DAMPING, "help": "probability of following a link"},
         "vertex-count": {"type": _whole_number, "help": "use this N instead of counting the vertices"},
-        "strict": {"action": "store_true", "help": "fail on any unusable line"},
+        "strict": {"action": "store_true", "help": "fail on any unusable line or weight"},
         "self-contained": {"action": "store_true", "help": "save the links with every iteration, not just once"},
         "run_date": {"type": date.fromisoformat, "help": "date of the run, as YYYY-MM-DD"},
         "stream": {"choices": _STREAMS},
         "interval": {"help": "keep running and look for files this often, such as '1 minute'"},
         "horizon": {"help": "for churn and bursts: close windows after this long, such as '14 days'"},
+        "partitions": {"type": _whole_number, "help": "partitions of the state, which the first run fixes for good"},
         "query": {"choices": sorted(all_queries()), "metavar": "query", "help": "one of: %(choices)s"},
         "data_dir": {"help": "folder of Parquet tables"},
     }

@@ -32,7 +32,7 @@ def export_adjacency(edges: DataFrame, output: str) -> RankTotals:
         graph = Graph.from_edges(edges)
         records = join_slices(keep(build_adjacency(graph)).frame)
         totals = write_adjacency(records.withColumn("rank", F.lit(even_share(graph.vertex_count))), output)
-    logger.info("Wrote %d vertices to %s", totals.vertices, output)
+    logger.info("Wrote %d vertices to %s", totals.vertices, totals.path)
     return totals
 
 

@@ -24,22 +24,23 @@ def publish_edge_ranks(
     vertices: DataFrame | None = None,
     weight: str | None = None,
     damping: float = DAMPING,
+    strict: bool = False,
     emit_sentinel: bool = False,
 ) -> RankTotals:
     """Rank every vertex of ``edges`` and ``vertices``. A rerun supersedes the earlier output.
 
-    ``weight`` names a column of ``edges`` by which a page divides its rank among its links. ``emit_sentinel``
-    adds a line for id 0, ranked as if every dangling vertex linked to it. That value is no rank and stays out
-    of the total.
+    ``weight`` names a column of ``edges`` by which a page divides its rank among its links; an unusable
+    weight counts as 0, or with ``strict`` fails the job. ``emit_sentinel`` adds a line for id 0, ranked as if
+    every dangling vertex linked to it. That value is no rank and stays out of the total.
     """
     check_iterations(iterations)
     with scratch_scope(edges.sparkSession):
-        graph = Graph.weighted(edges, weight, vertices) if weight else Graph.from_edges(edges, vertices)
+        graph = Graph.weighted(edges, weight, vertices, strict=strict) if weight else Graph.from_edges(edges, vertices)
         ranks, sentinel_rank = _rank_with_sentinel(graph, iterations, damping)
         if emit_sentinel and graph.vertex_count:
             ranks = add_sentinel(ranks, sentinel_rank)
         totals = write_rank_tuples(ranks, output)
-    logger.info("Total rank of %d vertices after %d iterations: %r", totals.vertices, iterations, totals.total_rank)
+    logger.info("Total rank of the %d vertices in %s: %r", totals.vertices, totals.path, totals.total_rank)
     return totals
 
 

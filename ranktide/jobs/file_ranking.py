@@ -15,15 +15,19 @@ from ranktide.operators.graph import Graph
 from ranktide.operators.link_lists import build_adjacency, declare_targets, join_slices, slice_records
 from ranktide.operators.ranking import check_iterations
 from ranktide.operators.steps import damped_update
+from ranktide.plans.loop import partitions_for
 from ranktide.plans.scratch import keep, scratch_scope
 from ranktide.sources.adjacency import read_adjacency, write_adjacency
 from ranktide.sources.commit_log import CommittedState, last_committed_state
 from ranktide.sources.snapshots import Snapshots
 from ranktide.sources.tables import read_table, table_path
-from ranktide.sources.text import RankTotals, listing_digest
+from ranktide.sources.text import Listing, RankTotals, list_files
 
 logger = logging.getLogger(__name__)
 
+# About how many bytes of input a link takes, by which the links are divided before they can be counted.
+_LINK_BYTES = 8
+
 
 class RunReport(NamedTuple):
     """What a run published, how many saved iterations it took over, and the iterations it computed."""
@@ -54,10 +58,12 @@ def rank_adjacency_files(
     ``vertex_count`` overrides the counted ``N``.
     """
     check_iterations(iterations)
-    snapshots = _snapshots_for(spark, source, intermediate, vertex_count, damping, strict)
+    listing = list_files(spark, source)
+    snapshots = _snapshots_for(spark, listing, intermediate, vertex_count, damping, strict)
     with scratch_scope(spark):
-        slices = _stored(snapshots, lambda: _read_slices(spark, source, intermediate, strict), self_contained)
-        with SavedRun(declare_targets(slices), snapshots, range(iterations), damping, vertex_count) as run:
+        slices = _stored(snapshots, lambda: _read_slices(spark, source, intermediate, strict), listing, self_contained)
+        declared = declare_targets(slices, snapshots.link_partitions())
+        with SavedRun(declared, snapshots, range(iterations), damping, vertex_count) as run:
             reports = run.iterate(check_state)
             return RunReport(_publish(join_slices(run.slices(), "rank"), output), run.reused, reports)
 
@@ -66,7 +72,7 @@ def propagate_files(
     spark: SparkSession, source: str, intermediate: str, *, damping: float = DAMPING, strict: bool = False
 ) -> Snapshots:
     """Save only iteration 0 of ``rank_adjacency_files``: the links, the undamped inflow and the dangling mass."""
-    snapshots = _snapshots_for(spark, source, intermediate, None, damping, strict)
+    snapshots = _snapshots_for(spark, list_files(spark, source), intermediate, None, damping, strict)
     with scratch_scope(spark):
         slices = keep(_read_slices(spark, source, intermediate, strict)).frame
         with SavedRun(declare_targets(slices), snapshots, range(1), damping) as run:
@@ -109,7 +115,7 @@ def finalize_state(spark: SparkSession, state: str, output: str, damping: float
     """
     snapshots = Snapshots.of_latest_run(spark, state)
     if complete := snapshots.complete():
-        return _publish(join_slices(snapshots.read_with_links(max(complete)), "rank"), output)
+        return _publish(snapshots.records(max(complete)), output)
     committed = _read_committed(spark, state)
     with scratch_scope(spark):
         stored = keep(committed.records, count=F.count("*"))
@@ -131,15 +137,15 @@ def resume_sharded_run(
     committed = _read_committed(spark, state)
     taken_over = 0 if committed.iteration is None else committed.iteration + 1
     remaining = range(taken_over, iterations) if taken_over else range(0)
-    digest = listing_digest(spark, table_path(state, "state_snapshots"))
-    snapshots = Snapshots(spark, intermediate, _run_name(digest, taken_over, damping))
+    listing = list_files(spark, table_path(state, "state_snapshots"))
+    snapshots = Snapshots(spark, intermediate, _run_name(listing.digest, taken_over, damping))
 
     def ranked_slices() -> DataFrame:
         records = declare_targets(keep(committed.records).frame)
         return slice_records(damped_update(records, records.count(), committed.dangling_mass, damping).drop("inflow"))
 
     with scratch_scope(spark):
-        slices = _stored(snapshots, ranked_slices, self_contained)
+        slices = _stored(snapshots, ranked_slices, listing, self_contained)
         with SavedRun(slices, snapshots, remaining, damping) as run:
             reports = run.iterate()
             return RunReport(_publish(join_slices(run.slices(), "rank"), output), taken_over, reports)
@@ -150,21 +156,23 @@ def _run_name(*inputs: object) -> str:
 
 
 def _snapshots_for(
-    spark: SparkSession, source: str, intermediate: str, vertex_count: int | None, damping: float, strict: bool
+    spark: SparkSession, source: Listing, intermediate: str, vertex_count: int | None, damping: float, strict: bool
 ) -> Snapshots:
     """The run's snapshots, named after all that they depend on, so other input never resumes from them."""
     check_damping(damping)
     if vertex_count is not None and vertex_count < 1:
         raise ValueError(f"vertex_count must be at least 1, not {vertex_count}")
-    return Snapshots(spark, intermediate, _run_name(listing_digest(spark, source), vertex_count, damping, strict))
+    return Snapshots(spark, intermediate, _run_name(source.digest, vertex_count, damping, strict))
 
 
-def _stored(snapshots: Snapshots, make_slices: Callable[[], DataFrame], self_contained: bool) -> DataFrame:
+def _stored(
+    snapshots: Snapshots, make_slices: Callable[[], DataFrame], source: Listing, self_contained: bool
+) -> DataFrame:
     """The run's starting slices as a stored table. A restart finds them there, unless the run is self-contained."""
     if self_contained:
         return keep(make_slices()).frame
     if snapshots.links() is None:
-        snapshots.save_links(make_slices())
+        snapshots.save_links(make_slices(), partitions_for(snapshots.spark, source.size // _LINK_BYTES))
     return snapshots.links()
 
 
@@ -183,5 +191,5 @@ def _read_committed(spark: SparkSession, state: str) -> CommittedState:
 
 def _publish(records: DataFrame, output: str) -> RankTotals:
     totals = write_adjacency(records, output)
-    logger.info("Total rank of the %d vertices in %s: %r", totals.vertices, output, totals.total_rank)
+    logger.info("Total rank of the %d vertices in %s: %r", totals.vertices, totals.path, totals.total_rank)
     return totals

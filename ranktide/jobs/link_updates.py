@@ -11,9 +11,11 @@ from ranktide.operators.changes import (
     split_changes,
     starting_pairs,
 )
-from ranktide.operators.graph import Graph, is_link
+from ranktide.operators.graph import PAIR, Graph, is_link
 from ranktide.operators.ranking import rank_from
 from ranktide.plans.scratch import scratch_scope
+from ranktide.session import lasting_partitions
+from ranktide.sources.buckets import Buckets
 from ranktide.sources.tables import SCHEMAS
 from ranktide.sources.versions import IncrementalTable, VersionedFolder
 
@@ -25,18 +27,21 @@ class LinkStore:
 
     The starting table is written once. Beside it lies the deciding change of every touched pair, and the
     two are joined on reading, so a batch costs its own size rather than the graph's. Removals are kept
-    there too, which stops a late, older ``add`` from bringing a link back.
+    there too, which stops a late, older ``add`` from bringing a link back. The starting table and the
+    compacted decisions are bucketed by pair, so no join on the pair shuffles them.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._start = VersionedFolder(spark, f"{folder}/start")
-        self.decisions = IncrementalTable(spark, f"{folder}/decisions", DECISION_SCHEMA, deciding_changes)
+        self.decisions = IncrementalTable(
+            spark, f"{folder}/decisions", DECISION_SCHEMA, deciding_changes, lookup_by=PAIR
+        )
         self.quarantine = IncrementalTable(spark, f"{folder}/quarantine", REJECTED_CHANGE_SCHEMA)
 
     def create(self, edges: DataFrame) -> None:
         """Store the starting edge table, unless the store has one already."""
         if self._start.latest() is None:
-            self._start.publish(starting_pairs(edges))
+            self._start.publish(starting_pairs(edges), buckets=Buckets(PAIR, lasting_partitions(edges.sparkSession)))
 
     def merge(self, changes: DataFrame, label: str) -> None:
         """Merge one batch of changes. Batches may come in any order, and again."""
@@ -46,7 +51,7 @@ class LinkStore:
 
     def starting_pairs(self) -> DataFrame:
         """``(src, dst, copies)`` before any change. Rows with a null end only name a vertex."""
-        return self._start.read("src bigint, dst bigint, copies bigint")
+        return self._start.read_version(self._start.current_path(), "src bigint, dst bigint, copies bigint")
 
     def links(self) -> DataFrame:
         """``(src, dst, copies, last_change_id)`` of the pairs that are linked now."""

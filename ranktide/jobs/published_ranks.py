@@ -50,7 +50,7 @@ class RankHistory:
 
 
 class ServingTable:
-    """One current rank per page. Each applied run is a new version that is labelled with its date."""
+    """One current rank per page. Each applied run is a new version, which knows the dates of all runs in it."""
 
     SCHEMA = (
         "id bigint, rank double, previous_rank double, first_run date, last_run date, run_count int, retired boolean"
@@ -62,11 +62,13 @@ class ServingTable:
 
     def applied_runs(self) -> list[date]:
         """The dates of the runs in the table, oldest first."""
-        return [date.fromisoformat(version.label) for version in self._versions.complete()]
+        latest = self._versions.latest()
+        return sorted(map(date.fromisoformat, self._versions.labels_in(latest))) if latest else []
 
     def read(self) -> DataFrame:
         """The table after the last completely applied run."""
-        return self._spark.read.schema(self.SCHEMA).parquet(*(v.path for v in self._versions.complete()[-1:]))
+        latest = self._versions.latest()
+        return self._spark.read.schema(self.SCHEMA).parquet(*([latest.path] if latest else []))
 
     def upsert(self, run_date: date, source: str) -> bool:
         """Apply a run's text files, and say whether the table changed.
@@ -81,7 +83,7 @@ class ServingTable:
             raise ValueError(f"The run of {run_date} is older than that of {applied[-1]}, which is already applied")
         run = keep(_read_run(self._spark, run_date, source, self._versions.folder), ranks=F.count("*"))
         if run.totals["ranks"]:
-            self._versions.publish(_upserted(self.read(), run.frame), str(run_date))
+            self._versions.publish(_upserted(self.read(), run.frame), str(run_date), includes=list(map(str, applied)))
         else:
             logger.warning("The run of %s holds no ranks and was not applied", run_date)
         run.release()

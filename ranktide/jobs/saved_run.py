@@ -72,7 +72,7 @@ class SavedRun:
             "vertex_count": F.lit(vertex_count or counted).cast("bigint"),
             "damping": F.lit(float(damping)),
         }
-        self._loop = Loop(snapshots.spark, counted + link_count)
+        self._loop = Loop(snapshots.spark, counted + link_count, snapshots.link_partitions())
         hot_sources = heaviest_keys(self._vertices, ["id"], "out_degree", widest)
         self._fanout = Fanout(self._loop, slices.selectExpr("id AS src", "part", "links"), hot_sources)
 

@@ -95,15 +95,22 @@ class Graph:
 
     @classmethod
     def weighted(
-        cls, edges: DataFrame, weight: str, vertices: DataFrame | None = None, sentinel: int | None = SENTINEL
+        cls,
+        edges: DataFrame,
+        weight: str,
+        vertices: DataFrame | None = None,
+        sentinel: int | None = SENTINEL,
+        strict: bool = False,
     ) -> Self:
         """The graph in which a page shares its rank in proportion to a ``weight`` column, such as clicks.
 
-        A link whose weight is null, negative or not finite fails the job. A page with only weights of 0 dangles.
+        A weight that is null, negative or not finite counts as 0, or with ``strict`` fails the job. A page with
+        only weights of 0 dangles.
         """
         value = F.col(weight).cast("double")
         is_usable = ~is_link() | ((value >= 0) & (value < math.inf))
-        checked = F.when(is_usable, value).otherwise(F.raise_error("Link weights must be finite and not negative"))
+        unusable = F.raise_error("Link weights must be finite and not negative") if strict else 0.0
+        checked = F.when(is_usable, value).otherwise(unusable)
         links = edge_ends(edges, sentinel, weight).withColumn(weight, checked)
         return cls.from_links(links, _without_sentinel(vertices, sentinel), weight)
 

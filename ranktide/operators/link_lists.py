@@ -4,7 +4,7 @@ Work is done on slices, ``(id, part, out_degree, links)``, so that no row grows
 has a slice 0, which is empty if it dangles. Lists are only made whole where a line of text needs it.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ranktide.functions.columns import max_or_zero, sum_or_zero
@@ -64,11 +64,15 @@ def slice_records(records: DataFrame) -> DataFrame:
     return cut.select(*others, "out_degree", F.posexplode("slices").alias("part", "links"))
 
 
+def whole_list() -> Column:
+    """The aggregate that puts a vertex's slices together in order."""
+    return F.flatten(F.sort_array(F.collect_list(F.struct("part", "links")))["links"])
+
+
 def join_slices(slices: DataFrame, *columns: str) -> DataFrame:
     """Put slices together as ``(id, links)`` with the vertex's ``columns``. Only long lists are shuffled."""
     is_whole = F.col("out_degree") <= SLICE_LINKS
-    in_order = F.sort_array(F.collect_list(F.struct("part", "links")))
-    joined = slices.where(~is_whole).groupBy("id", *columns).agg(F.flatten(in_order["links"]).alias("links"))
+    joined = slices.where(~is_whole).groupBy("id", *columns).agg(whole_list().alias("links"))
     return slices.where(is_whole).select("id", *columns, "links").unionByName(joined)
 
 
@@ -82,15 +86,17 @@ def record_edges(records: DataFrame) -> DataFrame:
     )
 
 
-def declare_targets(records: DataFrame) -> DataFrame:
+def declare_targets(records: DataFrame, partitions: int | None = None) -> DataFrame:
     """Add a dangling row, with 0 in all other columns, for each link target without one, so no rank is lost.
 
-    ``records`` may also be slices. They are read three times, so they should be stored.
+    ``records`` may also be slices. They are read three times, so they should be stored. If they lie in
+    so many ``partitions`` by id, the result does too.
     """
     targets = records.select(F.explode("links").alias("id")).distinct()
     undeclared = keep(targets.join(records, "id", "left_anti")).frame
     zeros = [F.lit(0).alias(name) for name in records.drop("id", "links").columns]
-    return records.unionByName(undeclared.select("id", no_links().alias("links"), *zeros))
+    dangling = undeclared.select("id", no_links().alias("links"), *zeros)
+    return records.unionByName(dangling.repartition(partitions, "id") if partitions else dangling)
 
 
 def undeclared_targets(records: DataFrame) -> DataFrame:

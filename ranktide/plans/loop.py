@@ -50,8 +50,9 @@ class Loop:
     block, which frees its caches; what ``result`` returns stays readable afterwards.
     """
 
-    def __init__(self, spark: SparkSession, rows: int) -> None:
-        self.partitions = partitions_for(spark, rows)
+    def __init__(self, spark: SparkSession, rows: int, partitions: int | None = None) -> None:
+        """Give ``partitions`` if the links already lie in so many, which saves moving them."""
+        self.partitions = partitions or partitions_for(spark, rows)
         self._caller = spark
         self._session = sibling_session(spark, _LOOP_SETTINGS | {"spark.sql.shuffle.partitions": str(self.partitions)})
         self._pinned: list[DataFrame] = []

@@ -52,3 +52,14 @@ def moved(frame: DataFrame, session: SparkSession) -> DataFrame:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions, for steps whose work is far larger than their rows suggest."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def lasting_partitions(spark: SparkSession) -> int:
+    """How many partitions to give state that keeps them for good.
+
+    That is the session's number of shuffle partitions, never the executors of the moment. Only a local master
+    on which no number is set uses its cores.
+    """
+    is_unset = spark.conf.get("spark.sql.shuffle.partitions", None) is None
+    is_local = spark.sparkContext.master.partition("[")[0] == "local"
+    return spark.sparkContext.defaultParallelism if is_unset and is_local else shuffle_partitions(spark)

@@ -1,8 +1,9 @@
 """The saved state of every iteration of a rank run, in folders numbered from 0.
 
 A snapshot holds each vertex's undamped inflow and the figures that turn inflow into rank. The links never
-change, so a run may store them once, in the folder ``links``. If it does not, every snapshot holds them
-too and is enough by itself to go on; long lists then span several rows, which ``part`` numbers from 0.
+change, so a run may store them once, in the folder ``links``, bucketed by id so that ranks can be joined to
+them where they lie. If it does not, every snapshot holds them too and is enough by itself to go on; long lists
+then span several rows, which ``part`` numbers from 0.
 """
 
 from dataclasses import dataclass, field
@@ -14,8 +15,10 @@ from pyspark.sql import functions as F
 
 from ranktide.functions.damping import damped, jumping_mass
 from ranktide.functions.lines import no_links
+from ranktide.operators.link_lists import join_slices, whole_list
 from ranktide.plans.filesystem import matching_paths
 from ranktide.plans.scratch import with_totals
+from ranktide.sources.buckets import Buckets
 from ranktide.sources.versions import VersionedFolder
 
 _SLICE_SCHEMA = "id bigint, part int, out_degree bigint, links array<bigint>, rank double"
@@ -47,14 +50,22 @@ class Snapshots:
         versions = (VersionedFolder(spark, f"{folder}/{number}").latest() for number in _numbers(spark, folder))
         return cls(spark, folder, next((version.label for version in versions if version), ""))
 
-    def save_links(self, slices: DataFrame) -> None:
+    def save_links(self, slices: DataFrame, partitions: int) -> None:
         """Store the run's link slices with their starting ``rank``, so that its snapshots can do without them."""
-        self._subfolder("links").publish(slices, self.run)
+        self._subfolder("links").publish(slices, self.run, buckets=Buckets(["id"], partitions))
 
     def links(self) -> DataFrame | None:
         """The slices that ``save_links`` stored, if it has."""
-        version = self._subfolder("links").latest(self.run)
-        return self.spark.read.schema(_SLICE_SCHEMA).parquet(version.path) if version else None
+        folder = self._subfolder("links")
+        version = folder.latest(self.run)
+        return version and folder.read_version(version.path, _SLICE_SCHEMA)
+
+    def link_partitions(self) -> int | None:
+        """The number of partitions that those slices lie in."""
+        folder = self._subfolder("links")
+        version = folder.latest(self.run)
+        buckets = version and folder.buckets_of(version.path)
+        return buckets and buckets.count
 
     def save(self, iteration: int, state: DataFrame, **totals: Column) -> dict[str, Any]:
         """Store an iteration's state, superseding an unfinished attempt at it, and return ``totals`` over it.
@@ -87,6 +98,15 @@ class Snapshots:
         slices = state.drop("part", "links").join(links.select("id", "part", "links"), "id", "left")
         return slices.withColumns({"part": F.zeroifnull("part"), "links": F.coalesce("links", no_links())})
 
+    def records(self, iteration: int) -> DataFrame:
+        """``(id, rank, links)`` after an iteration. Stored links stay where they are, and only the ranks move."""
+        links = self.links()
+        if links is None:
+            return join_slices(self.read_with_links(iteration), "rank")
+        lists = links.groupBy("id").agg(whole_list().alias("links"))
+        joined = self.read(iteration).select("id", "rank").join(lists, "id", "left")
+        return joined.withColumn("links", F.coalesce("links", no_links()))
+
     def history(self) -> DataFrame:
         """All snapshots as one dataset: ``(iteration, id, inflow, dangling_mass, rank)``."""
         states = self._finalized(*self.complete().values())

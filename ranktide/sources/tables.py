@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 SCHEMAS = {
     "link_edges": "src bigint, dst bigint",
+    "weighted_links": "src bigint, dst bigint, weight double",
     "adjacency_lines": "line_id bigint, file_name string, line_text string",
     "stored_ranks": "id bigint, rank_value double",
     "rank_tuple_lines": "line_id bigint, run_date date, line_text string",

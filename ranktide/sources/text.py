@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ranktide.functions.columns import sum_if
+from ranktide.functions.columns import sum_if, sum_or_zero
 from ranktide.functions.lines import SENTINEL
 from ranktide.plans.scratch import scratch_folder, with_totals
 from ranktide.sources.versions import VersionedFolder, resolve
@@ -29,10 +29,17 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return _files(spark, path, "text").selectExpr("_metadata.file_path AS file_name", "value AS line_text")
 
 
-def listing_digest(spark: SparkSession, path: str) -> int:
-    """A number that changes when a file under ``path`` is added, removed or rewritten. No file is opened."""
-    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-    return _files(spark, path, "binaryFile").agg(F.zeroifnull(digest)).first()[0]
+class Listing(NamedTuple):
+    """A ``digest`` that changes when a file is added, removed or rewritten, and the ``size`` of all files in bytes."""
+
+    digest: int
+    size: int
+
+
+def list_files(spark: SparkSession, path: str) -> Listing:
+    """Sum up the files under ``path``. None of them is opened."""
+    digest = F.zeroifnull(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
+    return Listing(*_files(spark, path, "binaryFile").agg(digest, sum_or_zero("length")).first())
 
 
 def write_lines(lines: DataFrame, folder: str, divided_by: Sequence[str] = ()) -> str:

@@ -1,6 +1,6 @@
 """Output folders that are replaced by adding a version, never by deleting one.
 
-Each write goes to a new ``version-<number>[-<label>]`` subfolder and counts once Spark has marked it
+Each write goes to a new ``version-<number>[-<label>]`` subfolder and counts once it is marked
 with ``_SUCCESS``. Readers take the newest marked version, so they never see a half-written one, and a
 job that dies leaves the previous version readable. A folder has one writer at a time. Expiring old
 versions is left to the storage's retention rules: a version that includes earlier ones lists their labels,
@@ -10,17 +10,20 @@ so nothing is forgotten with them.
 import json
 import re
 from collections.abc import Callable, Collection, Iterator, Sequence
+from functools import reduce
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ranktide.plans.filesystem import matching_paths, read_small_file, write_small_file
+from ranktide.plans.filesystem import matching_paths, qualified, read_small_file, write_small_file
 from ranktide.plans.scratch import with_totals
+from ranktide.session import lasting_partitions
+from ranktide.sources.buckets import Buckets
 
 _VERSION_PATH = re.compile(r".*/version-(?P<number>\d+)(?:-(?P<label>[^/]+))?")
 _COMPACTED = "compacted"
-_INCLUDED_LABELS = "_included_labels.json"
+_NOTES = "_notes.json"
 
 
 class Version(NamedTuple):
@@ -63,8 +66,15 @@ class VersionedFolder:
 
     def labels_in(self, version: Version) -> set[str]:
         """A version's own label, and those of the earlier versions that it includes."""
-        included = read_small_file(self.spark, f"{version.path}/{_INCLUDED_LABELS}")
-        return {version.label, *json.loads(included or "[]")}
+        return {version.label, *self._notes(version.path).get("includes", ())}
+
+    def _notes(self, path: str) -> dict[str, Any]:
+        return json.loads(read_small_file(self.spark, f"{path}/{_NOTES}") or "{}")
+
+    def buckets_of(self, path: str) -> Buckets | None:
+        """How the version at ``path`` is bucketed, if it is."""
+        noted = self._notes(path).get("buckets")
+        return noted and Buckets(*noted)
 
     def current_path(self) -> str:
         """Where the newest complete version lies."""
@@ -85,6 +95,7 @@ class VersionedFolder:
         *,
         file_format: str = "parquet",
         partition_by: Sequence[str] = (),
+        buckets: Buckets | None = None,
         includes: Collection[str] = (),
         **totals: Column,
     ) -> dict[str, Any]:
@@ -93,11 +104,18 @@ class VersionedFolder:
         ``includes`` are the labels of the earlier versions whose content went into this one.
         """
         path = self.next_path(label)
-        if includes:
-            write_small_file(self.spark, f"{path}/{_INCLUDED_LABELS}", json.dumps(sorted(includes)).encode())
-        observed, read_totals = with_totals(frame, **totals)
-        writer = observed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.save(path, file_format, "append" if includes else "error", list(partition_by) or None)
+        is_noted = bool(buckets or includes)
+        marking = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": str(not is_noted).lower()}
+        placed = frame.repartition(buckets.count, *buckets.keys) if buckets else frame
+        observed, read_totals = with_totals(placed, **totals)
+        if buckets:
+            buckets.write(observed, qualified(self.spark, path), **marking)
+        else:
+            observed.write.save(path, file_format, partitionBy=list(partition_by) or None, **marking)
+        if is_noted:
+            notes = json.dumps({"buckets": buckets, "includes": sorted(includes)})
+            write_small_file(self.spark, f"{path}/{_NOTES}", notes.encode())
+            write_small_file(self.spark, f"{path}/_SUCCESS", b"")
         return read_totals() | {"path": path}
 
     def replace(self, frame: DataFrame) -> DataFrame:
@@ -109,6 +127,11 @@ class VersionedFolder:
         """The newest complete version of a table."""
         return self.spark.read.load(self.current_path(), "parquet", schema)
 
+    def read_version(self, path: str, schema: str) -> DataFrame:
+        """One version of a table, with its buckets if it has any."""
+        buckets = self.buckets_of(path)
+        return buckets.read(self.spark, path, schema) if buckets else self.spark.read.schema(schema).parquet(path)
+
 
 def resolve(spark: SparkSession, path: str) -> str:
     """The current version if ``path`` is a versioned folder, and otherwise ``path`` itself."""
@@ -122,6 +145,7 @@ class IncrementalTable:
     ``merge`` reduces rows to one per key and keeps the schema, so a batch costs its own size rather
     than the table's. Every ``compact_every`` increments the merged rows are stored, and later reads
     start from them; older versions may then be expired. Without ``merge`` the table is a plain log.
+    The merged rows are bucketed by the ``lookup_by`` columns, so that finding a batch's keys does not move them.
     """
 
     def __init__(
@@ -131,11 +155,18 @@ class IncrementalTable:
         schema: str,
         merge: Callable[[DataFrame], DataFrame] | None = None,
         compact_every: int = 32,
+        lookup_by: Sequence[str] = (),
     ) -> None:
         self._folder = VersionedFolder(spark, folder)
         self._schema = schema
         self._merge = merge
         self._compact_every = compact_every
+        self._lookup_by = list(lookup_by)
+
+    def start_with(self, rows: DataFrame) -> None:
+        """Store merged rows, with the schema's columns in order, as the first content, unless the table has any."""
+        if self._folder.latest() is None:
+            self._compact(rows.toDF(*StructType.fromDDL(self._schema).names), set())
 
     def has(self, label: str) -> bool:
         """Whether an increment with this label was ever added."""
@@ -149,13 +180,21 @@ class IncrementalTable:
             return False
         self._folder.publish(self._merged(rows), label)
         if len(live) >= self._compact_every:
-            self._folder.publish(self.read(), _COMPACTED, includes=labels | {label})
+            self._compact(self.read(), labels | {label})
         return True
 
-    def read(self) -> DataFrame:
-        """The table as of its last complete increment."""
-        paths = [version.path for version in self._live()]
-        return self._merged(self._folder.spark.read.schema(self._schema).parquet(*paths))
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The table as of its last complete increment, or its rows whose ``lookup_by`` columns are in ``matching``."""
+        live, spark = self._live(), self._folder.spark
+        parts = [spark.read.schema(self._schema).parquet(*(v.path for v in live if v.label != _COMPACTED))]
+        parts += [self._folder.read_version(v.path, self._schema) for v in live if v.label == _COMPACTED]
+        if matching is not None:
+            parts = [part.join(matching.hint("shuffle_hash"), self._lookup_by, "left_semi") for part in parts]
+        return self._merged(reduce(DataFrame.union, parts))
+
+    def _compact(self, rows: DataFrame, labels: set[str]) -> None:
+        buckets = Buckets(self._lookup_by, lasting_partitions(self._folder.spark)) if self._lookup_by else None
+        self._folder.publish(rows, _COMPACTED, buckets=buckets, includes=labels)
 
     def _merged(self, rows: DataFrame) -> DataFrame:
         return self._merge(rows) if self._merge else rows

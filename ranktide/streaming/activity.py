@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from ranktide.jobs.link_updates import REJECTED_CHANGE_SCHEMA
 from ranktide.operators.changes import change_fault, split_changes
 from ranktide.plans.scratch import keep
-from ranktide.session import sibling_session
+from ranktide.session import lasting_partitions, sibling_session
 from ranktide.sources.tables import SCHEMAS
 from ranktide.sources.versions import IncrementalTable
 from ranktide.streaming.job import FileStreamJob
@@ -32,7 +32,7 @@ class WindowedJob(FileStreamJob):
 
     Without a ``horizon`` a change counts however late it is read, and no state is ever dropped. A horizon
     such as ``"14 days"`` is a watermark: windows that far behind the newest change are closed and forgotten.
-    The first run fixes the state's number of ``partitions`` for good; by default there is one per core.
+    The first run fixes the state's number of ``partitions`` for good; by default it is the session's.
     """
 
     schema = SCHEMAS["link_changes"]
@@ -40,7 +40,7 @@ class WindowedJob(FileStreamJob):
     def __init__(
         self, spark: SparkSession, source: str, folder: str, horizon: str | None, partitions: int | None
     ) -> None:
-        sizing = {"spark.sql.shuffle.partitions": str(partitions or spark.sparkContext.defaultParallelism)}
+        sizing = {"spark.sql.shuffle.partitions": str(partitions or lasting_partitions(spark))}
         super().__init__(sibling_session(spark, _STATE_DEFAULTS | spark.conf.getAll | sizing), source, folder)
         self._horizon = horizon
 

@@ -44,9 +44,9 @@ class LiveDegrees(FileStreamJob):
         """``(src, dst, gained)`` for the batch's pairs; a change older than the stored decision gains nothing."""
         valid, _ = split_changes(batch)
         arriving = deciding_changes(valid).select(*PAIR, change_in_order().alias("arriving"))
-        # Semi joins let Spark narrow the large tables to a small batch without shuffling them.
-        decided = self.store.decisions.read().join(arriving, PAIR, "left_semi")
-        started = self.store.starting_pairs().join(arriving, PAIR, "left_semi")
+        # Only the batch's pairs travel, to the buckets of the large tables.
+        decided = self.store.decisions.read(matching=arriving)
+        started = self.store.starting_pairs().join(arriving.hint("shuffle_hash"), PAIR, "left_semi")
         after = (F.greatest("arriving", "decided")["change_kind"] == "add").cast("bigint")
         before = F.coalesce((F.col("decided.change_kind") == "add").cast("bigint"), "copies", F.lit(0))
         return (

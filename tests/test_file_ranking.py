@@ -4,10 +4,11 @@ import pytest
 
 from ranktide import Graph, rank_adjacency_files, read_adjacency
 from ranktide.jobs.file_ranking import extend_run, finalize_state, record_history, resume_sharded_run
+from ranktide.plans.loop import Loop
 from ranktide.sources.adjacency import RejectedLinesError
 from ranktide.sources.snapshots import Snapshots
 from tests.brute_force import SmallGraph
-from tests.comparing import by_id, edges_of
+from tests.comparing import by_id, edges_of, shuffled_columns
 
 LINES = ["1,0.2,2,2,3", "2,0.2,2,4", "3,0.2,1", "4,0.2,0", "5,0.2,4,1"]
 DENSE = SmallGraph([(1, 2), (1, 2), (1, 3), (2, 2), (2, 4), (3, 1), (5, 4), (5, 1)])
@@ -50,7 +51,7 @@ def test_ranking_the_output_again_equals_one_longer_run(run):
 
 
 def test_starting_ranks_are_not_scaled(run):
-    assert run.given("1,1.0,2", "2,1.0,1").rank(1).totals == (2, pytest.approx(1.85))
+    assert run.given("1,1.0,2", "2,1.0,1").rank(1).totals[:2] == (2, pytest.approx(1.85))
 
 
 def test_a_given_vertex_count_replaces_the_counted_one(run):
@@ -135,3 +136,24 @@ def test_a_run_is_extended_from_its_last_snapshot_with_its_own_damping(run, self
     report = extend_run(run.spark, 4, str(run.state), str(run.output))
     assert (report.reused, [done.iteration for done in report.iterations]) == (2, [2, 3])
     assert (run.published(), run.published("links")) == (pytest.approx(in_one_go, rel=1e-12), links)
+
+
+def test_each_run_reports_the_folder_that_holds_just_its_own_files(run):
+    paths = [run.given(*LINES).rank(iterations).totals.path for iterations in (0, 1)]
+    assert len(set(paths)) == 2 and [run.spark.read.text(path).count() for path in paths] == [5, 5]
+
+
+def test_stored_links_move_neither_into_the_loop_nor_to_be_finalized(skewed_spark, tmp_path, monkeypatch):
+    run, pin, moved = Run(skewed_spark, tmp_path), Loop.pin, []
+
+    def watched_pin(loop, frame, *keys):
+        moved.extend(shuffled_columns(loop.partition(frame, *keys)))
+        return pin(loop, frame, *keys)
+
+    monkeypatch.setattr(Loop, "pin", watched_pin)
+    run.given(*LINES[:3], LINES[4]).rank(1)
+    # The one shuffle is that of the undeclared targets.
+    assert len(moved) == 1
+    records = Snapshots.of_latest_run(run.spark, str(run.state)).records(0)
+    assert shuffled_columns(records) == [{"id", "rank"}]
+    assert by_id(records, "links") == run.published("links")

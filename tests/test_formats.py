@@ -1,5 +1,6 @@
 """The text formats and the jobs that convert them. The corrupted lines are made up for the tests."""
 
+import shutil
 from datetime import date
 
 import pytest
@@ -42,7 +43,7 @@ def test_small_chain_graphs(spark, tmp_path):
     targets = [2, 3, 0, 5, 6, 0, 8, 9, 0]
     assert rows_of(chain_edges(spark, 3)) == list(enumerate(targets, 1))
     assert rows_of(chain_edges(spark, 1)) == [(1, 0)]
-    assert export_chains(spark, 3, 0.25, str(tmp_path)) == (9, 2.25)
+    assert export_chains(spark, 3, 0.25, str(tmp_path)) == (9, 2.25, f"{tmp_path}/version-000000")
     assert text_in(spark, tmp_path) == [f"{vertex},0.25,{target}" for vertex, target in enumerate(targets, 1)]
 
 
@@ -63,7 +64,7 @@ def test_tuples_use_exponent_notation_and_the_total_skips_the_sentinel(spark, tm
     ranks = literal_table(spark, "id bigint, rank double", [(0, 0.5), (49, 1.0085e-4)])
     totals = write_rank_tuples(ranks, str(tmp_path))
     assert text_in(spark, tmp_path) == ["(0,0.5)", "(49,1.0085E-4)"]
-    assert totals == (1, 1.0085e-4)
+    assert totals == (1, 1.0085e-4, f"{tmp_path}/version-000000")
 
 
 def test_slices_are_bounded_and_keep_link_order(spark):
@@ -139,3 +140,11 @@ def test_the_serving_table_applies_each_run_once_and_in_order(spark, tmp_path, r
     with pytest.raises(ValueError, match="older"):
         table.upsert(FEBRUARY, run_file("(1,0.1)"))
     assert rows_of(table.read()) == [(1, 1.0, 0.5, JANUARY, MARCH, 2, False), (2, 0.5, None, JANUARY, JANUARY, 1, True)]
+
+
+def test_the_serving_table_remembers_runs_whose_versions_have_expired(spark, tmp_path, run_file):
+    for run_date in (JANUARY, MARCH):
+        ServingTable(spark, str(tmp_path)).upsert(run_date, run_file("(1,0.5)"))
+    shutil.rmtree(tmp_path / f"version-000000-{JANUARY}")
+    table = ServingTable(spark, str(tmp_path))
+    assert table.applied_runs() == [JANUARY, MARCH] and not table.upsert(JANUARY, run_file("(1,0.5)"))

@@ -34,7 +34,7 @@ def test_chain_ranks_depend_on_the_position_in_the_chain(spark, tmp_path, iterat
     sentinel, *ranks = CHAIN_RANKS[iterations]
     expected = {0: sentinel} | {vertex: ranks[min((vertex - 1) % 100, iterations)] for vertex in range(1, 10_001)}
     assert by_id(read_written_tuples(spark, str(tmp_path)), "rank") == pytest.approx(expected, rel=1e-12, abs=0)
-    assert totals == (10_000, pytest.approx(1, abs=1e-12))
+    assert totals == (10_000, pytest.approx(1, abs=1e-12), f"{tmp_path}/version-000000")
 
 
 def test_dangling_mass_of_a_million_vertices(spark):
@@ -86,11 +86,12 @@ def test_weights_act_like_repeated_links_and_only_zero_weights_dangle(spark):
 
 
 @pytest.mark.parametrize("weight", [None, -1.0, float("nan"), float("inf")])
-def test_an_unusable_weight_publishes_nothing(spark, tmp_path, weight):
+def test_an_unusable_weight_makes_no_link_or_fails_a_strict_run(spark, tmp_path, weight):
     edges = literal_table(spark, WEIGHTED, [(1, 2, 1.0), (2, 1, weight)])
     with pytest.raises(Exception, match="must be finite and not negative"):
-        publish_edge_ranks(edges, 1, str(tmp_path), weight="clicks")
+        publish_edge_ranks(edges, 1, str(tmp_path), weight="clicks", strict=True)
     assert not list(tmp_path.iterdir())
+    assert by_id(rank(Graph.weighted(edges, "clicks"), 1), "rank") == pytest.approx({1: 0.2875, 2: 0.7125})
 
 
 def test_damping_must_be_a_probability(spark):
