@@ -93,6 +93,13 @@ EDGE_RANK_JOB_SQL = statement(
 )
 
 
+def weighted_edge_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank pages by the links that visitors follow, each weighted by its clicks, and publish ``(id,rank)`` text."""
+    links = read_table(spark, data_dir, "weighted_links")
+    published = edge_ranking.publish_edge_ranks(links, FULL_RUN, scratch_folder(spark), weight="weight")
+    return read_written_tuples(spark, published.path)
+
+
 def ordered_parts_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank parts by what is ordered after what, among the small lines of each order. Ids are part keys plus 1."""
     lines = (

@@ -6,7 +6,7 @@ as it is and save the shuffle that would remove them.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ranktide.operators import components, similarity, traversal
+from ranktide.operators import components, cores, similarity, traversal
 from ranktide.operators.communities import find_communities
 from ranktide.operators.graph import Graph
 from ranktide.queries.inputs import link_graph, simple_graph
@@ -44,6 +44,11 @@ def click_depths(spark: SparkSession, data_dir: str) -> DataFrame:
     return traversal.distances_from(link_graph(spark, data_dir), read_table(spark, data_dir, "topic_pages"))
 
 
+def core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How deep each page lies in densely interlinked parts, a standing that links from fringe pages cannot raise."""
+    return cores.core_numbers(Graph.undirected(read_table(spark, data_dir, "link_edges")))
+
+
 def cocited_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Related pages: the pairs that at least five other pages both link to."""
     return similarity.cocited_pairs(simple_graph(spark, data_dir), min_common=5)

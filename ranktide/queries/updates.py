@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ranktide.jobs.link_history import LinkHistory
 from ranktide.jobs.link_updates import LinkStore, refresh_ranks
 from ranktide.operators.changes import deciding_changes, inflow_changes, split_changes, starting_pairs, weekly_ranks
 from ranktide.plans.ordering import consecutive_batches
@@ -27,6 +28,31 @@ LINK_CHANGES_MERGE_SQL = statement(
 )
 
 
+def link_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store when each link existed, from the edge table and the feed in two batches in order of arrival."""
+    history = LinkHistory(spark, scratch_folder(spark))
+    history.create(read_table(spark, data_dir, "link_edges"))
+    batches = consecutive_batches(read_table(spark, data_dir, "link_changes"), F.unix_seconds("received_at"), 2)
+    for number, batch in enumerate(batches):
+        history.apply(batch, f"batch-{number}")
+    return history.periods()
+
+
+LINK_HISTORY_JOB_SQL = statement(
+    GRAPH,
+    VALID_CHANGES,
+    """states AS (
+        SELECT src, dst, changed_at, arg_max(change_kind, change_id) = 'add' AS linked FROM changes GROUP BY ALL
+        UNION ALL BY NAME SELECT DISTINCT src, dst, true AS linked FROM links)""",
+    """turns AS (
+        SELECT * FROM states
+        QUALIFY linked <> lag(linked, 1, false) OVER (PARTITION BY src, dst ORDER BY changed_at NULLS FIRST))""",
+    """SELECT src, dst, (count_if(linked) OVER pair)::INTEGER AS period_no,
+              changed_at AS valid_from, lead(changed_at) OVER pair AS valid_to
+       FROM turns WINDOW pair AS (PARTITION BY src, dst ORDER BY changed_at NULLS FIRST) QUALIFY linked""",
+)
+
+
 def rerank_after_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the feed, and refresh the ranks from the stored vector instead of starting afresh."""
     edges, changes = read_table(spark, data_dir, "link_edges"), read_table(spark, data_dir, "link_changes")

@@ -135,6 +135,10 @@ def write_awkward_tables(folder: Path, seed: int = 1, empty: bool = False) -> st
                 for _ in range(200)
             ],
         ),
+        "weighted_links": (
+            {"src": LONG, "dst": LONG, "weight": DOUBLE},
+            [(*edge, rng.choice([1, 1, 2, 0.25, 3e9, 0, -1, None, float("nan"), float("inf")])) for edge in edges],
+        ),
     }
     for name, (columns, rows) in tables.items():
         records = [] if empty else [dict(zip(columns, row, strict=True)) for row in rows]

@@ -1,7 +1,8 @@
 """Slow and obvious versions of the graph algorithms, for graphs that fit in memory."""
 
+import itertools
 from collections import defaultdict
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 import numpy as np
 
@@ -32,21 +33,23 @@ class SmallGraph:
                 self.sources[dst].add(src)
         self.neighbours = {vertex: self.targets[vertex] | self.sources[vertex] for vertex in self.ids}
 
-    def link_matrix(self) -> np.ndarray:
-        """Column ``u`` holds the share of ``u``'s rank that each vertex receives."""
+    def flow(self, weights: Iterable[float] | None = None) -> Callable[[np.ndarray], np.ndarray]:
+        """The function from the vertices' values to what each receives when all share theirs among their links."""
         index = {vertex: position for position, vertex in enumerate(self.ids)}
-        counts = np.zeros((len(index), len(index)))
-        for src, dst in self.links:
-            counts[index[dst], index[src]] += 1
-        return counts / np.maximum(counts.sum(axis=0), 1)
+        src, dst = np.array([(index[a], index[b]) for a, b in self.links], int).reshape(-1, 2).T
+        weights = np.ones(len(src)) if weights is None else np.array(weights, float)
+        shares = weights / np.bincount(src, weights)[src]
+        return lambda values: np.bincount(dst, values[src] * shares, len(index))
 
-    def rank_history(self, iterations: int, damping: float = 0.85) -> list[np.ndarray]:
+    def rank_history(
+        self, iterations: int, damping: float = 0.85, weights: Iterable[float] | None = None
+    ) -> list[np.ndarray]:
         """The uniform start, and the ranks after each iteration, in the order of ``ids``."""
-        matrix, count = self.link_matrix(), max(len(self.ids), 1)
-        matrix[:, matrix.sum(axis=0) == 0] = 1 / count
+        flow, count = self.flow(weights), max(len(self.ids), 1)
+        dangles = ~np.isin(self.ids, [src for src, _ in self.links])
         history = [np.full(len(self.ids), 1 / count)]
         for _ in range(iterations):
-            history.append((1 - damping) / count + damping * (matrix @ history[-1]))
+            history.append((1 - damping) / count + damping * (flow(history[-1]) + history[-1][dangles].sum() / count))
         return history
 
     def by_id(self, values: Iterable[float]) -> dict[int, float]:
@@ -88,3 +91,16 @@ class SmallGraph:
             layers |= dict.fromkeys(peeled, layer)
             waiting -= peeled
         return layers
+
+    def core_numbers(self) -> dict[int, int]:
+        """The greatest ``k`` for which a vertex survives the removal of all with fewer than ``k`` neighbours."""
+        left, numbers = set(self.ids), {}
+        for k in itertools.count():
+            queue = list(left)
+            for vertex in queue:
+                if vertex in left and len(self.neighbours[vertex] & left) <= k:
+                    left.remove(vertex)
+                    numbers[vertex] = k
+                    queue += self.neighbours[vertex]
+            if not left:
+                return numbers

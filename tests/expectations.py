@@ -39,6 +39,20 @@ def rank_to_convergence(rows, tables):
     assert [rank for _, rank, _ in rows] == pytest.approx(list(history[iterations]), rel=1e-9)
 
 
+def weighted_edge_rank(rows, tables):
+    edges = pq.read_table(f"{tables.data_dir}/weighted_links.parquet").to_pylist()
+    links = [edge for edge in edges if edge["src"] and edge["dst"] and 0 < (edge["weight"] or 0) < math.inf]
+    named = [(edge[end], None) for edge in edges for end in ("src", "dst")]
+    graph = SmallGraph([(link["src"], link["dst"]) for link in links] + named)
+    ranks = graph.rank_history(10, weights=[link["weight"] for link in links])[-1]
+    assert [page for page, _ in rows] == graph.ids
+    assert [rank for _, rank in rows] == pytest.approx(list(ranks), rel=1e-9)
+
+
+def core_numbers(rows, tables):
+    assert rows == sorted(tables.graph.core_numbers().items())
+
+
 def weak_components(rows, tables):
     assert rows == tables.graph.component_rows(strong=False)
 
@@ -102,9 +116,14 @@ def walk_rank_estimate(rows, tables):
 
 def approx_personal_ranks(rows, tables):
     graph, starts = tables.graph, tables.listed_pages()
-    visits = np.linalg.inv(np.eye(len(graph.ids)) - 0.85 * graph.link_matrix())
-    scores = graph.by_id((visits / visits.sum(axis=0)).T)
-    true = {(start, page): score for start in starts for page, score in graph.by_id(scores[start]).items()}
+    flow, true = graph.flow(), defaultdict(float)
+    for start in starts:
+        visits = walkers = np.equal(graph.ids, start).astype(float)
+        for _ in range(60):
+            walkers = 0.85 * flow(walkers)
+            visits = visits + walkers
+        scores = visits / visits.sum()
+        true |= {(start, graph.ids[index]): scores[index] for index in np.flatnonzero(scores > 1e-4)}
     found = {(start, page): score for start, page, score in rows}
     assert len(found) == len(rows)
     assert all((start, start) in found for start in starts)

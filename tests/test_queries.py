@@ -10,7 +10,16 @@ from tests import expectations
 from tests.comparing import assert_same_table, run_sql, tuples_of
 
 QUERIES = all_queries()
-NEED_MORE_DATA = ("link_communities", "spam_page_classifier", "rank_estimator", "link_suggestions")
+NEED_MORE_DATA = (
+    "link_communities",
+    "spam_page_classifier",
+    "rank_estimator",
+    "link_suggestions",
+    "walk_rank_estimate",
+    "approx_personal_ranks",
+    "cocited_pages",
+    "core_numbers",
+)
 CASES = [(dataset, name) for dataset in ("sample", "awkward", "empty") for name in QUERIES]
 CASES += [("larger", name) for name in NEED_MORE_DATA]
 

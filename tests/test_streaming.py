@@ -1,11 +1,13 @@
 """Incremental tables and streams under stops, replays and late input."""
 
+import shutil
 from datetime import UTC, datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from ranktide.jobs.link_history import LinkHistory
 from ranktide.jobs.link_updates import LinkStore
 from ranktide.queries import streams
 from ranktide.queries.inputs import with_links_as_text
@@ -15,7 +17,7 @@ from ranktide.sources.versions import IncrementalTable, VersionedFolder
 from ranktide.streaming.activity import HourlyChurn, InlinkBursts
 from ranktide.streaming.adjacency import AdjacencyIngest, VertexInflow
 from ranktide.streaming.live_graph import LiveDegrees, RankRefresh
-from tests.comparing import assert_same_table, rows_of, run_sql
+from tests.comparing import assert_same_table, edges_of, plan_of, rows_of, run_sql, shuffled_columns, tuples_of
 
 JOBS = {
     AdjacencyIngest: ("adjacency_lines", streams.STREAM_ADJACENCY_INGEST_SQL),
@@ -110,3 +112,59 @@ def test_an_incremental_table_ignores_torn_writes_and_compacts(spark, tmp_path):
         table.add(literal_table(spark, schema, [(1, 1)]), label)
     assert rows_of(table.read()) == [(1, 4)]
     assert {path.split("/")[-2].split("-")[-1] for path in table.read().inputFiles()} == {"compacted", "d"}
+
+
+def expire_old_versions(folder):
+    """Do what a retention rule may: remove each table's versions before its newest compacted one."""
+    for compacted in {path.parent: path for path in sorted(folder.rglob("version-*-compacted"))}.values():
+        for older in compacted.parent.glob("version-*"):
+            if older.name < compacted.name:
+                shutil.rmtree(older)
+
+
+def test_degrees_and_logs_stay_right_when_old_versions_expire(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(IncrementalTable.__init__, "__defaults__", (None, 1, ()))
+
+    def restarted():
+        return LiveDegrees(spark, str(tmp_path / "inbox"), str(tmp_path / "job"))
+
+    restarted().store.create(edges_of(spark, [(1, 2), (1, 2), (101, 1)]))
+    for number, kind in enumerate(["remove", "add", "add"], 1):
+        deliver(restarted(), change(number, day=3, kind=kind), change(10 + number, day=3, kind="rename"))
+        expire_old_versions(tmp_path)
+    assert not list(tmp_path.rglob("version-*-start")) and len(list(tmp_path.glob("job/links/quarantine/*"))) == 1
+    assert rows_of(restarted().result()) == [(1, 2, 2, False), (101, 0, 0, True), (102, 1, 0, False), (103, 1, 0, False)]
+    assert restarted().store.quarantine.read().count() == 3
+
+
+def test_the_configured_number_of_partitions_reaches_the_state_store(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "11")
+    deliver(HourlyChurn(session, str(tmp_path / "inbox"), str(tmp_path)), change(1, day=3))
+    assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == 11
+
+
+def test_a_batch_does_not_shuffle_the_starting_edge_table(skewed_spark, awkward_dir, tmp_path):
+    job = LiveDegrees(skewed_spark, "", str(tmp_path))
+    job.store.create(read_table(skewed_spark, awkward_dir, "link_edges"))
+    gained = job._links_gained(read_table(skewed_spark, awkward_dir, "link_changes"))
+    assert "Bucketed: true" in plan_of(gained) and not any("copies" in moved for moved in shuffled_columns(gained))
+    assert skewed_spark.catalog.listTables() == []
+
+
+def test_a_late_change_corrects_the_stored_history_and_a_replay_does_not(skewed_spark, tmp_path):
+    def noon(day):
+        return datetime(2025, 3, day, 12, tzinfo=UTC)
+
+    def apply(label, *changes):
+        rows = [(change_id, 1, 2, kind, noon(day), noon(30)) for change_id, kind, day in changes]
+        history.apply(literal_table(skewed_spark, SCHEMAS["link_changes"], rows), label)
+        return [row[2:] for row in tuples_of(history.periods().where("src = 1").toArrow())]
+
+    history = LinkHistory(skewed_spark, str(tmp_path / "it's a history"))
+    history.create(edges_of(skewed_spark, [(1, 2), (1, 2), (3, 3), (4, 0)]))
+    assert apply("first", (1, "remove", 10), (2, "add", 20)) == [(1, None, noon(10)), (2, noon(20), None)]
+    late = [(3, "remove", 5), (4, "add", 7), (5, "add", 10), (6, "remove", 25), (7, "add", 27), (8, "remove", 27)]
+    for label in ("late", "late", "again"):
+        assert apply(label, *late) == [(1, None, noon(5)), (2, noon(7), noon(25))]
+    assert [rows_of(history.links_at(noon(day))) for day in (5, 7)] == [[(3, 3)], [(1, 2), (3, 3)]]

@@ -1,6 +1,7 @@
 """Structure operators on graphs whose shape the sample tables lack."""
 
 import random
+from collections import defaultdict
 from fractions import Fraction
 from itertools import combinations, pairwise
 
@@ -11,8 +12,9 @@ import pytest
 
 from ranktide import Graph
 from ranktide.models.embeddings import embed_vertices
-from ranktide.operators import components, similarity, traversal
+from ranktide.operators import communities, components, cores, similarity, traversal
 from ranktide.operators.communities import find_communities
+from ranktide.plans import scratch
 from ranktide.queries import structure
 from ranktide.sources.tables import literal_table
 from tests import expectations
@@ -72,6 +74,45 @@ def test_a_long_cycle_is_one_strong_component(spark):
     assert rows_of(found) == SmallGraph(edges).component_rows(strong=True)
 
 
+ARCHIVE = random.Random(5).sample(range(1, 5001), 5000)
+
+
+@pytest.fixture
+def archive(spark):
+    """Pages that link to the previous and the next one, and a page that leads into them."""
+    return Graph.from_edges(edges_of(spark, [*pairwise(ARCHIVE), *pairwise(ARCHIVE[::-1]), (9000, ARCHIVE[0])]))
+
+
+@pytest.fixture
+def steps(monkeypatch):
+    """Gets an entry for every scratch table and checkpoint."""
+    made, with_totals = [], scratch.with_totals
+    monkeypatch.setattr(scratch, "with_totals", lambda frame, **totals: made.append(1) or with_totals(frame, **totals))
+    return made
+
+
+def test_depths_cross_a_two_way_chain_in_few_steps(spark, archive, steps):
+    depths = by_id(traversal.distances_from(archive, literal_table(spark, "id bigint", [(9000,)])), "hops")
+    assert depths == {page: hops for hops, page in enumerate([9000, *ARCHIVE])} and len(steps) < 70
+
+
+def test_a_two_way_chain_is_one_strong_component_and_a_trap(spark, archive, steps):
+    traps = components.find_traps(archive, literal_table(spark, "id bigint, rank double", [(7, 0.5)]))
+    assert rows_of(traps) == [(1, 5000, 9998, 1, 0.5)] and len(steps) < 80
+
+
+def test_a_two_way_chain_is_the_core_of_its_bow_tie(archive, steps):
+    assert by_id(components.bow_tie(archive), "region") == dict.fromkeys(ARCHIVE, "core") | {9000: "in"}
+    assert len(steps) < 80
+
+
+def test_core_numbers_tell_a_long_tail_from_a_long_loop_in_few_steps(spark, steps):
+    edges = [*combinations(range(9000, 9006), 2), *pairwise([9000, *ARCHIVE[:3000]])]
+    edges += pairwise([9001, *ARCHIVE[3000:], 9002])
+    found = by_id(cores.core_numbers(Graph.undirected(edges_of(spark, edges))), "core_number")
+    assert found == SmallGraph(edges).core_numbers() and len(steps) < 90
+
+
 @pytest.mark.parametrize("query", ["click_depths", "dead_end_layers", "bow_tie_regions"])
 def test_leaving_settled_vertices_behind_changes_no_result(spark, tmp_path, monkeypatch, query):
     rng = random.Random(4)
@@ -106,6 +147,29 @@ def test_cocitation_is_exact_when_targets_have_more_wide_sources_than_they_can_s
     ]
 
 
+def test_cocitation_through_a_few_of_many_wide_sources_takes_linear_work(spark, monkeypatch):
+    joined, blocked_join = [], similarity.blocked_join
+
+    def counted_join(*sides, **options):
+        pairs = blocked_join(*sides, **options)
+        joined[-1] += pairs.count()
+        return pairs
+
+    monkeypatch.setattr(similarity, "blocked_join", counted_join)
+    for size in (5000, 10_000):
+        rng, by_subset = random.Random(size), defaultdict(list)
+        sources = {dst: set(rng.sample(range(1, 101), 6)) for dst in range(1000, 1000 + size)}
+        for dst in sources:
+            for subset in combinations(sorted(sources[dst]), 5):
+                by_subset[subset].append(dst)
+        joined.append(0)
+        found = similarity.cocited_pairs(Graph.simple(edges_of(spark, [(s, d) for d in sources for s in sources[d]])))
+        assert rows_of(found, "id_a", "id_b", "common_sources") == sorted(
+            {(a, b, len(sources[a] & sources[b])) for alike in by_subset.values() for a, b in combinations(alike, 2)}
+        )
+    assert joined[0] < 31_000 and joined[1] < 2.1 * joined[0]
+
+
 def test_similar_lists_are_exact_at_a_low_threshold_and_among_copies(skewed_spark):
     links = dense_graph().links
     dense = SmallGraph(links + [(src + copy, dst) for src, dst in links if src > 36 for copy in (100, 200)])
@@ -123,6 +187,19 @@ def test_loosely_joined_cliques_become_communities(spark):
     assert abs(found.modularity - (112 / 115 - 2 * (57**2 + 58**2) / 230**2)) < 1e-12
 
 
+def test_a_sweep_that_makes_the_grouping_worse_is_not_returned(spark, monkeypatch):
+    sweep = communities._sweep
+
+    def spoiled(*arguments):
+        swept = sweep(*arguments)
+        return swept.withColumn("label", swept["id"] % 2) if arguments[-1] == 3 else swept
+
+    monkeypatch.setattr(communities, "_sweep", spoiled)
+    edges = [*combinations(range(1, 7), 2), *combinations(range(11, 17), 2)]
+    found = find_communities(Graph.undirected(edges_of(spark, edges)))
+    assert found.modularity == pytest.approx(0.5) and set(by_id(found.members, "community_id").values()) == {1, 11}
+
+
 def test_embeddings_tell_held_out_links_from_random_pairs(spark, data_root):
     links = Tables(str(data_root / "sf0.01")).graph.links
     pairs = sorted({(min(link), max(link)) for link in links if len(set(link)) > 1})
