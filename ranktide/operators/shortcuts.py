@@ -1,7 +1,7 @@
 """Extra links that let a wave cross long chains in a logarithmic number of hops.
 
 A shortcut stands for a real path and has that path's ``length``, so it changes how soon a wave arrives and
-never what arrives. Links that differ in further columns form separate graphs.
+never what arrives.
 """
 
 from functools import reduce
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ranktide.functions.columns import step_literal
 from ranktide.operators.graph import PAIR
+from ranktide.plans.ordering import top_per_group
 from ranktide.plans.scratch import keep
 from ranktide.plans.skew import find_hot_keys, lookup
 
@@ -26,29 +27,39 @@ _VOTES_TYPE = "array<struct<src: bigint, dst: bigint, length: int, votes: int>>"
 
 
 def with_doubled_links(links: DataFrame) -> DataFrame:
-    """The links, and for a vertex with a single source one from the vertex 2, 4, 8, ... steps up its chain.
+    """The links, and for a wave that waits for all sources: shortcuts along the sources that it reaches last.
 
-    Such a vertex can be reached only through that chain, so these shortcuts also suit waves that count arrivals.
+    By pointer doubling, a vertex gets a link from the vertex 2, 4, 8, ... such steps up its chain.
     """
-    kinds = links.drop(*PAIR, "length").columns
-    sources = links.groupBy("dst", *kinds).agg(F.min("src").alias("src"), F.max("src").alias("last_src"))
-    level = keep(sources.where("src = last_src AND src <> dst").select(*PAIR, *kinds), count=F.count("*"))
-    parts, length, joint = [links], 1, ["src", *kinds]
+    level, parts, length = keep(_last_sources(links), count=F.count("*")), [links], 1
     # A chain of twice this length would hold more than ``length`` links of this one.
     while level.totals["count"] > length:
-        upper = level.frame.toDF("origin", *joint)
-        doubled = lookup(level.frame, upper, joint, find_hot_keys(level.frame, joint, level.totals["count"]))
-        level = keep(doubled.where("origin <> dst").selectExpr("origin AS src", "dst", *kinds), count=F.count("*"))
+        upper = level.frame.toDF("origin", "src")
+        doubled = lookup(level.frame, upper, ["src"], find_hot_keys(level.frame, ["src"], level.totals["count"]))
+        level = keep(doubled.where("origin <> dst").selectExpr("origin AS src", "dst"), count=F.count("*"))
         length *= 2
         parts.append(level.frame.withColumn("length", F.lit(length)))
     return reduce(DataFrame.unionByName, parts)
 
 
+def _last_sources(links: DataFrame) -> DataFrame:
+    """``(src, dst)`` where ``src`` is the only source of ``dst``, or waits for all the others, as on a ladder."""
+    first_few = top_per_group(links.select(*PAIR).distinct(), ["dst"], ["src"], _CHAIN_SOURCES + 1)
+    listed = first_few.groupBy("dst").agg(F.collect_list("src").alias("sources"))
+    few = keep(listed.where(F.size("sources") <= _CHAIN_SOURCES), count=F.count("*"))
+    each = few.frame.withColumn("src", F.explode("sources"))
+    hot = find_hot_keys(each, ["src"], few.totals["count"])
+    others = F.array_except(F.array_remove("sources", F.col("src")), F.coalesce("awaited", F.array()))
+    last = lookup(each, few.frame.toDF("src", "awaited"), ["src"], hot, "left").where(F.size(others) == 0)
+    return last.where("src <> dst").groupBy("dst").agg(F.min("src").alias("src")).select(*PAIR)
+
+
 def with_bridges(links: DataFrame) -> DataFrame:
     """The links, and a contraction hierarchy of their chains (Geisberger et al., 2008), for waves that take minima.
 
     Each level takes out about a third of a chain's vertices, no two of them neighbours, and bridges the gaps.
-    That works for chains with links both ways too, such as previous and next pages.
+    That works for chains with links both ways too, such as previous and next pages. Links that differ in further
+    columns form separate graphs.
     """
     kinds = links.drop(*PAIR, "length").columns
     level, parts = keep(_chain_links(links, kinds), count=F.count("*")), [links]

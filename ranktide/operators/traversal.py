@@ -123,9 +123,11 @@ def distances_from(graph: Graph, starts: DataFrame) -> DataFrame:
 
 def peel_dead_ends(graph: Graph) -> DataFrame:
     """``(id, layer)`` for the vertices that reach no cycle; ``layer`` is their longest path to a dead end."""
-    waiting, peeled = F.col("waiting"), F.zeroifnull("peeled")
+    # What arrives by a shortcut answers for all the links that a vertex still waits for.
+    waiting = F.col("waiting")
+    peeled = F.when(F.col("longest") > 1, waiting).otherwise(F.zeroifnull("peeled"))
     peeling = Wave(
-        arrivals={"peeled": F.count("*"), "deepest": F.max(F.col("layer") + F.col("length"))},
+        arrivals={"peeled": F.count("*"), "longest": F.max("length"), "deepest": F.max(F.expr("layer + length"))},
         update={
             "waiting": waiting - peeled,
             "layer": F.greatest("layer", "deepest"),

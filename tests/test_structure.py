@@ -106,6 +106,12 @@ def test_a_two_way_chain_is_the_core_of_its_bow_tie(archive, steps):
     assert len(steps) < 80
 
 
+def test_a_ladder_is_peeled_in_few_steps_unless_it_leads_to_a_cycle(spark, steps):
+    edges = [*pairwise(ARCHIVE), *zip(ARCHIVE, ARCHIVE[2:], strict=False), (ARCHIVE[99], 9000), (9000, 9000)]
+    layers = by_id(traversal.peel_dead_ends(Graph.from_edges(edges_of(spark, edges))), "layer")
+    assert layers == {page: layer for layer, page in enumerate(ARCHIVE[:99:-1])} and len(steps) < 45
+
+
 def test_core_numbers_tell_a_long_tail_from_a_long_loop_in_few_steps(spark, steps):
     edges = [*combinations(range(9000, 9006), 2), *pairwise([9000, *ARCHIVE[:3000]])]
     edges += pairwise([9001, *ARCHIVE[3000:], 9002])
