@@ -64,9 +64,9 @@ def linked_periods(changes: DataFrame) -> DataFrame:
     stored = keep(changes, count=F.count("*"))
     hot = find_hot_keys(stored.frame, PAIR, stored.totals["count"])
     numbered = number_within(stored.frame, PAIR, ["changed_at"], hot)
-    after_add = numbered.where("change_kind = 'add'").selectExpr(*PAIR, "position + 1 AS position", "true AS was_linked")
-    turns = numbered.join(after_add, [*PAIR, "position"], "left").where("(change_kind = 'add') = (was_linked IS NULL)")
     opens = F.col("change_kind") == "add"
+    after_add = numbered.where(opens).selectExpr(*PAIR, "position + 1 AS position", "true AS was_linked")
+    turns = numbered.join(after_add, [*PAIR, "position"], "left").where(opens == F.isnull("was_linked"))
     return (
         number_within(turns.drop("position"), PAIR, ["changed_at"], hot)
         .groupBy(*PAIR, F.expr("int((position + 1) DIV 2) AS period_no"))

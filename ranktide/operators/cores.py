@@ -59,7 +59,7 @@ def _lowered(fanout: Fanout, state: DataFrame) -> DataFrame:
     moves = sent.selectExpr("dst", "stack(2, announced, -1, bound, 1) AS (level, change)").where("level IS NOT NULL")
     summed = moves.groupBy("dst", "level").agg(F.sum("change").alias("change"))
     heard = gather(summed, F.map_from_entries(F.collect_list(F.struct("level", "change"))).alias("changes"))
-    merged = F.map_zip_with("neighbours", "changes", lambda _, count, change: F.zeroifnull(count) + F.zeroifnull(change))
+    merged = F.map_zip_with("neighbours", "changes", lambda _, old, change: F.zeroifnull(old) + F.zeroifnull(change))
     neighbours = F.coalesce(F.map_filter(merged, lambda _, count: count > 0), "neighbours")
     bound = F.least("bound", F.when(F.isnotnull("changes"), F.expr(_GREATEST_SUPPORTED)))
     updated = attach(state, heard).withColumn("neighbours", neighbours)
@@ -73,7 +73,8 @@ def _cascade(graph: Graph, state: DataFrame) -> DataFrame:
     of such vertices falls as a whole once one of them has.
     """
     supporters = F.map_values(F.map_filter("neighbours", lambda level, _: level >= F.col("announced")))
-    is_tight = F.aggregate(supporters, F.lit(0).cast("bigint"), lambda total, count: total + count) <= F.col("announced")
+    support = F.aggregate(supporters, F.lit(0).cast("bigint"), lambda total, count: total + count)
+    is_tight = support <= F.col("announced")
     tight = keep(state.where(is_tight).select("id", "announced", _has_fallen().alias("fallen"))).frame
     links = graph.at_both_ends(graph.links.where("src < dst"), tight).where("src_announced = dst_announced")
     members = keep(weak_components(Graph.from_links(keep(links.select(*PAIR)).frame)).join(tight, "id")).frame

@@ -79,7 +79,9 @@ def _cited_targets(graph: Graph, wide_sources: DataFrame, min_common: int) -> Da
 def _met_through_sources(graph: Graph, citing: DataFrame, targets: DataFrame) -> DataFrame:
     """``(id_a, id_b, counted, uncounted)`` for each common source that neither side set aside and one did not defer."""
     other_links = graph.at_target(graph.links, targets).where("NOT array_contains(aside, src)")
-    described = other_links.selectExpr(*PAIR, "size(aside) + size(deferred) AS spare", "array_contains(deferred, src) AS waits")
+    described = other_links.selectExpr(
+        *PAIR, "size(aside) + size(deferred) AS spare", "array_contains(deferred, src) AS waits"
+    )
     pairing = keep(graph.at_source(described, citing), pairs=sum_if(~F.col("waits"), "out_degree"))
     searching = pairing.frame.where("NOT waits").selectExpr("src", "dst AS other", "spare AS other_spare")
     met = blocked_join(pairing.frame, searching, "src", partitions_for(graph.spark, pairing.totals["pairs"] // 2))
@@ -140,7 +142,7 @@ def similar_lists(graph: Graph, threshold: Fraction = Fraction(4, 5), min_target
     members = keep(listed.selectExpr("id", "out_degree AS targets", "coalesce(group_id, id) AS leader")).frame
     distinct = members.where("id = leader").select("id", "targets")
     within = members.where("id <> leader").selectExpr("leader", "leader", "targets", "1D").distinct()
-    pairs = _similar_distinct_lists(graph, distinct, threshold).union(within).withColumn("within", F.expr("id_a = id_b"))
+    pairs = _similar_distinct_lists(graph, distinct, threshold).union(within).selectExpr("*", "id_a = id_b AS within")
     for side in ("id_a", "id_b"):
         led, stored = members.selectExpr("leader", f"id AS {side}"), keep(pairs.withColumnRenamed(side, "leader")).frame
         pairs = blocked_join(led, stored, "leader", partitions_for(graph.spark, graph.link_count)).drop("leader")

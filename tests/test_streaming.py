@@ -133,7 +133,8 @@ def test_degrees_and_logs_stay_right_when_old_versions_expire(spark, tmp_path, m
         deliver(restarted(), change(number, day=3, kind=kind), change(10 + number, day=3, kind="rename"))
         expire_old_versions(tmp_path)
     assert not list(tmp_path.rglob("version-*-start")) and len(list(tmp_path.glob("job/links/quarantine/*"))) == 1
-    assert rows_of(restarted().result()) == [(1, 2, 2, False), (101, 0, 0, True), (102, 1, 0, False), (103, 1, 0, False)]
+    degrees = rows_of(restarted().result())
+    assert degrees == [(1, 2, 2, False), (101, 0, 0, True), (102, 1, 0, False), (103, 1, 0, False)]
     assert restarted().store.quarantine.read().count() == 3
 
 
