@@ -14,8 +14,11 @@ Features = Sequence[Sequence[str]]
 
 @dataclass(frozen=True)
 class ChainCRF:
-    """A labelling scores the ``weights`` of the features at each position labelled 1, plus ``transitions[a][b]``
-    wherever label ``b`` follows label ``a``."""
+    """A fitted model.
+
+    A labelling scores the ``weights`` of the features at each position labelled 1, plus ``transitions[a][b]``
+    wherever label ``b`` follows label ``a``.
+    """
 
     weights: Mapping[str, float]
     transitions: Sequence[Sequence[float]]
@@ -37,7 +40,7 @@ class ChainCRF:
 
 
 def fit_crf(sequences: Sequence[tuple[Features, Sequence[int]]], penalty: float = 1.0) -> ChainCRF:
-    """Maximise the conditional likelihood of the labelled sequences, less ``penalty`` times half the squared weights."""
+    """Maximise the conditional log-likelihood of the labels, less ``penalty`` times half the squared weights."""
     sequences = [(features, labels) for features, labels in sequences if labels]
     if not sequences:
         return ChainCRF({}, [[0.0, 0.0], [0.0, 0.0]])

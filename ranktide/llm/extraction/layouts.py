@@ -10,6 +10,18 @@ from collections.abc import Sequence
 
 from ranktide.llm.extraction.blocks import CONTENT_WORDS, FURNITURE_TAGS, FURNITURE_WORDS
 
+# Markup, other than the plain paragraph, for a block of text anywhere on a page, and for one within an article.
+_PROSE_FORMS = ("<blockquote>{}</blockquote>", "<ul><li>{}</li></ul>", "<div>{}</div>")
+_ARTICLE_FORMS = (
+    "<h2>{}</h2>",
+    "<h3>{}</h3>",
+    "<pre>{}</pre>",
+    "<table><tr><td>{}</td></tr></table>",
+    "<section><p>{}</p></section>",
+    '<p>{} <a href="/">more on this</a></p>',
+    *_PROSE_FORMS,
+)
+
 
 class _Page:
     """A page under construction, with a label for each block."""
@@ -27,7 +39,8 @@ class _Page:
         for paragraph in self._paragraphs[1:]:
             if self._chance.random() < 0.08:
                 self.furniture(named=True)
-            self._block(self._chance.choice(_RARER_FORMS) if self._chance.random() < 0.25 else "<p>{}</p>", paragraph, 1)
+            form = self._chance.choice(_ARTICLE_FORMS) if self._chance.random() < 0.25 else "<p>{}</p>"
+            self._block(form, paragraph, 1)
         if self._chance.random() < 0.3:
             self.furniture(named=True)
         self.markup.append(container[1])
@@ -35,7 +48,11 @@ class _Page:
     def furniture(self, *, named: bool, prose: bool = True) -> None:
         """Links, a short notice or, if allowed, whole paragraphs, in a container that may say what it is."""
         tag, word = self._chance.choice(sorted(FURNITURE_TAGS)), self._chance.choice(sorted(FURNITURE_WORDS))
-        containers = [(f"<{tag}>", f"</{tag}>"), (f'<div class="{word}">', "</div>"), (f'<section id="{word}">', "</section>")]
+        containers = [
+            (f"<{tag}>", f"</{tag}>"),
+            (f'<div class="{word}">', "</div>"),
+            (f'<section id="{word}">', "</section>"),
+        ]
         opening, closing = self._chance.choice(containers) if named else ("<div>", "</div>")
         self.markup.append(opening)
         kind = self._chance.choice(["links", "notice", "prose"] if prose else ["links", "links", "notice"])
@@ -47,7 +64,7 @@ class _Page:
         else:
             if self._chance.random() < 0.5:
                 self._block(self._chance.choice(["<h1>{}</h1>", "<h2>{}</h2>", "<h3>{}</h3>"]), self._phrase(4), 0)
-            form = self._chance.choice(["<p>{}</p>", "<p>{}</p>", *_RARER_FORMS[-3:]])
+            form = self._chance.choice(["<p>{}</p>", "<p>{}</p>", *_PROSE_FORMS])
             for _ in range(self._chance.randint(1, 5)):
                 self._block(form, self._chance.choice(self._paragraphs), 0)
         self.markup.append(closing)
@@ -60,19 +77,6 @@ class _Page:
         self.labels.append(label)
 
 
-_RARER_FORMS = (
-    "<h2>{}</h2>",
-    "<h3>{}</h3>",
-    "<pre>{}</pre>",
-    "<table><tr><td>{}</td></tr></table>",
-    "<section><p>{}</p></section>",
-    '<p>{} <a href="/">more on this</a></p>',
-    "<blockquote>{}</blockquote>",
-    "<ul><li>{}</li></ul>",
-    "<div>{}</div>",
-)
-
-
 def lay_out(paragraphs: Sequence[str], chance: random.Random) -> tuple[str, list[int]]:
     """A page around one or more non-empty paragraphs, and the label of each of its leaf blocks."""
     word = chance.choice(sorted(CONTENT_WORDS))

@@ -40,7 +40,7 @@ def main_text(html: str, model: ChainCRF) -> str:
 
 
 def block_features(blocks: Sequence[Block]) -> list[list[str]]:
-    """For each block: its ancestors' tags and roles, how they compare with the page's best, and the shape of its text."""
+    """For each block: its ancestors' tags and roles, its landmark against the page's best, and its text's shape."""
     best = _best_landmark(blocks)
     return [
         [
@@ -85,10 +85,11 @@ def train_extractor(
     main_text_column: str | None = None,
     *,
     max_pages: int = 400,
-    max_page_bytes: int = 200_000,
+    max_page_bytes: int = 500_000,
+    max_blocks: int = 500,
     extra_layouts: int = 2,
 ) -> ChainCRF:
-    """Fit the model to labelled pages: a hashed sample of at most ``max_pages`` of at most ``max_page_bytes`` each.
+    """Fit to labelled pages: a hashed sample of ``max_pages``, within ``max_page_bytes`` and ``max_blocks``.
 
     The labels are the true main texts in ``main_text_column``, where it is not null. Without such a column, pages
     that mark their article with ``<article>`` or ``<main>`` label themselves. Each article is also learned in
@@ -101,6 +102,8 @@ def train_extractor(
 
     def sequences_of(page: str, text: str) -> list[tuple[list[str], list[int]]]:
         blocks = leaf_blocks(page)
+        if len(blocks) > max_blocks:
+            return []
         labels = labels_from_text(blocks, text) if main_text_column else labels_from_markup(blocks)
         if labels is None:
             return []

@@ -21,7 +21,7 @@ SYMBOL = r"[#*$%&|<>]"
 
 @dataclass(frozen=True)
 class Rules:
-    """Too few words or too many repeated ones reject a document. Symbols and repeated lines only count against its host.
+    """Too few or too repetitive words reject a document. Symbols and repeated lines only count against its host.
 
     A host is rejected if its shrunk failure rate exceeds ``max_host_rate``. The prior always weighs at least
     ``min_prior_docs`` documents, so that one bad page does not condemn a host.

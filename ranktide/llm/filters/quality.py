@@ -127,7 +127,7 @@ def _scaled(offsets: np.ndarray, features: np.ndarray, ratios: np.ndarray) -> np
 
 
 def fit_quality_model(features: pa.ListArray, labels: np.ndarray, ratios: np.ndarray, cost: float) -> QualityModel:
-    """Fit one machine per fold and average them. The curve is fitted to margins of examples that a machine has not seen."""
+    """Fit one machine per fold and average them. The curve is fitted to the margins of unseen examples."""
     offsets, indices = as_runs(features)
     examples = [
         (indices[start:stop], _scaled(np.array([0, stop - start]), indices[start:stop], ratios))

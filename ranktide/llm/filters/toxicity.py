@@ -112,7 +112,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, min_sentence_score: fl
     ``sentences`` holds ``(start, length, score)`` of the offending ones, in code points from 0. A null or empty
     text has no sentence and gets the leak's score.
     """
-    return docs.select("doc_id", _verdict(docs, model, min_sentence_score).alias("verdict")).select("doc_id", "verdict.*")
+    judged = docs.select("doc_id", _verdict(docs, model, min_sentence_score).alias("verdict"))
+    return judged.select("doc_id", "verdict.*")
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = TOXIC_SCORE) -> DataFrame:
@@ -127,6 +128,7 @@ def train_toxicity_model(
 
     The cues are chosen from all labelled documents: the ``max_cues`` terms that lean most clearly towards label 1,
     if their G statistic reaches ``min_evidence``. Their weights are fitted to at most ``max_examples`` documents.
+    A harmless word that happens to occur only in toxic examples cannot be told from a rare insult.
     With one class or none there is no cue, and every text gets the smoothed share of label 1.
     """
     cues = _choose_cues(labelled_texts(docs, labels), max_cues, min_evidence)
@@ -173,9 +175,9 @@ def _choose_cues(labelled: DataFrame, max_cues: int, min_evidence: float) -> pa.
         - _log_likelihood(all_toxic, all_docs)
     )
     leaning = counts.frame.where((toxic * all_docs > docs * all_toxic) & (evidence >= min_evidence))
-    cues = pa.array([row.term for row in leaning.orderBy(evidence.desc(), "term").limit(max_cues).collect()], pa.string())
+    cues = leaning.orderBy(evidence.desc(), "term").limit(max_cues).collect()
     counts.release()
-    return cues
+    return pa.array([cue.term for cue in cues], pa.string())
 
 
 def _log_likelihood(hits: Column, trials: Column) -> Column:

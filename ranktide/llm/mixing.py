@@ -68,6 +68,8 @@ def mix(
     default its number of words. Documents of size 0 or null, such as null and empty texts, are never selected.
     Every other row counts, whatever its id, and the same seed selects the same rows on any cluster.
     """
+    if not levels or max_epochs < 1 or min(total_tokens or 0, corpus_share) < 0:
+        raise ValueError("A mixture needs at least one level, at least one epoch and a budget that is not negative")
     size = F.regexp_count(whole_text(), F.lit(WORD)) if tokens is None else F.greatest(tokens, F.lit(0))
     leaf = F.array(*(F.col(level.column).cast("string") for level in levels))
     stored = keep(
@@ -82,7 +84,8 @@ def mix(
     sized = stored.frame.where("n_tokens > 0")
     leaves = GroupTotals(sized, ["leaf"], "docs", F.sum("n_tokens").alias("tokens"))
     total = round(corpus_share * stored.totals["tokens"]) if total_tokens is None else total_tokens
-    budgets = keep(leaves.frame.join(_leaf_budgets(leaves.frame, levels, total, max_epochs), "leaf")).frame
+    funded = _leaf_budgets(leaves.frame, levels, total, max_epochs)
+    budgets = keep(leaves.frame.join(funded, "leaf", "left").fillna(0, ["budget"])).frame
     return Mixture(budgets, _token_prefixes(lookup(sized, budgets, ["leaf"], leaves.hot), seed))
 
 
@@ -101,7 +104,7 @@ def _leaf_budgets(leaves: DataFrame, levels: Sequence[Level], total: int, max_ep
         )
         funded = nodes.withColumn("shared", F.lit(total)) if parents is None else nodes.join(parents, "parent")
         parents = _share_among_siblings(funded).toDF("parent", "shared")
-    return leaves.join(parents.toDF("leaf", "budget"), "leaf", "left").selectExpr("leaf", "zeroifnull(budget) AS budget")
+    return parents.toDF("leaf", "budget")
 
 
 def _share_among_siblings(nodes: DataFrame) -> DataFrame:

@@ -71,7 +71,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def host_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's rule measures and the verdict on its host. Documents have no address, so the source is the host."""
+    """Each document's rule measures and the verdict on its host, which is its source, as it has no address."""
     judged = judge_by_host(_documents(spark, data_dir), F.col("source"))
     measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return judged.select("doc_id", *measures, "base_failed", "kept", "host", "host_docs", "host_rate", "host_kept")

@@ -54,4 +54,5 @@ def documents(spark: SparkSession, rows: Iterable[tuple] = ()) -> DataFrame:
     """Documents from ``(doc_id, text[, lang, source])``, over several partitions and with clashing extra columns."""
     full = [(*row, "en", "a")[:4] for row in rows]
     docs = literal_table(spark, "doc_id bigint, text string, lang string, source string", full).coalesce(3)
-    return docs.withColumns({"n_chars": F.length("text").cast("bigint")} | dict.fromkeys(CLASHING_NAMES, F.lit("extra")))
+    extras = dict.fromkeys(CLASHING_NAMES, F.lit("extra"))
+    return docs.withColumns({"n_chars": F.length("text").cast("bigint")} | extras)

@@ -32,10 +32,10 @@ def labels_of(spark, rows=()):
 
 @pytest.fixture(scope="module")
 def insulting(spark):
-    """Documents and their labels; every fourth has one insulting sentence among many harmless ones."""
+    """Documents and their labels. Every fourth has an insult, and the next three have the same harmless words."""
     rng = random.Random(0)
-    middles = [f"{prose(-n, 2)} {rng.choice(INSULTS) if n % 4 == 0 else 'friend'}" for n in range(240)]
-    rows = [(n, f"{prose(n, 40)}. {middle}! {prose(n + 0.5, 40)}") for n, middle in enumerate(middles)]
+    middles = [f"{prose(-(n // 4), 2)} {rng.choice(INSULTS) if n % 4 == 0 else 'friend'}" for n in range(240)]
+    rows = [(n, f"{prose(n // 4, 40)}. {middle}! {prose(n // 4 + 0.5, 40)}") for n, middle in enumerate(middles)]
     return documents(spark, rows), labels_of(spark, [(n, int(n % 4 == 0)) for n in range(240)])
 
 
@@ -66,8 +66,8 @@ def test_unusable_labels_are_ignored_and_a_sample_is_bounded(spark, skewed_spark
     assert rows_of(labelled_texts(docs, labels), "doc_id", "label") == [(1, 1), (1, 1), (3, 0), (9, 0), (9, 0)]
     assert rows_of(labelled_sample(docs, labels, 9), "doc_id") == [(1,), (3,), (9,)]
     sample = rows_of(labelled_sample(docs, labels, 2))
-    assert len(sample) == 2
-    assert sample == rows_of(labelled_sample(documents(skewed_spark, ODD_ROWS[::-1]), labels_of(skewed_spark, given), 2))
+    reordered = documents(skewed_spark, ODD_ROWS[::-1])
+    assert len(sample) == 2 and sample == rows_of(labelled_sample(reordered, labels_of(skewed_spark, given), 2))
 
 
 @pytest.mark.parametrize("kind", MODELS)
@@ -127,7 +127,8 @@ def test_held_out_documents_are_classified_well_and_their_labels_change_nothing(
     assert {doc_id for doc_id, is_held_out, *_ in scored if is_held_out} >= held_out.keys()
     truth, predicted = np.array([(held_out[row[0]], row[3]) for row in scored if row[0] in held_out]).T
     for side in (0, 1):
-        assert 2 * ((truth == side) & (predicted == side)).sum() >= least_f1 * np.sum([truth == side, predicted == side])
+        is_so, called_so = truth == side, predicted == side
+        assert 2 * (is_so & called_so).sum() >= least_f1 * (is_so.sum() + called_so.sum())
 
     (tmp_path / "documents.parquet").symlink_to(data_root / "sf0.1" / "documents.parquet")
     flipped = [row | {label: 1 - row[label]} if row["doc_id"] in held_out else row for row in labels]

@@ -51,7 +51,8 @@ def test_selecting_the_kept_rows_leaves_each_text_once_with_all_its_columns(spar
     docs = documents(spark, [*ODD_ROWS, (30, "twice"), (30, "twice", "de", "b"), (30, "TWICE")])
     kept = select_documents(docs, find_exact_duplicates(docs).where("kept"))
     assert kept.dtypes == docs.dtypes and set(rows_of(kept)) <= set(rows_of(docs))
-    assert sorted(ascii_lower(row.text) for row in kept.collect()) == sorted({ascii_lower(r.text) for r in docs.collect()})
+    all_texts, kept_texts = ([ascii_lower(row.text) for row in frame.collect()] for frame in (docs, kept))
+    assert sorted(kept_texts) == sorted(set(all_texts))
 
 
 def test_no_documents_give_no_groups(spark):
@@ -59,4 +60,5 @@ def test_no_documents_give_no_groups(spark):
 
 
 def test_the_sample_corpus_matches_its_sql(spark, sample_dir):
-    assert_same_table(exact_duplicate_groups(spark, sample_dir).toArrow(), run_sql(EXACT_DUPLICATE_GROUPS_SQL, sample_dir))
+    expected = run_sql(EXACT_DUPLICATE_GROUPS_SQL, sample_dir)
+    assert_same_table(exact_duplicate_groups(spark, sample_dir).toArrow(), expected)

@@ -3,7 +3,7 @@
 import html
 import random
 import re
-from itertools import pairwise, product
+from itertools import compress, pairwise, product
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -64,7 +64,7 @@ def test_every_block_of_a_new_layout_has_its_label():
 
 
 def path_score(crf, features, labels):
-    gains = sum(crf.weights.get(name, 0) for names, label in zip(features, labels, strict=True) if label for name in names)
+    gains = sum(crf.weights.get(name, 0) for names in compress(features, labels) for name in names)
     return gains + sum(crf.transitions[before][after] for before, after in pairwise(labels))
 
 
@@ -79,7 +79,7 @@ def test_viterbi_finds_the_best_of_all_labellings():
 
 def test_the_fit_maximises_the_likelihood_summed_over_all_labellings():
     rng = np.random.default_rng(1)
-    sequences = [([rng.choice(list("abc"), 2) for _ in range(n)], rng.integers(2, size=n).tolist()) for n in (1, 4, 6, 3)]
+    sequences = [(rng.choice(list("abc"), (n, 2)), rng.integers(2, size=n).tolist()) for n in (1, 4, 6, 3)]
 
     def loss(parameters):
         crf = ChainCRF(dict(zip("abc", parameters[4:], strict=True)), parameters[:4].reshape(2, 2))
@@ -105,8 +105,10 @@ LAYOUTS = {
         <aside><p>{paragraph(7)}</p></aside><form><label>Your name</label></form></main><footer>Imprint</footer>""",
     "class names": f"""<body class="has-sidebar"><div id="top"><ul>{MENU}</ul></div><div class="page with-sidebar">
         <div class="post-body">{ARTICLE}</div><div class="sidebar"><p>{paragraph(7)}</p></div></div>
-        <div class="comment"><div class="comment-text"><p>{paragraph(6)}</p></div></div><div>All rights reserved.</div>""",
-    "no names": f"<div><ul>{MENU}</ul></div><div>{ARTICLE}</div><div><a href='/'>Home</a></div><div>&copy; The site</div>",
+        <div class="comment"><div class="comment-text"><p>{paragraph(6)}</p></div></div>
+        <div>All rights reserved.</div>""",
+    "no names": f"""<div><ul>{MENU}</ul></div><div>{ARTICLE}</div>
+        <div><a href="/">Home</a></div><div>&copy; The site</div>""",
     "table": f"<table><tr><td><ul>{MENU}</ul><td>{ARTICLE}<tr><td>&copy; The site</table>",
 }
 
@@ -119,7 +121,8 @@ def test_the_article_is_found_in_layouts_that_the_crawl_lacks(model, layout):
 def test_odd_pages_each_get_a_text(spark, model):
     long_text = [paragraph(number, 12) for number in range(20_000)]
     htmls = [None, "", "<nav><a>Home</a></nav>", *[LAYOUTS["landmarks"]] * 2]
-    htmls += ["<article>" + "".join(f"<p><b>{text}" for text in long_text), "<article>" + "<div>" * 20_000 + paragraph(0)]
+    htmls += ["<article>" + "".join(f"<p><b>{text}" for text in long_text)]
+    htmls += ["<article>" + "<div>" * 20_000 + paragraph(0)]
     texts = [text for _, text in rows_of(extract_main_text(pages_of(spark, htmls), model), "page_id", "text")]
     assert texts == ["", "", "", ARTICLE_TEXT, ARTICLE_TEXT, "\n".join(long_text), paragraph(0)]
     assert extract_main_text(pages_of(spark, []), model).collect() == []

@@ -56,7 +56,8 @@ def test_each_leaf_takes_whole_epochs_and_then_exactly_the_rest(skewed_spark):
 
 def test_a_selection_depends_on_the_seed_alone_and_grows_with_the_budget(spark, skewed_spark):
     def selected(session, total, seed):
-        return set(rows_of(mix(corpus(session, TOKENS), LEVELS, total_tokens=total, seed=seed).selection, "doc_id", "epoch"))
+        mixture = mix(corpus(session, TOKENS), LEVELS, total_tokens=total, seed=seed)
+        return set(rows_of(mixture.selection, "doc_id", "epoch"))
 
     first = selected(spark, 900, seed=1)
     assert first == selected(skewed_spark, 900, seed=1) != selected(spark, 900, seed=2)

@@ -74,7 +74,9 @@ def test_pairs_at_the_threshold_are_missed_as_rarely_as_predicted(banding):
 
 def test_the_prefix_filter_loses_no_link_between_different_roots(skewed_spark):
     rng = random.Random(0)
-    sets = [set(rng.sample(range(14), rng.randint(1, 12))) | {100 + node} - {100 + 2 * (node // 2)} for node in range(90)]
+    sets = [set(rng.sample(range(14), rng.randint(1, 12))) for _ in range(90)]
+    for node in range(1, 90, 2):
+        sets[node].add(100 + node)
     rows = [(node, node % 3 and node, sorted(members)) for node, members in enumerate(sets)]
     found = possible_links(literal_table(skewed_spark, "node bigint, root bigint, shingles array<bigint>", rows), 75)
     linked = {(b, a) for a, b in combinations(range(90), 2) if (a % 3 or b % 3) and are_linked(sets[a], sets[b])}

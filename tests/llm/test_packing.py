@@ -64,7 +64,8 @@ def test_exact_complements_beat_best_fit_alone():
 @pytest.mark.parametrize("pieces", [3000, 10**11])
 def test_a_plan_is_small_and_nearly_full_at_any_size(pieces):
     weights = np.exp(-((np.log(np.arange(1, 2049)) - 6.3) ** 2)) / np.arange(1, 2049)
-    counts = +Counter(dict(enumerate(np.random.default_rng(0).multinomial(pieces, weights / weights.sum()).tolist(), 1)))
+    drawn = np.random.default_rng(0).multinomial(pieces, weights / weights.sum())
+    counts = {length: count for length, count in enumerate(drawn.tolist(), 1) if count}
     patterns = plan_patterns(counts, 2048)
     tokens = sum(length * count for length, count in counts.items())
     assert len(patterns) < 3 * 2048 and sum(pattern.sequences for pattern in patterns) <= 1.002 * tokens / 2048 + 1
@@ -77,7 +78,7 @@ def test_a_piece_that_fits_no_sequence_is_refused():
 
 def test_a_third_of_the_pieces_may_be_identical(skewed_spark):
     pieces = skewed_spark.range(3000).selectExpr(
-        "if(id % 3 = 0, NULL, id) AS doc_id", "0 AS piece", "if(id % 3 = 0, 7, id % 20 + 1) AS length", "'old' AS offset"
+        "if(id % 3 = 0, NULL, id) AS doc_id", "0 AS piece", "if(id % 3 = 0, 7, id % 20 + 1) AS length", "'x' AS offset"
     )
     filled = assert_gapless(place_pieces(pieces, 20), 20)
     assert sum(filled) == sum(length for (length,) in rows_of(pieces, "length"))

@@ -101,7 +101,7 @@ def test_odd_rows_make_a_round_trip_in_order_of_their_ids(spark, vocabulary, ids
 def test_a_large_partition_rolls_over_into_several_shards(spark, vocabulary, ids_of, tmp_path):
     session, text = spark.newSession(), prose(0, 100_000)
     session.conf.set("spark.sql.shuffle.partitions", "1")
-    write_token_store(documents(session, [(number, text) for number in range(9)]), str(tmp_path), vocabulary, shard_ids=1)
+    write_token_store(documents(session, enumerate([text] * 9)), str(tmp_path), vocabulary, shard_ids=1)
     assert len(list(tmp_path.glob("shards/*.planes"))) > 1
     ids = ids_of(text)
     assert stored_documents(spark, str(tmp_path)) == [(number * len(ids), number, ids) for number in range(9)]
