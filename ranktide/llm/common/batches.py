@@ -18,7 +18,9 @@ def slices(*columns: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive runs of rows whose texts hold about ``size`` bytes together. No text is ever cut."""
     filled = np.cumsum(sum(pc.binary_length(column).to_numpy().astype(np.int64) for column in columns)) // size
     cuts = (np.flatnonzero(np.diff(filled)) + 1).tolist()
-    return (slice(start, stop) for start, stop in pairwise([0, *cuts, len(filled)]))
+    yield from (slice(start, stop) for start, stop in pairwise([0, *cuts, len(filled)]))
+    # Workers outlive their tasks, and Arrow's allocator would hold on to the most that it ever needed.
+    pa.default_memory_pool().release_unused()
 
 
 def apply_to_texts(spark: SparkSession, function: Callable[..., pa.Array], returns: str, *texts: Column) -> Column:
