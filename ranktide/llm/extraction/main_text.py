@@ -1,13 +1,15 @@
 """The main text of web pages, by a conditional random field that labels each leaf block as article or not."""
 
+import math
 import random
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from difflib import SequenceMatcher
-from itertools import compress
+from itertools import chain, compress
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from ranktide.llm.common.batches import apply_to_texts
 from ranktide.llm.common.documents import whole_text
@@ -15,8 +17,10 @@ from ranktide.llm.common.fitting import hashed_sample
 from ranktide.llm.extraction.blocks import Block, leaf_blocks
 from ranktide.llm.extraction.crf import ChainCRF, fit_crf
 from ranktide.llm.extraction.layouts import lay_out
+from ranktide.plans.scratch import keep
+from ranktide.plans.shipping import ship_package
 
-_SEQUENCES_TYPE = "array<struct<features: array<string>, labels: array<int>>>"
+_SEQUENCE_SCHEMA = pa.schema({"features": pa.list_(pa.list_(pa.string())), "labels": pa.list_(pa.int32())})
 
 
 def extract_main_text(pages: DataFrame, model: ChainCRF) -> DataFrame:
@@ -87,35 +91,48 @@ def train_extractor(
     max_pages: int = 400,
     max_page_bytes: int = 500_000,
     max_blocks: int = 500,
-    extra_layouts: int = 2,
+    extra_layouts: int = 800,
 ) -> ChainCRF:
     """Fit to labelled pages: a hashed sample of ``max_pages``, within ``max_page_bytes`` and ``max_blocks``.
 
     The labels are the true main texts in ``main_text_column``, where it is not null. Without such a column, pages
-    that mark their article with ``<article>`` or ``<main>`` label themselves. Each article is also learned in
-    ``extra_layouts`` other layouts. A model that has seen no labelled page extracts nothing.
+    that mark their article with ``<article>`` or ``<main>`` label themselves. The articles are also learned in about
+    ``extra_layouts`` other layouts altogether. If no page is labelled, the model learns from such layouts alone,
+    filled with the pages' prose; if there is no prose either, it extracts nothing.
     """
-    html = F.col("html")
-    is_labelled = F.isnotnull(main_text_column) if main_text_column else html.rlike(r"(?i)<(article|main)[\s>]")
-    truth = F.col(main_text_column) if main_text_column else F.lit("")
-    labelled = pages.where(is_labelled & (F.octet_length(html) <= max_page_bytes)).select(html, truth.alias("truth"))
-
-    def sequences_of(page: str, text: str) -> list[tuple[list[str], list[int]]]:
-        blocks = leaf_blocks(page)
-        if len(blocks) > max_blocks:
-            return []
-        labels = labels_from_text(blocks, text) if main_text_column else labels_from_markup(blocks)
-        if labels is None:
-            return []
-        paragraphs, chance = [block.text for block in compress(blocks, labels)], random.Random(page)
-        others = [lay_out(paragraphs, chance) for _ in range(extra_layouts if paragraphs else 0)]
-        variants = [(blocks, labels), *((leaf_blocks(markup), marks) for markup, marks in others)]
-        return [([" ".join(names) for names in block_features(variant)], marks) for variant, marks in variants]
-
-    def featurise(htmls: pa.Array, texts: pa.Array) -> pa.Array:
-        sequence = pa.struct({"features": pa.list_(pa.string()), "labels": pa.list_(pa.int32())})
-        return pa.array(list(map(sequences_of, htmls.to_pylist(), texts.to_pylist())), pa.list_(sequence))
-
-    sequences = apply_to_texts(pages.sparkSession, featurise, _SEQUENCES_TYPE, html, F.col("truth"))
-    rows = sorted(hashed_sample(labelled, html, max_pages).select(F.inline(sequences)).collect())
-    return fit_crf([([names.split(" ") for names in row.features], row.labels) for row in rows])
+    html, truth = F.col("html"), F.col(main_text_column) if main_text_column else F.lit(None).cast("string")
+    usable = pages.where(F.octet_length(html).between(1, max_page_bytes)).select(html, truth.alias("truth"))
+    labelled = usable.where(F.isnotnull("truth") if main_text_column else html.rlike(r"(?i)<(article|main)[\s>]"))
+    sample = keep(hashed_sample(usable if labelled.isEmpty() else labelled, html, max_pages), count=F.count("*"))
+    layouts_per_page = math.ceil(extra_layouts / max(sample.totals["count"], 1))
+
+    def featurise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for page in chain.from_iterable(batch.to_pylist() for batch in batches):
+            if len(blocks := leaf_blocks(page["html"])) <= max_blocks:
+                variants = _labelled_variants(blocks, page["truth"], layouts_per_page, random.Random(page["html"]))
+                rows = [{"features": block_features(variant), "labels": labels} for variant, labels in variants]
+                yield pa.RecordBatch.from_pylist(rows, _SEQUENCE_SCHEMA)
+
+    ship_package(pages.sparkSession)
+    sequences = sample.frame.mapInArrow(featurise, from_arrow_schema(_SEQUENCE_SCHEMA)).toArrow()
+    sample.release()
+    return fit_crf(sorted(zip(sequences["features"].to_pylist(), sequences["labels"].to_pylist(), strict=True)))
+
+
+def _labelled_variants(
+    blocks: Sequence[Block], truth: str | None, layouts: int, chance: random.Random
+) -> Iterator[tuple[Sequence[Block], list[int]]]:
+    """The blocks and labels of a page if it is labelled, and of its article in so many other ``layouts``."""
+    labels = labels_from_markup(blocks) if truth is None else labels_from_text(blocks, truth)
+    if labels is None:
+        paragraphs = [block.text for block in blocks if _is_prose(block)]
+    else:
+        paragraphs = [block.text for block in compress(blocks, labels)]
+        yield blocks, labels
+    for _ in range(layouts if paragraphs else 0):
+        markup, labels = lay_out(paragraphs, chance)
+        yield leaf_blocks(markup), labels
+
+
+def _is_prose(block: Block) -> bool:
+    return not (block.link_share or block.context.in_furniture or "©" in block.text)

@@ -128,11 +128,30 @@ def test_odd_pages_each_get_a_text(spark, model):
     assert extract_main_text(pages_of(spark, []), model).collect() == []
 
 
-@pytest.mark.parametrize("htmls", [[], [None, "", "<p>No landmark.</p>", "<article> </article>"]])
-def test_without_labelled_pages_nothing_is_extracted(spark, htmls):
+@pytest.mark.parametrize("htmls", [[], [None, "", "<nav>Home</nav>", "<article> </article>"]])
+def test_without_any_prose_to_learn_from_nothing_is_extracted(spark, htmls):
     assert main_text(LAYOUTS["landmarks"], train_extractor(pages_of(spark, htmls))) == ""
 
 
+def test_a_few_unlabelled_pages_are_enough_to_learn_from(spark):
+    unlabelled = [LAYOUTS["class names"], LAYOUTS["table"]]
+    model = train_extractor(pages_of(spark, unlabelled))
+    assert [main_text(page, model) for page in unlabelled] == [ARTICLE_TEXT] * 2
+
+
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ("Just some text without any markup.", "Just some text without any markup."),
+        ("<p>a &amp; b</p>", "a & b"),
+        ("<article>one</article>", "one"),
+        ("<article><header><h1>Hi</h1></header><p>&copy; 1 <a href=/>link</a></article>", "Hi\n© 1 link"),
+    ],
+)
+def test_very_small_pages_keep_their_text(model, page, text):
+    assert main_text(page, model) == text
+
+
 def test_given_main_texts_teach_a_sites_own_convention(spark):
     def page(number):
         return f"<p>{paragraph(-number)}</p><pre>{paragraph(number)}</pre><p>{paragraph(number + 0.5)}</p>"
