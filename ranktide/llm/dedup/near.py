@@ -51,16 +51,17 @@ def find_near_duplicates(
 def _buckets(sketches: DataFrame, banding: TensoredBanding) -> DataFrame:
     """``(bucket, node, hub)`` for the members of every bucket but its ``hub``, the one with the most common half keys.
 
-    A half key that no other node has cannot be part of a shared table key, and half keys that the same nodes
-    have would only repeat a bucket. So keys are formed from the shared half keys, each named after its holders.
+    A half key that no other node has cannot be part of a shared table key, so keys are formed from the shared
+    ones. Each is named after its first holder. That splits no bucket, and merges the hundreds of buckets in which
+    one group of copies would meet again and again.
     """
     halves = sketches.select("node", F.posexplode("half_keys").alias("number", "half_key"))
-    shared = with_shared_key(halves, "half_key", F.bit_xor(F.xxhash64("node")).alias("holders"))
+    shared = with_shared_key(halves, "half_key", F.min("node").alias("name"))
     is_left = F.col("number") < banding.half_keys
     collections = shared.groupBy("node").agg(
         F.sum("frequency").alias("typicality"),
-        F.collect_set(F.when(is_left, F.col("holders"))).alias("left"),
-        F.collect_set(F.when(~is_left, F.col("holders"))).alias("right"),
+        F.collect_set(F.when(is_left, F.col("name"))).alias("left"),
+        F.collect_set(F.when(~is_left, F.col("name"))).alias("right"),
     )
     table_keys = F.flatten(F.transform("left", lambda left: F.transform("right", lambda right: F.xxhash64(left, right))))
     members = keep_tidily(collections.select("node", "typicality", F.explode(table_keys).alias("bucket"))).frame
