@@ -1,40 +1,47 @@
-"""Connected components of the links between duplicates, by large-star and small-star steps (Kiveris et al., 2014).
+"""Connected components of the links between duplicates, by hooking and shortcutting (Liu and Tarjan, 2019).
 
-Such links nearly form stars already, so a few steps finish them; a long chain takes a logarithmic number.
+Such links nearly form stars already, so a few steps finish them; a long chain takes about its logarithm.
 """
 
-import itertools
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ranktide.functions.columns import max_or_zero
 from ranktide.plans.scratch import Kept, keep
-from ranktide.plans.skew import find_hot_keys, lookup
+from ranktide.plans.skew import heaviest_keys, lookup
 
 
 def smallest_reachable(links: DataFrame) -> DataFrame:
     """``(node, root)`` for the nodes in two columns of links: the smallest node reachable, if that is another one."""
-    oriented = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root"))
-    edges = keep(oriented.where("node <> root").distinct(), count=F.count("*"))
-    steps, quiet_steps = itertools.cycle([_large_star, _small_star]), 0
-    while edges.totals["count"] and quiet_steps < 2:
-        lowest = keep(edges.frame.groupBy("node").agg(F.min("root").alias("lowest")))
-        stepped = next(steps)(edges, lowest.frame).groupBy("node", "root").agg(F.max("moved").alias("moved"))
-        before, edges = edges, keep(stepped, count=F.count("*"), moves=F.count_if("moved"))
+    edges = _downward_edges(links)
+    while True:
+        nodes = _parents(edges.frame)
+        if not nodes.totals["unsettled"]:
+            nodes.release()
+            return edges.frame
+        before, edges = edges, _downward_edges(_shortened(edges.frame, nodes))
         before.release()
-        lowest.release()
-        quiet_steps = 0 if edges.totals["moves"] else quiet_steps + 1
-    return edges.frame.select("node", "root")
+        nodes.release()
+
+
+def _downward_edges(links: DataFrame) -> Kept:
+    oriented = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root"))
+    return keep(oriented.where("node <> root").distinct())
+
 
+def _parents(edges: DataFrame) -> Kept:
+    """``(id, parent, degree)``, the parent being the lowest of a node and its neighbours.
 
-def _large_star(edges: Kept, lowest: DataFrame) -> DataFrame:
-    """Move every edge on to the lowest neighbour of its lower end."""
-    hot = find_hot_keys(edges.frame, ["root"], edges.totals["count"])
-    joined = lookup(edges.frame, lowest.withColumnRenamed("node", "root"), ["root"], hot, "left")
-    return joined.selectExpr("node", "coalesce(lowest, root) AS root", "lowest IS NOT NULL AS moved")
+    The edges form stars once every node with a lower neighbour has no other.
+    """
+    ends = edges.selectExpr("explode(array(node, root)) AS id", "root")
+    nodes = ends.groupBy("id").agg(F.min("root").alias("parent"), F.count("*").alias("degree"))
+    return keep(nodes, unsettled=F.count_if(F.expr("parent < id AND degree > 1")), widest=max_or_zero("degree"))
 
 
-def _small_star(edges: Kept, lowest: DataFrame) -> DataFrame:
-    """Leave each node its lowest neighbour, and hang its other lower neighbours on that one."""
-    joined = lookup(edges.frame, lowest, ["node"], find_hot_keys(edges.frame, ["node"], edges.totals["count"]))
-    return joined.selectExpr("if(root = lowest, node, root) AS node", "lowest AS root", "root <> lowest AS moved")
+def _shortened(edges: DataFrame, nodes: Kept) -> DataFrame:
+    """A node's edge to its parent moves on to the grandparent, and any other edge to the parents of its ends."""
+    hot = heaviest_keys(nodes.frame, ["id"], "degree", nodes.totals["widest"])
+    for end in ("node", "root"):
+        edges = lookup(edges, nodes.frame.selectExpr(f"id AS {end}", f"parent AS {end}_parent"), [end], hot)
+    return edges.selectExpr("if(root = node_parent, node, node_parent) AS node", "root_parent")
