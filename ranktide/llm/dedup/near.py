@@ -63,8 +63,9 @@ def _buckets(sketches: DataFrame, banding: TensoredBanding) -> DataFrame:
         F.collect_set(F.when(is_left, F.col("name"))).alias("left"),
         F.collect_set(F.when(~is_left, F.col("name"))).alias("right"),
     )
-    table_keys = F.flatten(F.transform("left", lambda left: F.transform("right", lambda right: F.xxhash64(left, right))))
-    members = keep_tidily(collections.select("node", "typicality", F.explode(table_keys).alias("bucket"))).frame
+    table_keys = F.transform("left", lambda left: F.transform("right", lambda right: F.xxhash64(left, right)))
+    bucket = F.explode(F.flatten(table_keys)).alias("bucket")
+    members = keep_tidily(collections.select("node", "typicality", bucket)).frame
     hub = F.max(F.struct("typicality", "node"))["node"]
     spokes = with_shared_key(members, "bucket", hub.alias("hub")).where("node <> hub")
     return keep_tidily(spokes.select("bucket", "node", "hub")).frame

@@ -21,6 +21,7 @@ _ARTICLE_FORMS = (
     '<p>{} <a href="/">more on this</a></p>',
     *_PROSE_FORMS,
 )
+_UNNAMED_CONTAINERS = (("<div>", "</div>"), ("<table><tr><td>", "</td></tr></table>"))
 
 
 class _Page:
@@ -53,7 +54,7 @@ class _Page:
             (f'<div class="{word}">', "</div>"),
             (f'<section id="{word}">', "</section>"),
         ]
-        opening, closing = self._chance.choice(containers) if named else ("<div>", "</div>")
+        opening, closing = self._chance.choice(containers if named else _UNNAMED_CONTAINERS)
         self.markup.append(opening)
         kind = self._chance.choice(["links", "notice", "prose"] if prose else ["links", "links", "notice"])
         if kind == "links":
@@ -81,7 +82,7 @@ def lay_out(paragraphs: Sequence[str], chance: random.Random) -> tuple[str, list
     """A page around one or more non-empty paragraphs, and the label of each of its leaf blocks."""
     word = chance.choice(sorted(CONTENT_WORDS))
     landmarks = [("<article>", "</article>"), ("<main>", "</main>"), (f'<div class="{word}">', "</div>")]
-    container = chance.choice([*landmarks, ("<div>", "</div>"), ("", "")])
+    container = chance.choice([*landmarks, *_UNNAMED_CONTAINERS, ("", "")])
     wrappers = [("", ""), ("<div>", "</div>"), *(landmarks[1:] if container == landmarks[0] else [])]
     opening, closing = chance.choice(wrappers)
     page = _Page(paragraphs, chance)
