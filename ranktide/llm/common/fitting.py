@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from ranktide.functions.columns import uniform
 from ranktide.llm.common.documents import whole_text
 
+# So many labels take about 70 MB on each executor, which is cheap beside a shuffle of all texts.
+MAX_BROADCAST_LABELS = 1_000_000
+
 _SAMPLE_SEED = 17
 _REMEMBERED_STEPS = 12
 
@@ -17,9 +20,13 @@ _REMEMBERED_STEPS = 12
 def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``(doc_id, label, text)`` for the documents that ``labels``, a table of ``(doc_id, label)``, gives a 0 or a 1.
 
-    Null ids, other labels, and ids that are labelled both ways are ignored.
+    Null ids, other labels, and ids that are labelled both ways are ignored. The labels travel to the texts,
+    unless there are more than ``MAX_BROADCAST_LABELS``.
     """
-    return docs.select("doc_id", whole_text().alias("text")).join(_agreed(labels), "doc_id")
+    agreed = _agreed(labels)
+    if agreed.count() <= MAX_BROADCAST_LABELS:
+        agreed = F.broadcast(agreed)
+    return docs.select("doc_id", whole_text().alias("text")).join(agreed, "doc_id")
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
