@@ -112,7 +112,14 @@ class Graph:
         unusable = F.raise_error("Link weights must be finite and not negative") if strict else 0.0
         checked = F.when(is_usable, value).otherwise(unusable)
         links = edge_ends(edges, sentinel, weight).withColumn(weight, checked)
-        return cls.from_links(links, _without_sentinel(vertices, sentinel), weight)
+        graph = cls.from_links(links, _without_sentinel(vertices, sentinel), weight)
+        if graph.vertices.where("out_degree > 0 AND out_degree NOT BETWEEN 1e-150 AND 1e150").isEmpty():
+            return graph
+        # A rank divided by such a total could leave the range of doubles, so each source's heaviest link becomes 1.
+        heaviest = keep(graph.links.groupBy(F.col("src").alias("id")).agg(F.max(weight).alias("heaviest"))).frame
+        scaled = F.zeroifnull(F.try_divide(weight, "heaviest")).alias(weight)
+        links = keep(graph.at_source(graph.links, heaviest).select(*PAIR, scaled)).frame
+        return cls.from_links(links, graph.vertices, weight)
 
     @classmethod
     def simple(cls, edges: DataFrame, sentinel: int | None = SENTINEL) -> Self:

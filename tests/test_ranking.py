@@ -85,6 +85,13 @@ def test_weights_act_like_repeated_links_and_only_zero_weights_dangle(spark):
     assert by_id(ranks, "rank") == pytest.approx(dense.by_id(dense.rank_history(3)[-1]))
 
 
+def test_the_scale_of_a_sources_weights_changes_no_rank(spark):
+    rows = [(1, 2, 1.6e308), (1, 3, 0.8e308), (2, 1, 5e-324), (4, 0, 1.0)]
+    dense = SmallGraph([(1, 2), (1, 2), (1, 3), (2, 1), (4, 0)])
+    ranks = rank(Graph.weighted(literal_table(spark, WEIGHTED, rows), "clicks"), 2)
+    assert by_id(ranks, "rank") == pytest.approx(dense.by_id(dense.rank_history(2)[-1]))
+
+
 @pytest.mark.parametrize("weight", [None, -1.0, float("nan"), float("inf")])
 def test_an_unusable_weight_makes_no_link_or_fails_a_strict_run(spark, tmp_path, weight):
     edges = literal_table(spark, WEIGHTED, [(1, 2, 1.0), (2, 1, weight)])
