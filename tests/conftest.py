@@ -17,7 +17,8 @@ def spark(tmp_path_factory):
     session = build_session(
         "ranktide-tests",
         {
-            "spark.master": "local[*]",
+            # As on a cluster, a failed task is tried again.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
             # Tiny tables never repay the JVM's optimising compiler or its concurrent collector.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
