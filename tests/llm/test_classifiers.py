@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from ranktide.llm.common import fitting
 from ranktide.llm.common.fitting import labelled_sample, labelled_texts, minimize
 from ranktide.llm.filters.quality import dual_coordinate_descent, score_quality, train_quality_model
 from ranktide.llm.filters.toxicity import (
@@ -19,7 +20,7 @@ from ranktide.llm.filters.toxicity import (
 )
 from ranktide.llm.queries import quality_scores, toxicity_scores
 from ranktide.sources.tables import literal_table
-from tests.comparing import rows_of
+from tests.comparing import plan_of, rows_of
 from tests.llm.corpus import ODD_ROWS, documents, prose
 
 INSULTS = ["grobnik", "snarfle", "wazzock"]
@@ -70,6 +71,14 @@ def test_unusable_labels_are_ignored_and_a_sample_is_bounded(spark, skewed_spark
     assert len(sample) == 2 and sample == rows_of(labelled_sample(reordered, labels_of(skewed_spark, given), 2))
 
 
+def test_labels_are_broadcast_only_up_to_a_bound(skewed_spark, monkeypatch):
+    docs, labels = documents(skewed_spark, ODD_ROWS), labels_of(skewed_spark, [(1, 1), (3, 0)])
+    few = labelled_texts(docs, labels)
+    monkeypatch.setattr(fitting, "MAX_BROADCAST_LABELS", 1)
+    many = labelled_texts(docs, labels)
+    assert "Broadcast" in plan_of(few) and "Broadcast" not in plan_of(many) and rows_of(few) == rows_of(many)
+
+
 @pytest.mark.parametrize("kind", MODELS)
 def test_odd_rows_can_be_learned_from_and_all_get_a_score(spark, insulting, kind):
     (train, score), (docs, labels) = MODELS[kind], insulting

@@ -12,6 +12,7 @@ import pytest
 import zstandard
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from tokenizers import Tokenizer
 
 from ranktide.llm.queries import stored_token_ids
@@ -107,9 +108,21 @@ def test_a_large_partition_rolls_over_into_several_shards(spark, vocabulary, ids
     assert stored_documents(spark, str(tmp_path)) == [(number * len(ids), number, ids) for number in range(9)]
 
 
-def test_a_rewrite_supersedes_the_store_and_stray_files_are_ignored(spark, vocabulary, tmp_path):
+def test_tasks_that_die_while_writing_leave_no_trace_in_the_store(spark, vocabulary, ids_of, tmp_path):
+    class Unreliable(encoding.Vocabulary):
+        def encode_documents(self, batches):
+            yield from encoding.Vocabulary.encode_documents(self, batches)
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("lost the executor")
+
+    write_token_store(documents(spark, [(1, "a b"), (2, "c")]), str(tmp_path), Unreliable("", vocabulary.definition))
+    indexed = set(rows_of(read_token_index(spark, str(tmp_path)), "shard"))
+    assert len(list(tmp_path.glob("shards/*"))) == 2 * len(indexed)
+    assert stored_documents(spark, str(tmp_path)) == [(0, 1, ids_of("a b")), (3, 2, ids_of("c"))]
+
+
+def test_a_rewrite_supersedes_the_store(spark, vocabulary, tmp_path):
     write_token_store(documents(spark, [(1, None)]), str(tmp_path), vocabulary)
-    (tmp_path / "shards" / "000000-000000000000-lost.planes").write_bytes(b"half a file")
     assert stored_documents(spark, str(tmp_path)) == [(0, 1, [0])]
     write_token_store(documents(spark), str(tmp_path), vocabulary)
     assert stored_documents(spark, str(tmp_path)) == []
