@@ -67,7 +67,8 @@ def find_exact_duplicates(docs: DataFrame, chunking: Chunking = Chunking()) -> D
     Texts are equal if they are identical after lower-casing A to Z; null and empty texts form one group.
     The row with the largest id stays, and a null id is smaller than any other. Rows that repeat both id and
     text all count towards ``group_size`` and share their verdict; ``select_documents`` keeps one of them.
-    ``text_sha256`` describes the normalised text and takes no part in the comparison.
+    ``text_sha256`` describes the normalised text and takes no part in the comparison. Texts of any length are
+    compared whole, other columns are ignored, and no rows give no rows.
     """
     texts = docs.select(row_key(), ascii_lower(whole_text()).alias("text"))
     recipes = keep(_recipes(texts, chunking)).frame

@@ -25,7 +25,8 @@ def find_near_duplicates(
 
     ``component_id`` is the smallest id that links lead to, and that document is ``kept``. A document without
     words, or with a null text, is linked with nothing. A null id is smaller than any other. Rows that repeat
-    both id and text share their verdict; ``select_documents`` keeps one of them.
+    both id and text share their verdict; ``select_documents`` keeps one of them. Texts of any length are compared
+    whole, other columns are ignored, and no rows give no rows.
     """
     sketch = apply_to_texts(
         docs.sparkSession, lambda texts: banding.sketch(*similarity.sets(texts)), SKETCH_TYPE, whole_text()

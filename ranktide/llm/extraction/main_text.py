@@ -26,7 +26,8 @@ _SEQUENCE_SCHEMA = pa.schema({"features": pa.list_(pa.list_(pa.string())), "labe
 def extract_main_text(pages: DataFrame, model: ChainCRF) -> DataFrame:
     """``(page_id, url, text)`` for every row: the article blocks of the whole ``html``, one per line, in page order.
 
-    The text is empty if the page is null or empty or has no article block. Nothing is shuffled.
+    The text is empty if the page is null or empty or has no article block. Pages of any length are read whole, null
+    and repeated ids and addresses pass through, other columns are ignored, and no rows give no rows.
     """
 
     def extract(htmls: pa.Array) -> pa.Array:

@@ -62,7 +62,8 @@ def judge_by_host(docs: DataFrame, host: Column, rules: Rules = Rules()) -> Data
 
     ``host`` names each document's domain, for instance ``host_of(F.col("url"))``. A document is kept if it passes
     the base rules and its host is kept. One with a null host has no rate and is judged by the base rules alone.
-    A null or empty text has no words and fails. Every row counts, whatever its id.
+    A null or empty text has no words and fails. Every row counts, even if its id is null or repeated. Texts of any
+    length are measured whole, other columns are ignored, and no rows give no rows.
     """
     measured = docs.select(row_key(), host.alias("host"), text_measures(whole_text()).alias("measures"))
     stored = keep(measured).frame.select("row_key.doc_id", "measures.*", "host", "row_key")

@@ -73,7 +73,11 @@ class QualityModel:
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """``(doc_id, score)`` for every row, from its whole text alone. A null or empty text gets the intercept's score."""
+    """``(doc_id, score)`` for every row, from its whole text alone, however long.
+
+    A null or empty text gets the intercept's score. Null and repeated ids pass through, other columns are ignored,
+    and no rows give no rows.
+    """
     score = apply_to_texts(docs.sparkSession, model.probabilities, "double", whole_text())
     return docs.select("doc_id", score.alias("score"))
 

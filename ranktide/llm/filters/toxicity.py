@@ -107,10 +107,11 @@ def _verdict(docs: DataFrame, model: ToxicityModel, min_sentence_score: float) -
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, min_sentence_score: float = 0.2) -> DataFrame:
-    """``(doc_id, score, sentences)`` for every row, from its whole text alone.
+    """``(doc_id, score, sentences)`` for every row, from its whole text alone, however long.
 
     ``sentences`` holds ``(start, length, score)`` of the offending ones, in code points from 0. A null or empty
-    text has no sentence and gets the leak's score.
+    text has no sentence and gets the leak's score. Null and repeated ids pass through, other columns are ignored, and
+    no rows give no rows.
     """
     judged = docs.select("doc_id", _verdict(docs, model, min_sentence_score).alias("verdict"))
     return judged.select("doc_id", "verdict.*")

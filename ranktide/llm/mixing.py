@@ -66,7 +66,8 @@ def mix(
 
     If the corpus cannot supply that much, all that it can is selected. ``tokens`` gives a document's size, by
     default its number of words. Documents of size 0 or null, such as null and empty texts, are never selected.
-    Every other row counts, whatever its id, and the same seed selects the same rows on any cluster.
+    Every other row counts whole, even if its id is null or repeated, and a null name is a node of its own. The same
+    seed selects the same rows on any cluster. Other columns are ignored, and no rows give an empty mixture.
     """
     if not levels or max_epochs < 1 or min(total_tokens or 0, corpus_share) < 0:
         raise ValueError("A mixture needs at least one level, at least one epoch and a budget that is not negative")

@@ -35,7 +35,8 @@ def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int = SEQUENCE
     """``(doc_id, piece, start, length, ids)``, with the ids as little-endian unsigned 32-bit integers.
 
     A document is its ids and the end id, so a null or empty text is one piece of length 1. One that exceeds
-    ``capacity`` is cut into full pieces after a shorter first one. Every row counts, whatever its id.
+    ``capacity`` is cut into full pieces after a shorter first one. Every row counts, even if its id is null or
+    repeated. Other columns are ignored, and no rows give no pieces.
     """
     ship_package(docs.sparkSession)
 

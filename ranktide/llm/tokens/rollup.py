@@ -23,7 +23,8 @@ _SCHEMA = ", ".join([*(f"{name} string" for name in GROUP), *(f"{name} bigint" f
 def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``(doc_id, source, lang, tokenizer_version, n_tokens, n_bytes)`` for every row, repeated ones too.
 
-    The end id is not counted, so a null or empty text has 0 tokens.
+    Texts of any length are counted whole. The end id is not counted, so a null or empty text has 0 tokens.
+    Other nulls pass through, other columns are ignored, and no rows give no rows.
     """
 
     def lengths(texts: pa.Array) -> pa.Array:

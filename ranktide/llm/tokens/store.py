@@ -44,7 +44,7 @@ def write_token_store(
 
     A shard is closed soon after it has ``shard_ids`` ids, and never within a document, however long.
     Every row is stored: a null or empty text as the end id alone, null ids first, and rows that share an
-    id in a fixed order of their texts.
+    id in a fixed order of their texts. Other columns are ignored, and no rows make an empty store.
     """
     spark = docs.sparkSession
     ship_package(spark)
