@@ -1,9 +1,9 @@
 """From raw documents to packed training sequences.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the ``documents`` and ``labels``
-tables. All but the last return the rows that they keep, unchanged and with all their columns. A null text is an
-empty one, null ids and other nulls pass through, rows that repeat both id and text become one in the second
-stage, and an empty table stays empty.
+tables. All but the last return the rows that they keep, unchanged and with all their columns, whatever
+those are called. In every stage a null text is an empty one, a text of any length is read whole, a null id is
+smaller than any other, and an empty table stays empty.
 """
 
 from functools import partial
@@ -23,27 +23,40 @@ MIXED_SHARE = 0.8
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model, learned from their labels, calls toxic."""
+    """Drop the documents that a model, learned from their labels, calls toxic.
+
+    Repeated rows share their verdict. Without any labelled document, all stay.
+    """
     return drop_toxic(docs, toxicity_model(docs, sf_dir))
 
 
 def remove_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of equal texts, keep the one with the largest id."""
+    """Of equal texts, keep the one with the largest id. Repeated rows become one, and so do all empty texts."""
     return select_documents(docs, find_exact_duplicates(docs).where("kept"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies, keep the one with the smallest id."""
+    """Of each group of near copies, keep the one with the smallest id.
+
+    Repeated rows become one. Documents without words all stay.
+    """
     return select_documents(docs, find_near_duplicates(docs).where("kept"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that bring domains, languages and sources to their target weights, each one whole."""
+    """Keep the documents that bring domains, languages and sources to their target weights, each one whole.
+
+    A null language or source is a group of its own. Repeated rows become one, and documents without words go.
+    """
     return select_documents(docs, production_mixture(docs, MIXED_SHARE, max_epochs=1).selection)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a sequence of 2,048 tokens."""
+    """Give every piece of every document its place in a sequence of 2,048 tokens.
+
+    An empty text is its end id alone, and repeated rows are each packed. ``pack_documents`` gives the same
+    sequences with their ids.
+    """
     return piece_placements(docs)
 
 
