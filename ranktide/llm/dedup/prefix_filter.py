@@ -23,28 +23,22 @@ def with_shared_key(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame
 
 def possible_links(sets: DataFrame, percent: int) -> DataFrame:
     """``(node, other)``: among ``(node, root, shingles)``, all pairs with different roots that may be linked."""
-
-    def reaches(overlap: Column, sizes: Column) -> Column:
-        return (100 + percent) * overlap >= percent * sizes
-
-    fronts = keep_tidily(_fronts(sets, percent)).frame
+    fronts, size = keep_tidily(_fronts(sets, percent)).frame, F.col("size")
+    # If this shingle is the first in common, the overlap is too small for any larger partner.
+    fronts = fronts.withColumn("largest_partner", F.expr(f"{100 + percent} * remaining DIV {percent} - size"))
     # Of any pair, one set lies outside the root that most holders of their shingle have, so only such sets search.
-    holders = GroupTotals(
-        fronts,
-        ["shingle"],
-        "holders",
-        F.mode("root", deterministic=True).alias("main_root"),
-        F.min("size").alias("least_size"),
-    )
-    searchers = holders.attach(fronts).where(
-        (F.col("root") != F.col("main_root")) & reaches(F.col("remaining"), F.col("size") + F.col("least_size"))
+    main_root = F.mode("root", deterministic=True).alias("main_root")
+    holders = GroupTotals(fronts, ["shingle"], "holders", main_root, F.min(size).alias("least_size"))
+    searchers = keep(holders.attach(fronts).where("root <> main_root AND least_size <= largest_partner")).frame
+    sought = keep(searchers.groupBy("shingle").agg(F.max("largest_partner").alias("largest_sought"))).frame
+    partners = lookup(fronts, sought, ["shingle"], holders.hot).where(size <= F.col("largest_sought"))
+    searching = searchers.select("shingle", F.struct("node", "root", size, "largest_partner").alias("searcher"))
+    met = blocked_join(partners, searching, "shingle", shuffle_partitions(sets.sparkSession))
+    return (
+        met.where("root <> searcher.root AND size <= searcher.largest_partner AND searcher.size <= largest_partner")
+        .selectExpr("greatest(node, searcher.node) AS node", "least(node, searcher.node) AS other")
+        .distinct()
     )
-    searchers = keep(searchers.select("shingle", F.struct("node", "root", "size", "remaining").alias("searcher"))).frame
-    met = blocked_join(fronts, searchers, "shingle", shuffle_partitions(sets.sparkSession))
-    overlap = F.least("remaining", "searcher.remaining")
-    possible = (F.col("root") != F.col("searcher.root")) & reaches(overlap, F.col("size") + F.col("searcher.size"))
-    ends = ("node", "searcher.node")
-    return met.where(possible).select(F.greatest(*ends).alias("node"), F.least(*ends).alias("other")).distinct()
 
 
 def _fronts(sets: DataFrame, percent: int) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from ranktide.llm.dedup import prefix_filter
 from ranktide.llm.dedup.components import smallest_reachable
 from ranktide.llm.dedup.near import find_near_duplicates
 from ranktide.llm.dedup.prefix_filter import possible_links
@@ -20,6 +21,8 @@ from tests.brute_force import distances
 from tests.comparing import edges_of, rows_of
 from tests.llm.corpus import ODD_ROWS, ascii_lower, documents, prose, words
 
+SETS = "node bigint, root bigint, shingles array<bigint>"
+
 
 def shingles(text):
     tokens = words(ascii_lower(text))
@@ -78,14 +81,22 @@ def test_the_prefix_filter_loses_no_link_between_different_roots(skewed_spark):
     for node in range(1, 90, 2):
         sets[node].add(100 + node)
     rows = [(node, node % 3 and node, sorted(members)) for node, members in enumerate(sets)]
-    found = possible_links(literal_table(skewed_spark, "node bigint, root bigint, shingles array<bigint>", rows), 75)
+    found = possible_links(literal_table(skewed_spark, SETS, rows), 75)
     linked = {(b, a) for a, b in combinations(range(90), 2) if (a % 3 or b % 3) and are_linked(sets[a], sets[b])}
     assert linked and linked <= set(rows_of(found))
 
 
 def test_a_common_passage_pairs_nothing(spark):
     rows = [(node, node, [*range(70), *range(1000 * node, 1000 * node + 30)]) for node in range(1, 300)]
-    assert possible_links(literal_table(spark, "node bigint, root bigint, shingles array<bigint>", rows), 75).isEmpty()
+    assert possible_links(literal_table(spark, SETS, rows), 75).isEmpty()
+
+
+def test_borderline_sets_meet_only_the_few_that_are_small_enough(spark, monkeypatch):
+    met, blocked_join = [], prefix_filter.blocked_join
+    monkeypatch.setattr(prefix_filter, "blocked_join", lambda *sides: met.append(blocked_join(*sides)) or met[0])
+    rows = [(node, node, [*range(75), *range(1000 * node, 1000 * node + 25 * (node > 0))]) for node in range(300)]
+    found = possible_links(literal_table(spark, SETS, rows), 75)
+    assert rows_of(found) == [(node, 0) for node in range(1, 300)] and met[0].count() == 299
 
 
 def test_long_chains_and_stars_find_their_smallest_node(skewed_spark):
