@@ -36,6 +36,10 @@ from ranktide.plans.shipping import ship_package
 TOXIC_SCORE = 0.7
 STEM_LETTERS = (4, 6)
 
+# A cue is at least this many times likelier in a toxic document than in a clean one. Among many examples, even
+# the slight leanings of everyday words would count as evidence.
+MIN_CUE_RATIO = 5
+
 _VERDICT_TYPE = "score double, sentences array<struct<start: bigint, length: bigint, score: double>>"
 
 
@@ -175,7 +179,8 @@ def _choose_cues(labelled: DataFrame, max_cues: int, min_evidence: float) -> pa.
         + _log_likelihood(all_toxic - toxic, all_docs - docs)
         - _log_likelihood(all_toxic, all_docs)
     )
-    leaning = counts.frame.where((toxic * all_docs > docs * all_toxic) & (evidence >= min_evidence))
+    leans = toxic * (all_docs - all_toxic) >= MIN_CUE_RATIO * (docs - toxic) * all_toxic
+    leaning = counts.frame.where(leans & (evidence >= min_evidence))
     cues = leaning.orderBy(evidence.desc(), "term").limit(max_cues).collect()
     counts.release()
     return pa.array([cue.term for cue in cues], pa.string())
@@ -191,16 +196,18 @@ def fit_noisy_or(
 ) -> tuple[np.ndarray, float]:
     """The cue weights and the leak under which the labels are likeliest. A bag lists the cues of each sentence.
 
-    Weights are squares of the parameters, so no word can excuse a sentence. The penalty is ``sparsity`` times
+    Weights are scaled squares of the parameters, so no word can excuse a sentence. The penalty is ``sparsity`` times
     their sum plus ``shrinkage`` times half the sum of their squares.
     """
     cue_offsets, cues = as_runs(bags.flatten())
     sentence_of, bag_of = owners_of(cue_offsets), owners_of(offsets_of(bags.value_lengths().to_numpy()))
     # One toxic and one clean document without cues keep the leak off its bounds.
     is_toxic = np.append(labels == 1, [True, False])
+    # The loss curves with a cue's sightings in clean documents. Dividing them out saves the optimiser most steps.
+    scales = 1 / (1 + np.bincount(cues, ~is_toxic[bag_of[sentence_of]], cue_count))
 
     def loss(parameters: np.ndarray) -> tuple[float, np.ndarray]:
-        weights, leak = parameters[:-1] ** 2, np.exp(parameters[-1])
+        weights, leak = scales * parameters[:-1] ** 2, np.exp(parameters[-1])
         odds = np.bincount(sentence_of, weights[cues], len(bag_of))
         hazards = leak + np.bincount(bag_of, np.log1p(odds), len(is_toxic))
         scores = -np.expm1(-hazards)
@@ -209,7 +216,7 @@ def fit_noisy_or(
         by_weight = np.bincount(cues, by_odds[sentence_of], cue_count) + sparsity + shrinkage * weights
         penalty = sparsity * weights.sum() + shrinkage / 2 * weights @ weights
         value = hazards[~is_toxic].sum() - np.log(scores[is_toxic]).sum() + penalty
-        return value, np.append(2 * parameters[:-1] * by_weight, leak * by_hazard.sum())
+        return value, np.append(2 * scales * parameters[:-1] * by_weight, leak * by_hazard.sum())
 
     fitted = minimize(loss, np.append(np.full(cue_count, 0.5), np.log(0.01)))
-    return fitted[:-1] ** 2, float(np.exp(fitted[-1]))
+    return scales * fitted[:-1] ** 2, float(np.exp(fitted[-1]))
