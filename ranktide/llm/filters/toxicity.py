@@ -127,7 +127,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = TOXIC_S
 
 
 def train_toxicity_model(
-    docs: DataFrame, labels: DataFrame, *, max_examples: int = 20_000, max_cues: int = 5_000, min_evidence: float = 16
+    docs: DataFrame, labels: DataFrame, *, max_examples: int = 20_000, max_cues: int = 5_000, min_evidence: float = 7
 ) -> ToxicityModel:
     """Learn from ``labels``, a table of ``(doc_id, label)``; see ``labelled_texts`` for the rows that count.
 
