@@ -41,6 +41,14 @@ def running_totals(frame: DataFrame, by: Sequence[str], order: Order, **amounts:
     return ranged.select("*", stretch).join(F.broadcast(carries), "_stretch", "left").select(*frame.columns, *totals)
 
 
+def running_within(frame: DataFrame, by: Sequence[str], order: Order, hot: HotKeys, **amounts: Column) -> DataFrame:
+    """Like ``running_totals``, but only hot groups are cut into ranges. The others need no job of their own."""
+    ordinary_rows, hot_rows = hot.split(frame, by)
+    so_far = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    summed = ordinary_rows.withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
+    return summed.unionByName(running_totals(hot_rows, by, order, **amounts)) if hot else summed
+
+
 def number_within(frame: DataFrame, by: Sequence[str], order: Order, hot: HotKeys) -> DataFrame:
     """Add ``position``, each row's number within its group from 1. Hot groups span many tasks."""
     ordinary_rows, hot_rows = hot.split(frame, by)

@@ -8,10 +8,10 @@ So hot keys are found first, and their rows are joined where they lie.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ranktide.functions.columns import max_or_zero
+from ranktide.functions.columns import aliased, max_or_zero
 from ranktide.plans.scratch import keep
 
 HOT_KEY_ROWS_SETTING = "spark.ranktide.hotKeyRows"
@@ -81,6 +81,19 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], hot: HotKeys, h
     return ordinary_rows.join(table, list(on), how).unionByName(hot_rows.join(F.broadcast(hot_table), list(on), how))
 
 
+def totals_within(frame: DataFrame, by: Sequence[str], hot: HotKeys, **aggregates: Column) -> DataFrame:
+    """Add to each row the aggregates of its group. Those of hot groups, ``MAX_HOT_KEYS`` at most, are broadcast."""
+    ordinary_rows, hot_rows = hot.split(frame, by)
+    group = Window.partitionBy(*by)
+    totalled = ordinary_rows.withColumns({name: aggregate.over(group) for name, aggregate in aggregates.items()})
+    if not hot:
+        return totalled
+    # As a struct, a key also matches if it is null.
+    stored = keep(hot_rows).frame.withColumn("_group", F.struct(*by))
+    totals = stored.groupBy("_group").agg(*aliased(aggregates))
+    return totalled.unionByName(stored.join(F.broadcast(totals), "_group").drop("_group"))
+
+
 class GroupTotals:
     """Stored aggregates per group that can be joined back to the rows, as a window would, however large a group is."""
 

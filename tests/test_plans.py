@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from ranktide import Graph, chain_edges, rank
 from ranktide.operators.ranking import PowerIteration
 from ranktide.plans.loop import PARTITION_ROWS_SETTING, Fanout, Loop, partitions_for
-from ranktide.plans.ordering import number_within, running_totals, top_per_group
+from ranktide.plans.ordering import number_within, running_totals, running_within, top_per_group
 from ranktide.plans.scratch import keep, scratch_folder, scratch_scope, shared_folder
-from ranktide.plans.skew import MAX_HOT_KEYS, GroupTotals, blocked_join, find_hot_keys, lookup
+from ranktide.plans.skew import MAX_HOT_KEYS, GroupTotals, blocked_join, find_hot_keys, lookup, totals_within
 from ranktide.queries.inputs import link_graph
 from ranktide.sources import adjacency
 from ranktide.sources.tables import literal_table, read_table
@@ -213,3 +213,14 @@ def test_running_totals_carry_over_range_boundaries(skewed_spark):
     steps = literal_table(skewed_spark, "owner int, step int", rows)
     totals = running_totals(steps, ["owner"], ["step"], total=F.col("step"))
     assert rows_of(totals) == [(group, step, step * (step + 1) // 2) for group, step in rows]
+
+
+def test_sums_within_hot_groups_equal_those_of_a_window(skewed_spark):
+    sizes = {None: 40, 1: 1, 2: 90, 3: 2}
+    rows = [(group, step) for group, size in sizes.items() for step in range(size)]
+    steps = literal_table(skewed_spark, "owner int, step int", rows)
+    hot = find_hot_keys(steps, ["owner"])
+    summed = running_within(steps, ["owner"], ["step"], hot, total=F.col("step"))
+    counted = totals_within(summed, ["owner"], hot, size=F.count("*"))
+    assert rows_of(counted) == [(group, step, step * (step + 1) // 2, sizes[group]) for group, step in rows]
+    assert largest_share(counted) < 0.5
