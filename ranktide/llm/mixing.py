@@ -8,14 +8,14 @@ then reads its documents epoch after epoch, each epoch in a seeded order, until
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ranktide.functions.columns import sum_or_zero
 from ranktide.llm.common.documents import WORD, row_key, whole_text
-from ranktide.plans.ordering import running_totals
+from ranktide.plans.ordering import number_within, running_totals, running_within
 from ranktide.plans.scratch import keep
-from ranktide.plans.skew import GroupTotals, lookup
+from ranktide.plans.skew import GroupTotals, HotKeys, find_hot_keys, lookup, totals_within
 
 
 @dataclass(frozen=True)
@@ -96,7 +96,7 @@ def _leaf_budgets(leaves: DataFrame, levels: Sequence[Level], total: int, max_ep
     for depth, level in enumerate(levels):
         included &= level.weight(F.col("leaf")[depth]) > 0
     supplies = leaves.where(included).select("leaf", (max_epochs * F.col("tokens")).alias("supply"))
-    parents = None
+    parents, leaf_count = None, leaves.count()
     for depth, level in enumerate(levels):
         nodes = (
             supplies.groupBy(F.slice("leaf", 1, depth + 1).alias("node"))
@@ -104,30 +104,33 @@ def _leaf_budgets(leaves: DataFrame, levels: Sequence[Level], total: int, max_ep
             .withColumns({"parent": F.slice("node", 1, depth), "weight": level.weight(F.col("node")[depth])})
         )
         funded = nodes.withColumn("shared", F.lit(total)) if parents is None else nodes.join(parents, "parent")
-        parents = _share_among_siblings(funded).toDF("parent", "shared")
+        parents = _share_among_siblings(funded, find_hot_keys(nodes, ["parent"], leaf_count)).toDF("parent", "shared")
     return parents.toDF("leaf", "budget")
 
 
-def _share_among_siblings(nodes: DataFrame) -> DataFrame:
-    """``(node, budget)``: each sibling gets the same amount per unit of weight, or its whole supply if that is less.
+def _share_among_siblings(nodes: DataFrame, hot: HotKeys) -> DataFrame:
+    """``(node, budget)`` in whole tokens. The children of a ``hot`` parent span many tasks.
 
-    Siblings run short in order of supply per weight. For each one, suppose that exactly those before it do: the
+    Shares are rounded down, and the tokens left over go to the largest remainders, so the siblings' total is exact.
+    """
+    shares = totals_within(_fair_shares(nodes, hot), ["parent"], hot, placed=F.sum(F.floor("share")))
+    ranked = number_within(shares, ["parent"], [F.desc(F.col("share") % 1), "node"], hot)
+    return ranked.selectExpr("node", "least(supply, floor(share) + int(position <= shared - placed)) AS budget")
+
+
+def _fair_shares(nodes: DataFrame, hot: HotKeys) -> DataFrame:
+    """Add ``share``: each sibling gets the same amount per unit of weight, or its whole supply if that is less.
+
+    Siblings run short in order of supply per weight. For each one, suppose that exactly the poorer ones do: the
     true amount per weight is the greatest that any of these suppositions gives.
     """
-    ordered = Window.partitionBy("parent").orderBy(F.col("supply") / F.col("weight"), "node")
-    siblings = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    so_far = ordered.rowsBetween(Window.unboundedPreceding, 0)
-    backwards = Window.partitionBy("parent").orderBy(F.desc(F.col("supply") / F.col("weight")), F.desc("node"))
-    left_over = F.col("shared") - (F.sum("supply").over(so_far) - F.col("supply"))
-    weight_from_here = F.sum("weight").over(backwards.rowsBetween(Window.unboundedPreceding, 0))
-    share = F.least(F.col("supply"), F.col("weight") * F.max("per_weight").over(siblings))
-    return (
-        nodes.withColumn("per_weight", left_over / weight_from_here)
-        .withColumn("share", share)
-        # Rounding the running sum, rather than each share, keeps the siblings' total exact.
-        .withColumn("reached", F.round(F.sum("share").over(so_far)).cast("bigint"))
-        .select("node", F.least("supply", F.col("reached") - F.lag("reached", 1, 0).over(ordered)).alias("budget"))
-    )
+    supply, weight = F.col("supply"), F.col("weight")
+    richest_first = [F.desc(supply / weight), "node"]
+    summed = running_within(nodes, ["parent"], richest_first, hot, rich_supply=supply, rich_weight=weight)
+    summed = totals_within(summed, ["parent"], hot, all_supply=F.sum(supply))
+    left_over = F.col("shared") - (F.col("all_supply") - F.col("rich_supply"))
+    rated = totals_within(summed, ["parent"], hot, per_weight=F.max(left_over / F.col("rich_weight")))
+    return rated.withColumn("share", F.least(supply, weight * F.col("per_weight")))
 
 
 def _token_prefixes(docs: DataFrame, seed: int) -> DataFrame:

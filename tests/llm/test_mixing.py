@@ -41,6 +41,28 @@ def test_shortages_go_to_siblings_before_ancestors(spark, total, budgets):
     assert budgets_of(mixture) == dict(zip(TOKENS, budgets, strict=True))
 
 
+def fair_shares(supplies, weights, total):
+    """Give every source that runs short its supply, and share the rest among the others again."""
+    shares = {name: total * weights[name] / sum(weights[other] for other in supplies) for name in supplies}
+    short = {name: supply for name, supply in supplies.items() if supply < shares[name]}
+    others = {name: supply for name, supply in supplies.items() if name not in short}
+    return short | fair_shares(others, weights, total - sum(short.values())) if short else shares
+
+
+def test_a_parent_with_very_many_children_shares_its_budget_like_any_other(spark, skewed_spark):
+    supplies = {f"host{number}": 10 * (1 + number * number % 17) for number in range(60)} | {None: 90}
+    weights = {name: 1 + number % 3 for number, name in enumerate(supplies) if name}
+    tokens = {("en", name): supply for name, supply in supplies.items()} | {("de", "host0"): 5000}
+    levels = [Level("lang"), Level("source", weights)]
+    plain, spread = (
+        budgets_of(mix(corpus(session, tokens), levels, total_tokens=2 * 3001, max_epochs=1))
+        for session in (spark, skewed_spark)
+    )
+    english = {name: spread["en", name] for name in supplies}
+    assert plain == spread and sum(english.values()) == spread["de", "host0"] == 3001
+    assert english == pytest.approx(fair_shares(supplies, weights | {None: 1}, 3001), abs=0.999)
+
+
 def test_each_leaf_takes_whole_epochs_and_then_exactly_the_rest(skewed_spark):
     mixture = mix(corpus(skewed_spark, TOKENS), LEVELS, total_tokens=5003, max_epochs=3)
     budgets, taken = budgets_of(mixture), defaultdict(Counter)
