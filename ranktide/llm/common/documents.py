@@ -2,9 +2,13 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ranktide.plans.ordering import top_per_group
+from ranktide.plans.scratch import keep
+from ranktide.plans.skew import find_hot_keys
+
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -29,13 +33,25 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def keyed_rows(docs: DataFrame) -> DataFrame:
+    """``(row_key, row)``, ready for a join on the key even if one row is repeated all over the table.
+
+    Only rows with a hot id can be, so the ids alone find them. Of their repeats, one stays.
+    """
+    hot = find_hot_keys(docs, ["doc_id"])
+    ordinary, crowded = (rows.select(row_key(), F.struct("*").alias("row")) for rows in hot.split(docs, ["doc_id"]))
+    return ordinary.union(keep(_one_per_key(crowded)).frame) if hot else ordinary
+
+
 def select_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose key is a ``row_key`` of ``chosen``, with all their columns. The texts move once.
+    """The rows of ``docs`` whose key is a ``row_key`` of ``chosen``, with all their columns.
 
-    Of rows that repeat both id and text, one stays.
+    Of rows that repeat both id and text, one stays. A text moves once, or twice if its id is hot.
     """
-    keyed = docs.select(row_key(), F.struct("*").alias("row"))
-    # Such rows may still differ in other columns, and a retried task must choose the same one again.
-    copies = Window.partitionBy("row_key").orderBy(F.to_json(F.col("row").dropFields("text")))
-    selected = keyed.join(chosen.select("row_key"), "row_key", "left_semi")
-    return selected.withColumn("copy", F.row_number().over(copies)).where("copy = 1").select("row.*")
+    selected = keyed_rows(docs).join(chosen.select("row_key").distinct(), "row_key", "left_semi")
+    return _one_per_key(selected).select("row.*")
+
+
+def _one_per_key(keyed: DataFrame) -> DataFrame:
+    """Rows with one key may still differ in other columns, and a retried task must choose the same one again."""
+    return top_per_group(keyed, ["row_key"], [F.to_json(F.col("row").dropFields("text"))], 1).drop("place")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ranktide.llm.common.batches import apply_to_texts
-from ranktide.llm.common.documents import row_key, whole_text
+from ranktide.llm.common.documents import keyed_rows, row_key, whole_text
 from ranktide.llm.dedup.components import smallest_reachable
 from ranktide.llm.dedup.prefix_filter import possible_links, with_shared_key
 from ranktide.llm.dedup.shingles import SKETCH_TYPE, Similarity, TensoredBanding
@@ -78,7 +78,8 @@ def _linked_nodes(docs: DataFrame, nodes: DataFrame, buckets: DataFrame, similar
     paired = pairs.frame.selectExpr("explode(array(node, other)) AS node").distinct()
     candidates = nodes.join(paired, "node", "left_semi")
     texts = keep_tidily(
-        docs.select(row_key(), whole_text().alias("text"))
+        keyed_rows(docs.select("doc_id", whole_text().alias("text")))
+        .select("row_key", "row.text")
         .join(candidates.selectExpr("first AS row_key", "node"), "row_key")
         .dropDuplicates(["row_key"])
         .select("node", "text")

@@ -52,7 +52,9 @@ def write_token_store(
     ordered = (
         docs.select(row_key(), whole_text().alias("text"))
         .select(F.col("row_key.doc_id").cast("bigint").alias("doc_id"), "row_key.text_hash", "text")
-        .repartitionByRange(shuffle_partitions(spark), "doc_id", "text_hash")
+        # With its origin, a row that is repeated all over the table can be spread over many ranges.
+        .withColumn("origin", F.spark_partition_id())
+        .repartitionByRange(shuffle_partitions(spark), "doc_id", "text_hash", "origin")
         .sortWithinPartitions("doc_id", "text_hash")
         .select("doc_id", F.spark_partition_id().alias("part"), "text")
     )
