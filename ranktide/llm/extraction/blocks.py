@@ -47,11 +47,17 @@ class Context(NamedTuple):
 
     tag: str = "body"
     ancestors: frozenset[str] = frozenset()
-    in_furniture: bool = False
+    in_marked_furniture: bool = False
+    in_form: bool = False
     in_named_content: bool = False
     in_link: bool = False
     hidden: bool = False
 
+    @property
+    def in_furniture(self) -> bool:
+        """Whether markup sets this place apart from the article. A form around a whole article does not."""
+        return self.in_marked_furniture or self.in_form
+
     @property
     def landmark(self) -> int:
         """How firmly markup calls this the article: 3 in ``<article>``, 2 in ``<main>``, 1 by a name, else 0."""
@@ -83,14 +89,15 @@ def _inside(outer: Context, tag: str, names: str, hidden: bool) -> Context:
     words = {word.lower() for word in _NAME_WORD.findall(_DESCRIBES_NEIGHBOUR.sub("", names))} if named else set()
     is_content = not words.isdisjoint(CONTENT_WORDS)
     is_page_header = (tag == "header" or not words.isdisjoint(HEADER_WORDS)) and not (is_content or outer.landmark)
-    is_furniture = tag in FURNITURE_TAGS or not words.isdisjoint(FURNITURE_WORDS)
+    is_furniture = (tag in FURNITURE_TAGS and tag != "form") or not words.isdisjoint(FURNITURE_WORDS)
     hidden = outer.hidden or hidden or tag in _NOT_PROSE
     if tag in _INLINE:
         return outer._replace(in_link=outer.in_link or tag == "a", hidden=hidden)
     return Context(
         tag,
         outer.ancestors | {tag} if tag.isalnum() and len(outer.ancestors) < 64 else outer.ancestors,
-        (outer.in_furniture and tag != "main") or is_furniture or is_page_header,
+        (outer.in_marked_furniture and tag != "main") or is_furniture or is_page_header,
+        (outer.in_form and tag not in ("article", "main")) or tag == "form",
         outer.in_named_content or is_content,
         outer.in_link,
         hidden,

@@ -109,6 +109,8 @@ LAYOUTS = {
         <div>All rights reserved.</div>""",
     "no names": f"""<div><ul>{MENU}</ul></div><div>{ARTICLE}</div>
         <div><a href="/">Home</a></div><div>&copy; The site</div>""",
+    "one large form": f"""<form id="page"><nav><ul>{MENU}</ul></nav><article>{ARTICLE}</article>
+        <aside><article><p>{paragraph(7)}</p></article></aside><label>Your name</label></form>""",
     "table": f"<table><tr><td><ul>{MENU}</ul><td>{ARTICLE}<tr><td>&copy; The site</table>",
 }
 
