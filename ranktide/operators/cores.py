@@ -1,81 +1,154 @@
 """Core numbers, by lowering upper bounds until they hold (Montresor, De Pellegrini and Miorandi, 2013).
 
 A vertex's bound starts at its degree, and falls to the greatest ``k`` for which ``k`` neighbours have a bound of
-``k`` or more. All values of ``k`` settle at once. A vertex keeps only a count of its neighbours per bound, and
-only vertices whose bound just fell send anything, so hubs are summed before the shuffle like all others.
+``k`` or more. All values of ``k`` settle at once. A bound can only fall through levels that another has just fallen
+through, so the open levels narrow from step to step, and with them the messages and the work.
 """
 
-import itertools
+import math
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ranktide.functions.columns import sum_or_zero
 from ranktide.operators.components import weak_components
 from ranktide.operators.graph import PAIR, Graph
-from ranktide.plans.loop import Fanout, attach, gather
+from ranktide.plans.blocks import Block, BlockLoop, figure, narrowed
 from ranktide.plans.scratch import keep, keep_only
 from ranktide.plans.skew import GroupTotals
 
-# Bounds that still fall after this many more steps are probably falling along chains, one vertex per step.
+# Bounds that still fall after this many more steps, and hardly fewer than a few steps before, are probably
+# falling along chains, one vertex per step.
 STEPS_BETWEEN_CASCADES = 24
+_STEPS_TO_HALVE = 12
 
-_GREATEST_SUPPORTED = """aggregate(
-    sort_array(map_entries(neighbours), false),
-    named_struct('seen', 0L, 'best', 0L),
-    (above, entry) -> named_struct(
-        'seen', above.seen + entry.value, 'best', greatest(above.best, least(entry.key, above.seen + entry.value))),
-    all -> all.best)"""
+
+class _Levels(NamedTuple):
+    """Only bounds above ``floor`` and up to ``ceiling`` can still fall, and none below ``floor``."""
+
+    floor: int
+    ceiling: int
 
 
 def core_numbers(graph: Graph) -> DataFrame:
     """``(id, core_number)`` for an undirected graph: the greatest ``k`` whose ``k``-core holds the vertex."""
-    falling = F.count_if(_has_fallen())
-    start = graph.vertices.selectExpr(
-        "id", "out_degree AS bound", "bigint(NULL) AS announced", "CAST(map() AS map<bigint, bigint>) AS neighbours"
-    )
-    with graph.loop() as loop:
-        fanout = Fanout(loop, graph.links.select(*PAIR), graph.hot_sources)
-        state = loop.cut(loop.partition(start, "id"))
-        for step in itertools.count(1):
-            state = loop.cut(_lowered(fanout, state.frame), replaces=state, falling=falling)
-            bounds = loop.result(state.frame)
+    totals = {
+        "falling": sum_or_zero(figure("falling")),
+        "floor": F.min(figure("floor")),
+        "ceiling": F.max(figure("ceiling")),
+    }
+    # A k-core has more than k members with k links each.
+    levels = _Levels(0, math.isqrt(graph.link_count))
+    with BlockLoop(graph) as loop:
+        state = loop.cut(loop.advance(graph.vertices.select("id"), partial(_start, levels)))
+        falling, patience = [], STEPS_BETWEEN_CASCADES
+        while True:
+            state = loop.cut(loop.advance(state.frame, partial(_lower, levels)), replaces=state, **totals)
             if not state.totals["falling"]:
-                return bounds.select("id", F.col("bound").cast("int").alias("core_number"))
-            if step % STEPS_BETWEEN_CASCADES == 0:
-                doomed = keep_only(graph.spark, partial(_cascade, graph, bounds))
-                marked = attach(state.frame, loop.partition(doomed.frame, "id"))
-                state = loop.cut(marked.withColumn("bound", F.least("bound", "limit")).drop("limit"), replaces=state)
+                break
+            levels = _Levels(int(state.totals["floor"]), int(state.totals["ceiling"]))
+            falling.append(state.totals["falling"])
+            if len(falling) >= patience and 2 * falling[-1] > max(falling[-_STEPS_TO_HALVE:]):
+                columns = f"id {loop.id_type}, announced bigint, fallen boolean"
+                tight = keep(loop.rows(state.frame, partial(_tight_vertices, levels), columns))
+                doomed = keep_only(graph.spark, partial(_cascade, graph, loop.result(tight.frame)))
+                marked = state.frame.union(loop.advance(doomed.frame, _note_limits))
+                state = loop.cut(loop.advance(marked, partial(_apply_limits, levels)), replaces=state)
+                has_paid = doomed.frame.count() > STEPS_BETWEEN_CASCADES * falling[-1]
+                falling, patience = [], STEPS_BETWEEN_CASCADES if has_paid else 4 * patience
+                tight.release()
                 doomed.release()
+        numbers = keep(loop.rows(state.frame, _settled, f"id {loop.id_type}, core_number int"))
+        state.release()
+        return loop.result(numbers.frame)
+
+
+def _start(levels: _Levels, block: Block) -> None:
+    _announce(levels, block, np.minimum(block["out_degree"], levels.ceiling))
+
+
+def _settled(block: Block) -> dict[str, np.ndarray]:
+    return {"id": block["ids"], "core_number": block["bound"]}
+
+
+def _announce(levels: _Levels, block: Block, bounds: np.ndarray) -> None:
+    """Tell the neighbours the bounds. A hub hears only how many of its neighbours have each."""
+    block.keep("bound", narrowed(bounds))
+    told = narrowed(np.clip(bounds, *levels))
+    block.send_copies("heard", told)
+    sizes, width = block["funnel_sizes"], levels.ceiling + 1
+    cells, counts = np.unique(
+        np.repeat(np.arange(len(sizes)) * width, sizes) + told[block["funnel_rim"]], return_counts=True
+    )
+    funnels = cells // width
+    shares = np.diff(np.searchsorted(funnels, np.cumsum(block["funnel_sizes_shares"])), prepend=0)
+    for name, values in (("hub", block["funnel_hubs"][funnels]), ("hub_level", cells % width), ("hub_count", counts)):
+        block.send(name, values, shares)
+
+
+def _recount(levels: _Levels, block: Block, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The vertices whose bound is open, how many neighbours support it, and by how much it falls."""
+    is_open = (bounds > levels.floor) & (bounds <= levels.ceiling)
+    # An open vertex counts its neighbours in one cell per level, from its bound down to just above the floor.
+    depths = np.where(is_open, bounds - levels.floor, 0)
+    firsts = np.cumsum(depths) - depths
+
+    def cells(vertices: np.ndarray, heard: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        counted = np.flatnonzero(heard > levels.floor)
+        counted = counted[is_open[vertices[counted]]]
+        hearing = vertices[counted]
+        return firsts[hearing] + np.maximum(bounds[hearing] - heard[counted], 0), counted
+
+    ordinary_cells, _ = cells(block["fan_rim"], np.repeat(block["heard"], block["fan_sizes"]))
+    hub_cells, counted = cells(block.positions(block["hub"]), block["hub_level"])
+    counts = np.bincount(ordinary_cells, minlength=depths.sum())
+    np.add.at(counts, hub_cells, block["hub_count"][counted])
+    vertices = np.flatnonzero(is_open)
+    starts, lengths = firsts[vertices], depths[vertices]
+    seen = np.cumsum(counts)
+    seen -= np.repeat(seen[starts] - counts[starts], lengths)
+    needed = np.repeat(bounds[vertices] + starts, lengths) - np.arange(len(counts))
+    return vertices, counts[starts], np.add.reduceat(seen < needed, starts, dtype=np.int64)
+
+
+def _lower(levels: _Levels, block: Block) -> None:
+    bounds = block["bound"].astype(np.int64)
+    vertices, _, falls = _recount(levels, block, bounds)
+    fallen, falls = vertices[falls > 0], falls[falls > 0]
+    if len(fallen):
+        block.report(falling=len(fallen), floor=(bounds[fallen] - falls).min(), ceiling=bounds[fallen].max())
+    bounds[fallen] -= falls
+    _announce(levels, block, bounds)
+
+
+def _tight_vertices(levels: _Levels, block: Block) -> dict[str, np.ndarray]:
+    bounds = block["bound"].astype(np.int64)
+    vertices, support, falls = _recount(levels, block, bounds)
+    is_tight = support <= bounds[vertices]
+    tight = vertices[is_tight]
+    return {"id": block["ids"][tight], "announced": bounds[tight], "fallen": falls[is_tight] > 0}
 
 
-def _has_fallen() -> Column:
-    return ~F.equal_null("bound", "announced")
+def _note_limits(block: Block) -> None:
+    block.keep("doomed", block.positions(block["id"]))
+    block.keep("limit", block["limit"])
 
 
-def _lowered(fanout: Fanout, state: DataFrame) -> DataFrame:
-    """The state after every vertex has heard the new bounds of its neighbours."""
-    sent = fanout.send(state.where(_has_fallen()).drop("neighbours"))
-    moves = sent.selectExpr("dst", "stack(2, announced, -1, bound, 1) AS (level, change)").where("level IS NOT NULL")
-    summed = moves.groupBy("dst", "level").agg(F.sum("change").alias("change"))
-    heard = gather(summed, F.map_from_entries(F.collect_list(F.struct("level", "change"))).alias("changes"))
-    merged = F.map_zip_with("neighbours", "changes", lambda _, old, change: F.zeroifnull(old) + F.zeroifnull(change))
-    neighbours = F.coalesce(F.map_filter(merged, lambda _, count: count > 0), "neighbours")
-    bound = F.least("bound", F.when(F.isnotnull("changes"), F.expr(_GREATEST_SUPPORTED)))
-    updated = attach(state, heard).withColumn("neighbours", neighbours)
-    return updated.select("id", bound.alias("bound"), F.col("bound").alias("announced"), "neighbours")
+def _apply_limits(levels: _Levels, block: Block) -> None:
+    bounds = block["bound"].astype(np.int64)
+    bounds[block["doomed"]] = block["limit"]
+    _announce(levels, block, bounds)
 
 
-def _cascade(graph: Graph, state: DataFrame) -> DataFrame:
+def _cascade(graph: Graph, tight: DataFrame) -> DataFrame:
     """``(id, limit)`` for the vertices whose bound is certain to fall in later steps.
 
-    A vertex with no supporter to spare falls as soon as a neighbour with the same bound does. So a connected set
-    of such vertices falls as a whole once one of them has.
+    A ``tight`` vertex has no supporter to spare, and falls as soon as a neighbour with the same bound does. So a
+    connected set of such vertices falls as a whole once one of them has.
     """
-    supporters = F.map_values(F.map_filter("neighbours", lambda level, _: level >= F.col("announced")))
-    support = F.aggregate(supporters, F.lit(0).cast("bigint"), lambda total, count: total + count)
-    is_tight = support <= F.col("announced")
-    tight = keep(state.where(is_tight).select("id", "announced", _has_fallen().alias("fallen"))).frame
     links = graph.at_both_ends(graph.links.where("src < dst"), tight).where("src_announced = dst_announced")
     members = keep(weak_components(Graph.from_links(keep(links.select(*PAIR)).frame)).join(tight, "id")).frame
     sets = GroupTotals(members, ["component_id"], "members", F.bool_or("fallen").alias("doomed"))
