@@ -7,15 +7,19 @@ community's volume is the sum of its members' degrees.
 import itertools
 import logging
 import math
+from functools import partial
 from typing import NamedTuple
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ranktide.functions.columns import step_literal, sum_if, sum_or_zero, uniform
-from ranktide.operators.graph import PAIR, Graph
-from ranktide.plans.loop import Fanout, Loop, attach, gather
-from ranktide.plans.scratch import Kept, keep
+from ranktide.operators.graph import Graph
+from ranktide.plans.blocks import Block, BlockLoop, narrowed
+from ranktide.plans.loop import gather
+from ranktide.plans.scratch import Kept
 from ranktide.plans.skew import GroupTotals
 
 logger = logging.getLogger(__name__)
@@ -34,6 +38,12 @@ _PENALTY_STEP = 0.25
 # Ties are broken by a draw of at most this size.
 _TIE_BREAK = 1e-3
 
+# Draws travel as whole numbers below this.
+_DRAWS = 2**32
+
+# A block counts about this many votes at a time.
+_VOTES_AT_ONCE = 500_000
+
 
 class Communities(NamedTuple):
     """``(id, community_id, community_size)`` for every vertex, and the modularity of that grouping."""
@@ -53,13 +63,11 @@ def find_communities(graph: Graph, min_gain: float = 0.02, seed: int = 0) -> Com
         raise ValueError(f"min_gain must be above 0, not {min_gain}")
     all_ends = max(graph.link_count, 1)
     degrees = graph.vertices.selectExpr("id", "out_degree AS degree")
-    links = keep(graph.at_target(graph.links.select(*PAIR), degrees))
-    with graph.loop() as loop:
-        fanout = Fanout(loop, links.frame, graph.hot_sources)
+    with BlockLoop(graph, width=4) as loop:
         state = loop.cut(loop.partition(degrees.selectExpr("*", "id AS label", "degree AS volume"), "id"))
         best, modularity = None, -math.inf
         for sweep in itertools.count(0, 2):
-            swept = _sweep(graph, fanout, state.frame, seed, sweep)
+            swept = _sweep(graph, loop, state.frame, seed, sweep)
             moved = loop.cut(swept, drop=["surplus"], modularity=sum_or_zero("surplus") / all_ends)
             gain, worse = moved.totals["modularity"] - modularity, state
             if gain > 0:
@@ -68,43 +76,49 @@ def find_communities(graph: Graph, min_gain: float = 0.02, seed: int = 0) -> Com
                 worse.release()
             if gain < min_gain:
                 break
-            moved = loop.cut(_sweep(graph, fanout, moved.frame, seed, sweep + 1).drop("surplus"), replaces=moved)
+            moved = loop.cut(_sweep(graph, loop, moved.frame, seed, sweep + 1).drop("surplus"), replaces=moved)
             state = _with_true_volumes(loop, moved)
     labels = loop.result(best.frame)
     communities = GroupTotals(labels, ["label"], "community_size", F.min("id").alias("community_id"))
-    links.release()
     moved.release()
     logger.info("Modularity after %d sweeps: %.4f", sweep, modularity)
     return Communities(communities.attach(labels).select("id", "community_id", "community_size"), modularity)
 
 
-def _sweep(graph: Graph, fanout: Fanout, state: DataFrame, seed: int, sweep: int) -> DataFrame:
+class _Rules(NamedTuple):
+    """What a sweep's votes are counted by."""
+
+    all_ends: int
+    full_votes: float
+    own_vote: bool
+
+    def votes(self, degrees: np.ndarray) -> np.ndarray:
+        """What the vote of a vertex with such a degree counts."""
+        return np.divide(self.full_votes, degrees, out=np.ones(len(degrees)), where=degrees > self.full_votes)
+
+
+def _sweep(graph: Graph, loop: BlockLoop, state: DataFrame, seed: int, sweep: int) -> DataFrame:
     """The state after vertices have moved to the community that suits them best, with its last known volume.
 
     ``surplus`` is about the community that a vertex was in: its neighbours there beyond those expected by chance.
     """
-    all_ends, is_own = max(graph.link_count, 1), F.isnull("src")
-    full_votes = _FULL_VOTE_DEGREES * all_ends / max(graph.vertex_count, 1)
-    voters = state.withColumn("vote", F.least(F.lit(1.0), F.try_divide(F.lit(full_votes), "degree")))
-    votes = fanout.send(voters.drop("degree")).unionByName(voters.withColumnRenamed("id", "dst"), True)
-    if sweep < _SWEEPS_WITH_OWN_VOTE:
-        support, moves = F.sum("vote"), F.lit(True)
-    else:
-        support, moves = sum_if(~is_own, "vote"), uniform(seed, step_literal(sweep), "id") < _MOVING_SHARE
-    by_chance = F.max("degree") * (F.max("volume") / all_ends)
-    penalty = F.floor(by_chance / _PENALTY_STEP) * _PENALTY_STEP
-    offers = votes.groupBy("dst", "label").agg(
-        (support - penalty + _TIE_BREAK * uniform(seed, "label")).alias("gain"),
-        F.max("volume").alias("volume"),
-        F.when(F.bool_or(is_own), F.count("src") - by_chance).alias("surplus"),
-    )
-    best = gather(
-        offers,
-        F.max_by("label", "gain").alias("best_label"),
-        F.max_by("volume", "gain").alias("best_volume"),
-        F.max("surplus").alias("surplus"),
+    all_ends = max(graph.link_count, 1)
+    rules = _Rules(all_ends, _FULL_VOTE_DEGREES * all_ends / max(graph.vertex_count, 1), sweep < _SWEEPS_WITH_OWN_VOTE)
+    moves = F.lit(True) if rules.own_vote else uniform(seed, step_literal(sweep), "id") < _MOVING_SHARE
+    voters = state.select("id", "label", "volume", (uniform(seed, "label") * _DRAWS).cast("bigint").alias("draw"))
+    chosen = loop.rows(
+        loop.advance(voters, _announce),
+        partial(_choices, rules),
+        f"id {loop.id_type}, degree bigint, label {loop.id_type}, volume bigint, "
+        f"best_label {loop.id_type}, best_volume bigint, surplus double",
     )
-    return attach(state, best).select(
+    if graph.hot_targets:
+        columns = f"dst {loop.id_type}, label {loop.id_type}, volume bigint, vote double"
+        votes = loop.rows(voters, partial(_votes_for_hubs, rules), columns)
+        hubs = _choices_of_hubs(rules, state.where(graph.hot_targets.holds(["id"])), votes, seed)
+        overruled = {name: F.coalesce(f"hub_{name}", name) for name in ("best_label", "best_volume", "surplus")}
+        chosen = chosen.join(F.broadcast(hubs), "id", "left").withColumns(overruled)
+    return chosen.select(
         "id",
         "degree",
         F.when(moves, F.col("best_label")).otherwise(F.col("label")).alias("label"),
@@ -113,9 +127,82 @@ def _sweep(graph: Graph, fanout: Fanout, state: DataFrame, seed: int, sweep: int
     )
 
 
-def _with_true_volumes(loop: Loop, state: Kept) -> Kept:
+def _announce(block: Block) -> None:
+    told = {"label": block["label"], "volume": narrowed(block["volume"]), "draw": narrowed(block["draw"])}
+    for name, values in told.items():
+        block.keep(name, values)
+    for name, values in (told | {"out_degree": narrowed(block["out_degree"])}).items():
+        block.send_copies(f"heard_{name}", values)
+
+
+def _choices(rules: _Rules, block: Block) -> dict[str, np.ndarray]:
+    """Each vertex with its best community. A hub hears only itself here."""
+    degrees, sizes = block["out_degree"], block["fan_sizes"]
+    size = len(degrees)
+    # The block's own vertices come first among the voters.
+    labels, volumes, draws, voter_degrees = (
+        np.concatenate([block[name], block[f"heard_{name}"]]) for name in ("label", "volume", "draw", "out_degree")
+    )
+    codes, votes = pd.factorize(labels)[0], rules.votes(voter_degrees.astype(np.int64))
+    numbers = np.arange(len(labels), dtype=np.int32)
+    all_voters = np.concatenate([numbers[:size], np.repeat(numbers[size:], sizes)])
+    all_targets = np.concatenate([numbers[:size], block["fan_rim"]])
+    best_gain, surplus = np.full(size, -np.inf), np.zeros(size)
+    best_label, best_volume = labels[:size].copy(), volumes[:size].copy()
+    stride = max(1, size * _VOTES_AT_ONCE // len(all_targets))
+    for first in range(0, size, stride):
+        some = np.flatnonzero((all_targets >= first) & (all_targets < first + stride))
+        offers = all_targets[some].astype(np.int64) * len(labels) + codes[all_voters[some]]
+        order = np.argsort(offers)
+        starts = np.flatnonzero(np.diff(offers[order], prepend=-1))
+        voters, targets = all_voters[some[order]], all_targets[some[order[starts]]]
+        is_own, speakers = voters < size, voters[starts]
+        support = np.add.reduceat(votes[voters] * (rules.own_vote | ~is_own), starts)
+        volume = np.maximum.reduceat(volumes[voters], starts)
+        by_chance = degrees[targets] * (volume.astype(np.float64) / rules.all_ends)
+        penalty = np.floor(by_chance / _PENALTY_STEP) * _PENALTY_STEP
+        gain = support - penalty + _TIE_BREAK * (draws[speakers].astype(np.float64) / _DRAWS)
+        np.maximum.at(best_gain, targets, gain)
+        wins, stays = gain == best_gain[targets], np.logical_or.reduceat(is_own, starts)
+        best_label[targets[wins]], best_volume[targets[wins]] = labels[speakers[wins]], volume[wins]
+        surplus[targets[stays]] = (np.diff(starts, append=len(voters)) - 1 - by_chance)[stays]
+    before = {"id": block["ids"], "degree": degrees, "label": labels[:size], "volume": volumes[:size]}
+    return before | {"best_label": best_label, "best_volume": best_volume, "surplus": surplus}
+
+
+def _votes_for_hubs(rules: _Rules, block: Block) -> dict[str, np.ndarray]:
+    voters = block["funnel_rim"]
+    return {
+        "dst": np.repeat(block["funnel_hubs"], block["funnel_sizes"]),
+        "label": block["label"][voters],
+        "volume": block["volume"][voters],
+        "vote": rules.votes(block["out_degree"][voters]),
+    }
+
+
+def _choices_of_hubs(rules: _Rules, hubs: DataFrame, votes: DataFrame, seed: int) -> DataFrame:
+    """The same choice for hubs, whose neighbours may have more labels than one task can count."""
+    own_vote = F.least(F.lit(1.0), F.try_divide(F.lit(rules.full_votes), "degree"))
+    own = hubs.select("id", "label", "volume", own_vote, F.lit(True))
+    degrees, is_own = F.broadcast(hubs.selectExpr("id AS dst", "degree")), F.col("is_own")
+    counted = votes.withColumn("is_own", F.lit(False)).union(own).join(degrees, "dst")
+    by_chance = F.max("degree") * (F.max("volume") / rules.all_ends)
+    penalty = F.floor(by_chance / _PENALTY_STEP) * _PENALTY_STEP
+    offers = counted.groupBy("dst", "label").agg(
+        (sum_if(~is_own | rules.own_vote, "vote") - penalty + _TIE_BREAK * uniform(seed, "label")).alias("gain"),
+        F.max("volume").alias("volume"),
+        F.when(F.bool_or(is_own), F.count_if(~is_own) - by_chance).alias("surplus"),
+    )
+    return gather(
+        offers,
+        F.max_by("label", "gain").alias("hub_best_label"),
+        F.max_by("volume", "gain").alias("hub_best_volume"),
+        F.max("surplus").alias("hub_surplus"),
+    )
+
+
+def _with_true_volumes(loop: BlockLoop, state: Kept) -> Kept:
     volumes = GroupTotals(state.frame, ["label"], "size", F.sum("degree").alias("volume"))
-    recounted = volumes.attach(state.frame.drop("volume")).select(*state.frame.columns)
-    kept = loop.cut(loop.partition(recounted, "id"), replaces=state)
+    kept = loop.cut(volumes.attach(state.frame.drop("volume")).select(*state.frame.columns), replaces=state)
     volumes.release()
     return kept

@@ -6,10 +6,11 @@ from itertools import combinations
 import pytest
 
 from ranktide import Graph
+from ranktide.operators import communities
 from ranktide.operators.cores import core_numbers
-from ranktide.plans.loop import Loop
+from ranktide.plans.loop import Loop, gather
 from tests.brute_force import SmallGraph
-from tests.comparing import by_id, edges_of
+from tests.comparing import by_id, edges_of, rows_of
 
 PAGES = 400
 
@@ -40,3 +41,13 @@ def stored_rows(monkeypatch):
 def test_core_numbers_around_hubs_need_no_row_per_vertex_and_step(skewed_spark, web, stored_rows):
     found = by_id(core_numbers(Graph.undirected(edges_of(skewed_spark, web))), "core_number")
     assert found == SmallGraph(web).core_numbers() and max(stored_rows) < PAGES / 4
+
+
+def test_only_votes_for_hubs_are_shuffled_as_rows_and_they_count_alike(spark, skewed_spark, web, monkeypatch):
+    gathered = []
+    monkeypatch.setattr(communities, "gather", lambda *arguments: gathered.append(1) or gather(*arguments))
+    plain = communities.find_communities(Graph.undirected(edges_of(spark, web)), min_gain=0.9)
+    assert not gathered
+    skewed = communities.find_communities(Graph.undirected(edges_of(skewed_spark, web)), min_gain=0.9)
+    assert gathered and rows_of(skewed.members) == rows_of(plain.members)
+    assert skewed.modularity == pytest.approx(plain.modularity) and plain.modularity > 0
