@@ -1,13 +1,16 @@
 """Vertex vectors by truncated power iteration (Lin and Cohen, 2010)."""
 
 from collections.abc import Sequence
+from functools import partial
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ranktide.functions.columns import uniform
-from ranktide.operators.graph import PAIR, Graph
-from ranktide.plans.loop import Fanout, attach, gather
+from ranktide.operators.graph import Graph
+from ranktide.plans.blocks import Block, BlockLoop, narrowed
+from ranktide.plans.scratch import keep
 
 # A vertex keeps some of its own vector, or the two sides of a star would trade vectors for ever.
 _OWN_WEIGHT = 0.5
@@ -25,28 +28,49 @@ def embed_vertices(graph: Graph, dimensions: int = 16, iterations: int = 6, seed
 
     Every vertex of an undirected graph draws a random vector and moves it towards those of its neighbours
     a few times. Dense regions agree long before the whole graph does, which is what tells them apart.
-    Hubs are toned down, and a vertex without neighbours keeps its random vector. Each axis is a column of
-    its own, so that vectors are summed before the shuffle.
+    Hubs are toned down, and a vertex without neighbours keeps its random vector. A vector travels once to each
+    block that holds neighbours of its vertex, and those for a hub are summed before the shuffle.
     """
     axes = [f"x{number}" for number in range(dimensions)]
-    voice, length = F.col("voice"), F.col("length")
-    own_length, heard_length = _length(axes), _length([f"heard_{axis}" for axis in axes])
-    heard = [F.sum(F.col(axis) * voice).alias(f"heard_{axis}") for axis in axes]
-    moved = [(_OWN_WEIGHT * F.col(axis) + F.zeroifnull(F.col(f"heard_{axis}") / length)).alias(axis) for axis in axes]
-    scaled = [(F.col(axis) / length).cast("float").alias(axis) for axis in axes]
-
-    def unit_vectors(vertices: DataFrame) -> DataFrame:
-        return vertices.withColumn("length", own_length).select("id", voice, *scaled)
-
-    drawn = graph.vertices.select(
-        "id",
-        F.pow(1 + F.col("out_degree"), -0.5).alias("voice"),
-        *((uniform(seed, F.lit(number), "id") - 0.5).alias(axis) for number, axis in enumerate(axes)),
-    )
-    with graph.loop() as loop:
-        fanout = Fanout(loop, graph.links.select(*PAIR), graph.hot_sources)
-        state = loop.cut(loop.partition(unit_vectors(drawn), "id"))
+    draws = [(uniform(seed, F.lit(number), "id") - 0.5).alias(axis) for number, axis in enumerate(axes)]
+    scaled = [(F.col(axis) / F.col("length")).cast("float").alias(axis) for axis in axes]
+    drawn = graph.vertices.select("id", *draws).withColumn("length", _length(axes)).select("id", *scaled)
+    with BlockLoop(graph, width=max(2, dimensions // 4)) as loop:
+        vectors, state = drawn, None
         for _ in range(iterations):
-            sums = gather(fanout.send(state.frame), *heard).withColumn("length", heard_length)
-            state = loop.cut(unit_vectors(attach(state.frame, sums).select("id", voice, *moved)), replaces=state)
-        return loop.result(state.frame.select("id", F.array(*axes).alias("embedding")))
+            sent = loop.advance(vectors, partial(_send_vectors, axes))
+            state = loop.cut(loop.advance(sent, partial(_move_vectors, axes)), replaces=state)
+            vectors = state.frame
+        columns = ", ".join([f"id {loop.id_type}", *(f"{axis} float" for axis in axes)])
+        rows = loop.rows(vectors, lambda block: {"id": block["ids"], **{axis: block[axis] for axis in axes}}, columns)
+        embedded = keep(rows.select("id", F.array(*axes).alias("embedding")))
+        if state is not None:
+            state.release()
+        return loop.result(embedded.frame)
+
+
+def _voices(degrees: np.ndarray) -> np.ndarray:
+    return (1 + degrees.astype(np.float64)) ** -0.5
+
+
+def _unit_vectors(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.maximum(np.sqrt((vectors * vectors).sum(axis=0)), _MIN_LENGTH)
+
+
+def _send_vectors(axes: Sequence[str], block: Block) -> None:
+    degrees = block["out_degree"]
+    voices = _voices(degrees)
+    block.send_copies("heard_degree", narrowed(degrees))
+    for axis in axes:
+        values = block[axis]
+        block.keep(axis, values)
+        block.send_copies(f"heard_{axis}", values)
+        block.send_sums(f"summed_{axis}", values * voices)
+
+
+def _move_vectors(axes: Sequence[str], block: Block) -> None:
+    voices = _voices(block["heard_degree"])
+    own = np.array([block[axis] for axis in axes], np.float64)
+    heard = np.array([block.added_up(block[f"heard_{axis}"] * voices, block[f"summed_{axis}"]) for axis in axes])
+    for axis, values in zip(axes, _unit_vectors(_OWN_WEIGHT * own + _unit_vectors(heard)), strict=True):
+        block.keep(axis, values.astype(np.float32))

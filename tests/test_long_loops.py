@@ -3,9 +3,11 @@
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from ranktide import Graph
+from ranktide.models.embeddings import embed_vertices
 from ranktide.operators import communities
 from ranktide.operators.cores import core_numbers
 from ranktide.plans.loop import Loop, gather
@@ -51,3 +53,15 @@ def test_only_votes_for_hubs_are_shuffled_as_rows_and_they_count_alike(spark, sk
     skewed = communities.find_communities(Graph.undirected(edges_of(skewed_spark, web)), min_gain=0.9)
     assert gathered and rows_of(skewed.members) == rows_of(plain.members)
     assert skewed.modularity == pytest.approx(plain.modularity) and plain.modularity > 0
+
+
+def test_vectors_travel_in_arrays_and_move_towards_their_neighbours(skewed_spark, web, stored_rows):
+    graph = Graph.undirected(edges_of(skewed_spark, web))
+    drawn, found = (by_id(embed_vertices(graph, dimensions=3, iterations=count), "embedding") for count in (0, 1))
+    degrees, heard = by_id(graph.vertices, "out_degree"), {page: np.zeros(3) for page in drawn}
+    for src, dst in rows_of(graph.links, "src", "dst"):
+        heard[dst] += np.array(drawn[src]) / np.sqrt(1 + degrees[src])
+    for page, vector in found.items():
+        moved = 0.5 * np.array(drawn[page]) + heard[page] / np.linalg.norm(heard[page])
+        assert list(vector) == pytest.approx(list(moved / np.linalg.norm(moved)), abs=1e-6)
+    assert found.keys() == degrees.keys() and max(stored_rows) < PAGES / 4
