@@ -17,6 +17,7 @@ from ranktide.models.linear import fit_probability
 from ranktide.operators.graph import PAIR, Graph
 from ranktide.plans.ordering import running_totals, top_per_group
 from ranktide.plans.scratch import keep
+from ranktide.plans.sizing import in_small_tasks, keep_in_small_tasks
 from ranktide.plans.skew import BLOCK_ROWS, find_hot_keys, lookup
 
 logger = logging.getLogger(__name__)
@@ -31,7 +32,7 @@ class Suggestions(NamedTuple):
     def count_hits(self, changes: DataFrame) -> tuple[int, int]:
         """How many pairs of the model and of the baseline a later feed of changes adds."""
         added = changes.where("change_kind = 'add'").select(*PAIR).distinct()
-        model_hits, baseline_hits = (pairs.join(added, PAIR, "left_semi").count() for pairs in self)
+        model_hits, baseline_hits = (in_small_tasks(pairs.join(added, PAIR, "left_semi")).count() for pairs in self)
         logger.info("Suggested links that were added: %d, against %d for the baseline", model_hits, baseline_hits)
         return model_hits, baseline_hits
 
@@ -39,16 +40,17 @@ class Suggestions(NamedTuple):
 def suggest_links(graph: Graph, count: int = 10) -> Suggestions:
     """The ``count`` likeliest new targets of each vertex with out-links in a simple graph."""
     by_popularity = F.col("dst_in_degree") / (graph.link_count + 1)
-    popular = keep(_missing_popular_targets(graph, count).select(*PAIR, by_popularity.alias("score"))).frame
+    missing = _missing_popular_targets(graph, count)
+    popular = keep_in_small_tasks(missing.select(*PAIR, by_popularity.alias("score"))).frame
     backlinks = graph.reversed().links.join(graph.links.withColumn("answered", F.lit(True)), PAIR, "left")
-    answers = keep(graph.reversed().at_both_ends(backlinks.fillna(False), graph.vertices))
+    answers = keep_in_small_tasks(graph.reversed().at_both_ends(backlinks.fillna(False), graph.vertices))
     by_answer = fit_probability(answers.frame, _answer_features(), F.col("answered"))
     unanswered = answers.frame.where("NOT answered AND src_out_degree > 0").select(
         *PAIR, (by_popularity + (1 - by_popularity) * by_answer).alias("score")
     )
     # A pair can come from both lists, so twice as many leaders are enough to leave ``count`` different ones.
     leaders = _best(popular.union(unanswered), 2 * count).groupBy(*PAIR).agg(F.max("score").alias("score"))
-    model = keep(_best(leaders, count)).frame
+    model = keep_in_small_tasks(_best(leaders, count)).frame
     answers.release()
     return Suggestions(model, _best(popular, count))
 
@@ -86,7 +88,7 @@ def _missing_popular_targets(graph: Graph, count: int) -> DataFrame:
     )
     block = F.sequence(first, F.least(first + BLOCK_ROWS - 1, depth))
     first_free = F.slice(F.array_except(block, F.coalesce("taken", no_links())), 1, count)
-    free = keep(
+    free = keep_in_small_tasks(
         depths.withColumn("first", F.explode(F.sequence(F.lit(1), depth, F.lit(BLOCK_ROWS))))
         .join(taken, ["id", "first"], "left")
         .select(F.col("id").alias("src"), F.explode(first_free).alias("standing"))
