@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ranktide.functions.columns import max_or_zero, sum_if, sum_or_zero
 from ranktide.functions.lines import SENTINEL
 from ranktide.operators.graph import PAIR, degrees, edge_ends, is_link, linked_pairs, real_links
+from ranktide.plans.sizing import keep_in_small_tasks
 
 
 def vertex_degrees(edges: DataFrame, vertices: DataFrame) -> DataFrame:
@@ -18,7 +19,8 @@ def vertex_degrees(edges: DataFrame, vertices: DataFrame) -> DataFrame:
         .when(gets_none, "no_inlink")
         .otherwise("inner")
     )
-    named = counted.withColumnsRenamed({"out_rows": "distinct_targets", "in_rows": "distinct_sources"})
+    stored = keep_in_small_tasks(counted).frame
+    named = stored.withColumnsRenamed({"out_rows": "distinct_targets", "in_rows": "distinct_sources"})
     return named.withColumn("vertex_kind", kind)
 
 

@@ -7,6 +7,7 @@ import pytest
 
 from ranktide import Graph
 from ranktide.models.suggestions import suggest_links
+from ranktide.operators.profile import vertex_degrees
 from ranktide.plans import scratch
 from ranktide.plans.sizing import TASK_ROWS_SETTING
 from ranktide.sources import versions
@@ -51,3 +52,9 @@ def test_suggestions_are_found_in_small_tasks(edges, tasks):
     assert model.sparkSession is edges.sparkSession and edges.rdd.getNumPartitions() >= TASKS
     assert model.count() == 10 * graph.vertices.where("out_degree > 0").count()
     assert min(tasks[name] for name in ("src", "out_degree", "score", "answered", "place")) >= TASKS
+
+
+def test_degrees_are_counted_in_small_tasks(edges, tasks):
+    counted = vertex_degrees(edges, edges.sparkSession.range(1, 1100))
+    assert tuple(counted.selectExpr("count(*)", "sum(out_degree)", "sum(in_degree)").first()) == (1099, 8000, 8000)
+    assert tasks["out_degree"] >= TASKS
