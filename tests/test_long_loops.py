@@ -10,6 +10,7 @@ from ranktide import Graph
 from ranktide.models.embeddings import embed_vertices
 from ranktide.operators import communities
 from ranktide.operators.cores import core_numbers
+from ranktide.operators.ranking import rank_until_settled
 from ranktide.plans.loop import Loop, gather
 from tests.brute_force import SmallGraph
 from tests.comparing import by_id, edges_of, rows_of
@@ -65,3 +66,20 @@ def test_vectors_travel_in_arrays_and_move_towards_their_neighbours(skewed_spark
         moved = 0.5 * np.array(drawn[page]) + heard[page] / np.linalg.norm(heard[page])
         assert list(vector) == pytest.approx(list(moved / np.linalg.norm(moved)), abs=1e-6)
     assert found.keys() == degrees.keys() and max(stored_rows) < PAGES / 4
+
+
+@pytest.mark.parametrize("weighted", [False, True])
+def test_settling_ranks_need_no_row_per_vertex_and_step(skewed_spark, web, stored_rows, weighted):
+    links = edges_of(skewed_spark, web).selectExpr("string(src) AS src", "string(dst) AS dst", "dst % 3 AS clicks")
+    ranks, iterations = rank_until_settled(Graph.from_links(links, weight="clicks" if weighted else None), 0.05)
+    size = max(map(max, web))
+    flow = np.zeros((size, size))
+    for src, dst in web:
+        flow[src - 1, dst - 1] += dst % 3 if weighted else 1
+    flow[flow.sum(axis=1) == 0] = 1
+    flow /= flow.sum(axis=1, keepdims=True)
+    steps = [np.full(size, 1 / size)]
+    while len(steps) < 2 or np.abs(steps[-1] - steps[-2]).sum() >= 0.05:
+        steps.append(0.15 / size + 0.85 * steps[-1] @ flow)
+    assert by_id(ranks, "rank") == pytest.approx({str(page): rank for page, rank in enumerate(steps[-1], 1)})
+    assert iterations == len(steps) - 1 and max(stored_rows) < PAGES / 4
