@@ -8,7 +8,6 @@ repeats them.
 """
 
 import itertools
-from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -17,10 +16,10 @@ from pyspark.sql import functions as F
 from ranktide.functions.columns import step_literal, sum_or_zero, uniform
 from ranktide.functions.damping import DAMPING
 from ranktide.operators.graph import PAIR, Graph
-from ranktide.operators.traversal import Wave, spread
-from ranktide.plans.loop import Loop, gather
+from ranktide.plans.loop import Fanout, Loop, gather
 from ranktide.plans.ordering import number_within
-from ranktide.plans.scratch import keep
+from ranktide.plans.scratch import Kept, keep
+from ranktide.plans.sizing import keep_in_small_tasks
 from ranktide.plans.skew import HotKeys, find_hot_keys, lookup
 
 
@@ -30,28 +29,46 @@ def _check_walks_end(damping: float) -> None:
 
 
 def rank_by_walks(graph: Graph, walks_per_vertex: int = 12, seed: int = 0, damping: float = DAMPING) -> DataFrame:
-    """``(id, rank_estimate)`` of the settled ranks, from walks that start at every vertex."""
+    """``(id, rank_estimate)`` of the settled ranks, from walks that start at every vertex.
+
+    A step stores only the vertices that hold walkers. The steps' visits are added up whenever they have more
+    rows than twice the vertices, so the many late steps with few walkers never touch the other vertices.
+    """
     _check_walks_end(damping)
-    numbered = keep(number_within(graph.links, ["src"], ["dst"], graph.hot_sources))
+    with_degrees = graph.at_source(graph.links.select(*PAIR), graph.vertices.select("id", "out_degree"))
+    numbered = keep_in_small_tasks(number_within(with_degrees, ["src"], ["dst"], graph.hot_sources))
 
     def dealt_up_to(position: Column) -> Column:
-        return F.floor(damping * F.col("walkers") / F.col("out_degree") * position + uniform(seed, "step", "src"))
-
-    dealt = dealt_up_to(F.col("position")) - dealt_up_to(F.col("position") - 1)
-    arrived = F.zeroifnull("arrived")
-    walking = Wave(
-        active=F.col("walkers") > 0,
-        sends=dealt > 0,
-        arrivals={"arrived": F.sum(dealt)},
-        update={"step": F.col("step") + 1, "walkers": arrived, "visits": F.col("visits") + arrived},
-        add_shortcuts=None,
-    )
-    starting = F.lit(walks_per_vertex).cast("bigint")
-    start = graph.vertices.drop("in_degree").withColumns({"step": F.lit(0), "walkers": starting, "visits": starting})
-    visits = spread(replace(graph, links=numbered.frame), start, walking)
+        return F.floor(damping * F.col("walkers") / F.col("out_degree") * position + F.col("offset"))
+
+    dealt = (dealt_up_to(F.col("position")) - dealt_up_to(F.col("position") - 1)).alias("walkers")
+    totals = {"rows": F.count("*"), "visits": sum_or_zero("walkers")}
+    start = graph.vertices.select("id", F.lit(walks_per_vertex).cast("bigint").alias("walkers"))
+    with graph.loop() as loop:
+        fanout = Fanout(loop, numbered.frame, graph.hot_sources)
+        steps = [loop.cut(loop.partition(start, "id"), **totals)]
+        for step in itertools.count():
+            walkers = steps[-1].frame.withColumn("offset", uniform(seed, step_literal(step), "id"))
+            sent = fanout.send(walkers).select("dst", dealt).where("walkers > 0")
+            arrived = loop.cut(gather(sent, F.sum("walkers").alias("walkers")), **totals)
+            if not arrived.totals["rows"] or sum(kept.totals["rows"] for kept in steps[1:]) > 2 * graph.vertex_count:
+                steps = [_added_up(loop, steps, **totals)]
+            if not arrived.totals["rows"]:
+                break
+            steps.append(arrived)
     numbered.release()
-    total = visits.agg(sum_or_zero("visits")).first()[0]
-    return visits.select("id", (F.col("visits") / total).alias("rank_estimate"))
+    arrived.release()
+    estimate = F.col("walkers") / steps[0].totals["visits"]
+    return loop.result(steps[0].frame.select("id", estimate.alias("rank_estimate")))
+
+
+def _added_up(loop: Loop, steps: list[Kept], **totals: Column) -> Kept:
+    """The walkers of several steps summed per vertex, in place of those steps."""
+    visits = reduce(DataFrame.union, (step.frame for step in steps))
+    summed = loop.cut(visits.groupBy("id").agg(F.sum("walkers").alias("walkers")), **totals)
+    for step in steps:
+        step.release()
+    return summed
 
 
 def personal_ranks(

@@ -8,7 +8,7 @@ import pytest
 
 from ranktide import Graph
 from ranktide.models.embeddings import embed_vertices
-from ranktide.operators import communities
+from ranktide.operators import communities, estimates
 from ranktide.operators.cores import core_numbers
 from ranktide.operators.ranking import rank_until_settled
 from ranktide.plans.loop import Loop, gather
@@ -83,3 +83,10 @@ def test_settling_ranks_need_no_row_per_vertex_and_step(skewed_spark, web, store
         steps.append(0.15 / size + 0.85 * steps[-1] @ flow)
     assert by_id(ranks, "rank") == pytest.approx({str(page): rank for page, rank in enumerate(steps[-1], 1)})
     assert iterations == len(steps) - 1 and max(stored_rows) < PAGES / 4
+
+
+def test_late_steps_of_walks_store_only_the_vertices_with_walkers(spark, web, stored_rows):
+    graph = Graph.from_edges(edges_of(spark, web))
+    found = by_id(estimates.rank_by_walks(graph, damping=0.3), "rank_estimate")
+    assert len(found) == graph.vertex_count and sum(found.values()) == pytest.approx(1)
+    assert sum(0 < rows < PAGES / 4 for rows in stored_rows) >= 2
