@@ -14,6 +14,7 @@ from ranktide.operators.changes import (
 from ranktide.operators.graph import PAIR, Graph, is_link
 from ranktide.operators.ranking import rank_from
 from ranktide.plans.scratch import scratch_scope
+from ranktide.plans.sizing import in_small_tasks, tasks_to_read
 from ranktide.session import lasting_partitions
 from ranktide.sources.buckets import Buckets
 from ranktide.sources.tables import SCHEMAS
@@ -39,9 +40,10 @@ class LinkStore:
         self.quarantine = IncrementalTable(spark, f"{folder}/quarantine", REJECTED_CHANGE_SCHEMA)
 
     def create(self, edges: DataFrame) -> None:
-        """Store the starting edge table, unless the store has one already."""
+        """Store the starting edge table, unless the store has one already. A larger table gets more buckets."""
         if self._start.latest() is None:
-            self._start.publish(starting_pairs(edges), buckets=Buckets(PAIR, lasting_partitions(edges.sparkSession)))
+            buckets = Buckets(PAIR, max(lasting_partitions(edges.sparkSession), tasks_to_read(edges)))
+            self._start.publish(in_small_tasks(starting_pairs(edges)), buckets=buckets)
 
     def merge(self, changes: DataFrame, label: str) -> None:
         """Merge one batch of changes. Batches may come in any order, and again."""

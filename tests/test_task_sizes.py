@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from ranktide import Graph
+from ranktide.jobs.link_updates import LinkStore
 from ranktide.models.suggestions import suggest_links
 from ranktide.operators.profile import vertex_degrees
 from ranktide.plans import scratch
@@ -58,3 +59,9 @@ def test_degrees_are_counted_in_small_tasks(edges, tasks):
     counted = vertex_degrees(edges, edges.sparkSession.range(1, 1100))
     assert tuple(counted.selectExpr("count(*)", "sum(out_degree)", "sum(in_degree)").first()) == (1099, 8000, 8000)
     assert tasks["out_degree"] >= TASKS
+
+
+def test_a_larger_starting_table_gets_more_buckets(edges, tasks, tmp_path):
+    store = LinkStore(edges.sparkSession, str(tmp_path / "store"))
+    store.create(edges)
+    assert store.links().selectExpr("sum(copies)").first()[0] == 8000 and tasks["copies"] >= TASKS
