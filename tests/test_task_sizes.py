@@ -8,11 +8,12 @@ import pytest
 from ranktide import Graph
 from ranktide.jobs.link_updates import LinkStore
 from ranktide.models.suggestions import suggest_links
+from ranktide.operators import changes
 from ranktide.operators.profile import vertex_degrees
 from ranktide.plans import scratch
 from ranktide.plans.sizing import TASK_ROWS_SETTING
 from ranktide.sources import versions
-from ranktide.sources.tables import read_table
+from ranktide.sources.tables import literal_table, read_table
 
 # The links below fill at least so many tasks.
 TASKS = 4
@@ -65,3 +66,9 @@ def test_a_larger_starting_table_gets_more_buckets(edges, tasks, tmp_path):
     store = LinkStore(edges.sparkSession, str(tmp_path / "store"))
     store.create(edges)
     assert store.links().selectExpr("sum(copies)").first()[0] == 8000 and tasks["copies"] >= TASKS
+
+
+def test_changes_are_applied_in_small_tasks(edges, tasks):
+    decisions = literal_table(edges.sparkSession, changes.DECISION_SCHEMA, [(1, 5000, None, 1, "add")])
+    graph = changes.changed_graph(changes.starting_pairs(edges), decisions.coalesce(1))
+    assert graph.links.selectExpr("sum(copies)").first()[0] == 8001 and tasks["copies"] >= TASKS
