@@ -22,6 +22,9 @@ from ranktide.plans.scratch import Kept, keep
 from ranktide.plans.sizing import keep_in_small_tasks
 from ranktide.plans.skew import HotKeys, find_hot_keys, lookup
 
+# So many walkers fit the hash table of one task.
+_HASHED_WALKERS = 500_000
+
 
 def _check_walks_end(damping: float) -> None:
     if not 0 < damping < 1:
@@ -91,20 +94,25 @@ def personal_ranks(
         count=F.count("*"),
     )
     with_next_degree = graph.at_target(graph.links, graph.vertices.select("id", "out_degree"))
-    links = keep(number_within(with_next_degree, ["src"], ["dst"], graph.hot_sources))
+    links = keep_in_small_tasks(number_within(with_next_degree, ["src"], ["dst"], graph.hot_sources))
     link, start_count = ["src", "position"], origins.totals["count"]
     walkers, moving = F.sum("walkers").alias("walkers"), F.count_if(F.col("out_degree") > 0)
-    with Loop(graph.spark, graph.link_count + start_count * walks_per_start) as loop:
+    # In the end a partition adds up the visits of all steps, so those size it rather than the walkers of one.
+    expected_visits = int(start_count * walks_per_start / (1 - damping))
+    with Loop(graph.spark, graph.link_count + 2 * expected_visits) as loop:
         pinned = loop.pin(links.frame, *link)
-        steps = [loop.cut(loop.partition(origins.frame, "start_id"), moving=moving)]
+        steps = [loop.cut(loop.partition(origins.frame, "start_id"), moving=moving, walkers=sum_or_zero("walkers"))]
         for step in itertools.count():
             chosen = _choose_links(steps[-1].frame, damping, seed, step)
             # A link is chosen at most once per start, which matters only if that can outweigh a whole partition.
             may_be_hot = start_count * loop.partitions > steps[-1].totals["moving"]
-            hot = find_hot_keys(chosen, link, at_most=start_count) if may_be_hot else HotKeys()
-            taken = lookup(chosen, pinned, link, hot)
+            most_choices = min(start_count, steps[-1].totals["moving"])
+            hot = find_hot_keys(chosen, link, at_most=most_choices) if may_be_hot else HotKeys()
+            # A few walkers are hashed, so the links pass by in batches instead of being merged row by row.
+            are_few = steps[-1].totals["walkers"] <= _HASHED_WALKERS * loop.partitions
+            taken = lookup(chosen.hint("shuffle_hash") if are_few else chosen, pinned, link, hot)
             arrived = loop.partition(taken, "start_id").groupBy("start_id", F.col("dst").alias("id"), "out_degree")
-            steps.append(loop.cut(arrived.agg(walkers), moving=moving))
+            steps.append(loop.cut(arrived.agg(walkers), moving=moving, walkers=sum_or_zero("walkers")))
             if not steps[-1].totals["moving"]:
                 break
     # Every step is partitioned by start, so adding the visits up moves nothing.
@@ -113,6 +121,7 @@ def personal_ranks(
     scores = keep(
         visits.groupBy("start_id", "id")
         .agg(walkers)
+        .where((F.col("walkers") / walks_per_start >= min_score) | (F.col("id") == F.col("start_id")))
         .join(totals.hint("shuffle_hash"), "start_id")
         .selectExpr("start_id", "id", "walkers / total AS score_estimate")
         .where((F.col("score_estimate") >= min_score) | (F.col("id") == F.col("start_id")))

@@ -90,3 +90,11 @@ def test_late_steps_of_walks_store_only_the_vertices_with_walkers(spark, web, st
     found = by_id(estimates.rank_by_walks(graph, damping=0.3), "rank_estimate")
     assert len(found) == graph.vertex_count and sum(found.values()) == pytest.approx(1)
     assert sum(0 < rows < PAGES / 4 for rows in stored_rows) >= 2
+
+
+def test_personal_ranks_are_partitioned_for_the_visits_of_all_steps(spark, monkeypatch):
+    sizes = []
+    monkeypatch.setattr(estimates, "Loop", lambda session, rows: sizes.append(rows) or Loop(session, rows))
+    found = estimates.personal_ranks(Graph.from_edges(edges_of(spark, [(1, 2)])), spark.range(1, 2))
+    assert by_id(found, "score_estimate") == pytest.approx({1: 400 / 740, 2: 340 / 740})
+    assert sizes[0] >= 400 / 0.15
