@@ -15,7 +15,7 @@ from ranktide.functions.lines import SENTINEL
 from ranktide.operators.graph import Graph, linked_pairs
 from ranktide.plans.loop import gather
 from ranktide.plans.ordering import top_per_group
-from ranktide.plans.scratch import keep
+from ranktide.plans.sizing import keep_in_small_tasks
 
 
 class CompletedRanks(NamedTuple):
@@ -114,17 +114,19 @@ def advance_sparse(graph: Graph, ranks: DataFrame, damping: float = DAMPING) ->
 def top_sources(graph: Graph, ranks: DataFrame, count: int = 3) -> DataFrame:
     """For each page, the ``count`` sources with a stored rank that send it the most, and their share."""
     senders = graph.vertices.join(ranks, "id").select("id", "rank", "out_degree")
-    amounts = keep(
+    amounts = keep_in_small_tasks(
         linked_pairs(graph.at_source(graph.links, senders)).selectExpr(
             "dst AS id", "src AS source_id", "rank * copies / out_degree AS amount"
         )
-    ).frame
-    inflow = amounts.groupBy("id").agg(F.sum("amount").alias("inflow"))
-    return (
-        top_per_group(amounts, ["id"], [F.desc("amount"), "source_id"], count)
+    )
+    inflow = amounts.frame.groupBy("id").agg(F.sum("amount").alias("inflow"))
+    leaders = keep_in_small_tasks(
+        top_per_group(amounts.frame, ["id"], [F.desc("amount"), "source_id"], count)
         .join(inflow, "id")
         .select("id", "place", "source_id", "amount", F.try_divide("amount", "inflow").alias("inflow_share"))
     )
+    amounts.release()
+    return leaders.frame
 
 
 def mass_balance(edges: DataFrame, ranks: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from ranktide import Graph
 from ranktide.jobs.link_updates import LinkStore
 from ranktide.models.suggestions import suggest_links
-from ranktide.operators import changes
+from ranktide.operators import changes, steps
 from ranktide.operators.profile import vertex_degrees
 from ranktide.plans import scratch
 from ranktide.plans.sizing import TASK_ROWS_SETTING
@@ -72,3 +72,10 @@ def test_changes_are_applied_in_small_tasks(edges, tasks):
     decisions = literal_table(edges.sparkSession, changes.DECISION_SCHEMA, [(1, 5000, None, 1, "add")])
     graph = changes.changed_graph(changes.starting_pairs(edges), decisions.coalesce(1))
     assert graph.links.selectExpr("sum(copies)").first()[0] == 8001 and tasks["copies"] >= TASKS
+
+
+def test_top_sources_are_picked_in_small_tasks(edges, tasks):
+    graph = Graph.from_edges(edges)
+    leaders = steps.top_sources(graph, steps.uniform_ranks(graph).select("id", "rank"))
+    assert leaders.where("place = 1").count() == edges.select("dst").distinct().count()
+    assert min(tasks["amount"], tasks["place"]) >= TASKS
