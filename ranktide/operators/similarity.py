@@ -18,6 +18,7 @@ from ranktide.operators.graph import PAIR, Graph, real_links
 from ranktide.plans.loop import gather, partitions_for
 from ranktide.plans.ordering import number_within, top_per_group
 from ranktide.plans.scratch import keep
+from ranktide.plans.sizing import keep_in_small_tasks
 from ranktide.plans.skew import GroupTotals, blocked_join, find_hot_keys, lookup
 
 # A source with more links than this is cheaper to look up for each candidate than to pair from.
@@ -206,7 +207,7 @@ def identical_lists(edges: DataFrame, min_targets: int = 8, sentinel: int | None
     digest = [F.bit_xor(F.xxhash64(F.lit(half), "dst")).alias(f"digest_{half}") for half in range(2)]
     links = real_links(edges, sentinel).where("src <> dst").distinct()
     lists = links.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("targets"), *digest)
-    lists = keep(lists.where(F.col("targets") >= min_targets)).frame
+    lists = keep_in_small_tasks(lists.where(F.col("targets") >= min_targets)).frame
     groups = GroupTotals(lists, lists.drop("id").columns, "group_size", F.min("id").alias("group_id"))
     return groups.attach(lists).where("group_size > 1").select("id", "group_id", "group_size", "targets")
 

@@ -8,7 +8,7 @@ import pytest
 from ranktide import Graph
 from ranktide.jobs.link_updates import LinkStore
 from ranktide.models.suggestions import suggest_links
-from ranktide.operators import changes, steps
+from ranktide.operators import changes, similarity, steps
 from ranktide.operators.profile import vertex_degrees
 from ranktide.plans import scratch
 from ranktide.plans.sizing import TASK_ROWS_SETTING
@@ -79,3 +79,7 @@ def test_top_sources_are_picked_in_small_tasks(edges, tasks):
     leaders = steps.top_sources(graph, steps.uniform_ranks(graph).select("id", "rank"))
     assert leaders.where("place = 1").count() == edges.select("dst").distinct().count()
     assert min(tasks["amount"], tasks["place"]) >= TASKS
+
+
+def test_link_lists_are_digested_in_small_tasks(edges, tasks):
+    assert similarity.identical_lists(edges).isEmpty() and tasks["digest_0"] >= TASKS
