@@ -83,3 +83,10 @@ def test_top_sources_are_picked_in_small_tasks(edges, tasks):
 
 def test_link_lists_are_digested_in_small_tasks(edges, tasks):
     assert similarity.identical_lists(edges).isEmpty() and tasks["digest_0"] >= TASKS
+
+
+def test_weekly_graphs_are_built_in_small_tasks(edges, tasks):
+    added = "1L AS src", "5000L AS dst", "timestamp'2025-03-04' AS changed_at", "id AS change_id"
+    feed = edges.sparkSession.range(1).selectExpr(*added, "'add' AS change_kind")
+    assert changes.weekly_ranks(edges, feed, 1).selectExpr("sum(rank)").first()[0] == pytest.approx(1)
+    assert min(tasks["copies_0"], tasks["out_0"]) >= TASKS
