@@ -90,3 +90,9 @@ def test_weekly_graphs_are_built_in_small_tasks(edges, tasks):
     feed = edges.sparkSession.range(1).selectExpr(*added, "'add' AS change_kind")
     assert changes.weekly_ranks(edges, feed, 1).selectExpr("sum(rank)").first()[0] == pytest.approx(1)
     assert min(tasks["copies_0"], tasks["out_0"]) >= TASKS
+
+
+def test_links_meet_the_ranks_of_their_sources_in_small_tasks(edges):
+    graph = Graph.from_edges(edges)
+    carried = steps.pair_contributions(graph, steps.uniform_ranks(graph))
+    assert carried.count() == edges.distinct().count() and carried.rdd.getNumPartitions() >= TASKS
