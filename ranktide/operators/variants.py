@@ -3,8 +3,9 @@
 import itertools
 from collections.abc import Sequence
 from dataclasses import replace
-from functools import reduce
+from functools import partial, reduce
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,8 +13,8 @@ from ranktide.functions.columns import step_literal, sum_or_zero
 from ranktide.functions.damping import DAMPING, even_share
 from ranktide.operators.graph import Graph
 from ranktide.operators.ranking import SURFERS_PER_PASS, Surfer, plain_surfer, run_surfers
-from ranktide.plans.loop import Fanout, gather
-from ranktide.plans.scratch import Kept, keep
+from ranktide.plans.blocks import Block, BlockLoop, figure
+from ranktide.plans.scratch import keep
 from ranktide.sources.tables import literal_table
 
 
@@ -111,25 +112,47 @@ def score_hubs(graph: Graph, iterations: int) -> DataFrame:
     """``(id, hub, authority)`` of a simple graph by mutual reinforcement (Kleinberg, 1999); each sums to 1."""
     if iterations < 1:
         raise ValueError(f"iterations must be at least 1, not {iterations}")
-    summed, total = F.sum("score").alias("score"), sum_or_zero("score")
+    total = sum_or_zero(figure("total"))
+    with BlockLoop(replace(graph, weight=None), sums_only=True) as loop:
+        state = loop.cut(loop.advance(graph.vertices.select("id"), _start_as_hubs), total=total)
+        for remaining in reversed(range(iterations)):
+            step = partial(_next_authorities, state.totals["total"], not remaining)
+            state = loop.cut(loop.advance(state.frame, step), replaces=state, total=total)
+            step = partial(_next_hubs, state.totals["total"], not remaining)
+            state = loop.cut(loop.advance(state.frame, step), replaces=state, total=total)
+        columns = f"id {loop.id_type}, hub double, authority double"
+        scores = keep(loop.rows(state.frame, partial(_hub_scores, state.totals["total"]), columns))
+        state.release()
+        return loop.result(scores.frame)
 
-    def scaled(scores: Kept, name: str = "score") -> DataFrame:
-        return scores.frame.select("id", (F.col("score") / step_literal(scores.totals["total"])).alias(name))
 
-    with graph.loop() as loop:
-        forward = Fanout(loop, graph.links, graph.hot_sources)
-        backward = Fanout(loop, graph.reversed().links, graph.hot_targets)
-        hubs = loop.cut(loop.partition(graph.vertices.select("id", F.lit(1.0).alias("score")), "id"), total=total)
-        for remaining in reversed(range(iterations)):
-            # Scaling the authorities would only scale the hubs, so it waits until they are the result.
-            received = gather(forward.send(scaled(hubs)), summed)
-            if not remaining:
-                authorities = loop.cut(received, total=total)
-                received = authorities.frame
-            hubs = loop.cut(gather(backward.send(received), summed), replaces=hubs, total=total)
-    return (
-        graph.vertices.select("id")
-        .join(loop.result(scaled(hubs, "hub")), "id", "left")
-        .join(loop.result(scaled(authorities, "authority")), "id", "left")
-        .fillna(0.0, ["hub", "authority"])
-    )
+def _scaled(scores: np.ndarray, total: float) -> np.ndarray:
+    return scores / total if total else scores
+
+
+def _start_as_hubs(block: Block) -> None:
+    hubs = np.ones(len(block["ids"]))
+    block.report(total=hubs.sum())
+    block.spread(hubs)
+
+
+def _next_authorities(hub_total: float, is_last: bool, block: Block) -> None:
+    authorities = _scaled(block.inflow(), hub_total)
+    block.report(total=authorities.sum())
+    block.spread(authorities, backwards=True)
+    if is_last:
+        block.keep("authority", authorities)
+
+
+def _next_hubs(authority_total: float, is_last: bool, block: Block) -> None:
+    hubs = _scaled(block.inflow(backwards=True), authority_total)
+    block.report(total=hubs.sum())
+    if is_last:
+        block.keep("hub", hubs)
+        block.keep("authority", _scaled(block["authority"], authority_total))
+    else:
+        block.spread(hubs)
+
+
+def _hub_scores(hub_total: float, block: Block) -> dict[str, np.ndarray]:
+    return {"id": block["ids"], "hub": _scaled(block["hub"], hub_total), "authority": block["authority"]}

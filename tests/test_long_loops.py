@@ -8,7 +8,7 @@ import pytest
 
 from ranktide import Graph
 from ranktide.models.embeddings import embed_vertices
-from ranktide.operators import communities, estimates
+from ranktide.operators import communities, estimates, variants
 from ranktide.operators.cores import core_numbers
 from ranktide.operators.ranking import rank_until_settled
 from ranktide.plans.loop import Loop, gather
@@ -98,3 +98,14 @@ def test_personal_ranks_are_partitioned_for_the_visits_of_all_steps(spark, monke
     found = estimates.personal_ranks(Graph.from_edges(edges_of(spark, [(1, 2)])), spark.range(1, 2))
     assert by_id(found, "score_estimate") == pytest.approx({1: 400 / 740, 2: 340 / 740})
     assert sizes[0] >= 400 / 0.15
+
+
+def test_hub_scores_need_no_row_per_vertex_and_step(skewed_spark, web, stored_rows):
+    found = rows_of(variants.score_hubs(Graph.simple(edges_of(skewed_spark, web)), 2))
+    links = np.zeros((max(map(max, web)),) * 2)
+    for src, dst in web:
+        links[src - 1, dst - 1] = src != dst
+    authorities = links.T @ links @ links.sum(axis=0)
+    hubs = links @ authorities
+    assert np.array(found)[:, 1:] == pytest.approx(np.c_[hubs / hubs.sum(), authorities / authorities.sum()])
+    assert max(stored_rows) < PAGES / 4
