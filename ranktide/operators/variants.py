@@ -10,18 +10,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ranktide.functions.columns import step_literal, sum_or_zero
-from ranktide.functions.damping import DAMPING, even_share
+from ranktide.functions.damping import DAMPING, check_damping, even_share
 from ranktide.operators.graph import Graph
-from ranktide.operators.ranking import SURFERS_PER_PASS, Surfer, plain_surfer, run_surfers
+from ranktide.operators.ranking import (
+    SURFERS_PER_PASS,
+    PowerIteration,
+    Surfer,
+    check_iterations,
+    plain_surfer,
+    run_surfers,
+)
 from ranktide.plans.blocks import Block, BlockLoop, figure
 from ranktide.plans.scratch import keep
 from ranktide.sources.tables import literal_table
 
 
-def _row_per_surfer(scores: DataFrame, surfers: dict[object, Surfer], label: str, score: str) -> DataFrame:
+def _row_per_surfer(scores: DataFrame, columns: dict[object, Column | str], label: str, score: str) -> DataFrame:
     """``(label, id, score)`` from one score column per surfer, where a surfer's label is its key."""
-    cells = [cell for key, surfer in surfers.items() for cell in (F.lit(key), surfer.name)]
-    return scores.select("id", F.stack(F.lit(len(surfers)), *cells).alias(label, score)).select(label, "id", score)
+    cells = [cell for key, column in columns.items() for cell in (F.lit(key), column)]
+    return scores.select("id", F.stack(F.lit(len(columns)), *cells).alias(label, score)).select(label, "id", score)
 
 
 def _jump_to(chosen: Column, count: int) -> Column:
@@ -30,9 +37,26 @@ def _jump_to(chosen: Column, count: int) -> Column:
 
 
 def sweep_damping(graph: Graph, percents: Sequence[int], iterations: int) -> DataFrame:
-    """``(damping_percent, id, rank)`` for several damping factors, which share each pass over the links."""
-    surfers = {percent: plain_surfer(graph, percent / 100, f"rank_{percent}") for percent in percents}
-    return _row_per_surfer(run_surfers(graph, list(surfers.values()), iterations), surfers, "damping_percent", "rank")
+    """``(damping_percent, id, rank)`` for several damping factors, which all follow from one undamped surfer.
+
+    If that surfer's scores are ``x(t)``, the ranks under damping ``d`` after ``T`` iterations are exactly
+    ``d**T * x(T)`` plus ``(1 - d) * d**t * x(t)`` for every earlier ``t`` (Boldi, Santini and Vigna, 2005).
+    """
+    check_iterations(iterations)
+    dampings = {f"rank_{percent}": percent / 100 for percent in percents}
+    for damping in dampings.values():
+        check_damping(damping)
+    vertices = graph.vertices.drop("in_degree").withColumns(dict.fromkeys(dampings, F.lit(0.0)))
+    with graph.loop() as loop:
+        power = PowerIteration(loop, graph, vertices, [plain_surfer(graph, 1.0, "undamped")])
+        for step in range(iterations):
+            shares = {name: step_literal((1 - damping) * damping**step) for name, damping in dampings.items()}
+            power.step({name: F.col(name) + share * F.col("undamped_before") for name, share in shares.items()})
+        ranks = {
+            percent: F.col(f"rank_{percent}") + (percent / 100) ** iterations * F.col("undamped")
+            for percent in percents
+        }
+        return _row_per_surfer(loop.result(power.state), ranks, "damping_percent", "rank")
 
 
 def rank_by_topic(graph: Graph, topic_pages: DataFrame, iterations: int, damping: float = DAMPING) -> DataFrame:
@@ -59,7 +83,8 @@ def _rank_topics(graph: Graph, listed: DataFrame, sizes: dict[str, int], iterati
         jump = _jump_to(F.col("topics").bitwiseAND(bit) > 0, sizes[topic])
         surfers[topic] = Surfer(jump, f"score_{bit}", damping=damping, weight=graph.weight)
     vertices = graph.vertices.drop("in_degree").join(memberships, "id", "left")
-    return _row_per_surfer(run_surfers(graph, list(surfers.values()), iterations, vertices), surfers, "topic", "score")
+    columns = {topic: surfer.name for topic, surfer in surfers.items()}
+    return _row_per_surfer(run_surfers(graph, list(surfers.values()), iterations, vertices), columns, "topic", "score")
 
 
 def rank_with_trust(graph: Graph, verdicts: DataFrame, iterations: int, damping: float = DAMPING) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 
 from ranktide import Graph
 from ranktide.models.embeddings import embed_vertices
-from ranktide.operators import communities, estimates, variants
+from ranktide.operators import communities, estimates, ranking, variants
 from ranktide.operators.cores import core_numbers
 from ranktide.operators.ranking import rank_until_settled
 from ranktide.plans.loop import Loop, gather
@@ -109,3 +109,13 @@ def test_hub_scores_need_no_row_per_vertex_and_step(skewed_spark, web, stored_ro
     hubs = links @ authorities
     assert np.array(found)[:, 1:] == pytest.approx(np.c_[hubs / hubs.sum(), authorities / authorities.sum()])
     assert max(stored_rows) < PAGES / 4
+
+
+def test_all_damping_factors_share_one_value_per_message(spark, web, monkeypatch):
+    graph, widths = Graph.from_edges(edges_of(spark, web)), []
+    monkeypatch.setattr(ranking, "gather", lambda sent, *sums: widths.append(len(sums)) or gather(sent, *sums))
+    swept = variants.sweep_damping(graph, (0, 85, 100), 2)
+    assert widths == [1, 1]
+    for percent in (0, 85, 100):
+        expected = by_id(ranking.rank(graph, 2, percent / 100), "rank")
+        assert by_id(swept.where(f"damping_percent = {percent}"), "rank") == pytest.approx(expected, rel=1e-12)
