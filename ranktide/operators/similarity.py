@@ -18,7 +18,7 @@ from ranktide.operators.graph import PAIR, Graph, real_links
 from ranktide.plans.loop import gather, partitions_for
 from ranktide.plans.ordering import number_within, top_per_group
 from ranktide.plans.scratch import keep
-from ranktide.plans.sizing import keep_in_small_tasks
+from ranktide.plans.sizing import keep_in_small_tasks, tasks_for
 from ranktide.plans.skew import GroupTotals, blocked_join, find_hot_keys, lookup
 
 # A source with more links than this is cheaper to look up for each candidate than to pair from.
@@ -145,7 +145,8 @@ def similar_lists(graph: Graph, threshold: Fraction = Fraction(4, 5), min_target
     within = members.where("id <> leader").selectExpr("leader", "leader", "targets", "1D").distinct()
     pairs = _similar_distinct_lists(graph, distinct, threshold).union(within).selectExpr("*", "id_a = id_b AS within")
     for side in ("id_a", "id_b"):
-        led, stored = members.selectExpr("leader", f"id AS {side}"), keep(pairs.withColumnRenamed(side, "leader")).frame
+        led = members.selectExpr("leader", f"id AS {side}")
+        stored = keep_in_small_tasks(pairs.withColumnRenamed(side, "leader")).frame
         pairs = blocked_join(led, stored, "leader", partitions_for(graph.spark, graph.link_count)).drop("leader")
     return pairs.where("NOT within OR id_a < id_b").selectExpr(
         "least(id_a, id_b) AS id_a", "greatest(id_a, id_b) AS id_b", "common_targets", "jaccard"
@@ -159,7 +160,7 @@ def _similar_distinct_lists(graph: Graph, lists: DataFrame, threshold: Fraction)
     (Xiao, Wang, Lin and Yu, 2008). The pairs that do are then counted over their whole lists.
     """
     links = graph.at_source(graph.at_target(graph.links, graph.vertices.select("id", "in_degree")), lists)
-    entries = keep(
+    entries = keep_in_small_tasks(
         number_within(links, ["src"], ["in_degree", "dst"], graph.hot_sources)
         .where("in_degree > 1")
         .selectExpr("dst", "src", "targets", "targets - position + 1 AS remaining")
@@ -173,7 +174,7 @@ def _similar_distinct_lists(graph: Graph, lists: DataFrame, threshold: Fraction)
     # Two lists reach the threshold when their common targets are this share of their summed lengths.
     needed, lengths = threshold / (1 + threshold), F.col("longer_targets") + F.col("shorter_targets")
     pair = ["shorter", "shorter_targets", "longer", "longer_targets"]
-    partitions = partitions_for(graph.spark, graph.link_count)
+    partitions = max(partitions_for(graph.spark, graph.link_count), tasks_for(graph.spark, graph.link_count))
     longer, shorter = early_entries("longer", threshold), early_entries("shorter", 2 * needed)
     candidates = (
         blocked_join(longer, shorter, on="dst", partitions=partitions)

@@ -96,3 +96,8 @@ def test_links_meet_the_ranks_of_their_sources_in_small_tasks(edges):
     graph = Graph.from_edges(edges)
     carried = steps.pair_contributions(graph, steps.uniform_ranks(graph))
     assert carried.count() == edges.distinct().count() and carried.rdd.getNumPartitions() >= TASKS
+
+
+def test_link_lists_are_compared_in_small_tasks(edges, tasks):
+    assert similarity.similar_lists(Graph.simple(edges)).isEmpty()
+    assert min(tasks["remaining"], tasks["common_targets"]) >= 2 * TASKS
