@@ -10,6 +10,7 @@ from ranktide.jobs.link_updates import LinkStore
 from ranktide.operators.changes import change_in_order, deciding_changes, split_changes
 from ranktide.operators.graph import PAIR, degrees
 from ranktide.operators.ranking import rank
+from ranktide.plans.sizing import in_small_tasks
 from ranktide.sources.tables import SCHEMAS
 from ranktide.sources.versions import IncrementalTable, VersionedFolder
 from ranktide.streaming.job import FileStreamJob
@@ -33,7 +34,7 @@ class LiveDegrees(FileStreamJob):
         self._degrees = IncrementalTable(spark, f"{folder}/degrees", columns, _summed_degrees)
 
     def apply_batch(self, batch: DataFrame, label: str) -> None:
-        first = degrees(self.store.starting_pairs(), weight="copies")
+        first = in_small_tasks(degrees(self.store.starting_pairs(), weight="copies"))
         self._degrees.add(first.selectExpr("*", "out_degree AS first_out_degree", "0L AS batches"), "start")
         # The degrees go first: a repeated batch must be compared with the links as they were before it.
         gained = degrees(self._links_gained(batch), weight="gained")

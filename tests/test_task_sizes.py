@@ -14,6 +14,7 @@ from ranktide.plans import scratch
 from ranktide.plans.sizing import TASK_ROWS_SETTING
 from ranktide.sources import versions
 from ranktide.sources.tables import literal_table, read_table
+from ranktide.streaming.live_graph import LiveDegrees
 
 # The links below fill at least so many tasks.
 TASKS = 4
@@ -101,3 +102,10 @@ def test_links_meet_the_ranks_of_their_sources_in_small_tasks(edges):
 def test_link_lists_are_compared_in_small_tasks(edges, tasks):
     assert similarity.similar_lists(Graph.simple(edges)).isEmpty()
     assert min(tasks["remaining"], tasks["common_targets"]) >= 2 * TASKS
+
+
+def test_the_first_live_degrees_are_counted_in_small_tasks(edges, tasks, tmp_path):
+    job = LiveDegrees(edges.sparkSession, str(tmp_path / "feed"), str(tmp_path / "tables"))
+    job.store.create(edges)
+    job.apply_batch(literal_table(edges.sparkSession, job.schema), "batch-0")
+    assert job.result().isEmpty() and tasks["first_out_degree"] >= TASKS
