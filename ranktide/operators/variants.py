@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ranktide.functions.columns import step_literal, sum_or_zero
 from ranktide.functions.damping import DAMPING, check_damping, even_share
 from ranktide.operators.graph import Graph
+from ranktide.operators.lanes import Lane, rank_lanes
 from ranktide.operators.ranking import (
     SURFERS_PER_PASS,
     PowerIteration,
@@ -78,13 +79,14 @@ def _rank_topics(graph: Graph, listed: DataFrame, sizes: dict[str, int], iterati
     bits = {topic: 1 << number for number, topic in enumerate(sizes)}
     bit_of = F.map_from_arrays(F.lit(list(bits)), F.lit(list(bits.values())))
     memberships = listed.groupBy("id").agg(F.bit_or(F.try_element_at(bit_of, F.col("topic"))).alias("topics"))
-    surfers = {}
-    for topic, bit in bits.items():
-        jump = _jump_to(F.col("topics").bitwiseAND(bit) > 0, sizes[topic])
-        surfers[topic] = Surfer(jump, f"score_{bit}", damping=damping, weight=graph.weight)
-    vertices = graph.vertices.drop("in_degree").join(memberships, "id", "left")
-    columns = {topic: surfer.name for topic, surfer in surfers.items()}
-    return _row_per_surfer(run_surfers(graph, list(surfers.values()), iterations, vertices), columns, "topic", "score")
+    columns = {topic: f"score_{bit}" for topic, bit in bits.items()}
+    jumps = [
+        _jump_to(F.col("topics").bitwiseAND(bit) > 0, sizes[topic]).alias(columns[topic]) for topic, bit in bits.items()
+    ]
+    vertices = graph.vertices.join(memberships, "id", "left").select("id", *jumps)
+    with BlockLoop(graph, sums_only=True, width=max(2, len(columns) // 3)) as loop:
+        scores = rank_lanes(loop, vertices, [Lane(name) for name in columns.values()], iterations, damping)
+    return _row_per_surfer(scores, columns, "topic", "score")
 
 
 def rank_with_trust(graph: Graph, verdicts: DataFrame, iterations: int, damping: float = DAMPING) -> DataFrame:

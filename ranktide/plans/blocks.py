@@ -35,6 +35,9 @@ _PARCEL_TYPES = {
 }
 _PARCEL_VALUES = 100_000
 
+# Fewer floats than this do not repay the headers of their byte planes.
+_PLANE_VALUES = 1_000
+
 # Links take far more room as rows than as arrays, so they are bundled in tasks smaller than a block.
 _BUNDLING_ROWS = 1_000_000
 
@@ -49,8 +52,25 @@ def narrowed(counts: np.ndarray) -> np.ndarray:
     return counts.astype(np.min_scalar_type(counts.max(initial=0)))
 
 
+def _as_planes(values: np.ndarray) -> pa.RecordBatch:
+    """Which floats are not 0, and each of their bytes apart. That loses nothing, and exponents compress well."""
+    present = values.view(f"u{values.itemsize}") != 0
+    parts = [present, *values[present].view(np.uint8).reshape(-1, values.itemsize).T.copy()]
+    lists = [pa.ListArray.from_arrays([0, len(part)], pa.array(part)) for part in parts]
+    return pa.record_batch(lists, ["present", *map(str, range(values.itemsize))])
+
+
+def _from_planes(batch: pa.RecordBatch) -> np.ndarray:
+    present, *planes = (column.values.to_numpy(zero_copy_only=False) for column in batch.columns)
+    values = np.zeros(len(present), f"f{len(planes)}")
+    values[present] = np.stack(planes, axis=1).ravel().view(values.dtype)
+    return values
+
+
 def _encoded(values: np.ndarray, compress: bool) -> bytes:
-    batch, sink = pa.record_batch([pa.array(values)], ["values"]), pa.BufferOutputStream()
+    in_planes = compress and values.dtype.kind == "f" and len(values) >= _PLANE_VALUES
+    batch = _as_planes(values) if in_planes else pa.record_batch([pa.array(values)], ["values"])
+    sink = pa.BufferOutputStream()
     options = pa.ipc.IpcWriteOptions(compression="zstd" if compress else None, use_threads=False)
     with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
         writer.write_batch(batch)
@@ -59,11 +79,11 @@ def _encoded(values: np.ndarray, compress: bool) -> bytes:
 
 def _decoded(data: pa.BinaryScalar) -> np.ndarray:
     reader = pa.ipc.open_stream(data.as_buffer(), options=pa.ipc.IpcReadOptions(use_threads=False))
-    return reader.read_next_batch().column(0).to_numpy(zero_copy_only=False)
+    batch = reader.read_next_batch()
+    return _from_planes(batch) if batch.num_columns > 1 else batch.column(0).to_numpy(zero_copy_only=False)
 
 
 def _parcels(key: int, name: str, sender: int, values: np.ndarray, compress: bool = True) -> list[tuple]:
-    compress = compress and values.dtype.kind != "f"
     pieces = (values[first : first + _PARCEL_VALUES] for first in range(0, len(values), _PARCEL_VALUES))
     return [(key, name, sender, part, _encoded(piece, compress), None) for part, piece in enumerate(pieces)]
 
@@ -128,37 +148,45 @@ class Block:
         for key, share in zip(self._keys, np.split(values, np.cumsum(shares)[:-1]), strict=True):
             self.parcels += _parcels(key, name, self._number, share)
 
+    def send_to_all(self, name: str, value: float) -> None:
+        """Send one number to every block."""
+        self.send(name, np.full(len(self._keys), value), np.ones(len(self._keys), np.int64))
+
     def send_copies(self, name: str, values: np.ndarray, kind: str = "fan") -> None:
         """Send each centre's value to the block of its rim."""
         self.send(name, values[self[f"{kind}_centre"]], self[f"{kind}_centre_shares"])
 
-    def send_sums(self, name: str, values: np.ndarray, kind: str = "funnel") -> None:
+    def send_sums(self, name: str, values: np.ndarray, kind: str = "funnel", weighted: bool = True) -> None:
         """Send the summed values of each rim to the block of its centre."""
         sizes = self[f"{kind}_sizes"].astype(np.int64)
-        sums = np.add.reduceat(self._weighted(values[self[f"{kind}_rim"]], kind), np.cumsum(sizes) - sizes)
+        sums = np.add.reduceat(self._carried(values[self[f"{kind}_rim"]], kind, weighted), np.cumsum(sizes) - sizes)
         self.send(name, sums, self[f"{kind}_sizes_shares"])
 
-    def added_up(self, copies: np.ndarray, sums: np.ndarray, backwards: bool = False) -> np.ndarray:
+    def added_up(
+        self, copies: np.ndarray, sums: np.ndarray, backwards: bool = False, weighted: bool = True
+    ) -> np.ndarray:
         """For each vertex, the total of the copies and the sums that reach it."""
         copied, summed = ("funnel", "fan") if backwards else ("fan", "funnel")
         totals = np.zeros(len(self["ids"]))
-        np.add.at(totals, self[f"{copied}_rim"], self._weighted(np.repeat(copies, self[f"{copied}_sizes"]), copied))
+        carried = self._carried(np.repeat(copies, self[f"{copied}_sizes"]), copied, weighted)
+        np.add.at(totals, self[f"{copied}_rim"], carried)
         np.add.at(totals, self[f"{summed}_centre"], sums)
         return totals
 
-    def spread(self, values: np.ndarray, backwards: bool = False) -> None:
-        """Send each vertex's value along its links, or against them."""
+    def spread(self, values: np.ndarray, backwards: bool = False, lane: str = "", weighted: bool = True) -> None:
+        """Send each vertex's value along its links, or against them. A step may spread one value per ``lane``."""
         copied, summed = ("funnel", "fan") if backwards else ("fan", "funnel")
-        self.send_copies("copies", values, copied)
-        self.send_sums("sums", values, summed)
+        self.send_copies(f"{lane}_copied", values, copied)
+        self.send_sums(f"{lane}_summed", values, summed, weighted)
 
-    def inflow(self, backwards: bool = False) -> np.ndarray:
+    def inflow(self, backwards: bool = False, lane: str = "", weighted: bool = True) -> np.ndarray:
         """What each vertex gets of the values that the last step spread."""
-        return self.added_up(self["copies"], self["sums"], backwards)
+        return self.added_up(self[f"{lane}_copied"], self[f"{lane}_summed"], backwards, weighted)
 
-    def _weighted(self, values: np.ndarray, kind: str) -> np.ndarray:
-        weights = self[f"{kind}_weights"]
-        return values * weights if len(weights) else values
+    def _carried(self, values: np.ndarray, kind: str, weighted: bool) -> np.ndarray:
+        """Each link's value times its weight, or else times the number of links that were added up in it."""
+        factors = self[f"{kind}_weights" if weighted and self._pieces[f"{kind}_weights"] else f"{kind}_copies"]
+        return values * factors if len(factors) else values
 
 
 def _occurrences(ends: pa.ChunkedArray) -> np.ndarray:
@@ -185,7 +213,7 @@ def _bundles(keys: Sequence[int], links: pa.Table) -> pa.Table:
         if "weight" in links.column_names:
             arrays["weights"] = links["weight"].to_numpy()[order]
         if "copies" in links.column_names:
-            arrays["weights"] = narrowed(links["copies"].to_numpy()[order])
+            arrays["copies"] = narrowed(links["copies"].to_numpy()[order])
         if "to_hub" in links.column_names and kind == "funnel":
             arrays["hubs"] = distinct
         parcels += _parcels(keys[centre_block], f"{kind}_centre", rim_block, distinct)
@@ -201,19 +229,21 @@ def _lay_out(block: Block) -> None:
         arrays[f"{kind}_sizes"], arrays[f"{kind}_sizes_shares"] = block.with_shares(f"{kind}_sizes")
         arrays[f"{kind}_centre"] = _positions(centres, arrays["ids"])
         arrays[f"{kind}_rim"] = _positions(block[f"{kind}_rim"], arrays["ids"])
-        arrays[f"{kind}_weights"] = block[f"{kind}_weights"]
+        for name in (f"{kind}_weights", f"{kind}_copies"):
+            block.keep(name, block[name])
     for name, values in arrays.items():
         block.keep(name, values, compress=False)
 
 
 def _with_weights(graph: Graph) -> DataFrame:
     """The links for sums. Only a pair of hot ends can be repeated without bound, so those pairs are added up."""
-    if not graph.weight and not (graph.hot_sources and graph.hot_targets):
-        return graph.links.select(*PAIR)
-    name, amount = ("weight", F.zeroifnull(graph.weight).cast("double")) if graph.weight else ("copies", F.lit(1))
-    links = graph.links.select(*PAIR, amount.alias(name))
+    weight = [F.zeroifnull(graph.weight).cast("double").alias("weight")] if graph.weight else []
+    if not (graph.hot_sources and graph.hot_targets):
+        return graph.links.select(*PAIR, *weight)
+    links = graph.links.select(*PAIR, *weight, F.lit(1).alias("copies"))
+    sums = [F.sum(name) for name in links.drop(*PAIR).columns]
     is_hot = graph.hot_sources.holds(["src"]) & graph.hot_targets.holds(["dst"])
-    return links.where(~is_hot).union(links.where(is_hot).groupBy(*PAIR).agg(F.sum(name)))
+    return links.where(~is_hot).union(links.where(is_hot).groupBy(*PAIR).agg(*sums))
 
 
 class BlockLoop(Loop):

@@ -11,7 +11,9 @@ from ranktide.models.embeddings import embed_vertices
 from ranktide.operators import communities, estimates, ranking, variants
 from ranktide.operators.cores import core_numbers
 from ranktide.operators.ranking import rank_until_settled
+from ranktide.plans import blocks
 from ranktide.plans.loop import Loop, gather
+from ranktide.sources.tables import literal_table
 from tests.brute_force import SmallGraph
 from tests.comparing import by_id, edges_of, rows_of
 
@@ -119,3 +121,38 @@ def test_all_damping_factors_share_one_value_per_message(spark, web, monkeypatch
     for percent in (0, 85, 100):
         expected = by_id(ranking.rank(graph, 2, percent / 100), "rank")
         assert by_id(swept.where(f"damping_percent = {percent}"), "rank") == pytest.approx(expected, rel=1e-12)
+
+
+def dense_scores(links, weights, jumps, iterations):
+    """Scores by page, for pages that are numbered from 1."""
+    flow = np.zeros((len(jumps), len(jumps)))
+    np.add.at(flow, tuple(np.array(links).T - 1), weights)
+    flow[flow.sum(axis=1) == 0] = jumps
+    scores = jumps
+    for _ in range(iterations):
+        scores = 0.15 * jumps + 0.85 * scores @ (flow / flow.sum(axis=1, keepdims=True))
+    return dict(enumerate(scores, 1))
+
+
+@pytest.mark.parametrize("iterations", [0, 5])
+def test_topic_scores_need_no_row_per_vertex_and_step(skewed_spark, web, stored_rows, iterations):
+    topics = {"hubs": [1, 2], "fringe": [350]}
+    listed = [(page, topic) for topic, pages in topics.items() for page in 2 * pages]
+    topic_pages = literal_table(skewed_spark, "id bigint, topic string", listed)
+    found = variants.rank_by_topic(Graph.from_edges(edges_of(skewed_spark, web)), topic_pages, iterations)
+    for topic, pages in topics.items():
+        jumps = np.isin(np.arange(max(map(max, web))) + 1, pages) / len(pages)
+        expected = pytest.approx(dense_scores(web, 1, jumps, iterations), rel=1e-12, abs=0)
+        assert by_id(found.where(found.topic == topic), "score") == expected
+    assert max(stored_rows) < PAGES / 4
+
+
+@pytest.mark.parametrize("kind", [np.float32, np.float64])
+@pytest.mark.parametrize("filled", [0, 0.5, 1])
+def test_floats_travel_compressed_and_arrive_bit_for_bit(kind, filled):
+    scores, draws = np.random.default_rng(5).random((2, 50_000))
+    values = np.append(scores * (draws < filled), [np.nan, -0.0, np.inf] if filled else []).astype(kind)
+    block = blocks.Block([0], 0)
+    block.keep("scores", values)
+    sent = blocks._parcel_table(block.parcels)
+    assert blocks.Block([0], 0, sent)["scores"].tobytes() == values.tobytes() and sent.nbytes < 0.9 * values.nbytes
