@@ -1,16 +1,23 @@
 """Pages rolled up to sites. A page's site is its host name, trimmed of spaces and in lower case."""
 
+from collections.abc import Sequence
+from dataclasses import replace
+from functools import partial
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ranktide.functions.columns import sum_if
 from ranktide.functions.damping import DAMPING, even_share
 from ranktide.functions.lines import SENTINEL
-from ranktide.operators.graph import PAIR, Graph, linked_pairs
-from ranktide.operators.ranking import Surfer, plain_surfer, run_surfers
+from ranktide.operators.graph import Graph, linked_pairs
+from ranktide.operators.lanes import Lane, rank_lanes
+from ranktide.plans.blocks import Block, BlockLoop
 from ranktide.plans.loop import gather
 from ranktide.plans.ordering import top_per_group
 from ranktide.plans.scratch import keep
+from ranktide.plans.skew import GroupTotals, lookup
 
 # 2**13 registers give a standard error near 1%. Smaller sets are stored sparsely.
 _SKETCH_BITS = 13
@@ -64,17 +71,49 @@ def site_graph(graph: Graph, sites: DataFrame) -> Graph:
 def rank_across_sites(
     graph: Graph, sites: DataFrame, iterations: int, inside_weight: float = 0.25, damping: float = DAMPING
 ) -> DataFrame:
-    """``(id, rank, cross_site_rank)``. For the latter, a link within one site weighs only ``inside_weight``."""
+    """``(id, rank, cross_site_rank)``. For the latter, a link within one site weighs only ``inside_weight``.
+
+    Both ranks share one layout in blocks. The links are weighed there, so they are never joined to site names.
+    """
+    lanes = [Lane("rank", weighted=False), Lane("cross_site_rank", "out_weight")]
+    with BlockLoop(replace(graph, weight=None), sums_only=True) as loop:
+        sent_sites = loop.advance(_site_numbers(graph, sites), _send_sites)
+        loop.hold(loop.advance(sent_sites, partial(_weigh_links, inside_weight)))
+        sent_weights = loop.advance(graph.vertices.select("id"), _send_weights_back)
+        start = loop.advance(sent_weights, partial(_start_lanes, lanes, even_share(graph.vertex_count)))
+        return rank_lanes(loop, start, lanes, iterations, damping)
+
+
+def _site_numbers(graph: Graph, sites: DataFrame) -> DataFrame:
+    """``(id, site)`` for every vertex, with a number for each site and 0 for none."""
     sites = keep(sites).frame
-    weight = F.when(F.col("src_site") == F.col("dst_site"), inside_weight).otherwise(1.0).alias("weight")
-    links = keep(graph.at_both_ends(graph.links, sites, "left").select(*PAIR, weight))
-    weighted = Graph.from_links(links.frame, graph.vertices, weight="weight")
-    vertices = weighted.vertices.drop("in_degree").join(graph.vertices.selectExpr("id", "out_degree AS links"), "id")
-    unweighted = Surfer(F.lit(even_share(graph.vertex_count)), damping=damping, out_weight="links")
-    surfers = [unweighted, plain_surfer(weighted, damping, "cross_site_rank")]
-    ranked = run_surfers(weighted, surfers, iterations, vertices)
-    links.release()
-    return ranked.select("id", "rank", "cross_site_rank")
+    sizes = GroupTotals(sites, ["site"], "pages")
+    numbers = keep(sizes.frame.select("site", (F.monotonically_increasing_id() + 1).alias("number"))).frame
+    pages = lookup(sites, numbers, ["site"], sizes.hot).groupBy("id").agg(F.min("number").alias("number"))
+    return graph.vertices.join(pages, "id", "left").select("id", F.zeroifnull("number").alias("site"))
+
+
+def _send_sites(block: Block) -> None:
+    block.keep("site", block["site"])
+    for kind in ("fan", "funnel"):
+        block.send_copies(f"{kind}_site", block["site"], kind)
+
+
+def _weigh_links(inside_weight: float, block: Block) -> None:
+    for kind in ("fan", "funnel"):
+        at_rim, copies = block["site"][block[f"{kind}_rim"]], block[f"{kind}_copies"]
+        is_inside = (at_rim != 0) & (at_rim == np.repeat(block[f"{kind}_site"], block[f"{kind}_sizes"]))
+        block.keep(f"{kind}_weights", np.where(is_inside, inside_weight, 1.0) * (copies if len(copies) else 1))
+
+
+def _send_weights_back(block: Block) -> None:
+    block.spread(np.ones(len(block["ids"])), backwards=True)
+
+
+def _start_lanes(lanes: Sequence[Lane], jump: float, block: Block) -> None:
+    block.keep("out_weight", block.inflow(backwards=True))
+    for lane in lanes:
+        block.keep(lane.name, np.full(len(block["ids"]), jump))
 
 
 def estimate_linking_sites(graph: Graph, sites: DataFrame) -> DataFrame:

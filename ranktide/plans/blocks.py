@@ -276,6 +276,13 @@ class BlockLoop(Loop):
         super().close()
         self._layout.release()
 
+    def hold(self, parcels: DataFrame) -> None:
+        """Let the blocks hold what a step kept for the rest of the loop, such as the ``_weights`` of their rims."""
+        earlier = self._layout
+        self._layout = self.cut(earlier.frame.union(parcels).sortWithinPartitions("block"), replaces=earlier)
+        self._pinned.append(self._layout.frame.persist())
+        earlier.frame.unpersist()
+
     def advance(self, state: DataFrame, step: Callable[[Block], None]) -> DataFrame:
         """The parcels that ``step`` keeps and sends. ``state`` is parcels, or rows with an ``id`` and any columns."""
         return self._advance(self._layout.frame, state, step)

@@ -8,7 +8,7 @@ import pytest
 
 from ranktide import Graph
 from ranktide.models.embeddings import embed_vertices
-from ranktide.operators import communities, estimates, ranking, variants
+from ranktide.operators import communities, estimates, ranking, sites, variants
 from ranktide.operators.cores import core_numbers
 from ranktide.operators.ranking import rank_until_settled
 from ranktide.plans import blocks
@@ -156,3 +156,14 @@ def test_floats_travel_compressed_and_arrive_bit_for_bit(kind, filled):
     block.keep("scores", values)
     sent = blocks._parcel_table(block.parcels)
     assert blocks.Block([0], 0, sent)["scores"].tobytes() == values.tobytes() and sent.nbytes < 0.9 * values.nbytes
+
+
+def test_plain_and_cross_site_ranks_share_blocks_and_count_repeated_links(skewed_spark, web, stored_rows):
+    site_of = {page: f"site {page // 50}" for page in range(1, 350)}
+    catalogued = literal_table(skewed_spark, "id bigint, site string", site_of.items())
+    found = sites.rank_across_sites(Graph.from_edges(edges_of(skewed_spark, web)), catalogued, 5)
+    weights = [0.25 if src in site_of and site_of[src] == site_of.get(dst) else 1 for src, dst in web]
+    jumps = np.full(max(map(max, web)), 1 / max(map(max, web)))
+    assert by_id(found, "rank") == pytest.approx(dense_scores(web, 1, jumps, 5), rel=1e-12)
+    assert by_id(found, "cross_site_rank") == pytest.approx(dense_scores(web, weights, jumps, 5), rel=1e-12)
+    assert max(stored_rows) < PAGES / 4
