@@ -19,7 +19,8 @@ from ranktide.operators.graph import PAIR, Graph
 from ranktide.plans.loop import Fanout, Loop, gather
 from ranktide.plans.ordering import number_within
 from ranktide.plans.scratch import Kept, keep
-from ranktide.plans.sizing import keep_in_small_tasks
+from ranktide.plans.sizing import keep_in_small_tasks, tasks_for
+from ranktide.plans.sketches import SketchLoop
 from ranktide.plans.skew import HotKeys, find_hot_keys, lookup
 
 # So many walkers fit the hash table of one task.
@@ -162,7 +163,17 @@ def estimate_supporters(graph: Graph, max_hops: int = 3, sketch_bits: int = 9) -
 
     Every vertex keeps a HyperLogLog sketch of itself and its supporters, and merges those of its sources
     once per hop (Boldi, Rosa and Vigna, 2011). Nine bits give a standard error near 5%. One hop is exact.
+
+    Above a few dozen supporters, an estimate varies within that error with the order in which sketches meet, and so
+    with the partitioning. Links that fill more than one task are laid out in blocks, which trade compressed sketches.
     """
+    in_blocks = max_hops > 1 and tasks_for(graph.spark, graph.link_count) > 1
+    counts = (_count_in_blocks if in_blocks else _count_by_joins)(graph, max_hops, sketch_bits)
+    by_hops = counts.select("id", F.posexplode("supporters").alias("hops", "supporters"))
+    return by_hops.withColumn("hops", F.col("hops") + 1)
+
+
+def _count_by_joins(graph: Graph, max_hops: int, sketch_bits: int) -> DataFrame:
     links = graph.links.select(*PAIR).union(graph.vertices.select("id", "id"))
     sketches = keep(gather(links, F.hll_sketch_agg("src", sketch_bits).alias("sketch"))).frame
     counts = graph.vertices.select("id", F.array("in_degree").alias("supporters"))
@@ -170,8 +181,28 @@ def estimate_supporters(graph: Graph, max_hops: int = 3, sketch_bits: int = 9) -
         sketches = gather(graph.at_source(links, sketches), F.hll_union_agg("sketch").alias("sketch"))
         if hops < max_hops:
             sketches = keep(sketches).frame
-        estimates = sketches.select("id", (F.hll_sketch_estimate("sketch") - 1).alias("estimate"))
-        never_falling = F.array_append("supporters", F.greatest("estimate", F.array_max("supporters")))
-        counts = counts.join(estimates, "id").select("id", never_falling.alias("supporters"))
-    by_hops = counts.select("id", F.posexplode("supporters").alias("hops", "supporters"))
-    return by_hops.withColumn("hops", F.col("hops") + 1)
+        counts = _with_next_hop(counts, sketches, ["id"])
+    return counts
+
+
+def _count_in_blocks(graph: Graph, max_hops: int, sketch_bits: int) -> DataFrame:
+    with SketchLoop(graph, sketch_bits) as loop:
+        states = [loop.cut(loop.first())]
+        counts = loop.vertices.select("block", "id", F.array("in_degree").alias("supporters"))
+        for hops in range(2, max_hops + 1):
+            sketches = loop.advance(states[-1].frame)
+            if hops < max_hops:
+                states.append(loop.cut(sketches))
+                sketches = states[-1].frame
+            counts = _with_next_hop(counts, sketches, ["block", "id"])
+        counted = keep(counts.drop("block"))
+    for state in states:
+        state.release()
+    return loop.result(counted.frame)
+
+
+def _with_next_hop(counts: DataFrame, sketches: DataFrame, on: list[str]) -> DataFrame:
+    """Append to each vertex's ``supporters`` the estimate of its sketch, less the vertex itself."""
+    estimates = sketches.select(*on, (F.hll_sketch_estimate("sketch") - 1).alias("estimate"))
+    never_falling = F.array_append("supporters", F.greatest("estimate", F.array_max("supporters")))
+    return counts.join(estimates, on).select(*on, never_falling.alias("supporters"))

@@ -314,11 +314,3 @@ class BlockLoop(Loop):
         if "id" not in state.columns:
             return state
         return self.partition(state.withColumn("block", F.get(F.lit(self._keys), self._number_of("id"))), "block")
-
-    def _number_of(self, column: str) -> Column:
-        return F.pmod(F.hash(column), F.lit(self.partitions))
-
-    def _one_key_per_partition(self) -> list[int]:
-        """Keys that Spark deals to different partitions. Consecutive numbers would leave a third of them empty."""
-        numbers = self._session.range(0, 64 * self.partitions, 1, 1).selectExpr("int(id) AS key")
-        return sorted(key for _, key in numbers.groupBy(self._number_of("key")).agg(F.min("key")).collect())
